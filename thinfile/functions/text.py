@@ -11,6 +11,9 @@ from thinfile.schemas import STATEMENT_CATEGORIES
 
 UNRECOGNISED = STATEMENT_CATEGORIES[-1]
 
+# Unicode's white space, of which the ideographic space is the last. Python also counts four ASCII separators.
+WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace() and char not in "\x1c\x1d\x1e\x1f")
+
 # A letter, digit or underscore of any script.
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
 
@@ -20,8 +23,7 @@ PAYMENT_IDENTIFIERS = (r"UPI:[0-9]+:", rf"@{WORD_CHARACTER}+")
 
 def trim_space(text: Column | str) -> Column:
     """Trim every kind of Unicode white space; Spark's ``trim`` removes only the plain space."""
-    # The look-behind tries each inner run of white space once instead of once per character.
-    return F.regexp_replace(text, r"(?U)\A\s+|(?<!\s)\s++\z", "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def is_blank(text: Column | str) -> Column:

@@ -81,15 +81,28 @@ def _is_wage() -> Column:
     return F.col("description").isin(*WAGE_DESCRIPTIONS) & (F.col("on_maternity_leave") == 0)
 
 
-def _wages() -> dict[str, Column]:
-    return {"wage_paise": sum_paise(_is_wage()), "wage_rows": F.count_if(_is_wage())}
+def _monthly_wages(ledger: DataFrame, **others: Column) -> DataFrame:
+    """Wages and leave per user and month, beside the ``calendar`` of months in which anybody had wages."""
+    wages = {
+        "wage_paise": sum_paise(_is_wage()),
+        "has_wage": F.bool_or(_is_wage()),
+        "on_leave": F.bool_or(F.col("on_maternity_leave").eqNullSafe(1)),
+    }
+    monthly = with_paise(ledger).groupBy("user_id", "month_no").agg(*named(wages | others))
+    return monthly.withColumn("calendar", observed_months(ledger.where(_is_wage())))
+
+
+def _leave_months() -> Column:
+    return F.count_if(F.col("on_leave") & F.array_contains("calendar", F.col("month_no")))
 
 
-def _wage_consistency(months: Column, counted: Column) -> Column:
-    """Aggregate: consistency over ``months`` months of the wages in the ``counted`` ones; 0 without any."""
+def _wage_consistency(excuse_leave: bool) -> Column:
+    """Aggregate: the consistency of wages over the whole calendar, or over its months at work; 0 without wages."""
+    months, counted = F.max(F.size("calendar")), F.col("has_wage")
+    if excuse_leave:
+        months, counted = months - _leave_months(), counted & ~F.col("on_leave")
     wage = F.when(counted, F.col("wage_paise"))
-    score = _consistency(months, F.sum(wage), F.sum(wage * wage), EPSILON)
-    return F.when(F.bool_or(counted & (F.col("wage_rows") > 0)), score).otherwise(0.0)
+    return F.when(F.bool_or(counted), _consistency(months, F.sum(wage), F.sum(wage * wage), EPSILON)).otherwise(0.0)
 
 
 def _monthly_terms() -> dict[str, Column]:
@@ -147,15 +160,13 @@ def paid_month_features(categorized: DataFrame) -> DataFrame:
     return activity_features(monthly_activity(categorized), month_count(categorized))
 
 
-def gap_features(categorized: DataFrame) -> DataFrame:
+def gap_features(categorized: DataFrame, excuse_leave: bool = False) -> DataFrame:
     """The behaviour features of every ledger user, penalising months without wages and spending without income.
 
-    Wages are judged over every month in which anybody had some.
+    Wages are judged over every month in which anybody had some, less the user's recorded leave if that is excused.
     """
-    monthly = with_paise(categorized).groupBy("user_id", "month_no").agg(*named({**_flows(), **_wages()}))
-    monthly = monthly.withColumn("wage_months", month_count(categorized.where(_is_wage())))
-    consistency = _wage_consistency(F.max("wage_months"), F.lit(True))
-    sums = monthly.groupBy("user_id").agg(consistency.alias("wage_consistency"), *_summed_terms())
+    consistency = _wage_consistency(excuse_leave).alias("wage_consistency")
+    sums = _monthly_wages(categorized, **_flows()).groupBy("user_id").agg(consistency, *_summed_terms())
     features = {
         **_features(),
         "income_consistency_score": F.col("wage_consistency"),
@@ -185,19 +196,11 @@ def behavior_table(profiles: DataFrame, features: DataFrame, weights: BehaviorWe
 
 def leave_fair_consistency(profiles: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each profile's wage consistency with recorded leave counted as unpaid (strict) and left out (fair)."""
-    on_leave = F.col("on_maternity_leave") == 1
-    monthly = (
-        with_paise(ledger.where(_is_wage() | on_leave))
-        .groupBy("user_id", "month_no")
-        .agg(F.bool_or(on_leave).alias("on_leave"), *named(_wages()))
-        .withColumn("calendar", observed_months(ledger.where(_is_wage())))
-    )
-    months = F.max(F.size("calendar"))
-    leave_months = F.count_if(F.col("on_leave") & F.array_contains("calendar", F.col("month_no")))
+    monthly = _monthly_wages(ledger.where(_is_wage() | (F.col("on_maternity_leave") == 1)))
     scores = monthly.groupBy("user_id").agg(
-        leave_months.cast("int").alias("leave_months"),
-        _wage_consistency(months, F.lit(True)).alias("strict_score"),
-        _wage_consistency(months - leave_months, ~F.col("on_leave")).alias("fair_score"),
+        _leave_months().cast("int").alias("leave_months"),
+        _wage_consistency(excuse_leave=False).alias("strict_score"),
+        _wage_consistency(excuse_leave=True).alias("fair_score"),
     )
     return attach_features(profiles.select("user_id"), scores)
 

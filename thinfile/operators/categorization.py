@@ -10,15 +10,13 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from thinfile.functions.text import UNRECOGNISED, ascii_lower, normalize_category
-from thinfile.operators.joins import lookup_join
+from thinfile.operators.joins import INLINE_ROWS, lookup_join
 from thinfile.schemas import STATEMENT_CATEGORIES
 from thinfile.session import checkpoint, spread
 
 # Takes distinct descriptions and returns each at most once with its raw ``reply``, which is null after a failure.
 Classifier = Callable[[DataFrame], DataFrame]
 
-MAX_INLINE_KEYWORDS = 200
-
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -53,7 +51,7 @@ def _match_by_join(transactions: DataFrame, keywords: DataFrame) -> DataFrame:
     return lookup_join(transactions, best.select("description", "match.keyword", "match.category"), "description", "left")
 
 
-def categorize_by_keyword(transactions: DataFrame, taxonomy: DataFrame, max_inline: int = MAX_INLINE_KEYWORDS) -> DataFrame:
+def categorize_by_keyword(transactions: DataFrame, taxonomy: DataFrame, max_inline: int = INLINE_ROWS) -> DataFrame:
     """Add the longest merchant ``keyword`` found in each description, and its ``category``.
 
     The case of ASCII letters does not matter. Of equally long keywords the first in code-point order wins.

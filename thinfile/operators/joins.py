@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Up to how many rows a lookup table is written into the plan as literals, and up to how many it is broadcast.
+INLINE_ROWS = 200
 BROADCAST_ROWS = 100_000
+
 MAX_HOT_KEYS = 1_000
 
 _SALT = "_salt"

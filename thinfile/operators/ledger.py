@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from thinfile.functions.dates import ledger_date, month_index
 from thinfile.functions.money import TAX_SLABS, paise, progressive_tax, rupees, sum_paise, sum_rupees
 from thinfile.functions.numeric import named, total
-from thinfile.operators.joins import dictionary_join, lookup_join
+from thinfile.operators.joins import INLINE_ROWS, dictionary_join, lookup_join
 from thinfile.schemas import LEDGER_CATEGORIES
 
 CREDIT, DEBIT = "CREDIT", "DEBIT"
@@ -46,10 +46,22 @@ def with_day(ledger: DataFrame) -> DataFrame:
     return ledger.withColumn("txn_day", ledger_date("txn_date")).withColumn("month_index", month_index("txn_day"))
 
 
-def categorize(ledger: DataFrame, taxonomy: DataFrame, default: str = LEDGER_CATEGORIES[-1]) -> DataFrame:
-    """Add the ``category`` that the taxonomy lists for each exact description."""
-    listed = taxonomy.where(F.col("category").isNotNull()).select("description", "category")
-    return dictionary_join(ledger, listed, "description").fillna(default, ["category"])
+def categorize(
+    ledger: DataFrame, taxonomy: DataFrame, default: str = LEDGER_CATEGORIES[-1], max_inline: int = INLINE_ROWS
+) -> DataFrame:
+    """Add the ``category`` that the taxonomy lists for each exact description.
+
+    A short taxonomy becomes an expression, which is cheaper per row than even a broadcast join on text.
+    """
+    listed = taxonomy.select("description", "category").dropna()
+    head = listed.take(max_inline + 1)
+    if len(head) > max_inline:
+        joined = dictionary_join(ledger, listed, "description").fillna(default, ["category"])
+        return joined.select(*ledger.columns, "category")
+    description, category = F.col("description"), F.when(F.lit(False), default)
+    for name in sorted({row.category for row in head}):
+        category = category.when(description.isin([row.description for row in head if row.category == name]), name)
+    return ledger.withColumn("category", category.otherwise(default))
 
 
 def filter_transactions(

@@ -6,12 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thinfile.functions.numeric import named, total
+from thinfile.functions.numeric import total
 from thinfile.operators.labels import LABEL, is_known
-from thinfile.operators.ledger import in_category
 from thinfile.operators.ranking import rank_within
-from thinfile.operators.reshape import stacked
-from thinfile.schemas import LEDGER_CATEGORIES
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -49,19 +46,9 @@ def value_distribution(columns: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def category_reach(categorized: DataFrame) -> DataFrame:
-    """Per month and category, the exact number of rows and an estimate of their distinct users.
-
-    Only sketches of fixed size are shuffled. There is one group per month with a sketch per category, because
-    Spark falls back to sorting all rows once a task holds more than 128 groups of sketches.
-    """
-    sketches, rows = {}, {}
-    for category in LEDGER_CATEGORIES:
-        user = F.when(in_category(category), F.col("user_id"))
-        sketches[f"{category}_rows"] = F.count(user)
-        sketches[f"{category}_users"] = F.hll_sketch_estimate(F.hll_sketch_agg(user, SKETCH_BITS))
-        rows[category] = {"n_rows": F.col(f"{category}_rows"), "users": F.least(f"{category}_users", f"{category}_rows")}
-    months = categorized.groupBy("month_no").agg(*named(sketches))
-    return months.select("month_no", stacked("category", rows)).where(F.col("n_rows") > 0)
+    """Per month and category, the exact number of rows and an estimate of their users. Only sketches are shuffled."""
+    rows, users = F.count("*"), F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_BITS))
+    return categorized.groupBy("month_no", "category").agg(rows.alias("n_rows"), users.alias("users"))
 
 
 def table_audit(tables: Mapping[str, DataFrame], control_columns: Mapping[str, str]) -> DataFrame:

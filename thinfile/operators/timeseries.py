@@ -10,7 +10,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from thinfile.functions.numeric import column, named, relative_change, soft_ratio, total
+from thinfile.functions.money import paise, rupees
+from thinfile.functions.numeric import column, named, ratio_or_zero, relative_change, soft_ratio, total
 from thinfile.operators.reshape import stacked
 from thinfile.schemas import LEDGER_CATEGORIES
 
@@ -47,20 +48,32 @@ def with_runs(panel: DataFrame, events: Mapping[str, Column]) -> DataFrame:
 
 
 def trend_slope(value: Column | str) -> Column:
-    """Aggregate: the least-squares slope per observed month, 0 for a single one."""
-    return F.coalesce(F.regr_slope(column(value), "position"), F.lit(0.0))
+    """Aggregate: the least-squares slope per observed month, 0 for a single one.
 
+    Positions are 1..n, so two sums are enough where ``regr_slope`` would keep seven running values.
+    """
+    value, n = column(value), F.count("*")
+    return ratio_or_zero(12 * F.sum(value * F.col("position")) - 6 * (n + 1) * F.sum(value), n * (n * n - 1))
 
-def _when_active(statistic: Callable[[Column], Column], category: str) -> Column:
-    return F.coalesce(statistic(F.when(F.col(category) > 0, F.col(category))), F.lit(0.0))
+
+def _total(category: str) -> Column:
+    return rupees(F.sum(paise(category)))
+
+
+def _active_months(category: str) -> Column:
+    return F.count_if(F.col(category) > 0)
+
+
+def _active_mean(category: str) -> Column:
+    return ratio_or_zero(_total(category), _active_months(category))
 
 
 def level_stats(category: str) -> dict[str, Column]:
     """Aggregates: level and spread of a category over the months in which it was used."""
     return {
-        "avg_monthly": _when_active(F.avg, category),
-        "std_monthly": _when_active(F.stddev_samp, category),
-        "total_months_active": F.count_if(F.col(category) > 0).cast("int"),
+        "avg_monthly": _active_mean(category),
+        "std_monthly": F.coalesce(F.stddev_samp(F.when(F.col(category) > 0, F.col(category))), F.lit(0.0)),
+        "total_months_active": _active_months(category).cast("int"),
         "max_monthly": F.max(category),
     }
 
@@ -68,8 +81,8 @@ def level_stats(category: str) -> dict[str, Column]:
 def trend_stats(category: str) -> dict[str, Column]:
     """Aggregates: a category's slope, its last month against its mean, and its longest dry spell."""
     return {
-        "trend": trend_slope(category),
-        "last_month_shock": relative_change(F.max_by(category, "month_no"), F.avg(category)),
+        "trend": rupees(trend_slope(paise(category))),
+        "last_month_shock": relative_change(F.max_by(category, "month_no"), _total(category) / F.count("*")),
         "consecutive_zero_months": F.max(f"{category}_dry_run"),
     }
 
@@ -77,14 +90,14 @@ def trend_stats(category: str) -> dict[str, Column]:
 def ratio_stats() -> dict[str, Column]:
     """Aggregates: spending against income and against discretionary spending. Shares of no income are null."""
     discretionary = total(DISCRETIONARY)
-    instalments = _when_active(F.avg, "loan_emi") + _when_active(F.avg, "bnpl_emi")
+    instalments = _active_mean("loan_emi") + _active_mean("bnpl_emi")
     return {
         "medical_spend_pct_of_income": F.avg(F.try_divide("medical", "income")),
         "shopping_spend_pct_of_income": F.avg(F.try_divide("shopping", "income")),
         "loan_repayment_pct_of_income": F.avg(F.try_divide("loan_emi", "income")),
         "investment_to_discretionary_ratio": F.avg(soft_ratio("skill_spend", discretionary)),
         "essential_to_discretionary_ratio_trend": trend_slope(soft_ratio(total(ESSENTIAL), discretionary)),
-        "instalment_burden": soft_ratio(instalments, _when_active(F.avg, "income")),
+        "instalment_burden": soft_ratio(instalments, _active_mean("income")),
     }
 
 
@@ -103,7 +116,8 @@ def per_user(panel: DataFrame, stats: Mapping[str, Column]) -> DataFrame:
         "misc_rise_run": change_from_previous("misc") > NOTABLE_CHANGE,
         "income_fall_run": change_from_previous("income") < -NOTABLE_CHANGE,
     }
-    return with_runs(panel, events).groupBy("user_id").agg(*named(stats))
+    # The panel is already aggregated; its rows are smaller than partial results for dozens of statistics would be.
+    return with_runs(panel.repartition("user_id"), events).groupBy("user_id").agg(*named(stats))
 
 
 def for_each_category(*families: Callable[[str], dict[str, Column]]) -> dict[str, Column]:

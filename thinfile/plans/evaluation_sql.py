@@ -65,14 +65,16 @@ FROM ({_candidate("origination")} UNION ALL {_candidate("challenger")})
 """
 
 
-def _backtest(scorer: str, score: str, table: str) -> str:
-    scored = f"SELECT loan_default, round({score}, 6) AS score FROM ({table}) JOIN ({BORROWER_OUTCOMES_SQL}) USING (user_id)"
+def _backtest(scorer: str) -> str:
+    scored = f"SELECT loan_default, round(score, 6) AS score FROM by_{scorer} JOIN outcomes USING (user_id)"
     return f"SELECT '{scorer}' AS scorer, defaults + repaid AS borrowers, defaults, auc FROM ({_auc(scored)})"
 
 
 SCORECARD_BACKTEST_SQL = f"""
-{_backtest("full", "total_risk", LEDGER_SCORECARD_FULL_SQL)}
-UNION ALL {_backtest("compact", "total_risk", LEDGER_SCORECARD_COMPACT_SQL)}
-UNION ALL {_backtest("behavior", "-behavior_score", BEHAVIOR_FEATURES_PAID_SQL)}
-UNION ALL {_backtest("model", "log_odds", SCORE_BORROWERS_SQL)}
+WITH outcomes AS ({BORROWER_OUTCOMES_SQL}),
+by_full AS MATERIALIZED (SELECT user_id, total_risk AS score FROM ({LEDGER_SCORECARD_FULL_SQL})),
+by_compact AS MATERIALIZED (SELECT user_id, total_risk AS score FROM ({LEDGER_SCORECARD_COMPACT_SQL})),
+by_behavior AS MATERIALIZED (SELECT user_id, -behavior_score AS score FROM ({BEHAVIOR_FEATURES_PAID_SQL})),
+by_model AS MATERIALIZED (SELECT user_id, log_odds AS score FROM ({SCORE_BORROWERS_SQL}))
+{" UNION ALL ".join(map(_backtest, ("full", "compact", "behavior", "model")))}
 """

@@ -15,11 +15,10 @@ from thinfile.sources.weights import load_weights
 WOMEN = "gender = 'Female'"
 
 
-def _store_features(spark: SparkSession, source: str, output: str | None, weights_file: str | None, build) -> DataFrame:
-    tables = Store(spark, source)
-    weights = load_weights(spark, weights_file, behavior.BehaviorWeights)
-    table = behavior.behavior_table(tables.read("credit_data"), build(categorized_ledger(tables)), weights)
-    return Store(spark, output).replace(FEATURE_TABLE, table)
+def _store_behavior_table(tables: Store, features: DataFrame, output: str | None, weights_file: str | None) -> DataFrame:
+    weights = load_weights(tables.spark, weights_file, behavior.BehaviorWeights)
+    table = behavior.behavior_table(tables.read("credit_data"), features, weights)
+    return Store(tables.spark, output).replace(FEATURE_TABLE, table)
 
 
 def behavior_features_paid(
@@ -30,14 +29,26 @@ def behavior_features_paid(
     Income is judged over the months that had some. Replaces ``ml_training_data`` in ``output``. ``weights_file`` is a
     JSON object with the six fields of ``BehaviorWeights``.
     """
-    return _store_features(spark, source, output, weights_file, behavior.paid_month_features)
+    tables = Store(spark, source)
+    features = behavior.paid_month_features(categorized_ledger(tables))
+    return _store_behavior_table(tables, features, output, weights_file)
 
 
 def behavior_features_gaps(
     spark: SparkSession, source: str, output: str | None = None, weights_file: str | None = None
 ) -> DataFrame:
     """Build the training table in its strict form, which penalises unpaid months and spending without income."""
-    return _store_features(spark, source, output, weights_file, behavior.gap_features)
+    tables = Store(spark, source)
+    return _store_behavior_table(tables, behavior.gap_features(categorized_ledger(tables)), output, weights_file)
+
+
+def behavior_features_leave_excused(
+    spark: SparkSession, source: str, output: str | None = None, weights_file: str | None = None
+) -> DataFrame:
+    """Build the strict training table without holding recorded maternity leave against a borrower."""
+    tables = Store(spark, source)
+    features = behavior.gap_features(categorized_ledger(tables), excuse_leave=True)
+    return _store_behavior_table(tables, features, output, weights_file)
 
 
 def model_matrix(spark: SparkSession, source: str) -> DataFrame:

@@ -91,12 +91,18 @@ SELECT user_id, CAST(coalesce(leave_months, 0) AS INTEGER) AS leave_months,
 FROM credit_data LEFT JOIN spread USING (user_id)
 """
 
-BEHAVIOR_FEATURES_GAPS_SQL = f"""
-SELECT * REPLACE ({_SCORE} AS behavior_score)
-FROM (SELECT paid.* REPLACE (strict_score AS income_consistency_score,
-                             least(total_debits / (total_income + 1e-6), 5) AS debt_burden_ratio)
-      FROM ({BEHAVIOR_FEATURES_PAID_SQL}) paid JOIN ({LEAVE_FAIR_CONSISTENCY_SQL}) USING (user_id))
-"""
+
+def _strict_table(consistency: str) -> str:
+    return f"""
+    SELECT * REPLACE ({_SCORE} AS behavior_score)
+    FROM (SELECT paid.* REPLACE ({consistency} AS income_consistency_score,
+                                 least(total_debits / (total_income + 1e-6), 5) AS debt_burden_ratio)
+          FROM ({BEHAVIOR_FEATURES_PAID_SQL}) paid JOIN ({LEAVE_FAIR_CONSISTENCY_SQL}) USING (user_id))"""
+
+
+BEHAVIOR_FEATURES_GAPS_SQL = _strict_table("strict_score")
+
+BEHAVIOR_FEATURES_LEAVE_EXCUSED_SQL = _strict_table("fair_score")
 
 MODEL_MATRIX_SQL = encoded_sql(BEHAVIOR_FEATURES_PAID_SQL, "user_id")
 

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from thinfile.functions import bands
 from thinfile.operators import indicators, scorecards, summaries
-from thinfile.operators.ledger import MONTHS_PER_YEAR
-from thinfile.plans.inputs import categorized_ledger
+from thinfile.operators.ledger import MONTHS_PER_YEAR, categorize
 from thinfile.session import checkpoint
 from thinfile.sources.store import Store, log_report
 from thinfile.sources.weights import load_weights
@@ -26,13 +25,18 @@ def _questionnaires(spark: SparkSession, source: str) -> DataFrame:
     return Store(spark, source).read("survey_profiles")
 
 
+def _ledger(tables: Store) -> DataFrame:
+    """Scorecards are told the number of months, so they also take the oldest ledgers, which record none."""
+    return tables.read("upi_transactions", unneeded=["month_no"])
+
+
 def _totals(tables: Store) -> DataFrame:
-    return indicators.with_totals(tables.read("credit_data"), categorized_ledger(tables))
+    categorized = categorize(_ledger(tables), tables.read("merchant_categories"))
+    return indicators.with_totals(tables.read("credit_data"), categorized)
 
 
 def _publish_with_ledger(tables: Store, output: str | None, base_name: str, results: dict[str, DataFrame]) -> None:
-    version = Store(tables.spark, output).numbered(base_name)
-    version.publish({**results, "upi_transactions": tables.read("upi_transactions")}, "csv")
+    Store(tables.spark, output).numbered(base_name).publish({**results, "upi_transactions": _ledger(tables)}, "csv")
 
 
 def ledger_indicators(spark: SparkSession, source: str, months: int = MONTHS_PER_YEAR) -> DataFrame:

@@ -131,26 +131,32 @@ def categorize_with_language_model(
 
 
 def statement_to_score(
-    spark: SparkSession, source: str, output: str | None = None, pii_output: str | None = None, model: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    pii_output: str | None = None,
+    uploads: str | None = None,
+    model: str | None = None,
 ) -> DataFrame:
-    """Go from each uploaded statement to an explained decision, with the model at ``model`` or the deployed one.
+    """Go from each uploaded statement to an explained decision.
 
-    Replaces ``statement_decisions`` and ``unscored_statements`` in ``output``, and appends to ``sensitive_info`` in
-    ``pii_output``.
+    ``uploads`` and ``model`` are paths that default to the statements and the deployed model in ``source``, which
+    also holds the profiles and the taxonomy. Replaces ``statement_decisions`` and ``unscored_statements`` in
+    ``output``, and appends to ``sensitive_info`` in ``pii_output``.
     """
     tables, results = Store(spark, source), Store(spark, output)
-    uploads, private = tables.read("bank_statements"), pii_store(results, pii_output)
-    decided = decide_statements(uploads, tables, load_model(spark, model or tables.locate("model_trees")))
-    decisions, _ = concurrently(
-        spark, [lambda: results.replace("statement_decisions", decided), lambda: record_pii(private, uploads)]
-    )
+    private = pii_store(results, pii_output)
+    uploaded = read_path(spark, uploads or tables.locate("bank_statements"), STATEMENTS)
+    decided = decide_statements(uploaded, tables, load_model(spark, model or tables.locate("model_trees")))
+    writes = (lambda: results.replace("statement_decisions", decided), lambda: record_pii(private, uploaded))
+    decisions, _ = concurrently(spark, writes)
     results.replace("unscored_statements", unscored(decisions), "csv")
     return decisions.drop("uploaded_at", "base_value", "contributions")
 
 
 def _store_pages(results: Store, files: DataFrame) -> DataFrame:
-    pages = results.replace("statement_pages", files)
-    results.replace("failed_files", pages.where(F.col("error").isNotNull()).drop("pages"), "csv")
+    pages = results.replace("bank_statements", files)
+    results.replace("failed_files", pages.select("statement_id", "path", "error").dropna(), "csv")
     return pages
 
 
@@ -159,16 +165,20 @@ def read_statement_files(
 ) -> DataFrame:
     """Read a folder of statement files into one text per file: UTF-8 text, or any format through ``extractor``.
 
-    Replaces ``statement_pages``, and ``failed_files`` with the error of each file that could not be read. The pages
-    still hold personal data, so ``output`` must be as private as the files.
+    Replaces ``bank_statements``, ready for the other statement jobs, and ``failed_files`` with the error of each
+    file that could not be read. The pages still hold personal data, so ``output`` must be as private as the files.
     """
     pages = _store_pages(Store(spark, output), read_pages(spark, folder, extractor))
-    return pages.select("statement_id", statements.statement_text().alias("text"), F.col("error").isNotNull().alias("failed"))
+    failed = F.col("error").isNotNull()
+    return pages.select("statement_id", statements.statement_text().alias("text"), failed.alias("failed"))
 
 
 def extract_pdf_statements(
     spark: SparkSession, folder: str, output: str | None = None, extractor: PageExtractor | None = None
 ) -> DataFrame:
-    """Extract the page texts of a folder's PDF files, with ``extractor`` or else pypdf, as ``read_statement_files``."""
+    """Extract the pages of a folder's PDF files, with ``extractor`` or else pypdf.
+
+    They are stored as by ``read_statement_files``.
+    """
     files = read_pages(spark, folder, extractor or pdf_extractor(), "*.[pP][dD][fF]")
-    return _store_pages(Store(spark, output), files).drop("path")
+    return _store_pages(Store(spark, output), files).select("statement_id", "pages", "error")

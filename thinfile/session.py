@@ -1,5 +1,6 @@
 """Session settings, the shared working folder and the few helpers that run Spark jobs eagerly."""
 
+import atexit
 import tempfile
 import threading
 import uuid
@@ -20,6 +21,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Beyond this many groups of sketches in a task, Spark sorts all of the task's rows. The default is 128.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Streaming state has one entry per request or user-month, which must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -43,7 +46,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def working_folder(spark: SparkSession) -> str:
     """The folder that all executors share for checkpoints and intermediate tables.
 
-    A cluster names it in ``spark.checkpoint.dir``. Only a local session may leave that unset.
+    A cluster names it in ``spark.checkpoint.dir``. Only a local session may leave that unset, and then gets a
+    temporary folder that lasts as long as the program.
     """
     context = spark.sparkContext
     with _working_folder_lock:
@@ -51,7 +55,9 @@ def working_folder(spark: SparkSession) -> str:
         if folder is None:
             if not context.master.startswith("local"):
                 raise InvalidInputError("Set spark.checkpoint.dir to a folder that every executor can reach")
-            folder = tempfile.mkdtemp(prefix="thinfile-")
+            scratch = tempfile.TemporaryDirectory(prefix="thinfile-", ignore_cleanup_errors=True)
+            atexit.register(scratch.cleanup)
+            folder = scratch.name
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -2,10 +2,10 @@
 
 import importlib.util
 import io
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thinfile.errors import MissingInputError
@@ -29,40 +29,48 @@ def pdf_extractor() -> PageExtractor:
     return pages
 
 
-def _decoded(files: DataFrame) -> DataFrame:
-    text = F.try_validate_utf8(F.col("content").cast("string"))
-    return files.select(
-        "path", F.split(text, PAGE_BREAK).alias("pages"), F.when(text.isNull(), "not valid UTF-8").alias("error")
-    )
+def _decode(content: Column) -> Column:
+    text = F.try_validate_utf8(content.cast("string"))
+    return F.struct(F.split(text, PAGE_BREAK).alias("pages"), F.when(text.isNull(), "not valid UTF-8").alias("error"))
 
 
-def _extracted(files: DataFrame, extractor: PageExtractor) -> DataFrame:
-    layout = pa.schema([("path", pa.string()), ("pages", pa.list_(pa.string())), ("error", pa.string())])
+def _extract(content: Column, extractor: PageExtractor) -> Column:
+    layout = pa.struct([("pages", pa.list_(pa.string())), ("error", pa.string())])
 
-    def attempt(path: str, content: bytes) -> dict:
+    def attempt(file: bytes) -> pa.Scalar:
         try:
-            return {"path": path, "pages": pa.array(list(extractor(content)), pa.string()).to_pylist()}
+            return pa.scalar({"pages": list(extractor(file))}, layout)
         except Exception as error:
-            return {"path": path, "error": repr(error)}
+            return pa.scalar({"error": repr(error)}, layout)
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            results = [attempt(path.as_py(), content.as_py()) for path, content in zip(*batch.columns)]
-            yield pa.RecordBatch.from_pylist(results, layout)
+    @F.arrow_udf("pages array<string>, error string")
+    def extract_pages(files: pa.Array) -> pa.Array:
+        return pa.array([attempt(file.as_py()) for file in files], layout)
 
-    return files.mapInArrow(extract, "path string, pages array<string>, error string")
+    # Marked so that the optimizer keeps one call instead of copying it into every filter on its result.
+    return extract_pages.asNondeterministic()(content)
 
 
-def read_pages(spark: SparkSession, folder: str, extractor: PageExtractor | None = None, pattern: str = "*") -> DataFrame:
-    """One row per file: ``statement_id`` from its name, ``path``, and its ``pages`` or else an ``error``.
+def read_pages(
+    spark: SparkSession, folder: str, extractor: PageExtractor | None = None, pattern: str = "*"
+) -> DataFrame:
+    """One row per file, in the columns of ``bank_statements`` and with its ``path`` and ``error``.
 
-    Files are UTF-8 text with form feeds between pages, unless ``extractor`` turns their bytes into pages. Like
-    every Spark file scan, this passes over files of zero bytes and names that start with a dot or an underscore.
+    Files are UTF-8 text with form feeds between pages, unless ``extractor`` turns their bytes into pages. The id is
+    the file's name if that is a number, and else a hash of its path. A folder such as ``user-17`` on the way names
+    the uploader. Like every Spark scan, this passes over files of zero bytes and names that start with '.' or '_'.
     """
     if not fs.is_folder(spark, folder):
         raise MissingInputError(f"There is no folder {folder}")
     reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup="true")
-    files = reader.load(str(folder)).select("path", "content")
-    read = _extracted(files, extractor) if extractor else _decoded(files)
-    statement_id = F.regexp_extract("path", r"/(-?[0-9]+)(\.[^/]*)?\z", 1).try_cast("bigint")
-    return read.select(statement_id.alias("statement_id"), "path", "pages", "error")
+    content = F.col("content")
+    files = reader.load(str(folder)).withColumn("read", _extract(content, extractor) if extractor else _decode(content))
+    number = F.regexp_extract("path", r"/(-?[0-9]+)(\.[^/]*)?\z", 1).try_cast("bigint")
+    return files.select(
+        F.coalesce(number, F.xxhash64("path")).alias("statement_id"),
+        F.regexp_extract("path", r".*/user-([0-9]+)/", 1).try_cast("bigint").alias("user_id"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
+        "read.pages",
+        "path",
+        "read.error",
+    )

@@ -145,9 +145,10 @@ class Store:
                 return self.path(entry)
         raise MissingInputError(f"There is no table {name} in {self.location}")
 
-    def read(self, name: str) -> DataFrame:
-        """A table's current rows. Input tables are checked against their declared schemas."""
-        return read_path(self.spark, self.locate(name), TABLES.get(name), table=name)
+    def read(self, name: str, unneeded: Collection[str] = ()) -> DataFrame:
+        """A table's current rows. An input table must have its declared columns, except those ``unneeded``."""
+        optional = OPTIONAL_COLUMNS.union(unneeded)
+        return read_path(self.spark, self.locate(name), TABLES.get(name), table=name, optional=optional)
 
     def holds(self, name: str, batch: int | str | None = None) -> bool:
         """Whether any write to the table has finished, or the write of one given batch."""
