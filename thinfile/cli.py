@@ -60,7 +60,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_argument(command, parameter)
         if inspect.signature(job).return_annotation is DataFrame:
-            command.add_argument("--save-to", help="write the result as Parquet to this new folder instead of showing it")
+            command.add_argument("--save-to", help="a new folder for the result as Parquet; else its head is shown")
         command.set_defaults(job=job)
     return parser
 

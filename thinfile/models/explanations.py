@@ -37,7 +37,9 @@ def global_importance(explained: DataFrame, features: Sequence[str]) -> DataFram
     )
 
 
-def top_reasons(explained: DataFrame, features: Sequence[str], key: str = "user_id", reasons: int = REASONS) -> DataFrame:
+def top_reasons(
+    explained: DataFrame, features: Sequence[str], key: str = "user_id", reasons: int = REASONS
+) -> DataFrame:
     """Each row's strongest pushes 'towards' default and 'away' from it, ranked within the row and without a shuffle."""
     if reasons < 1:
         raise InvalidInputError(f"The number of reasons must be at least 1, not {reasons}")
@@ -47,7 +49,8 @@ def top_reasons(explained: DataFrame, features: Sequence[str], key: str = "user_
         pushes = F.arrays_zip(sort_key.alias("sort_key"), names, "feature_values", "contributions")
         return {"pushes": F.slice(F.sort_array(pushes), 1, reasons)}
 
-    directions = {"towards": strongest(F.transform("contributions", lambda c: -c)), "away": strongest(F.col("contributions"))}
+    negated = F.transform("contributions", lambda contribution: -contribution)
+    directions = {"towards": strongest(negated), "away": strongest(F.col("contributions"))}
     pushes = explained.select(key, stacked("direction", directions))
     ranked = pushes.select(key, "direction", F.posexplode("pushes").alias("index", "push"))
     return ranked.where(F.col("push.sort_key") < -NEGLIGIBLE).select(

@@ -89,8 +89,12 @@ def segment_profiles(segmented: DataFrame) -> DataFrame:
         F.max_by("cluster", F.struct("segment_risk", -F.col("cluster"))).alias("riskiest"),
         F.sum("borrowers").alias("everyone"),
     )
-    verdicts = {"share": F.col("borrowers") / F.col("everyone"), LABEL: (F.col("cluster") == F.col("riskiest")).cast("int")}
-    return compared.select(F.inline("clusters"), "riskiest", "everyone").withColumns(verdicts).drop("riskiest", "everyone")
+    return (
+        compared.select(F.inline("clusters"), "riskiest", "everyone")
+        .withColumn("share", F.col("borrowers") / F.col("everyone"))
+        .withColumn(LABEL, (F.col("cluster") == F.col("riskiest")).cast("int"))
+        .drop("riskiest", "everyone")
+    )
 
 
 def label_by_segment(segmented: DataFrame, profiles: DataFrame) -> DataFrame:

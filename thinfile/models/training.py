@@ -32,6 +32,9 @@ MAX_ROWS_PER_TASK = 500_000
 LEAF_SHARE = 0.02
 MAX_LEAF_ROWS = 500
 
+# A smaller gain is rounding noise in a node whose rows all agree.
+MIN_GAIN = 1e-12
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -113,7 +116,9 @@ def fit_estimator(labelled: DataFrame, encoding: Encoding, learner: Learner) ->
     weight = learner.row_weight(balance) if all(balance) else F.lit(1.0)
     examples = with_vector(labelled, encoding).select("user_id", "features", LABEL, weight.alias("weight"))
     leaf_rows = min(max(1, int(balance.rows * LEAF_SHARE)), MAX_LEAF_ROWS)
-    estimator = learner.estimator().setParams(labelCol=LABEL, weightCol="weight", minInstancesPerNode=leaf_rows)
+    estimator = learner.estimator().setParams(
+        labelCol=LABEL, weightCol="weight", minInstancesPerNode=leaf_rows, minInfoGain=MIN_GAIN
+    )
     return estimator.fit(for_iteration(examples, balance.rows))
 
 
@@ -132,7 +137,8 @@ def _tree_table(spark: SparkSession, fitted: Model, features: list[str], scales:
         node["impurityStats"][0].alias("cover"),
     )
     ordered = F.sort_array(F.collect_list(F.struct(node["id"], fields.alias("node"))))["node"]
-    return spark.read.parquet(join(folder, "data")).groupBy(F.col("treeID").alias("tree_id")).agg(ordered.alias("nodes"))
+    nodes = spark.read.parquet(join(folder, "data"))
+    return nodes.groupBy(F.col("treeID").alias("tree_id")).agg(ordered.alias("nodes"))
 
 
 def as_risk_model(

@@ -48,7 +48,8 @@ def _match_by_join(transactions: DataFrame, keywords: DataFrame) -> DataFrame:
         .select("description", F.substring("text", F.col("start"), F.col("length")).alias("piece"))
     )
     best = lookup_join(pieces, by_piece, "piece").groupBy("description").agg(F.min("match").alias("match"))
-    return lookup_join(transactions, best.select("description", "match.keyword", "match.category"), "description", "left")
+    matches = best.select("description", "match.keyword", "match.category")
+    return lookup_join(transactions, matches, "description", "left")
 
 
 def categorize_by_keyword(transactions: DataFrame, taxonomy: DataFrame, max_inline: int = INLINE_ROWS) -> DataFrame:

@@ -1,8 +1,8 @@
 """How well scores separate defaults from repaid loans.
 
 Every operator takes a table with a ``loan_default`` of 0 or 1 and leaves out rows without a label or a score.
-Those that take a mapping of names to score columns judge all the scores in one pass and return a row for each name,
-even if there is nothing to judge.
+Those that take a mapping of names to score columns rate all the scores in one pass and return a row for each name,
+even if there is nothing to rate.
 """
 
 from collections.abc import Mapping, Sequence

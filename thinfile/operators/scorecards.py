@@ -173,6 +173,11 @@ def expert_weighted_risk(scored: DataFrame, weights: ExpertWeights = ExpertWeigh
     return grouped.withColumn("custom_weighted_risk", risk)
 
 
+def expert_features(df: DataFrame, weights: ExpertWeights) -> DataFrame:
+    """Add what the expert model learns from: the full scorecard's risks, the expert's risk and the age group."""
+    return expert_weighted_risk(full_scorecard(df), weights).withColumn("age_group", bands.age_group("age"))
+
+
 def risk_features(df: DataFrame, scale: TierScale) -> DataFrame:
     """Add the age group, the ``CORE_RISKS``, and the income and device risks on the given scale."""
     core = {name: RISK_BANDS[name].risk() for name in CORE_RISKS}

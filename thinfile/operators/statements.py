@@ -80,7 +80,6 @@ def statement_features(statements: DataFrame, profiles: DataFrame, taxonomy: Dat
     keys = ["statement_id"]
     ledger = as_ledger(categorize_by_keyword(parse_transactions(statements), taxonomy))
     features = behavior.activity_features(behavior.monthly_activity(ledger, keys), None, keys)
-    uploads = lookup_join(
-        statements.select("statement_id", "user_id", "uploaded_at"), profiles.select(*PROFILE_COLUMNS), "user_id", "left"
-    )
-    return attach_features(uploads, features, keys=keys)
+    uploads = statements.select("statement_id", "user_id", "uploaded_at")
+    with_profile = lookup_join(uploads, profiles.select(*PROFILE_COLUMNS), "user_id", "left")
+    return attach_features(with_profile, features, keys=keys)

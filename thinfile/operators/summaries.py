@@ -47,8 +47,10 @@ def value_distribution(columns: Mapping[str, DataFrame]) -> DataFrame:
 
 def category_reach(categorized: DataFrame) -> DataFrame:
     """Per month and category, the exact number of rows and an estimate of their users. Only sketches are shuffled."""
-    rows, users = F.count("*"), F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_BITS))
-    return categorized.groupBy("month_no", "category").agg(rows.alias("n_rows"), users.alias("users"))
+    sketch = F.hll_sketch_agg("user_id", SKETCH_BITS)
+    # A sketch that was never merged estimates from the order in which it saw its users; a union does not.
+    users = F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+    return categorized.groupBy("month_no", "category").agg(F.count("*").alias("n_rows"), users.alias("users"))
 
 
 def table_audit(tables: Mapping[str, DataFrame], control_columns: Mapping[str, str]) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thinfile.functions.numeric import named
 from thinfile.operators import timeseries
 from thinfile.operators.peers import peer_benchmark
 from thinfile.schemas import PROFILE_COLUMNS
@@ -13,11 +14,8 @@ def digital_features(app_usage: DataFrame) -> DataFrame:
     """Per user, mean screen time and the mean share of it in finance apps; a screen time of 0 divides as 1."""
     screen = F.col("avg_daily_screen_time_mins")
     finance_share = F.col("minutes_finance") / F.when(screen == 0, 1.0).otherwise(screen)
-    return (
-        app_usage.groupBy("user_id")
-        .agg(F.avg(screen).alias("digital_avg_screen_time"), F.avg(finance_share).alias("digital_finance_app_pct_of_time"))
-        .fillna(0.0)
-    )
+    means = {"digital_avg_screen_time": F.avg(screen), "digital_finance_app_pct_of_time": F.avg(finance_share)}
+    return app_usage.groupBy("user_id").agg(*named(means)).fillna(0.0, list(means))
 
 
 def wide_features(profiles: DataFrame, panel: DataFrame, app_usage: DataFrame) -> DataFrame:

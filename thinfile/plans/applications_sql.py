@@ -76,7 +76,9 @@ def _shown(value: str) -> str:
 
 _MATRIX = encoded_sql(_FORMS, "application_id")
 _FEATURES = [*NUMERIC_FEATURES, "gender_Male", "income_stability_type_Stable", "income_stability_type_Variable"]
-_INFLUENCES = ", ".join(f"'{name}', max({_shown('contribution')}) FILTER (WHERE feature = '{name}')" for name in _FEATURES)
+_INFLUENCES = ", ".join(
+    f"'{name}', max({_shown('contribution')}) FILTER (WHERE feature = '{name}')" for name in _FEATURES
+)
 
 SCORE_APPLICATIONS_SQL = f"""
 WITH decisions AS (

@@ -1,4 +1,4 @@
-"""Jobs that judge scores against the outcomes of closed loans."""
+"""Jobs that test scores against the outcomes of closed loans."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -15,7 +15,9 @@ from thinfile.sources.weights import load_weights
 WOMEN = "gender = 'Female'"
 
 
-def _store_behavior_table(tables: Store, features: DataFrame, output: str | None, weights_file: str | None) -> DataFrame:
+def _store_behavior_table(
+    tables: Store, features: DataFrame, output: str | None, weights_file: str | None
+) -> DataFrame:
     weights = load_weights(tables.spark, weights_file, behavior.BehaviorWeights)
     table = behavior.behavior_table(tables.read("credit_data"), features, weights)
     return Store(tables.spark, output).replace(FEATURE_TABLE, table)
@@ -104,5 +106,6 @@ def cohort_income_transactions(
     tables = Store(spark, source)
     rows = ledger.cohort_transactions(tables.read("upi_transactions"), tables.read("credit_data"), cohort)
     listed = tables.read("merchant_categories").where(F.col("category") == category) if category else None
-    kept = ledger.filter_transactions(rows, txn_type=txn_type, descriptions=listed, above=above, exclude_leave=exclude_leave)
-    return kept.select("user_id", "month_no", "description", "amount")
+    return ledger.filter_transactions(
+        rows, txn_type=txn_type, descriptions=listed, above=above, exclude_leave=exclude_leave
+    ).select("user_id", "month_no", "description", "amount")

@@ -87,7 +87,8 @@ def class_weights(spark: SparkSession, source: str) -> DataFrame:
     """Row weights under which the labelled questionnaires' defaults count as much as their repaid loans."""
     labelled = labels.labelled_rows(Store(spark, source).read("survey_profiles")).select("user_id", LABEL)
     balance = labels.ClassBalance.of(labelled)
-    return labelled.withColumns({"boosting_weight": balance.boosting_weight(), "balanced_weight": balance.balanced_weight()})
+    weights = {"boosting_weight": balance.boosting_weight(), "balanced_weight": balance.balanced_weight()}
+    return labelled.withColumns(weights)
 
 
 def align_external_test_set(spark: SparkSession, source: str) -> DataFrame:

@@ -32,7 +32,9 @@ FROM survey_profiles WHERE loan_default IN (0, 1) WINDOW same AS (PARTITION BY l
 
 
 def _cleaned(present: list[str]) -> str:
-    values = {name: f"if(isfinite({name}), {name}, 0)" if name in present else "0" for name in QUESTIONNAIRES.names[1:-1]}
+    values = {
+        name: f"if(isfinite({name}), {name}, 0)" if name in present else "0" for name in QUESTIONNAIRES.names[1:-1]
+    }
     return ", ".join(f"CAST({value} AS DOUBLE) AS {name}" for name, value in values.items())
 
 

@@ -1,14 +1,14 @@
 """Behaviour models that learn from how loans really ended, and from analysts' verdicts."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thinfile.functions.numeric import clip
-from thinfile.models import segments
-from thinfile.models.model import load_bundle
-from thinfile.models.training import LIGHT_BOOSTING, Boosting, Forest, as_risk_model, fit_estimator, fit_model, with_vector
+from thinfile.models import segments, training
+from thinfile.models.model import RiskModel, load_bundle
 from thinfile.operators.encoding import BEHAVIOR_ENCODING, Encoding
 from thinfile.operators.labels import LABEL, borrower_outcomes
 from thinfile.operators.splits import TEST_SHARE, TRAIN, rows_of, stratified_split
@@ -28,10 +28,10 @@ def _with_outcomes(tables: Store, features: DataFrame, how: str = "inner") -> Da
     return checkpoint(features.join(borrower_outcomes(tables.read("loan_book")), "user_id", how))
 
 
-def _boosted_on(examples: DataFrame, label: str, label_source: str):
+def _boosted_on(examples: DataFrame, label: str, label_source: str) -> Callable[[], RiskModel]:
     """A fit, still to be run, on the training rows that have a value in the column ``label``."""
     train = rows_of(examples, TRAIN).withColumn(LABEL, F.col(label))
-    return partial(fit_model, train, BEHAVIOR_ENCODING, LIGHT_BOOSTING, label_source=label_source)
+    return partial(training.fit_model, train, BEHAVIOR_ENCODING, training.LIGHT_BOOSTING, label_source=label_source)
 
 
 def train_random_forest(
@@ -40,12 +40,16 @@ def train_random_forest(
     """Train a class-balanced forest on borrowers with a closed loan, into a new numbered folder ``forest_results``."""
     tables = Store(spark, source)
     examples = stratified_split(_with_outcomes(tables, borrower_features(tables)), test_share)
-    run = TrainingRun.fit(examples, BEHAVIOR_ENCODING, [Forest()], label_source="observed")
+    run = TrainingRun.fit(examples, BEHAVIOR_ENCODING, [training.Forest()], label_source="observed")
     return run.evaluate().save(output, "forest_results").predictions().select(*PREDICTIONS)
 
 
 def train_boosted_trees_wide(
-    spark: SparkSession, source: str, output: str | None = None, test_share: float = TEST_SHARE, trees: int = Boosting.trees
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    test_share: float = TEST_SHARE,
+    trees: int = training.Boosting.trees,
 ) -> DataFrame:
     """Train boosted trees on the behaviour and time-series features of borrowers with a closed loan.
 
@@ -56,7 +60,7 @@ def train_boosted_trees_wide(
     series = series.drop(*PROFILE_COLUMNS[1:]).withColumnRenamed("debt_burden_ratio", "instalment_burden")
     encoding = Encoding([*BEHAVIOR_ENCODING.numeric, *series.columns[1:]], BEHAVIOR_ENCODING.levels)
     examples = stratified_split(_with_outcomes(tables, borrower_features(tables).join(series, "user_id")), test_share)
-    run = TrainingRun.fit(examples, encoding, [Boosting(trees)], label_source="observed")
+    run = TrainingRun.fit(examples, encoding, [training.Boosting(trees)], label_source="observed")
     return run.evaluate().save(output, "wide_results").predictions().select(*PREDICTIONS)
 
 
@@ -66,14 +70,14 @@ def model_bundle_reload(spark: SparkSession, source: str, output: str | None = N
     The forest is saved twice under the name ``results``, to show that no bundle is overwritten. The second is loaded
     afresh and given the behaviour table unencoded and in reverse column order, so it must rely on its own manifest.
     """
-    tables, results, learner = Store(spark, source), Store(spark, output), Forest()
+    tables, results, learner = Store(spark, source), Store(spark, output), training.Forest()
     borrowers = _with_outcomes(tables, borrower_features(tables), "left")
-    fitted = fit_estimator(rows_of(stratified_split(borrowers), TRAIN), BEHAVIOR_ENCODING, learner)
-    model = as_risk_model(spark, fitted, BEHAVIOR_ENCODING, learner, {"label_source": "observed"})
+    fitted = training.fit_estimator(rows_of(stratified_split(borrowers), TRAIN), BEHAVIOR_ENCODING, learner)
+    model = training.as_risk_model(spark, fitted, BEHAVIOR_ENCODING, learner, {"label_source": "observed"})
     for _ in range(2):
         bundle = results.numbered("results")
         model.save(bundle)
-    by_mllib = fitted.transform(with_vector(borrowers, BEHAVIOR_ENCODING))
+    by_mllib = fitted.transform(training.with_vector(borrowers, BEHAVIOR_ENCODING))
     reordered = by_mllib.select(*reversed(borrowers.columns), clip("prediction", 0.0, 1.0).alias("fitted_prob"))
     name = F.lit(base_name(bundle.location)).alias("bundle_name")
     reloaded = load_bundle(spark, bundle.location).score(reordered)
@@ -81,7 +85,11 @@ def model_bundle_reload(spark: SparkSession, source: str, output: str | None = N
 
 
 def train_semi_supervised(
-    spark: SparkSession, source: str, output: str | None = None, k: int = segments.CLUSTERS, test_share: float = TEST_SHARE
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    k: int = segments.CLUSTERS,
+    test_share: float = TEST_SHARE,
 ) -> DataFrame:
     """Learn default from known outcomes, then again together with everyone else, labelled by their segment.
 

@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thinfile.functions.numeric import named
 from thinfile.operators import behavior, ledger
 from thinfile.plans.inputs import FEATURE_TABLE
 from thinfile.schemas import LEDGER, PROFILE_COLUMNS
@@ -62,13 +63,17 @@ def refresh_behavior_features(
     is skipped, and a run that stopped halfway can simply be repeated. Use the same weights for every load.
     """
     tables, stored = Store(spark, source), Store(spark, state)
-    if not stored.holds(LOADS_TABLE, load_id):
-        weights = load_weights(spark, weights_file, behavior.BehaviorWeights)
-        rows, profiles = read_path(spark, load, LEDGER, table="upi_transactions"), tables.read("credit_data")
-        update = fold_batch(stored, ledger.categorize(rows, tables.read("merchant_categories")), load_id)
-        if stored.holds(FEATURE_TABLE) and not update.has_new_month:
-            profiles = _stale_profiles(profiles, stored.read(FEATURE_TABLE), update)
-        stored.upsert(FEATURE_TABLE, behavior.behavior_table(profiles, update.features(profiles), weights), ["user_id"], load_id)
-        receipt = rows.agg(F.lit(load_id).alias("load_id"), F.lit(str(load)).alias("path"), F.count("*").alias("n_rows"))
-        stored.append(LOADS_TABLE, receipt, load_id)
+    if stored.holds(LOADS_TABLE, load_id):
+        return stored.read(FEATURE_TABLE)
+
+    weights = load_weights(spark, weights_file, behavior.BehaviorWeights)
+    rows, profiles = read_path(spark, load, LEDGER, table="upi_transactions"), tables.read("credit_data")
+    update = fold_batch(stored, ledger.categorize(rows, tables.read("merchant_categories")), load_id)
+    if stored.holds(FEATURE_TABLE) and not update.has_new_month:
+        profiles = _stale_profiles(profiles, stored.read(FEATURE_TABLE), update)
+    refreshed = behavior.behavior_table(profiles, update.features(profiles), weights)
+    stored.upsert(FEATURE_TABLE, refreshed, ["user_id"], load_id)
+
+    receipt = {"load_id": F.lit(load_id), "path": F.lit(str(load)), "n_rows": F.count("*")}
+    stored.append(LOADS_TABLE, rows.agg(*named(receipt)), load_id)
     return stored.read(FEATURE_TABLE)

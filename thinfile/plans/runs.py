@@ -58,7 +58,8 @@ class TrainingRun:
     def evaluate(self, split: str = TEST, choose: bool = True) -> "TrainingRun":
         """Report every model's metrics on a held-out split and, if ``choose``, choose the one with the highest AUC."""
         held_out, scores = rows_of(self.scored, split), {key: key for key in self.models}
-        compared, counts = checkpoint(metrics.compare_models(held_out, scores)), metrics.decision_counts(held_out, scores)
+        compared = checkpoint(metrics.compare_models(held_out, scores))
+        counts = metrics.decision_counts(held_out, scores)
         self.reports["metrics"] = compared if choose else compared.drop("selected")
         self.reports["class_report"] = metrics.classification_report(counts)
         self.reports["confusion_matrix"] = metrics.confusion_matrix(counts)

@@ -112,7 +112,7 @@ def applicant_tiers(spark: SparkSession, source: str) -> DataFrame:
 
 
 def expert_weighted_risk(spark: SparkSession, source: str, weights_file: str | None = None) -> DataFrame:
-    """One risk figure per questionnaire under an expert's weights, a JSON object with the fields of ``ExpertWeights``."""
+    """One risk figure per questionnaire under an expert's weights; the file holds ``ExpertWeights`` as JSON."""
     weights = load_weights(spark, weights_file, scorecards.ExpertWeights)
     rated = scorecards.expert_weighted_risk(scorecards.questionnaire_scorecard(_questionnaires(spark, source)), weights)
     return rated.select("user_id", "debt_risk", "spending_risk_sum", "behavioral_risk_sum", "custom_weighted_risk")

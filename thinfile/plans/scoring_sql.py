@@ -37,7 +37,8 @@ def _patterns(matrix: str, keys: str) -> str:
     """Common table expressions, ending in which of each leaf's conditions each row of ``matrix`` meets."""
     return f"""
     WITH leaves AS ({_LEAVES}),
-    cells AS (UNPIVOT ({matrix}) ON COLUMNS(* EXCLUDE ({keys})) INTO NAME feature VALUE feature_value),
+    cells AS MATERIALIZED (
+        UNPIVOT ({matrix}) ON COLUMNS(* EXCLUDE ({keys})) INTO NAME feature VALUE feature_value),
     patterns AS (
         SELECT {keys}, leaf, leaf_value, width,
                bit_or(if(feature_value >= low AND feature_value < high, flag, 0)) AS met

@@ -3,37 +3,40 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thinfile.functions.bands import AGE_GROUPS
 from thinfile.functions.decisions import predicted_class
 from thinfile.functions.numeric import named
 from thinfile.models.model import load_bundle
-from thinfile.models.training import LIGHT_BOOSTING
+from thinfile.models.training import LIGHT_BOOSTING, fit_model
 from thinfile.operators import applications, indicators, scorecards
+from thinfile.operators.encoding import Encoding
 from thinfile.operators.labels import LABEL, borrower_outcomes
-from thinfile.operators.splits import TRAIN
 from thinfile.plans.applications import DECISION_TABLE, write_responses
 from thinfile.plans.inputs import categorized_ledger
-from thinfile.plans.profile_models import age_group_encoding
-from thinfile.plans.runs import TrainingRun
 from thinfile.session import checkpoint
 from thinfile.sources.requests import read_requests
 from thinfile.sources.store import Store
 
 CHANNEL = "service"
 FIELDS = applications.REQUIRED_NUMBERS[CHANNEL]
-DERIVED = ("age_group", *scorecards.CORE_RISKS, "device_risk", "tax_timeliness_risk", "total_risk", "default_prob")
+RISKS = (*scorecards.CORE_RISKS, "device_risk", "tax_timeliness_risk", "total_risk", "default_prob")
+DERIVED = ("age_group", *RISKS)
+ENCODING = Encoding((*FIELDS, *RISKS), {"age_group": AGE_GROUPS})
 
 
-def fit_service_model(spark: SparkSession, source: str, output: str | None = None) -> TrainingRun:
+def fit_service_model(spark: SparkSession, source: str, output: str | None = None) -> str:
     """Train the service's model on all borrowers with a closed loan, into a new numbered folder ``service_results``.
 
-    Their debt burden and repayment rates come from the ledger, as in the compact scorecard.
+    Their debt burden and repayment rates come from the ledger, as in the compact scorecard. Returns the folder.
     """
     tables = Store(spark, source)
     borrowers = tables.read("credit_data").join(borrower_outcomes(tables.read("loan_book")), "user_id")
     figures = indicators.compact_indicators(indicators.with_totals(borrowers, categorized_ledger(tables)))
-    examples = checkpoint(scorecards.service_features(figures.select("user_id", LABEL, F.lit(TRAIN).alias("split"), *FIELDS)))
-    run = TrainingRun.fit(examples, age_group_encoding(examples), [LIGHT_BOOSTING], label_source="observed")
-    return run.save(output, "service_results")
+    examples = checkpoint(scorecards.service_features(figures.select("user_id", LABEL, *FIELDS)))
+    model = fit_model(examples, ENCODING, LIGHT_BOOSTING, label_source="observed")
+    bundle = Store(spark, output).numbered("service_results")
+    model.save(bundle)
+    return bundle.location
 
 
 def answer_service_requests(spark: SparkSession, requests: str, model: str, output: str | None = None) -> DataFrame:
@@ -63,5 +66,5 @@ def answer_service_requests(spark: SparkSession, requests: str, model: str, outp
 def score_service_requests(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Train and save the service's model, then answer the stored requests of the channel 'service'."""
     results = Store(spark, output)
-    run = fit_service_model(spark, source, results.location)
-    return answer_service_requests(spark, Store(spark, source).locate("loan_applications"), run.folder, results.location)
+    model = fit_service_model(spark, source, results.location)
+    return answer_service_requests(spark, Store(spark, source).locate("loan_applications"), model, results.location)

@@ -11,7 +11,7 @@ from thinfile.functions.numeric import named
 from thinfile.models.explanations import contribution_map
 from thinfile.models.model import RiskModel, load_model
 from thinfile.operators import categorization, statements
-from thinfile.schemas import BEHAVIOR_FEATURES, STATEMENT_TRANSACTIONS
+from thinfile.schemas import BEHAVIOR_FEATURES, STATEMENT_TRANSACTIONS, STATEMENTS
 from thinfile.session import checkpoint, concurrently
 from thinfile.sources.statement_files import PageExtractor, pdf_extractor, read_pages
 from thinfile.sources.store import Store, read_path
@@ -48,7 +48,8 @@ def decide_statements(uploads: DataFrame, tables: Store, model: RiskModel) -> Da
         "contributions": contribution_map(model.features),
     }
     if_scored = {name: F.when(F.col("months") > 0, value) for name, value in decision.items()}
-    return model.explain(features).select("statement_id", "user_id", "uploaded_at", "months", *BEHAVIOR_FEATURES, *named(if_scored))
+    kept = ("statement_id", "user_id", "uploaded_at", "months", *BEHAVIOR_FEATURES)
+    return model.explain(features).select(*kept, *named(if_scored))
 
 
 def unscored(decisions: DataFrame) -> DataFrame:
@@ -123,7 +124,11 @@ def statement_categorize(spark: SparkSession, source: str, output: str | None =
 
 
 def categorize_with_language_model(
-    spark: SparkSession, transactions: str, complete: Callable[[str], str], output: str | None = None, calls_per_task: int = 8
+    spark: SparkSession,
+    transactions: str,
+    complete: Callable[[str], str],
+    output: str | None = None,
+    calls_per_task: int = 8,
 ) -> DataFrame:
     """Categorise cleaned transactions with a hosted language model; ``complete`` sends one prompt to it."""
     classifier = categorization.language_model_classifier(complete, calls_per_task)

@@ -9,7 +9,9 @@ from thinfile.sources import filesystem as fs
 FILES_PER_BATCH = 1_000
 
 
-def arriving(spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int, fmt: str = "parquet") -> DataFrame:
+def arriving(
+    spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int, fmt: str = "parquet"
+) -> DataFrame:
     """The rows of the files that arrive in ``inbox``."""
     if not fs.is_folder(spark, inbox):
         raise MissingInputError(f"There is no inbox folder {inbox}")

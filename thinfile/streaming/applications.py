@@ -31,5 +31,5 @@ def score_applications_stream(
         decisions = results.append(DECISION_TABLE, decided, batch)
         results.append(REJECTED_TABLE, rejected(decisions), batch)
 
-    run_batches(decide_requests(requests, risk_model), handle, results, "score_applications", every)
+    run_batches(decide_requests(requests, risk_model), handle, results, "score_applications", every, stateful=True)
     return as_answers(results.read(DECISION_TABLE))

@@ -30,5 +30,5 @@ def feedback_labels_stream(
         concurrently(spark, writes)
 
     stream = arriving(spark, inbox, FEEDBACK, files_per_batch).dropDuplicates(["feedback_id"])
-    run_batches(stream, handle, results, "feedback_labels", every)
+    run_batches(stream, handle, results, "feedback_labels", every, stateful=True)
     return results.read("feedback_labels").select("user_id", "verdicts", "latest.feedback_id", "latest.loan_default")

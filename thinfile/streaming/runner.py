@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from thinfile.session import checkpoint
 from thinfile.sources import filesystem as fs
 from thinfile.sources.store import Store
 
@@ -15,9 +16,21 @@ def run_batches(
     name: str,
     every: str | None,
     mode: str = "append",
+    stateful: bool = False,
 ) -> None:
-    """Pass each micro-batch and its id to ``handle``, until the inbox is drained or, with ``every``, until stopped."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
+    """Pass each micro-batch and its id to ``handle``, until the inbox is drained or, with ``every``, until stopped.
+
+    The handler of a ``stateful`` stream must read a new batch exactly once, because that is what updates the state.
+    """
+    may_be_replay = stateful
+
+    def each(rows: DataFrame, batch: int) -> None:
+        # The handler skips a replayed batch that it has stored, but the state must still see it.
+        nonlocal may_be_replay
+        handle(checkpoint(rows) if may_be_replay else rows, batch)
+        may_be_replay = False
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(each)
     writer = writer.option("checkpointLocation", fs.join(results.location, "_checkpoints", name))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     writer.start().awaitTermination()
