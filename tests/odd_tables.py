@@ -63,7 +63,7 @@ _NARRATIONS = [
     "",
 ]
 _AMOUNTS = ["0.00", "0.00", "-", "500", "1,250.00", "1000.00", "90.00Cr", "-5.5", "0.001", "1e3", ".5", "5.", "१२"]
-_REAL_DAYS = ["05-01-2025", "06-01-2024", "29-02-2024", "01-03-2025"]
+_REAL_DAYS = ["05-01-2025", "06-01-2024", "29-02-2024", "10-10-1582"]
 _DAYS = [*_REAL_DAYS, "29-02-2025", "05-01-2025x", " 05-01-2025", "01-01-0000"]
 _HEADERS = [
     "Name\nTest Holder\nAccount Number 000111222\nIFSC Code\nTEST0000001\n",
@@ -124,7 +124,7 @@ def _ledger(draw: random.Random) -> list[dict]:
                 "amount": draw.choice([None, 0.0, 0.0, 0.1, 0.2, 0.7, 499.0, 1234.56, 150000.05]),
                 "txn_type": draw.choice([usual_type] * 8 + ["CREDIT", "debit", None]),
                 "on_maternity_leave": draw.choice([0] * 8 + [1, None]),
-                "txn_date": draw.choice([*days, "2025-1-5", "0000-01-01", "", None]),
+                "txn_date": draw.choice([*days, "2025-1-5", "0000-01-01", "0205-01-05", "", None]),
                 "received_at": datetime(2025, month, 1, 23) + timedelta(days=draw.choice([0, 3, 4, 7, 8, 52])),
             }
         )

@@ -31,7 +31,8 @@ def rows(spark):
 @pytest.mark.parametrize("fmt", ["parquet", "csv", "json"])
 def test_every_format_returns_exactly_what_was_written(spark, tables, fmt):
     draw = random.Random(5)
-    noise = ["".join(draw.choices('",\\\n\r \t#aé', k=draw.randint(1, 6))) for _ in range(2_000)]
+    alphabet = '",\\\n\r \t#aé\0\x1a\x85\N{LINE SEPARATOR}\N{BYTE ORDER MARK}'
+    noise = ["".join(draw.choices(alphabet, k=draw.randint(1, 6))) for _ in range(2_000)]
     extremes = {"user_id": 2**63 - 1, "amount": 0.1 + 0.2, "received_at": datetime(2025, 3, 30, 2, 30, 0, 123456)}
     written = frame(spark, LEDGER, [{}, *({**extremes, "description": text} for text in AWKWARD_TEXTS + noise)])
     tables.replace("ledger", written, fmt)

@@ -41,13 +41,23 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
     return facts.withColumn(_SALT, salt).join(lookup.withColumn(_SALT, copies), [key, _SALT], how).drop(_SALT)
 
 
+def _fits_broadcast(df: DataFrame) -> bool:
+    return df.select().offset(BROADCAST_ROWS).isEmpty()
+
+
 def dictionary_join(facts: DataFrame, dictionary: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join a narrow table that is cheap to read: broadcast up to ``BROADCAST_ROWS`` rows, shuffled beyond."""
-    if dictionary.offset(BROADCAST_ROWS).isEmpty():
+    """Join a narrow table that is cheap to read: broadcast up to ``BROADCAST_ROWS`` rows, salted beyond."""
+    if _fits_broadcast(dictionary):
         return facts.join(F.broadcast(dictionary), key, how)
     return facts.join(dictionary, key, how) if facts.isStreaming else lookup_join(facts, dictionary, key, how)
 
 
+def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Semi join of a table without hot keys to stored ``keys``, which are broadcast up to ``BROADCAST_ROWS`` rows."""
+    keys = keys.select(key)
+    return rows.join(F.broadcast(keys) if _fits_broadcast(keys) else keys, key, "left_semi")
+
+
 def attach_features(entities: DataFrame, *features: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
     """Left-join feature tables so that every entity stays, with 0 for the features it has no row for."""
     for table in features:

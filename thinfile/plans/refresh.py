@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from thinfile.functions.numeric import named
 from thinfile.operators import behavior, ledger
+from thinfile.operators.joins import rows_with_keys
 from thinfile.plans.inputs import FEATURE_TABLE
 from thinfile.schemas import LEDGER, PROFILE_COLUMNS
+from thinfile.session import checkpoint
 from thinfile.sources.store import Store, read_path
 from thinfile.sources.weights import load_weights
 
@@ -20,14 +22,14 @@ LOADS_TABLE = "applied_loads"
 class ActivityUpdate(NamedTuple):
     """The stored monthly activity after one more batch of ledger rows."""
 
-    activity: DataFrame
+    state: Store
     months: int
     has_new_month: bool
     users: DataFrame
 
     def features(self, profiles: DataFrame) -> DataFrame:
-        """The behaviour features of the given profiles' users. Only their activity is merged and shuffled."""
-        activity = self.activity.join(profiles.select("user_id"), "user_id", "left_semi")
+        """The behaviour features of the given stored profiles. While they are few, only their activity is shuffled."""
+        activity = self.state.read_part(ACTIVITY_TABLE, lambda rows: rows_with_keys(rows, profiles, "user_id"))
         return behavior.activity_features(activity, F.lit(self.months))
 
 
@@ -44,13 +46,13 @@ def fold_batch(state: Store, categorized: DataFrame, batch: int | str) -> Activi
     state.upsert(MONTHS_TABLE, months.distinct(), ["month_no"], batch, {"batches": "sum"})
     is_new = (F.col("batches") == 1) & (F.col("batch") == str(batch))
     month_count, new_months = state.read(MONTHS_TABLE).agg(F.count("*"), F.count_if(is_new)).first()
-    return ActivityUpdate(state.read(ACTIVITY_TABLE), month_count, new_months > 0, added.select("user_id"))
+    return ActivityUpdate(state, month_count, new_months > 0, added.select("user_id"))
 
 
 def _stale_profiles(profiles: DataFrame, stored: DataFrame, update: ActivityUpdate) -> DataFrame:
     """The profiles with new ledger rows, and those that are new or were edited since their row was stored."""
     edited = profiles.select(*PROFILE_COLUMNS).fillna(0).subtract(stored.select(*PROFILE_COLUMNS))
-    return profiles.join(update.users.union(edited.select("user_id")), "user_id", "left_semi")
+    return checkpoint(profiles.join(update.users.union(edited.select("user_id")), "user_id", "left_semi"))
 
 
 def refresh_behavior_features(

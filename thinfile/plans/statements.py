@@ -160,7 +160,8 @@ def statement_to_score(
 
 
 def _store_pages(results: Store, files: DataFrame) -> DataFrame:
-    pages = results.replace("bank_statements", files)
+    # A scan takes only a few dozen small files per task, and would leave as many small files behind.
+    pages = results.replace("bank_statements", files.hint("rebalance"))
     results.replace("failed_files", pages.select("statement_id", "path", "error").dropna(), "csv")
     return pages
 

@@ -37,6 +37,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match ``pattern``, relative to it and sorted."""
     system, location = _resolve(spark, join(folder, pattern))

@@ -13,7 +13,13 @@ from thinfile.schemas import FORMER_NAMES, OPTIONAL_COLUMNS
 FORMATS = {"parquet": "parquet", "csv": "csv", "json": "json", "jsonl": "json", "db": "sqlite"}
 
 # RFC 4180 with a header. Padding is kept, null is an empty field and empty text is "".
-_CSV = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_CSV = {
+    "header": "true",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 _EXACT_TIMESTAMPS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 

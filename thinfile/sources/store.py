@@ -1,15 +1,14 @@
 """A folder of named tables.
 
 A table is either files put there by another system (``name.parquet``, ``name.csv``, a folder ``name``) or a folder
-of numbered versions written here. Nothing is ever overwritten or deleted: each write goes to a new version folder,
-which counts only once its manifest is there. A job that dies halfway therefore leaves the table as it was, and a
-job can read a table while it writes the next version. One job at a time may write to a table.
+of numbered versions written here. Nothing is ever overwritten or deleted, so a failed job loses no data and a job
+can read a table while it writes the next version. One job at a time may write to a table.
 """
 
 import logging
 import re
-from collections.abc import Collection, Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,64 +18,14 @@ from thinfile.errors import InvalidInputError, MissingInputError
 from thinfile.schemas import OPTIONAL_COLUMNS, TABLES
 from thinfile.session import concurrently, fresh_folder
 from thinfile.sources import filesystem as fs
-from thinfile.sources import formats
+from thinfile.sources import formats, versions
 from thinfile.sources.sqlite import read_sqlite
 
 log = logging.getLogger(__name__)
 
-MANIFEST = "_table.json"
 UPSERTS_PER_COMPACTION = 32
 LOGGED_REPORT_ROWS = 50
 
-_VERSIONS = "v[0-9]*-{replace,append,upsert}*"
-_ORDER = "_version"
-_COMBINERS = {"sum": F.sum, "min": F.min, "max": F.max}
-
-
-class _Version(NamedTuple):
-    path: str
-    number: int
-    kind: str
-    batch: str | None
-
-    @classmethod
-    def of(cls, table: str, folder: str) -> "_Version":
-        number, kind, *batch = folder.split("-", 2)
-        return cls(fs.join(table, folder), int(number[1:]), kind, batch[0] if batch else None)
-
-
-def _finished(spark: SparkSession, table: str) -> list[_Version]:
-    return [_Version.of(table, path.split("/")[0]) for path in fs.glob(spark, table, f"{_VERSIONS}/{MANIFEST}")]
-
-
-def _current(versions: list[_Version]) -> list[_Version]:
-    """The last full version and the changes made since."""
-    start = max((index for index, version in enumerate(versions) if version.kind == "replace"), default=0)
-    return versions[start:]
-
-
-def _write(df: DataFrame, path: str, fmt: str, partition_by: Sequence[str] = (), **merge_rule) -> None:
-    formats.write_files(df, path, fmt, partition_by)
-    manifest = {"format": fmt, "schema": df.schema.jsonValue(), **merge_rule}
-    fs.write_json(df.sparkSession, fs.join(path, MANIFEST), manifest)
-
-
-def _read(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    manifest = fs.read_json(spark, fs.join(paths[-1], MANIFEST))
-    schema = StructType.fromJson(manifest["schema"])
-    rows = formats.read_files(spark, paths, manifest["format"], schema)
-    columns = [name for name in schema.names if name != _ORDER]
-    if "keys" in manifest and len(paths) > 1:
-        combine, order = manifest["combine"], F.coalesce(_ORDER, F.lit(0))
-        rows = rows.groupBy(*manifest["keys"]).agg(
-            *(
-                (_COMBINERS[combine[name]](name) if name in combine else F.max_by(name, order)).alias(name)
-                for name in columns
-                if name not in manifest["keys"]
-            )
-        )
-    return rows if rows.columns == columns else rows.select(*columns)
-
 
 def _read_foreign(spark: SparkSession, path: str, schema: StructType | None, table: str | None) -> DataFrame:
     sample = fs.first_data_file(spark, path) if fs.is_folder(spark, path) else fs.base_name(path)
@@ -106,13 +55,10 @@ def read_path(
     if not fs.exists(spark, path):
         raise MissingInputError(f"There is no table or file {path}")
     is_folder = fs.is_folder(spark, path)
-    if is_folder and fs.exists(spark, fs.join(path, MANIFEST)):
-        rows = _read(spark, [path])
-    elif is_folder and fs.glob(spark, path, _VERSIONS):
-        versions = _current(_finished(spark, path))
-        if not versions:
-            raise MissingInputError(f"No write to the table {path} has finished")
-        rows = _read(spark, [version.path for version in versions])
+    if is_folder and fs.exists(spark, fs.join(path, versions.MANIFEST)):
+        rows = versions.read(spark, [path])
+    elif is_folder and versions.started(spark, path):
+        rows = versions.read(spark, [version.path for version in versions.current(spark, path)])
     else:
         rows = _read_foreign(spark, path, schema, table)
     return formats.conform(rows, schema, path, optional) if schema else rows
@@ -150,26 +96,32 @@ class Store:
         optional = OPTIONAL_COLUMNS.union(unneeded)
         return read_path(self.spark, self.locate(name), TABLES.get(name), table=name, optional=optional)
 
+    def read_part(self, name: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Part of an upserted table. ``narrow`` may look only at keys, and spares the merging of all it drops."""
+        current = versions.current(self.spark, self.path(name))
+        return versions.read(self.spark, [version.path for version in current], narrow)
+
     def holds(self, name: str, batch: int | str | None = None) -> bool:
         """Whether any write to the table has finished, or the write of one given batch."""
-        versions = _finished(self.spark, self.path(name))
-        return any(batch is None or version.batch == str(batch) for version in versions)
+        finished = versions.finished(self.spark, self.path(name))
+        return any(batch is None or version.batch == str(batch) for version in finished)
 
     def superseded(self, name: str) -> list[str]:
         """Version folders that new readers no longer use, for the storage's retention policy to expire.
 
         Keep their manifests: they record which batches were applied.
         """
-        versions = _finished(self.spark, self.path(name))
-        return [version.path for version in versions[: len(versions) - len(_current(versions))]]
+        table = self.path(name)
+        current = versions.current(self.spark, table)
+        return [version.path for version in versions.finished(self.spark, table) if version not in current]
 
     def replace(self, name: str, df: DataFrame, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``df`` the table's whole content."""
-        return self._add_version(name, df, "replace", None, fmt, partition_by)
+        return self._add_version(name, df, versions.REPLACE, None, fmt=fmt, partition_by=partition_by)
 
     def append(self, name: str, df: DataFrame, batch: int | str | None = None) -> DataFrame:
         """Add rows to the table, creating it if needed."""
-        return self._add_version(name, df, "append", batch)
+        return self._add_version(name, df, versions.APPEND, batch)
 
     def upsert(
         self,
@@ -181,14 +133,17 @@ class Store:
     ) -> DataFrame:
         """Insert or update one row per key, at a cost that depends on ``df`` and not on the table.
 
-        A new value replaces the stored one, unless ``combine`` maps its column to 'sum', 'min' or 'max'. Readers
-        merge the changes; after ``UPSERTS_PER_COMPACTION`` of them the merged rows are stored as a full version.
+        A new value replaces the stored one, unless ``combine`` maps its column to 'sum', 'min' or 'max'.
         """
-        written = self._add_version(name, df, "upsert", batch, keys=list(keys), combine=dict(combine or {}))
-        if len(_current(_finished(self.spark, self.path(name)))) > UPSERTS_PER_COMPACTION:
-            self.replace(name, self.read(name))
+        written = self._add_version(name, df, versions.UPSERT, batch, keys=list(keys), combine=dict(combine or {}))
+        if self._is_worth_compacting(name):
+            self.compact(name)
         return written
 
+    def compact(self, name: str) -> DataFrame:
+        """Store the table's merged rows as one full version, which any Parquet reader can use."""
+        return self.replace(name, self.read(name))
+
     def report(self, name: str, df: DataFrame) -> DataFrame:
         """Store a short summary as CSV and show it in the log."""
         stored = self.replace(name, df, "csv")
@@ -207,30 +162,25 @@ class Store:
 
     def publish(self, tables: Mapping[str, DataFrame], fmt: str = "parquet") -> None:
         """Write tables that will never change, side by side, each as a plain folder of files."""
-        concurrently(self.spark, [lambda name=name: _write(tables[name], self.path(name), fmt) for name in tables])
-
-    def _add_version(
-        self,
-        name: str,
-        df: DataFrame,
-        kind: str,
-        batch: int | str | None,
-        fmt: str = "parquet",
-        partition_by: Sequence[str] = (),
-        **merge_rule,
-    ) -> DataFrame:
-        table, suffix = self.path(name), ""
-        if batch is not None:
-            if not re.fullmatch(r"[A-Za-z0-9_.-]+", str(batch)):
-                raise InvalidInputError(f"The batch id {batch!r} may hold only letters, digits, '_', '.' and '-'")
-            if applied := [version.path for version in _finished(self.spark, table) if version.batch == str(batch)]:
-                return _read(self.spark, applied)
-            suffix = f"-{batch}"
-        started = [_Version.of(table, folder).number for folder in fs.glob(self.spark, table, _VERSIONS)]
-        number = max(started, default=0) + 1
-        path = fs.join(table, f"v{number:08d}-{kind}{suffix}")
-        _write(df.withColumn(_ORDER, F.lit(number)) if merge_rule else df, path, fmt, partition_by, **merge_rule)
-        return _read(self.spark, [path])
+        concurrently(self.spark, [partial(versions.write, df, self.path(name), fmt) for name, df in tables.items()])
+
+    def _add_version(self, name: str, df: DataFrame, kind: str, batch: int | str | None, **layout) -> DataFrame:
+        table, batch = self.path(name), None if batch is None else str(batch)
+        if batch and (applied := [old.path for old in versions.finished(self.spark, table) if old.batch == batch]):
+            return versions.read(self.spark, applied)
+        version = versions.upcoming(self.spark, table, kind, batch)
+        if kind == versions.UPSERT:
+            df = df.withColumn(versions.ORDER, F.lit(version.number))
+        versions.write(df, version.path, **layout)
+        log.info("Wrote %s", version.path)
+        return versions.read(self.spark, [version.path])
+
+    def _is_worth_compacting(self, name: str) -> bool:
+        """Only once the changes outweigh the full version, so that rewriting never costs more than they did."""
+        base, *changes = versions.current(self.spark, self.path(name))
+        if not changes or len(changes) % UPSERTS_PER_COMPACTION:
+            return False
+        return sum(fs.size(self.spark, change.path) for change in changes) >= fs.size(self.spark, base.path)
 
 
 def log_report(title: str, summary: DataFrame) -> None:

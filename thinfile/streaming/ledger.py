@@ -1,11 +1,14 @@
 """Streams of ledger rows: monthly and daily totals, and the monitoring of open loans."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thinfile.functions.money import rupees
 from thinfile.models.model import load_model
 from thinfile.operators import behavior, drift, ledger
+from thinfile.operators.joins import rows_with_keys
 from thinfile.plans.refresh import fold_batch
 from thinfile.schemas import LEDGER
 from thinfile.session import checkpoint, concurrently
@@ -88,12 +91,13 @@ def monitor_borrowers_stream(
         nonlocal is_first_batch
         update = fold_batch(results, categorized, batch)
         everyone = is_first_batch or update.has_new_month
-        stale = borrowers if everyone else borrowers.join(update.users, "user_id", "left_semi")
+        stale = borrowers if everyone else checkpoint(rows_with_keys(borrowers, update.users, "user_id"))
         scored = risk_model.score(behavior.behavior_table(stale, update.features(stale)))
         current = checkpoint(drift.loan_drift(loans, scored, threshold))
         crossed = current.where("alert")
         if results.holds("loan_scores"):
-            crossed = crossed.join(results.read("loan_scores").where("alert"), "loan_id", "left_anti")
+            previous = results.read_part("loan_scores", partial(rows_with_keys, keys=crossed, key="loan_id"))
+            crossed = crossed.join(previous.where("alert"), "loan_id", "left_anti")
         # Alerts come first: once the scores are stored, a replay could no longer tell which loans had just crossed.
         results.append("alerts", crossed.drop("alert").withColumn("batch_id", F.lit(batch).cast("long")), batch)
         results.upsert("loan_scores", current, ["loan_id"], batch)
