@@ -69,7 +69,7 @@ class Forest:
     """
 
     trees: int = 100
-    depth: int = 8
+    depth: int = 6
     seed: int = SEED
 
     name: ClassVar[str] = FOREST
