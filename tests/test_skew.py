@@ -87,7 +87,7 @@ def test_a_split_depends_on_the_seed_and_on_nothing_else(spark, monkeypatch):
     first = held_out(1, 42)
     assert statistics.fmean(first) == pytest.approx(2_000, abs=150)
     assert len(first & held_out(1, 43)) < 0.3 * len(first)
-    monkeypatch.setattr(splits, "BUCKET_BITS", 2)
+    monkeypatch.setattr(splits, "BITS_PER_PASS", 2)
     assert held_out(7, 42) == first
 
 

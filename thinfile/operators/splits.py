@@ -1,59 +1,75 @@
-"""Random splits and samples of exact size that depend only on the seed and the keys.
+"""Random splits and samples of exact size that depend only on the seed and the keys, which must be unique.
 
-Each row gets a hash of its key, and the rows with the lowest hashes are drawn. The cut-off hash is found from a
-histogram and a look into the one bucket that holds it. The table itself is never sorted or shuffled, but its key
-is read three times, so it should be stored or cheap to compute.
+Each row gets a hash of its key, and the rows with the lowest hashes are drawn. The cut-off hash is narrowed down by
+histograms of ten more bits each: two or three passes for a million rows, and four for ten billion. The table itself
+is never sorted or shuffled, but as its key is read in each pass it should be stored or cheap to compute.
 """
 
+import math
+import operator
+from collections import defaultdict
 from collections.abc import Callable
-from decimal import Decimal
+from fractions import Fraction
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thinfile.errors import InvalidInputError
 from thinfile.functions.draws import SEED, random_bits
 from thinfile.operators.labels import LABEL
-from thinfile.operators.ranking import total_before
 from thinfile.session import collect_bounded
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 TEST_SHARE = 0.2
 UNLABELLED_TEST_SHARE = 0.25
-MAX_STRATA = 1_000
 
-# One bucket holds a 65,536th of a stratum: 150,000 keys of ten billion.
-BUCKET_BITS = 16
+BITS_PER_PASS = 10
+MAX_HISTOGRAM_ROWS = 100 * 2**BITS_PER_PASS
 
 
-def check_share(share: float) -> Decimal:
-    """The share as an exact decimal, if it lies strictly between 0 and 1."""
+def check_share(share: float) -> Fraction:
+    """The share as an exact fraction, if it lies strictly between 0 and 1."""
     if not 0 < share < 1:
         raise InvalidInputError(f"The test share must lie between 0 and 1, not {share}")
-    return Decimal(str(share))
-
-
-def _drawn(df: DataFrame, key: str, stratum: Column, quota: Callable[[Column], Column], draw: Column) -> Column:
-    """A condition that holds for exactly ``quota(size)`` rows of each stratum: those with the lowest ``draw``."""
-    bucket = F.shiftright(draw, 64 - BUCKET_BITS)
-    keys = df.select(stratum.alias("stratum"), bucket.alias("bucket"), draw.alias("draw"), F.col(key).alias("key"))
-    histogram = keys.where(F.col("stratum").isNotNull()).groupBy("stratum", "bucket").agg(F.count("*").alias("rows"))
-    size = F.sum("rows").over(Window.partitionBy("stratum"))
-    histogram = histogram.withColumn("wanted", quota(size) - total_before("rows", ["stratum"], "bucket"))
-    edges = collect_bounded(histogram.where(F.col("wanted").between(1, F.col("rows"))), MAX_STRATA, "strata")
-
-    wanted = F.lit(None)
-    for edge in edges:
-        in_edge = (F.col("stratum") == edge.stratum) & (F.col("bucket") == edge.bucket)
-        wanted = F.when(in_edge, int(edge.wanted)).otherwise(wanted)
-    rank = F.row_number().over(Window.partitionBy("stratum", "bucket").orderBy("draw", "key"))
-    last_drawn = keys.where(wanted.isNotNull()).withColumn("is_last", rank == wanted).where("is_last")
-
-    drawn = F.lit(False)
-    for last in collect_bounded(last_drawn, MAX_STRATA, "strata"):
-        is_before = (draw < last.draw) | ((draw == last.draw) & (F.col(key) <= last.key))
-        drawn = F.when(stratum == last.stratum, is_before).otherwise(drawn)
-    return drawn
+    return Fraction(str(share))
+
+
+def _histograms(draws: DataFrame, bucket: Column) -> dict[object, list[tuple[int, int]]]:
+    """Per stratum, its buckets in rising order with their numbers of rows."""
+    counts = draws.groupBy("stratum", bucket).count()
+    histograms = defaultdict(list)
+    for stratum, number, rows in sorted(collect_bounded(counts, MAX_HISTOGRAM_ROWS, "buckets; use fewer classes")):
+        histograms[stratum].append((number, rows))
+    return histograms
+
+
+def _cut_offs(draws: DataFrame, quota: Callable[[int], int]) -> dict[object, int]:
+    """Per stratum, a value that exactly ``quota(size)`` of its draws do not exceed."""
+    wanted, cut_offs = {}, {}
+    for shift in (*range(64 - BITS_PER_PASS, 0, -BITS_PER_PASS), 0):
+        bucket, undecided = F.shiftright("draw", shift), []
+        for stratum, histogram in _histograms(draws, bucket).items():
+            if not wanted.setdefault(stratum, quota(sum(rows for _, rows in histogram))):
+                continue
+            for number, rows in histogram:
+                if rows >= wanted[stratum]:
+                    break
+                wanted[stratum] -= rows
+            cut_offs[stratum] = ((number + 1) << shift) - 1
+            if rows > wanted[stratum]:
+                undecided.append((F.col("stratum") == stratum) & (bucket == number))
+        if not undecided:
+            break
+        draws = draws.where(reduce(operator.or_, undecided))
+    return cut_offs
+
+
+def _drawn(df: DataFrame, draw: Column, quota: Callable[[int], int], label: str | None = None) -> Column:
+    """A condition that holds for ``quota(size)`` rows of the table, or of each class: those with the lowest draw."""
+    stratum = F.col(label) if label else F.lit(0)
+    cut_offs = _cut_offs(df.select(stratum.alias("stratum"), draw.alias("draw")).dropna(), quota)
+    return reduce(operator.or_, (stratum.isin(key) & (draw <= cut) for key, cut in cut_offs.items()), F.lit(False))
 
 
 def stratified_split(
@@ -66,16 +82,15 @@ def stratified_split(
     seed: int = SEED,
 ) -> DataFrame:
     """Add ``split``, holding out ``test_share`` of each class to the nearest row. Unlabelled rows are 'train'."""
-    share = check_share(test_share)
-    draw = random_bits(key, f"stratified {held_out}", seed)
-    drawn = _drawn(df, key, F.col(label), lambda size: F.round(size * F.lit(share)), draw)
+    share, draw = check_share(test_share), random_bits(key, f"stratified {held_out}", seed)
+    drawn = _drawn(df, draw, lambda size: math.floor(size * share + Fraction(1, 2)), label)
     return df.withColumn("split", F.when(drawn, held_out).otherwise(TRAIN))
 
 
 def random_split(df: DataFrame, test_share: float, *, key: str = "user_id", seed: int = SEED) -> DataFrame:
     """Add ``split``, holding out ``test_share`` of all rows, rounded up."""
     share = check_share(test_share)
-    drawn = _drawn(df, key, F.lit(0), lambda size: F.ceil(size * F.lit(share)), random_bits(key, "split", seed))
+    drawn = _drawn(df, random_bits(key, "split", seed), lambda size: math.ceil(size * share))
     return df.withColumn("split", F.when(drawn, TEST).otherwise(TRAIN))
 
 
@@ -83,8 +98,7 @@ def exact_sample(df: DataFrame, rows: int, *, key: str = "user_id", seed: int =
     """A uniform sample of ``rows`` rows without replacement, or all rows if there are fewer."""
     if rows < 1:
         raise InvalidInputError(f"A sample needs at least one row, not {rows}")
-    draw = random_bits(key, "sample", seed)
-    return df.where(_drawn(df, key, F.lit(0), lambda size: F.least(size, F.lit(rows)), draw))
+    return df.where(_drawn(df, random_bits(key, "sample", seed), lambda size: min(size, rows)))
 
 
 def rows_of(df: DataFrame, split: str) -> DataFrame:
