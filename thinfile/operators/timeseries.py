@@ -40,8 +40,10 @@ def month_over_month(panel: DataFrame, categories: Sequence[str] = LEDGER_CATEGO
 
 
 def with_runs(panel: DataFrame, events: Mapping[str, Column]) -> DataFrame:
-    """Add ``position``, from 1, and per event how many rows in a row it has held up to each row."""
-    marked = panel.withColumns({"position": F.row_number().over(_by_month()), **events})
+    """Add ``position``, from 1, the user's ``length`` in rows, and per event how many rows in a row it has held."""
+    whole_series = _by_month().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    places = {"position": F.row_number().over(_by_month()), "length": F.count("*").over(whole_series)}
+    marked = panel.withColumns({**places, **events})
     position, so_far = F.col("position"), _by_month().rowsBetween(Window.unboundedPreceding, 0)
     last_breaks = {name: F.max(F.when(F.col(name), 0).otherwise(position)).over(so_far) for name in events}
     return marked.withColumns({name: position - last_break for name, last_break in last_breaks.items()})
@@ -50,10 +52,10 @@ def with_runs(panel: DataFrame, events: Mapping[str, Column]) -> DataFrame:
 def trend_slope(value: Column | str) -> Column:
     """Aggregate: the least-squares slope per observed month, 0 for a single one.
 
-    Positions are 1..n, so two sums are enough where ``regr_slope`` would keep seven running values.
+    Positions are evenly spaced, so one sum is enough where ``regr_slope`` would keep seven running values.
     """
-    value, n = column(value), F.count("*")
-    return ratio_or_zero(12 * F.sum(value * F.col("position")) - 6 * (n + 1) * F.sum(value), n * (n * n - 1))
+    from_middle = F.col("position") - (F.col("length") + 1) / 2
+    return ratio_or_zero(F.sum(column(value) * from_middle), F.sum(from_middle * from_middle))
 
 
 def _total(category: str) -> Column:

@@ -7,7 +7,10 @@ CATEGORY_TOTALS = ", ".join(money_sql(f"category = '{name}'") + f" AS {name}" fo
 
 MONTHLY_PANEL_SQL = f"SELECT user_id, month_no, {CATEGORY_TOTALS} FROM ({CATEGORIZED_LEDGER_SQL}) GROUP BY ALL"
 
-_NUMBERED = f"SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY month_no) AS pos FROM ({MONTHLY_PANEL_SQL})"
+_NUMBERED = f"""
+SELECT *, row_number() OVER (u ORDER BY month_no) - (count(*) OVER u + 1) / 2 AS pos
+FROM ({MONTHLY_PANEL_SQL}) WINDOW u AS (PARTITION BY user_id)"""
+
 _SERIES = f"UNPIVOT ({_NUMBERED}) ON {', '.join(LEDGER_CATEGORIES)} INTO NAME category VALUE x"
 
 
@@ -16,10 +19,6 @@ def _longest_run(event: str) -> str:
     return f"CAST(length(list_max(string_split({marks}, ' '))) AS INTEGER)"
 
 
-def _slope(value: str) -> str:
-    return f"CASE WHEN count(*) > 1 THEN regr_slope({value}, pos) ELSE 0 END"
-
-
 def _active_mean(value: str) -> str:
     return f"coalesce(avg({value}) FILTER (WHERE {value} > 0), 0)"
 
@@ -32,7 +31,8 @@ FROM ({_SERIES}) GROUP BY user_id, category
 """
 
 CATEGORY_TRENDS_SQL = f"""
-SELECT user_id, category, {_slope("x")} AS trend, (arg_max(x, pos) - avg(x)) / (avg(x) + 1e-6) AS last_month_shock,
+SELECT user_id, category, if(count(*) > 1, regr_slope(x, pos), 0) AS trend,
+       (arg_max(x, pos) - avg(x)) / (avg(x) + 1e-6) AS last_month_shock,
        {_longest_run("x < 1")} AS consecutive_zero_months
 FROM ({_SERIES}) GROUP BY user_id, category
 """
@@ -59,7 +59,8 @@ SELECT user_id,
        avg(shopping / nullif(income, 0)) AS shopping_spend_pct_of_income,
        avg(loan_emi / nullif(income, 0)) AS loan_repayment_pct_of_income,
        avg(skill_spend / discretionary) AS investment_to_discretionary_ratio,
-       {_slope("(utility + loan_emi + bnpl_emi) / discretionary")} AS essential_to_discretionary_ratio_trend,
+       coalesce(sum((utility + loan_emi + bnpl_emi) / discretionary * pos ORDER BY pos) / nullif(sum(pos * pos), 0), 0)
+           AS essential_to_discretionary_ratio_trend,
        ({_active_mean("loan_emi")} + {_active_mean("bnpl_emi")}) / ({_active_mean("income")} + 1e-6)
            AS instalment_burden
 FROM (SELECT *, shopping + ott + food + 1e-6 AS discretionary FROM ({_NUMBERED})) GROUP BY user_id
