@@ -18,7 +18,7 @@ from thinfile.plans.statements import statement_to_score
 from thinfile.schemas import TABLES
 from thinfile.sources import filesystem
 from thinfile.sources.store import Store
-from thinfile.streaming import applications, feedback, ledger, statements
+from thinfile.streaming import applications, feedback, ledger, monitoring, statements
 
 ROWS = odd_tables.build()
 
@@ -107,7 +107,7 @@ def test_daily_cashflow(interrupted):
 
 
 def test_monitoring_ends_at_the_batch_drift(interrupted, odd):
-    scores, results = interrupted(ledger.monitor_borrowers_stream, "upi_transactions", "loan_scores", source=odd)
+    scores, results = interrupted(monitoring.monitor_borrowers_stream, "upi_transactions", "loan_scores", source=odd)
     assert_matches_sql(scores, odd, f"SELECT * EXCLUDE (origination_prob) FROM ({monitoring_sql.RISK_DRIFT_SQL})")
     alerted = [row.loan_id for row in results.read("alerts").collect()]
     assert len(alerted) == len(set(alerted))
@@ -131,7 +131,7 @@ def test_a_new_month_rescores_a_silent_borrower_who_then_alerts_once(spark, tmp_
     for user, month, description in payments:
         deliver(inbox, "upi_transactions", [{"user_id": user, "month_no": month, "description": description}])
         if month == 2:
-            scores = ledger.monitor_borrowers_stream(spark, source, inbox, tmp_path / "out", files_per_batch=1)
+            scores = monitoring.monitor_borrowers_stream(spark, source, inbox, tmp_path / "out", files_per_batch=1)
             states.append(scores.first().alert)
     assert states == [True, False]
     assert Store(spark, tmp_path / "out").read("alerts").select("loan_id", "batch_id").collect() == [(7, 1)]

@@ -23,9 +23,8 @@ def tables(spark, tmp_path):
 
 @pytest.fixture
 def rows(spark):
-    return lambda *values: spark.sql(f"SELECT * FROM VALUES {', '.join(values)} AS t(id, n, note)").to(
-        spark.sql("SELECT 1 AS id, 1L AS n, CAST(NULL AS STRING) AS note").schema
-    )
+    columns = "id, CAST(n AS BIGINT) AS n, CAST(note AS STRING) AS note"
+    return lambda *values: spark.sql(f"SELECT {columns} FROM VALUES {', '.join(values)} AS t(id, n, note)")
 
 
 @pytest.mark.parametrize("fmt", ["parquet", "csv", "json"])
@@ -70,6 +69,14 @@ def test_upserts_merge_by_key_and_skip_repeated_batches(tables, rows, monkeypatc
     assert bool(tables.superseded("t")) == (upserts_per_compaction == 2)
 
 
+def test_changes_must_fit_the_stored_table(tables, rows):
+    tables.replace("report", rows("(1, 1, 'a')"), "csv")
+    tables.append("log", rows("(1, 1, 'a')").drop("note"))
+    for name in ("report", "log"):
+        with pytest.raises(InvalidInputError, match="another format or other columns"):
+            tables.append(name, rows("(2, 1, 'b')"))
+
+
 def test_a_batch_id_cannot_leave_its_folder(tables, rows):
     with pytest.raises(InvalidInputError):
         tables.append("t", rows("(1, 1, 'a')"), batch="../elsewhere")

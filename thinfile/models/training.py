@@ -32,6 +32,8 @@ MAX_ROWS_PER_TASK = 500_000
 LEAF_SHARE = 0.02
 MAX_LEAF_ROWS = 500
 
+MIN_SPLIT_FEATURES = 8
+
 # A smaller gain is rounding noise in a node whose rows all agree.
 MIN_GAIN = 1e-12
 
@@ -47,9 +49,12 @@ class Boosting:
 
     name: ClassVar[str] = BOOSTING
 
-    def estimator(self) -> Estimator:
-        """The MLlib estimator with these settings."""
-        return GBTClassifier(maxIter=self.trees, maxDepth=self.depth, stepSize=self.rate, seed=self.seed)
+    def estimator(self, features: int) -> Estimator:
+        """The MLlib estimator. Offering each split a third of the features is cheaper and overfits less."""
+        offered = str(max(features // 3, MIN_SPLIT_FEATURES))
+        return GBTClassifier(
+            maxIter=self.trees, maxDepth=self.depth, stepSize=self.rate, featureSubsetStrategy=offered, seed=self.seed
+        )
 
     def row_weight(self, balance: ClassBalance) -> Column:
         """The weight of a training row."""
@@ -74,10 +79,11 @@ class Forest:
 
     name: ClassVar[str] = FOREST
 
-    def estimator(self) -> Estimator:
-        """The MLlib estimator with these settings."""
+    def estimator(self, features: int) -> Estimator:
+        """The MLlib estimator, which offers each split the square root of the number of features."""
+        offered = str(math.ceil(math.sqrt(features)))
         return RandomForestRegressor(
-            numTrees=self.trees, maxDepth=self.depth, featureSubsetStrategy="sqrt", seed=self.seed
+            numTrees=self.trees, maxDepth=self.depth, featureSubsetStrategy=offered, seed=self.seed
         )
 
     def row_weight(self, balance: ClassBalance) -> Column:
@@ -116,7 +122,7 @@ def fit_estimator(labelled: DataFrame, encoding: Encoding, learner: Learner) ->
     weight = learner.row_weight(balance) if all(balance) else F.lit(1.0)
     examples = with_vector(labelled, encoding).select("user_id", "features", LABEL, weight.alias("weight"))
     leaf_rows = min(max(1, int(balance.rows * LEAF_SHARE)), MAX_LEAF_ROWS)
-    estimator = learner.estimator().setParams(
+    estimator = learner.estimator(len(encoding.columns)).setParams(
         labelCol=LABEL, weightCol="weight", minInstancesPerNode=leaf_rows, minInfoGain=MIN_GAIN
     )
     return estimator.fit(for_iteration(examples, balance.rows))

@@ -1,5 +1,7 @@
 """Keeping behaviour features current from new ledger rows alone."""
 
+import json
+from dataclasses import asdict
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +22,10 @@ LOADS_TABLE = "applied_loads"
 
 
 class ActivityUpdate(NamedTuple):
-    """The stored monthly activity after one more batch of ledger rows."""
+    """The stored activity after one more batch: the months seen so far, and the users that the batch touched."""
 
     state: Store
     months: int
-    has_new_month: bool
     users: DataFrame
 
     def features(self, profiles: DataFrame) -> DataFrame:
@@ -36,17 +37,21 @@ class ActivityUpdate(NamedTuple):
 def fold_batch(state: Store, categorized: DataFrame, batch: int | str) -> ActivityUpdate:
     """Add a batch to the stored sums per user and month. Late rows add to their own month.
 
-    Repeating a batch, in whole or after a failure, adds nothing and returns the same update.
+    Repeating a batch, in whole or after a failure, adds nothing.
     """
     keys = ["user_id", "month_no"]
     activity = behavior.monthly_activity(categorized)
     sums = {name: "sum" for name in activity.columns if name not in keys}
     added = state.upsert(ACTIVITY_TABLE, activity, keys, batch, sums)
-    months = added.select("month_no", F.lit(str(batch)).alias("batch"), F.lit(1).cast("long").alias("batches"))
-    state.upsert(MONTHS_TABLE, months.distinct(), ["month_no"], batch, {"batches": "sum"})
-    is_new = (F.col("batches") == 1) & (F.col("batch") == str(batch))
-    month_count, new_months = state.read(MONTHS_TABLE).agg(F.count("*"), F.count_if(is_new)).first()
-    return ActivityUpdate(state, month_count, new_months > 0, added.select("user_id"))
+    state.upsert(MONTHS_TABLE, added.select("month_no").distinct(), ["month_no"], batch)
+    return ActivityUpdate(state, state.read(MONTHS_TABLE).count(), added.select("user_id"))
+
+
+def _last_basis(stored: Store) -> str | None:
+    """The month count and weights that all stored rows were computed with, if any are stored."""
+    if not stored.holds(LOADS_TABLE):
+        return None
+    return stored.read(LOADS_TABLE).agg(F.max_by("basis", "applied_at")).first()[0]
 
 
 def _stale_profiles(profiles: DataFrame, stored: DataFrame, update: ActivityUpdate) -> DataFrame:
@@ -61,8 +66,8 @@ def refresh_behavior_features(
     """Merge one load of ledger rows into ``ml_training_data`` in ``state``, without reading earlier loads.
 
     ``source`` holds the profiles and the taxonomy. Only users with new rows or a changed profile are rewritten,
-    unless the load opens a new month, which changes everybody's averages. A load whose id is in ``applied_loads``
-    is skipped, and a run that stopped halfway can simply be repeated. Use the same weights for every load.
+    unless a new month or new weights change everybody's row. A load whose id is in ``applied_loads`` is skipped,
+    and a run that stopped halfway can simply be repeated.
     """
     tables, stored = Store(spark, source), Store(spark, state)
     if stored.holds(LOADS_TABLE, load_id):
@@ -71,11 +76,18 @@ def refresh_behavior_features(
     weights = load_weights(spark, weights_file, behavior.BehaviorWeights)
     rows, profiles = read_path(spark, load, LEDGER, table="upi_transactions"), tables.read("credit_data")
     update = fold_batch(stored, ledger.categorize(rows, tables.read("merchant_categories")), load_id)
-    if stored.holds(FEATURE_TABLE) and not update.has_new_month:
+    basis = json.dumps({"months": update.months, **asdict(weights)})
+    if basis == _last_basis(stored):
         profiles = _stale_profiles(profiles, stored.read(FEATURE_TABLE), update)
     refreshed = behavior.behavior_table(profiles, update.features(profiles), weights)
-    stored.upsert(FEATURE_TABLE, refreshed, ["user_id"], load_id)
-
-    receipt = {"load_id": F.lit(load_id), "path": F.lit(str(load)), "n_rows": F.count("*")}
+    stored.upsert(FEATURE_TABLE, refreshed, ["user_id"])
+
+    receipt = {
+        "load_id": F.lit(load_id),
+        "path": F.lit(str(load)),
+        "n_rows": F.count("*"),
+        "basis": F.lit(basis),
+        "applied_at": F.current_timestamp(),
+    }
     stored.append(LOADS_TABLE, rows.agg(*named(receipt)), load_id)
     return stored.read(FEATURE_TABLE)

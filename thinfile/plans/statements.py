@@ -30,17 +30,17 @@ def pii_store(results: Store, pii_output: str | None) -> Store:
     return private
 
 
-def record_pii(private: Store, uploads: DataFrame, batch: int | None = None) -> None:
-    """Append the personal data of those statement texts that ``sensitive_info`` does not hold yet."""
+def record_pii(private: Store, uploads: DataFrame) -> None:
+    """Append the personal data of those statement texts that ``sensitive_info`` does not hold yet, so never twice."""
     found = statements.extract_pii(uploads)
     if private.holds(PII_TABLE):
         found = found.join(private.read(PII_TABLE), "pii_id", "left_anti").select(*found.columns)
-    private.append(PII_TABLE, found, batch)
+    private.append(PII_TABLE, found)
 
 
-def decide_statements(uploads: DataFrame, tables: Store, model: RiskModel) -> DataFrame:
+def decide_statements(uploads: DataFrame, profiles: DataFrame, taxonomy: DataFrame, model: RiskModel) -> DataFrame:
     """Each statement's features, decision and contributions. One without a usable transaction is not scored."""
-    features = statements.statement_features(uploads, tables.read("credit_data"), tables.read("merchant_categories"))
+    features = statements.statement_features(uploads, profiles, taxonomy)
     decision = {
         "probability": F.col("probability"),
         "prediction": decide("probability"),
@@ -152,7 +152,8 @@ def statement_to_score(
     tables, results = Store(spark, source), Store(spark, output)
     private = pii_store(results, pii_output)
     uploaded = read_path(spark, uploads or tables.locate("bank_statements"), STATEMENTS)
-    decided = decide_statements(uploaded, tables, load_model(spark, model or tables.locate("model_trees")))
+    risk_model = load_model(spark, model or tables.locate("model_trees"))
+    decided = decide_statements(uploaded, tables.read("credit_data"), tables.read("merchant_categories"), risk_model)
     writes = (lambda: results.replace("statement_decisions", decided), lambda: record_pii(private, uploaded))
     decisions, _ = concurrently(spark, writes)
     results.replace("unscored_statements", unscored(decisions), "csv")

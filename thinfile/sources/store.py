@@ -166,8 +166,11 @@ class Store:
 
     def _add_version(self, name: str, df: DataFrame, kind: str, batch: int | str | None, **layout) -> DataFrame:
         table, batch = self.path(name), None if batch is None else str(batch)
-        if batch and (applied := [old.path for old in versions.finished(self.spark, table) if old.batch == batch]):
+        earlier = [] if kind == versions.REPLACE else versions.finished(self.spark, table)
+        if batch and (applied := [version.path for version in earlier if version.batch == batch]):
             return versions.read(self.spark, applied)
+        if earlier:
+            versions.check_extends(df, earlier[-1])
         version = versions.upcoming(self.spark, table, kind, batch)
         if kind == versions.UPSERT:
             df = df.withColumn(versions.ORDER, F.lit(version.number))

@@ -71,6 +71,14 @@ def upcoming(spark: SparkSession, table: str, kind: str, batch: str | None) -> V
     return Version(table, max((version.number for version in started(spark, table)), default=0) + 1, kind, batch)
 
 
+def check_extends(df: DataFrame, version: Version) -> None:
+    """Refuse changes that could not be read together with the table's latest version."""
+    manifest = fs.read_json(df.sparkSession, fs.join(version.path, MANIFEST))
+    stored = {field.simpleString() for field in StructType.fromJson(manifest["schema"]) if field.name != ORDER}
+    if manifest["format"] != "parquet" or stored != {field.simpleString() for field in df.schema}:
+        raise InvalidInputError(f"The table {version.table} has another format or other columns than the new rows")
+
+
 def write(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = (), **merge_rule) -> None:
     """Write the rows and then their manifest into a new folder."""
     write_files(df, path, fmt, partition_by)
@@ -94,5 +102,5 @@ def read(
             for name in columns
             if name not in keys
         ]
-        rows = rows.groupBy(*keys).agg(*merged)
+        rows = rows.groupBy(*keys).agg(*merged) if merged else rows.select(*keys).distinct()
     return rows if rows.columns == columns else rows.select(*columns)

@@ -1,17 +1,12 @@
-"""Streams of ledger rows: monthly and daily totals, and the monitoring of open loans."""
-
-from functools import partial
+"""Streams that keep monthly and daily totals of the ledger."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thinfile.functions.money import rupees
-from thinfile.models.model import load_model
-from thinfile.operators import behavior, drift, ledger
-from thinfile.operators.joins import rows_with_keys
-from thinfile.plans.refresh import fold_batch
+from thinfile.operators import ledger
 from thinfile.schemas import LEDGER
-from thinfile.session import checkpoint, concurrently
+from thinfile.session import concurrently
 from thinfile.sources.inbox import FILES_PER_BATCH, arriving
 from thinfile.sources.store import Store
 from thinfile.streaming.runner import run_batches
@@ -63,46 +58,3 @@ def daily_cashflow_stream(
     run_batches(arriving(spark, inbox, LEDGER, files_per_batch), handle, results, "daily_cashflow", every)
     money = (rupees("credit_paise").alias("credits"), rupees("debit_paise").alias("debits"))
     return results.read("daily_cashflow").select(*keys, "n_rows", *money, "late_rows")
-
-
-def monitor_borrowers_stream(
-    spark: SparkSession,
-    source: str,
-    inbox: str,
-    output: str,
-    model: str | None = None,
-    threshold: float = drift.DRIFT_THRESHOLD,
-    files_per_batch: int = FILES_PER_BATCH,
-    every: str | None = None,
-) -> DataFrame:
-    """Fold arriving transactions into borrowers' features, keep ``loan_scores`` current, and append to ``alerts``.
-
-    A batch rescores the borrowers it has rows for. Everyone is rescored when a new month opens, and in the first
-    batch after a start, which is when profiles, loans and the model are read from ``source``. A loan raises an alert
-    when its drift crosses the threshold, and no other for as long as it stays above.
-    """
-    tables, results = Store(spark, source), Store(spark, output)
-    risk_model = load_model(spark, model or tables.locate("model_trees"))
-    loans = checkpoint(drift.open_loans(tables.read("loan_book")))
-    borrowers = checkpoint(drift.monitored_profiles(tables.read("credit_data"), loans))
-    is_first_batch = True
-
-    def handle(categorized: DataFrame, batch: int) -> None:
-        nonlocal is_first_batch
-        update = fold_batch(results, categorized, batch)
-        everyone = is_first_batch or update.has_new_month
-        stale = borrowers if everyone else checkpoint(rows_with_keys(borrowers, update.users, "user_id"))
-        scored = risk_model.score(behavior.behavior_table(stale, update.features(stale)))
-        current = checkpoint(drift.loan_drift(loans, scored, threshold))
-        crossed = current.where("alert")
-        if results.holds("loan_scores"):
-            previous = results.read_part("loan_scores", partial(rows_with_keys, keys=crossed, key="loan_id"))
-            crossed = crossed.join(previous.where("alert"), "loan_id", "left_anti")
-        # Alerts come first: once the scores are stored, a replay could no longer tell which loans had just crossed.
-        results.append("alerts", crossed.drop("alert").withColumn("batch_id", F.lit(batch).cast("long")), batch)
-        results.upsert("loan_scores", current, ["loan_id"], batch)
-        is_first_batch = False
-
-    stream = ledger.categorize(arriving(spark, inbox, LEDGER, files_per_batch), tables.read("merchant_categories"))
-    run_batches(stream, handle, results, "monitor_borrowers", every)
-    return results.read("loan_scores").join(loans, "loan_id", "left_semi").drop("origination_prob")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from thinfile.functions.decisions import decide
 from thinfile.models.model import load_model
+from thinfile.operators.joins import rows_with_keys
 from thinfile.plans.statements import decide_statements, pii_store, record_pii, unscored
 from thinfile.schemas import STATEMENTS
 from thinfile.session import concurrently
@@ -30,10 +31,13 @@ def statement_scoring_stream(
     """
     tables, results = Store(spark, source), Store(spark, output)
     private, risk_model = pii_store(results, pii_output), load_model(spark, model or tables.locate("model_trees"))
+    taxonomy = tables.read("merchant_categories")
     combine = {"scored_uploads": "sum", "first": "min", "latest": "max"}
 
     def handle(uploads: DataFrame, batch: int) -> None:
-        decisions = results.append("statement_decisions", decide_statements(uploads, tables, risk_model), batch)
+        uploaders = rows_with_keys(tables.read("credit_data"), uploads.select("user_id").distinct(), "user_id")
+        decided = decide_statements(uploads, uploaders, taxonomy, risk_model)
+        decisions = results.append("statement_decisions", decided, batch)
         upload = F.struct("uploaded_at", "statement_id", "probability")
         borrowers = (
             decisions.dropna(subset=["user_id", "probability"])
@@ -43,7 +47,7 @@ def statement_scoring_stream(
         writes = (
             lambda: results.upsert("borrower_scores", borrowers, ["user_id"], batch, combine),
             lambda: results.append("unscored_statements", unscored(decisions), batch),
-            lambda: record_pii(private, uploads, batch),
+            lambda: record_pii(private, uploads),
         )
         concurrently(spark, writes)
 
