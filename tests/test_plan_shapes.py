@@ -24,8 +24,8 @@ WITH_MODEL = [scoring.score_borrowers, scoring.explain_scores, scoring.top_reaso
 
 @pytest.fixture
 def plan_of(spark, small, capsys):
-    def plan(job):
-        job(spark, small).explain()
+    def plan(job, mode="simple"):
+        job(spark, small).explain(mode)
         return capsys.readouterr().out
 
     return plan
@@ -59,5 +59,6 @@ def test_unused_windows_and_columns_are_dropped(plan_of):
     assert not re.search("txn_type|txn_date|received_at", plan)
 
 
-def test_filters_reach_the_scan(plan_of):
-    assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(txn_type,CREDIT\)", plan_of(features.detect_income_gaps))
+@pytest.mark.parametrize("job", [features.detect_income_gaps, features.cohort_income_transactions])
+def test_filters_reach_the_scan(plan_of, job):
+    assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(txn_type,CREDIT\)", plan_of(job, "formatted"))

@@ -128,7 +128,7 @@ def fit_estimator(labelled: DataFrame, encoding: Encoding, learner: Learner) ->
     return estimator.fit(for_iteration(examples, balance.rows))
 
 
-def _tree_table(spark: SparkSession, fitted: Model, features: list[str], scales: list[float]) -> DataFrame:
+def _tree_table(spark: SparkSession, fitted: Model, features: list[str]) -> DataFrame:
     """The fitted trees in the ``model_trees`` layout. PySpark shows their nodes only in a saved model's files."""
     folder = fresh_folder(spark, "fitted")
     fitted.write().save(folder)
@@ -139,7 +139,7 @@ def _tree_table(spark: SparkSession, fitted: Model, features: list[str], scales:
         F.get(node["split"]["leftCategoriesOrThreshold"], 0).alias("threshold"),
         F.when(is_split, node["leftChild"]).alias("left_child"),
         F.when(is_split, node["rightChild"]).alias("right_child"),
-        F.when(~is_split, node["prediction"] * F.get(F.lit(scales), "treeID")).alias("leaf_value"),
+        F.when(~is_split, node["prediction"]).alias("leaf_value"),
         node["impurityStats"][0].alias("cover"),
     )
     ordered = F.sort_array(F.collect_list(F.struct(node["id"], fields.alias("node"))))["node"]
@@ -151,10 +151,10 @@ def as_risk_model(
     spark: SparkSession, fitted: Model, encoding: Encoding, learner: Learner, notes: Mapping[str, object] | None = None
 ) -> RiskModel:
     """Turn MLlib's model into one that gives the same probabilities and can also be explained and deployed."""
-    trees = _tree_table(spark, fitted, encoding.columns, learner.leaf_scales(fitted))
-    ensemble = tree_table.from_table(trees, encoding.columns)
+    ensemble = tree_table.from_table(_tree_table(spark, fitted, encoding.columns), encoding.columns)
+    scales = np.repeat(learner.leaf_scales(fitted), np.diff(ensemble.roots, append=len(ensemble.value)))
     # MLlib also sends a value equal to the threshold left; the next double up makes the comparison strict.
-    ensemble = ensemble._replace(threshold=np.nextafter(ensemble.threshold, np.inf))
+    ensemble = ensemble._replace(value=ensemble.value * scales, threshold=np.nextafter(ensemble.threshold, np.inf))
     return RiskModel(learner.name, encoding, ensemble, {"settings": asdict(learner), **(notes or {})})
 
 

@@ -44,7 +44,9 @@ def sanitize(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
 def aligned_values(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
     """Each of ``columns`` as a finite double; 0 where the value is missing or ``df`` has no such column."""
     present = set(df.columns)
-    return {name: or_zero(name).cast("double") if name in present else F.lit(0.0) for name in columns}
+    # Written as SQL, a hundred of these take a hundred calls into the JVM instead of thousands.
+    clean = "if(abs(double(`{0}`)) < double('inf'), double(`{0}`), 0D)"
+    return {name: F.expr(clean.format(name.replace("`", "``")) if name in present else "0D") for name in columns}
 
 
 def align_columns(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -104,8 +104,8 @@ def cohort_income_transactions(
     A filter that is None does not apply.
     """
     tables = Store(spark, source)
-    rows = ledger.cohort_transactions(tables.read("upi_transactions"), tables.read("credit_data"), cohort)
     listed = tables.read("merchant_categories").where(F.col("category") == category) if category else None
-    return ledger.filter_transactions(
-        rows, txn_type=txn_type, descriptions=listed, above=above, exclude_leave=exclude_leave
-    ).select("user_id", "month_no", "description", "amount")
+    filters = {"txn_type": txn_type, "descriptions": listed, "above": above, "exclude_leave": exclude_leave}
+    rows = ledger.filter_transactions(tables.read("upi_transactions"), **filters)
+    rows = rows.select("user_id", "month_no", "description", "amount")
+    return ledger.cohort_transactions(rows, tables.read("credit_data"), cohort)

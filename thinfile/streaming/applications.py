@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from thinfile.models.model import load_model
-from thinfile.operators.applications import first_deliveries, rejected
+from thinfile.operators.applications import distinct_requests, rejected
 from thinfile.plans.applications import DECISION_TABLE, FORM, REJECTED_TABLE, as_answers, decide_requests
 from thinfile.sources.inbox import FILES_PER_BATCH, arriving
 from thinfile.sources.requests import REQUEST_LINES, salvage
 from thinfile.sources.store import Store
-from thinfile.streaming.runner import run_batches
+from thinfile.streaming.runner import not_yet_stored, run_batches
 
 
 def score_applications_stream(
@@ -21,15 +21,15 @@ def score_applications_stream(
 ) -> DataFrame:
     """Answer each form request in arriving JSON lines exactly once, with the bundle or trees at ``model``.
 
-    Appends to ``decisions`` and ``rejected_applications``. The state holds only the ids seen, and keeps them for
-    good, because a request may be delivered again at any later time.
+    Appends to ``decisions`` and ``rejected_applications``. A request may be delivered again at any later time.
     """
     results, risk_model = Store(spark, output), load_model(spark, model)
-    requests = first_deliveries(salvage(arriving(spark, inbox, REQUEST_LINES, files_per_batch, "json")), FORM)
 
-    def handle(decided: DataFrame, batch: int) -> None:
-        decisions = results.append(DECISION_TABLE, decided, batch)
+    def handle(deliveries: DataFrame, batch: int) -> None:
+        requests = not_yet_stored(distinct_requests(deliveries, FORM), results, DECISION_TABLE, "application_id")
+        decisions = results.append(DECISION_TABLE, decide_requests(requests, risk_model), batch)
         results.append(REJECTED_TABLE, rejected(decisions), batch)
 
-    run_batches(decide_requests(requests, risk_model), handle, results, "score_applications", every, stateful=True)
+    stream = salvage(arriving(spark, inbox, REQUEST_LINES, files_per_batch, "json"))
+    run_batches(stream, handle, results, "score_applications", every)
     return as_answers(results.read(DECISION_TABLE))

@@ -7,7 +7,7 @@ from thinfile.schemas import FEEDBACK
 from thinfile.session import concurrently
 from thinfile.sources.inbox import FILES_PER_BATCH, arriving
 from thinfile.sources.store import Store
-from thinfile.streaming.runner import run_batches
+from thinfile.streaming.runner import not_yet_stored, run_batches
 
 
 def feedback_labels_stream(
@@ -20,7 +20,8 @@ def feedback_labels_stream(
     """
     results = Store(spark, output)
 
-    def handle(fresh: DataFrame, batch: int) -> None:
+    def handle(deliveries: DataFrame, batch: int) -> None:
+        fresh = not_yet_stored(deliveries.dropDuplicates(["feedback_id"]), results, "received_feedback", "feedback_id")
         verdicts = results.append("received_feedback", fresh, batch)
         combine = {"verdicts": "sum", "latest": "max"}
         writes = (
@@ -29,6 +30,5 @@ def feedback_labels_stream(
         )
         concurrently(spark, writes)
 
-    stream = arriving(spark, inbox, FEEDBACK, files_per_batch).dropDuplicates(["feedback_id"])
-    run_batches(stream, handle, results, "feedback_labels", every, stateful=True)
+    run_batches(arriving(spark, inbox, FEEDBACK, files_per_batch), handle, results, "feedback_labels", every)
     return results.read("feedback_labels").select("user_id", "verdicts", "latest.feedback_id", "latest.loan_default")

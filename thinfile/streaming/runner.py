@@ -1,9 +1,11 @@
-"""Running a stream batch by batch."""
+"""Running a stream batch by batch, and recognising what earlier batches brought."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from thinfile.operators.joins import rows_with_keys
 from thinfile.session import checkpoint
 from thinfile.sources import filesystem as fs
 from thinfile.sources.store import Store
@@ -34,3 +36,17 @@ def run_batches(
     writer = writer.option("checkpointLocation", fs.join(results.location, "_checkpoints", name))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     writer.start().awaitTermination()
+
+
+def not_yet_stored(distinct: DataFrame, results: Store, table: str, key: str) -> DataFrame:
+    """The rows of a batch, one per ``key``, whose key is not in ``table``.
+
+    Streaming ``dropDuplicates`` would hold every key as state for good, and send all copies of one key to one task.
+    The table already has the keys, and as ids mostly rise, the batch's range of them skips most of its row groups.
+    """
+    if not results.holds(table):
+        return distinct
+    distinct = checkpoint(distinct)
+    low, high = distinct.agg(F.min(key), F.max(key)).first()
+    nearby = results.read(table).select(key).where(F.col(key).between(low, high))
+    return distinct.join(rows_with_keys(nearby, distinct, key), key, "left_anti")
