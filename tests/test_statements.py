@@ -1,6 +1,6 @@
 """Statement jobs: files, personal data and outside classifiers. The holder and account are made up for the tests."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date
 
 import pytest
@@ -8,9 +8,10 @@ import pytest
 from tests import odd_tables
 from tests.helpers import assert_matches_sql, assert_same_rows, by_key, write_tables
 from thinfile.errors import InvalidInputError, MissingInputError
-from thinfile.operators import categorization
+from thinfile.operators import categorization, timeseries
 from thinfile.operators.statements import parse_transactions
 from thinfile.plans import statements, statements_sql
+from thinfile.plans.series import monthly_panel
 from thinfile.sources.store import Store
 
 STATEMENT = """Name
@@ -73,6 +74,24 @@ def test_a_long_keyword_list_gives_the_same_matches(spark, odd):
     assert_same_rows(joined.select(*inline.columns).collect(), inline.collect())
 
 
+def test_a_statement_gives_the_series_features_of_the_same_ledger(spark, tmp_path):
+    keywords = {name for name, _, statement_category in odd_tables.MERCHANTS if statement_category}
+    rows = odd_tables.build()["upi_transactions"]
+    rows = [row for row in rows if row["amount"] and row["description"] in keywords | {"NULL", "#x"}]
+    pages = defaultdict(list, {-1: None})
+    for row in rows:
+        cells = f"- {row['amount']:,.2f}" if row["txn_type"] == "CREDIT" else f"{row['amount']:,.2f} 0.00"
+        pages[row["user_id"]].append(f"15-{row['month_no']:02d}-2025 UPI:1:{row['description']}@bank {cells} 0.00\n")
+    uploads = [{"statement_id": user, "pages": lines} for user, lines in pages.items()]
+    tables = {"bank_statements": uploads, "upi_transactions": rows, "merchant_categories": odd_tables.TAXONOMY}
+    source = write_tables(tmp_path, **tables)
+
+    found = by_key(statements.statement_series_features(spark, source).drop("user_id"), "statement_id")
+    assert set(found.pop(-1)[1:]) == {0}
+    expected = timeseries.per_user(monthly_panel(spark, source), timeseries.all_stats()).fillna(0)
+    assert_same_rows(found.values(), expected.collect())
+
+
 def test_each_description_is_sent_once_and_only_failures_again(spark, ingested, tmp_path):
     calls = tmp_path / "calls.txt"
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from thinfile.errors import InvalidInputError
 from thinfile.functions.decisions import DECISION_THRESHOLD, decide, four_decimals
+from thinfile.functions.numeric import named
 from thinfile.operators.reshape import stacked
 
 REASONS = 3
@@ -37,6 +38,24 @@ def global_importance(explained: DataFrame, features: Sequence[str]) -> DataFram
     )
 
 
+def feature_effects(explained: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per feature, the range of its contributions, the share that push towards default, and their ``direction``.
+
+    The direction is their correlation with the feature's value, so it is positive where more means riskier. It is
+    null if either does not vary.
+    """
+    value, contribution = F.col("feature_value"), F.col("contribution")
+    both_vary = (F.min(value) < F.max(value)) & (F.max(contribution) - F.min(contribution) > NEGLIGIBLE)
+    correlation = F.covar_pop(value, contribution) / (F.stddev_pop(value) * F.stddev_pop(contribution))
+    effects = {
+        "lowest": F.min(contribution),
+        "highest": F.max(contribution),
+        "towards_share": F.avg((contribution > NEGLIGIBLE).cast("int")),
+        "direction": F.when(both_vary, correlation),
+    }
+    return by_feature(explained, features).groupBy("feature").agg(*named(effects))
+
+
 def top_reasons(
     explained: DataFrame, features: Sequence[str], key: str = "user_id", reasons: int = REASONS
 ) -> DataFrame:

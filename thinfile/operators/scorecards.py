@@ -134,6 +134,13 @@ def full_scorecard(df: DataFrame) -> DataFrame:
     return _with_total(with_risk_bands(df).withColumns({**SCORECARD_SCALE.risks(), **spending}), FULL_WEIGHTS)
 
 
+def with_points(scored: DataFrame, weights: dict[str, float] = FULL_WEIGHTS) -> DataFrame:
+    """Explain a scorecard like a model: its risks as ``feature_values`` and their points as ``contributions``."""
+    risks = F.array(*weights).cast("array<double>")
+    points = F.array(*(F.col(name) * weight for name, weight in weights.items()))
+    return scored.withColumns({"feature_values": risks, "contributions": points})
+
+
 def questionnaire_scorecard(questionnaires: DataFrame) -> DataFrame:
     """The full scorecard for profiles that come without an income tier."""
     return full_scorecard(with_composite_income_tier(questionnaires))

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from thinfile.functions.dates import month_index, statement_date
 from thinfile.functions.numeric import named
 from thinfile.functions.text import WORD_CHARACTER, first_match, is_blank, printed_amount, scrub_description, words
-from thinfile.operators import behavior
+from thinfile.operators import behavior, timeseries
 from thinfile.operators.categorization import categorize_by_keyword
 from thinfile.operators.joins import attach_features, lookup_join
-from thinfile.operators.ledger import CREDIT, DEBIT
+from thinfile.operators.ledger import CREDIT, DEBIT, monthly_panel
 from thinfile.operators.reshape import stacked
-from thinfile.schemas import PROFILE_COLUMNS
+from thinfile.schemas import LEDGER_CATEGORIES, PROFILE_COLUMNS, STATEMENT_CATEGORIES
 
 # Where a statement's header gives the holder's personal data.
 PII_PATTERNS = {
@@ -83,3 +83,17 @@ def statement_features(statements: DataFrame, profiles: DataFrame, taxonomy: Dat
     uploads = statements.select("statement_id", "user_id", "uploaded_at")
     with_profile = lookup_join(uploads, profiles.select(*PROFILE_COLUMNS), "user_id", "left")
     return attach_features(with_profile, features, keys=keys)
+
+
+def series_features(statements: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Every statement with the time-series features that a ledger of just its transactions would give its holder.
+
+    A matched merchant counts under its ledger category where it has one. Missing numbers are 0.
+    """
+    finer = F.when(F.col("statement_category").isNotNull(), F.coalesce("category", "statement_category"))
+    matched = categorize_by_keyword(parse_transactions(statements), taxonomy.withColumn("statement_category", finer))
+    unlisted = [category for category in STATEMENT_CATEGORIES if category not in LEDGER_CATEGORIES]
+    ledger = as_ledger(matched).replace(unlisted, LEDGER_CATEGORIES[-1], "category")
+    panel = monthly_panel(ledger.withColumnRenamed("statement_id", "user_id"))
+    features = timeseries.per_user(panel, timeseries.all_stats()).withColumnRenamed("user_id", "statement_id")
+    return attach_features(statements.select("statement_id", "user_id"), features, keys=["statement_id"])

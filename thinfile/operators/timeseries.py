@@ -132,6 +132,11 @@ def for_each_category(*families: Callable[[str], dict[str, Column]]) -> dict[str
     }
 
 
+def all_stats() -> dict[str, Column]:
+    """All 85 aggregates: seven for each category, the spending ratios and the streaks."""
+    return for_each_category(level_stats, trend_stats) | ratio_stats() | streak_stats()
+
+
 def per_user_and_category(panel: DataFrame, family: Callable[[str], dict[str, Column]]) -> DataFrame:
     """One row per user and category. Rows are unpivoted after the aggregation, so the shuffle is not multiplied."""
     names = list(family(LEDGER_CATEGORIES[0]))

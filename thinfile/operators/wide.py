@@ -24,14 +24,9 @@ def wide_features(profiles: DataFrame, panel: DataFrame, app_usage: DataFrame) -
     Missing numbers become 0, but only after the peer means are taken. ``debt_burden_ratio`` here is instalments over
     income, unlike the behaviour feature of that name, which counts all debits.
     """
-    stats = {
-        **timeseries.for_each_category(timeseries.level_stats, timeseries.trend_stats),
-        **timeseries.ratio_stats(),
-        **timeseries.streak_stats(),
-    }
     users = (
         profiles.select(*PROFILE_COLUMNS)
-        .join(timeseries.per_user(panel, stats), "user_id", "left")
+        .join(timeseries.per_user(panel, timeseries.all_stats()), "user_id", "left")
         .join(digital_features(app_usage), "user_id", "left")
     )
     return peer_benchmark(checkpoint(users)).withColumnRenamed("instalment_burden", "debt_burden_ratio").fillna(0)

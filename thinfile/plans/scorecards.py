@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thinfile.functions import bands
+from thinfile.models import explanations
 from thinfile.operators import indicators, scorecards, summaries
 from thinfile.operators.ledger import MONTHS_PER_YEAR, categorize
 from thinfile.session import checkpoint
@@ -63,6 +64,22 @@ def ledger_scorecard_full(
     return scored
 
 
+def scorecard_reasons(
+    spark: SparkSession, source: str, months: int = MONTHS_PER_YEAR, reasons: int = explanations.REASONS
+) -> DataFrame:
+    """The risks that cost each borrower the most points on the full scorecard; none for those it cannot score."""
+    scored = scorecards.full_scorecard(indicators.full_indicators(_totals(Store(spark, source)), months))
+    explained = scorecards.with_points(checkpoint(scored.select("user_id", *scorecards.FULL_WEIGHTS)).dropna())
+    ranked = explanations.top_reasons(explained, list(scorecards.FULL_WEIGHTS), reasons=reasons)
+    return ranked.where(F.col("direction") == "towards").select(
+        "user_id",
+        "rank_no",
+        F.col("feature").alias("risk"),
+        F.col("feature_value").cast("int").alias("level"),
+        F.col("contribution").alias("points"),
+    )
+
+
 def ledger_scorecard_compact(
     spark: SparkSession,
     source: str,

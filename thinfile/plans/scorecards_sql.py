@@ -1,5 +1,6 @@
 """The rule-based scores in DuckDB SQL, over the input tables under their own names."""
 
+from thinfile.operators.scorecards import FULL_WEIGHTS
 from thinfile.plans.features_sql import CATEGORIZED_LEDGER_SQL, money_sql
 
 
@@ -141,6 +142,16 @@ LEDGER_SCORECARD_FULL_SQL = _full_scorecard(
         ott_spending_tier, food_delivery_tier, ride_hailing_tier""",
 )
 
+_WEIGHT = " ".join(f"WHEN '{risk}' THEN {weight}e0" for risk, weight in FULL_WEIGHTS.items())
+
+SCORECARD_REASONS_SQL = f"""
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY points DESC, risk) AS INTEGER) AS rank_no,
+       risk, level, points
+FROM (SELECT *, level * CASE risk {_WEIGHT} END AS points
+      FROM (UNPIVOT ({LEDGER_SCORECARD_FULL_SQL}) ON {", ".join(FULL_WEIGHTS)} INTO NAME risk VALUE level))
+WHERE total_risk IS NOT NULL AND points > 0 QUALIFY rank_no <= 3
+"""
+
 LEDGER_SCORECARD_COMPACT_SQL = f"""
 SELECT *, {_DEFAULT_PROB} FROM (
     SELECT *, CAST(1.3 * debt_risk + 1.2 * income_tier_risk + 1.5 * tax_timeliness_risk AS DOUBLE) AS total_risk

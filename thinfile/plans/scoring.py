@@ -48,6 +48,12 @@ def global_importance(spark: SparkSession, source: str) -> DataFrame:
     return explanations.global_importance(model.explain(borrowers), model.features).drop("rows")
 
 
+def feature_effects(spark: SparkSession, source: str) -> DataFrame:
+    """Which way and how far each feature moves borrowers' scores, to check the model against a lender's sense."""
+    model, borrowers = _model_and_borrowers(spark, source)
+    return explanations.feature_effects(model.explain(borrowers), model.features)
+
+
 def global_importance_sampled(
     spark: SparkSession, source: str, sample_rows: int = IMPORTANCE_SAMPLE, seed: int = SEED
 ) -> DataFrame:

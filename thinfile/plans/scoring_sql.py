@@ -87,6 +87,14 @@ SELECT *, CAST(row_number() OVER (ORDER BY importance DESC, feature) AS INTEGER)
 FROM (SELECT feature, avg(abs(contribution)) AS importance FROM ({EXPLAIN_SCORES_SQL}) GROUP BY feature)
 """
 
+FEATURE_EFFECTS_SQL = f"""
+SELECT feature, min(contribution) AS lowest, max(contribution) AS highest,
+       avg(if(contribution > 1e-9, 1, 0)) AS towards_share,
+       CASE WHEN count(DISTINCT feature_value) > 1 AND max(contribution) - min(contribution) > 1e-9
+            THEN corr(feature_value, contribution) END AS direction
+FROM ({EXPLAIN_SCORES_SQL}) GROUP BY feature
+"""
+
 TOP_REASONS_SQL = f"""
 SELECT user_id, if(contribution > 0, 'towards', 'away') AS direction,
        CAST(row_number() OVER (PARTITION BY user_id, contribution > 0 ORDER BY abs(contribution) DESC, feature)

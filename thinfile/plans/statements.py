@@ -91,6 +91,12 @@ def categorize_by_keyword(spark: SparkSession, source: str) -> DataFrame:
     return matched.select("statement_id", "line_no", "description", "keyword", "category")
 
 
+def statement_series_features(spark: SparkSession, source: str) -> DataFrame:
+    """The 85 time-series features from each statement alone, for applicants who have no rows in the ledger."""
+    tables = Store(spark, source)
+    return statements.series_features(tables.read("bank_statements"), tables.read("merchant_categories"))
+
+
 def normalize_classifier_replies(spark: SparkSession, source: str) -> DataFrame:
     """Each logged classifier call with its cleaned category, and whether it was accepted, unlisted or failed."""
     calls = categorization.normalize_replies(Store(spark, source).read("classifier_log"))
