@@ -2,7 +2,9 @@
 
 import json
 import random
+import time
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from math import fsum
 
@@ -45,12 +47,14 @@ def fail_once(monkeypatch):
 
 
 def deliver(inbox, table, rows):
+    """Add one file to the inbox, which appears only once it is complete."""
     inbox.mkdir(exist_ok=True)
-    name = inbox / f"delivery-{len(list(inbox.iterdir()))}"
+    draft = inbox / ".draft"
     if table == "loan_applications":
-        name.with_suffix(".json").write_text("\n".join(json.dumps(row, default=str) for row in rows))
+        draft.write_text("\n".join(json.dumps(row, default=str) for row in rows))
     else:
-        pq.write_table(arrow_table(TABLES[table], rows), name.with_suffix(".parquet"))
+        pq.write_table(arrow_table(TABLES[table], rows), draft)
+    draft.rename(inbox / f"delivery-{len(list(inbox.iterdir()))}")
 
 
 @pytest.fixture
@@ -153,6 +157,36 @@ def test_feedback_labels(interrupted, odd):
     assert sum(row.verdicts for row in labels.collect()) + results.read("unusable_feedback").count() == distinct
 
 
+def test_streams_can_start_before_anything_has_arrived(spark, odd, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    assert ledger.monthly_panel_stream(spark, odd, tmp_path / "inbox", tmp_path / "panel").isEmpty()
+    scores = monitoring.monitor_borrowers_stream(spark, odd, tmp_path / "inbox", tmp_path / "scores")
+    assert_matches_sql(scores.select("loan_id"), odd, f"SELECT loan_id FROM ({monitoring_sql.RISK_DRIFT_SQL})")
+
+    deliver(tmp_path / "inbox", "upi_transactions", ROWS["upi_transactions"])
+    panel = ledger.monthly_panel_stream(spark, odd, tmp_path / "inbox", tmp_path / "panel")
+    assert_matches_sql(panel.drop("n_rows"), odd, series_sql.MONTHLY_PANEL_SQL)
+
+
+def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, odd, tmp_path):
+    inbox, results = tmp_path / "inbox", Store(spark, tmp_path / "out")
+    inbox.mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(feedback.feedback_labels_stream, spark, inbox, results.location, every="100 milliseconds")
+        try:
+            for batch in (0, 1):
+                deliver(inbox, "analyst_feedback", ROWS["analyst_feedback"][batch::2])
+                deadline = time.monotonic() + 120
+                while not results.holds("feedback_labels", batch):
+                    assert not running.done() and time.monotonic() < deadline
+                    time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert_matches_sql(running.result(), odd, labelling_sql.LATEST_VERDICTS_SQL)
+
+
 def test_first_and_latest_statement_scores(spark, interrupted, odd, tmp_path):
     arguments = {"source": odd, "pii_output": tmp_path / "private"}
     scores, results = interrupted(statements.statement_scoring_stream, "bank_statements", "sensitive_info", **arguments)

@@ -169,6 +169,13 @@ def test_persona_model_learns_from_proxies_and_advises(spark, medium, tmp_path):
     assert advice[0].probability < advice[1].probability
 
 
+def test_persona_model_can_be_tested_on_a_share_of_its_own_rows(spark, odd):
+    run = profile_models.fit_persona_model(spark, f"{odd}/persona_profiles.parquet", test_share=0.2, trees=2)
+    rows = run.predictions().toPandas()
+    assert_a_fifth_of_each_class_is_held_out(rows)
+    assert set(rows.label_source[rows.split == "test"]) == {"observed", "proxy"}
+
+
 def test_a_test_file_without_outcomes_stops_training(spark, odd, tmp_path):
     (tmp_path / "test.csv").write_text("user_id,age,loan_repaid\n1,30,\n")
     with pytest.raises(InvalidInputError, match="no labelled row"):
@@ -204,6 +211,15 @@ def test_segment_model_recovers_the_riskiest_cluster_without_the_test_rows(spark
     assert "segments" in manifest_of(tmp_path / "segment_results")["notes"]["label_source"]
 
 
+def test_a_separate_test_file_may_lack_features_and_labels(spark, odd, tmp_path):
+    features.behavior_features_paid(spark, odd, tmp_path)
+    (tmp_path / "test.csv").write_text("debt_burden_ratio,extra,user_id\n4.5,x,1\n,y,2\n0.1,z,3\n")
+    run = behavior_models.fit_behavior_models(spark, tmp_path / "ml_training_data", test_file=tmp_path / "test.csv")
+    rows = run.predictions().toPandas()
+    assert rows.split.value_counts().to_dict() == {"train": 41, "test": 3}
+    assert rows.loan_default.isin([0, 1]).all() and rows.probability.between(0, 1).all()
+
+
 def test_unknown_test_file_types_are_refused(spark, odd, tmp_path):
     features.behavior_features_paid(spark, odd, tmp_path)
     (tmp_path / "test.xlsx").write_text("not a table")

@@ -12,7 +12,7 @@ FILES_PER_BATCH = 1_000
 def arriving(
     spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int, fmt: str = "parquet"
 ) -> DataFrame:
-    """The rows of the files that arrive in ``inbox``."""
+    """The rows of the files that arrive in ``inbox``. A file must be complete when it appears there."""
     if not fs.is_folder(spark, inbox):
         raise MissingInputError(f"There is no inbox folder {inbox}")
     return spark.readStream.schema(schema).format(fmt).option("maxFilesPerTrigger", files_per_batch).load(str(inbox))

@@ -30,7 +30,7 @@ def monthly_panel_stream(
     def handle(changed: DataFrame, batch: int) -> None:
         results.upsert("monthly_panel", changed, ["user_id", "month_no"], batch)
 
-    run_batches(panel, handle, results, "monthly_panel", every, mode="update", stateful=True)
+    run_batches(panel, handle, results, "monthly_panel", every, aggregated=True)
     return results.read("monthly_panel")
 
 

@@ -10,6 +10,8 @@ from thinfile.session import checkpoint
 from thinfile.sources import filesystem as fs
 from thinfile.sources.store import Store
 
+BEFORE_FIRST_BATCH = -1
+
 
 def run_batches(
     stream: DataFrame,
@@ -17,14 +19,14 @@ def run_batches(
     results: Store,
     name: str,
     every: str | None,
-    mode: str = "append",
-    stateful: bool = False,
+    aggregated: bool = False,
 ) -> None:
     """Pass each micro-batch and its id to ``handle``, until the inbox is drained or, with ``every``, until stopped.
 
-    The handler of a ``stateful`` stream must read a new batch exactly once, because that is what updates the state.
+    A batch of an ``aggregated`` stream has the groups that changed. It must be read exactly once, because that is
+    what updates the state. If nothing has ever arrived, one empty batch is handled so that the tables exist.
     """
-    may_be_replay = stateful
+    may_be_replay = aggregated
 
     def each(rows: DataFrame, batch: int) -> None:
         # The handler skips a replayed batch that it has stored, but the state must still see it.
@@ -32,10 +34,12 @@ def run_batches(
         handle(checkpoint(rows) if may_be_replay else rows, batch)
         may_be_replay = False
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(each)
-    writer = writer.option("checkpointLocation", fs.join(results.location, "_checkpoints", name))
+    progress = fs.join(results.location, "_checkpoints", name)
+    writer = stream.writeStream.outputMode("update" if aggregated else "append").option("checkpointLocation", progress)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    writer.start().awaitTermination()
+    writer.foreachBatch(each).start().awaitTermination()
+    if not fs.glob(results.spark, progress, "commits/*"):
+        handle(results.spark.createDataFrame([], stream.schema), BEFORE_FIRST_BATCH)
 
 
 def not_yet_stored(distinct: DataFrame, results: Store, table: str, key: str) -> DataFrame:
