@@ -98,6 +98,13 @@ def test_a_csv_ledger_is_stored_by_month_with_undated_rows_apart(spark, tmp_path
     assert Store(spark, tmp_path / "out").read("undated_rows").collect() == [(1,)]
 
 
+def test_a_csv_ledger_in_another_layout_is_refused(spark, tmp_path):
+    (tmp_path / "old.csv").write_text("user_id,description,date,amount,type\n1,Cab,2025-01-05,5,DEBIT\n")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        datasets.import_ledger_csv(spark, tmp_path / "old.csv", tmp_path, multiline=False)
+    assert not Store(spark, tmp_path).holds("ledger_history")
+
+
 def test_publishing_never_touches_an_earlier_version(spark, odd, tmp_path):
     ledger = odd_tables.build()["upi_transactions"]
     datasets.publish_dataset(spark, odd, tmp_path, months=3)

@@ -9,7 +9,7 @@ from thinfile.models.model import RiskModel, load_model
 from thinfile.operators import applications
 from thinfile.operators.encoding import Encoding, collect_levels, distinct_levels
 from thinfile.session import checkpoint, concurrently
-from thinfile.sources.requests import read_requests
+from thinfile.sources.requests import read_bare_requests, read_requests
 from thinfile.sources.store import Store
 
 FORM = "form"
@@ -89,13 +89,17 @@ def one_hot_encode(spark: SparkSession, source: str, output: str | None = None)
     return Encoding((), collect_levels(levels, texts)).indicator_rows(usable, "application_id")
 
 
-def answer_applications(spark: SparkSession, requests: str, model: str, output: str | None = None) -> DataFrame:
+def answer_applications(
+    spark: SparkSession, requests: str, model: str, output: str | None = None, bare: bool = False
+) -> DataFrame:
     """Answer the form requests in the JSON lines or table at ``requests`` with the bundle or trees at ``model``.
 
-    Replaces ``decisions``, ``responses`` and ``rejected_applications`` in ``output``.
+    A line has the columns of ``loan_applications``, or with ``bare`` is the payload itself. Replaces ``decisions``,
+    ``responses`` and ``rejected_applications`` in ``output``.
     """
     results, risk_model = Store(spark, output), load_model(spark, model)
-    forms = applications.distinct_requests(read_requests(spark, requests), FORM)
+    deliveries = read_bare_requests(spark, requests, FORM) if bare else read_requests(spark, requests)
+    forms = applications.distinct_requests(deliveries, FORM)
     decisions = results.replace(DECISION_TABLE, decide_requests(forms, risk_model))
     write_responses(results, decisions)
     return as_answers(decisions)

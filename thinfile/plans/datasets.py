@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from thinfile.errors import MissingInputError
 from thinfile.operators.ledger import MONTHS_PER_YEAR, with_day
 from thinfile.operators.summaries import table_audit
-from thinfile.schemas import LEGACY_LEDGER, TABLES
+from thinfile.schemas import FORMER_NAMES, LEGACY_LEDGER, TABLES
 from thinfile.session import concurrently
 from thinfile.sources import filesystem as fs
+from thinfile.sources.formats import read_csv
 from thinfile.sources.sqlite import raw_databases, read_sqlite
-from thinfile.sources.store import Store, read_path
+from thinfile.sources.store import Store
 
 # The raw tables that belong together, and the column whose total is checked after copying each.
 RAW_TABLES = {
@@ -35,14 +36,16 @@ def import_raw_databases(spark: SparkSession, folder: str, output: str | None =
     return table_audit(dict(zip(RAW_TABLES, written)), RAW_TABLES)
 
 
-def import_ledger_csv(spark: SparkSession, files: str, output: str | None = None) -> DataFrame:
+def import_ledger_csv(spark: SparkSession, files: str, output: str | None = None, multiline: bool = True) -> DataFrame:
     """Load an older ledger, kept as CSV with text dates, into ``ledger_history`` in ``output``, partitioned by month.
 
     An earlier import is replaced. Rows without a readable date go to the partition of the null month, and the
-    report ``undated_rows`` counts them.
+    report ``undated_rows`` counts them. If no field holds a line break, turn ``multiline`` off so that a large file
+    is read by many tasks.
     """
     results = Store(spark, output)
-    dated = with_day(read_path(spark, files, LEGACY_LEDGER, optional=()))
+    older = read_csv(spark, files, LEGACY_LEDGER, multiline)
+    dated = with_day(older.withColumnsRenamed({former: name for name, former in FORMER_NAMES.items()}))
     typed = dated.select("user_id", "txn_day", "month_index", "description", "amount", "txn_type")
     # Rebalancing gives each month a few large files, and splits a month that is too big for one task.
     stored = results.replace("ledger_history", typed.hint("rebalance", "month_index"), partition_by=["month_index"])

@@ -116,7 +116,7 @@ LEDGER = _table(
     received_at=TIMESTAMP,
 )
 
-LEGACY_LEDGER = _table(user_id=LONG, txn_date=STRING, description=STRING, amount=DOUBLE, txn_type=STRING)
+LEGACY_LEDGER = _table(user_id=LONG, date=STRING, description=STRING, amount=DOUBLE, type=STRING)
 
 TAXONOMY = _table(description=STRING, category=STRING, statement_category=STRING)
 

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType, StructType
 
-from thinfile.errors import InvalidInputError
+from thinfile.errors import InvalidInputError, MissingInputError
 from thinfile.schemas import FORMER_NAMES, OPTIONAL_COLUMNS
+from thinfile.sources import filesystem as fs
 
 # File name endings and the formats they stand for.
 FORMATS = {"parquet": "parquet", "csv": "csv", "json": "json", "jsonl": "json", "db": "sqlite"}
@@ -41,6 +42,17 @@ def read_files(spark: SparkSession, paths: Sequence[str], fmt: str, schema: Stru
     return (reader.schema(schema) if schema else reader).load(list(paths))
 
 
+def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool = True) -> DataFrame:
+    """Read CSV files whose header must be that of ``schema``; a row that does not fit is an error.
+
+    While fields may hold line breaks, Spark cannot split a file and reads each in one task.
+    """
+    if not fs.exists(spark, path):
+        raise MissingInputError(f"There are no CSV files at {path}")
+    options = {**READ_OPTIONS["csv"], "multiLine": multiline, "mode": "FAILFAST"}
+    return spark.read.schema(schema).options(**options).csv(str(path))
+
+
 def read_foreign(spark: SparkSession, path: str, fmt: str, schema: StructType | None) -> DataFrame:
     """Read files from another system, whose columns may differ from ``schema`` in order and number."""
     if fmt == "csv" and schema is None:
