@@ -49,10 +49,11 @@ def test_planted_groups_are_found_whatever_the_columns_scales(spark):
     assert sorted(pair.cluster for pair in pairs) == [0, 1, 2]
 
 
-@pytest.mark.parametrize("rows", [0, 1, 5])
-def test_fewer_distinct_points_than_clusters(spark, rows):
-    same = spark.range(rows).select(F.col("id").alias("user_id"), F.lit(1.0).alias("x"))
-    assert [row.cluster for row in segments.segment(same, 4, ["x"], starts=1).collect()] == [0] * rows
+@pytest.mark.parametrize("distinct", [0, 1, 2, 3, 4])
+def test_with_few_distinct_points_each_is_a_cluster(spark, distinct):
+    rows = spark.range(3 * distinct).select(F.col("id").alias("user_id"), F.floor(F.col("id") / 3).alias("x"))
+    pairs = segments.segment(rows, 4, ["x"] * 20, starts=2).select("x", "cluster").distinct().collect()
+    assert sorted(pair.cluster for pair in pairs) == list(range(distinct))
 
 
 def test_exactly_the_riskiest_segment_is_labelled(spark, small, tmp_path):

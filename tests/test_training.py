@@ -79,6 +79,12 @@ def test_a_single_class_gives_a_constant_model(spark, learner, label):
     assert round(probability) == label and not any(contributions)
 
 
+def test_a_forest_can_be_fitted_on_two_rows(spark):
+    rows = planted(spark).where("user_id IN (1, 6)")
+    repaid, default = training.fit_model(rows, PLANTED, training.Forest()).score(rows).orderBy("user_id").collect()
+    assert 0 <= repaid.probability < default.probability <= 1
+
+
 def test_training_without_labels_is_refused(spark):
     with pytest.raises(InvalidInputError, match="no labelled row"):
         training.fit_model(planted(spark).withColumn("loan_default", F.lit(2)), PLANTED, training.Forest())

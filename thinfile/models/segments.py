@@ -23,6 +23,9 @@ MAX_CLUSTERS = 10_000
 STARTS = 10
 MAX_ITERATIONS = 300
 
+# Each start caches its own copy of the points, so starts run side by side only while the copies stay this small.
+MAX_CACHED_POINTS = 2_000_000
+
 # How a segment's means add up to its risk.
 SEGMENT_RISK_WEIGHTS = {"debt_burden_ratio": 1.0, "income_consistency_score": -0.5, "loan_repayment_consistency": -0.5}
 
@@ -42,24 +45,19 @@ def segment(
 ) -> DataFrame:
     """Add each row's ``point``, the standard scores of ``columns``, and its ``cluster`` from the best of ``starts``.
 
-    The starts run side by side over the same cached points. ``features`` is read several times, so it should be
-    stored; the result is.
+    ``features`` is read several times, so it should be stored; the result is.
     """
     check_clusters(k)
-    rows = features.count()
-    features = sanitize(features, columns)
+    rows, features = features.count(), sanitize(features, columns)
     located = features.withColumn("point", F.array(*(scale.z_score() for scale in fit_scales(features, columns))))
     if rows == 0:
         return located.withColumn("cluster", F.lit(0))
     vectors = located.withColumn("features", array_to_vector("point"))
-    points = for_iteration(vectors.select("user_id", "features"), rows).persist()
-    try:
-        estimators = [
-            KMeans(k=k, seed=seed + start, maxIter=MAX_ITERATIONS, predictionCol="cluster") for start in range(starts)
-        ]
-        fits = concurrently(features.sparkSession, [partial(estimator.fit, points) for estimator in estimators])
-    finally:
-        points.unpersist()
+    points = for_iteration(vectors.select("user_id", "features"), rows)
+    # MLlib's block solver fails on fewer distinct points than clusters, and outliers can use up its two seeding steps.
+    kmeans = partial(KMeans, k=k, solver="row", initSteps=min(k, 5), maxIter=MAX_ITERATIONS, predictionCol="cluster")
+    runs = [partial(kmeans(seed=seed + start).fit, points) for start in range(starts)]
+    fits = concurrently(features.sparkSession, runs, at_once=max(1, MAX_CACHED_POINTS // rows))
     # Starts that reach the same clusters differ only by rounding; the first of them wins, so numbering is stable.
     best = min(fits, key=lambda fit: float(f"{fit.summary.trainingCost:.10g}"))
     return checkpoint(best.transform(vectors).drop("features"))

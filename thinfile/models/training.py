@@ -133,14 +133,15 @@ def _tree_table(spark: SparkSession, fitted: Model, features: list[str]) -> Data
     folder = fresh_folder(spark, "fitted")
     fitted.write().save(folder)
     node = F.col("nodeData")
-    is_split = node["leftChild"] >= 0
+    is_split, weight = node["leftChild"] >= 0, node["impurityStats"][0]
     fields = F.struct(
         F.when(is_split, F.get(F.lit(features), node["split"]["featureIndex"])).alias("feature"),
         F.get(node["split"]["leftCategoriesOrThreshold"], 0).alias("threshold"),
         F.when(is_split, node["leftChild"]).alias("left_child"),
         F.when(is_split, node["rightChild"]).alias("right_child"),
         F.when(~is_split, node["prediction"]).alias("leaf_value"),
-        node["impurityStats"][0].alias("cover"),
+        # With a handful of rows a forest can draw none for some tree, which is then one leaf of no weight.
+        F.when(weight > 0, weight).otherwise(1.0).alias("cover"),
     )
     ordered = F.sort_array(F.collect_list(F.struct(node["id"], fields.alias("node"))))["node"]
     nodes = spark.read.parquet(join(folder, "data"))

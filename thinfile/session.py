@@ -32,8 +32,6 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-MAX_CONCURRENT_JOBS = 10
-
 _working_folder_lock = threading.Lock()
 
 
@@ -88,8 +86,8 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 10) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
