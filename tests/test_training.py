@@ -3,6 +3,7 @@
 import json
 import math
 import shutil
+from concurrent.futures import ThreadPoolExecutor, wait
 from pathlib import Path
 
 import numpy as np
@@ -79,6 +80,19 @@ def test_a_single_class_gives_a_constant_model(spark, learner, label):
     assert round(probability) == label and not any(contributions)
 
 
+def test_a_fit_survives_the_loss_of_everything_that_executors_have_cached(spark):
+    learner = training.Boosting(trees=12, depth=2)
+    undisturbed = training.fit_model(planted(spark), PLANTED, learner)
+    with ThreadPoolExecutor(1) as pool:
+        fit, losses = pool.submit(training.fit_model, planted(spark), PLANTED, learner), 0
+        while not wait([fit], timeout=0.05).done:
+            for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+                cached.unpersist(True)
+                losses += 1
+    assert losses > 0
+    assert fit.result().ensemble.value == pytest.approx(undisturbed.ensemble.value, abs=1e-12)
+
+
 def test_a_forest_can_be_fitted_on_two_rows(spark):
     rows = planted(spark).where("user_id IN (1, 6)")
     repaid, default = training.fit_model(rows, PLANTED, training.Forest()).score(rows).orderBy("user_id").collect()
