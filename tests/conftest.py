@@ -8,10 +8,18 @@ from tests.helpers import write_tables
 from thinfile.session import build_session
 
 
+def _samples(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # Tests run many short jobs, which never repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -24,13 +32,19 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def small() -> str:
     """The sample tables with 100 borrowers."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _samples("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium() -> str:
     """The sample tables with 1,000 borrowers."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _samples("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large() -> str:
+    """The sample tables with 10,000 borrowers."""
+    return _samples("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -53,9 +53,8 @@ def by_key(df: DataFrame, *keys: str) -> dict:
 def sql_database(folder: str):
     """A DuckDB connection with a view for each input table in the folder."""
     database = duckdb.connect()
-    for name in TABLES:
-        if (path := Path(folder, f"{name}.parquet")).exists():
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(folder).glob("*.parquet"):
+        database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return database
 
 

@@ -19,12 +19,15 @@ def _shuffle_partitions(df: DataFrame) -> int:
 
 
 def hot_keys(facts: DataFrame, key: str) -> list:
-    """Every key with enough rows to fill half a shuffle partition, and perhaps some others.
+    """The repeated keys with enough rows to fill half a shuffle partition; ``MAX_HOT_KEYS`` of them at most.
 
-    One pass over the key column with a sketch of at most ``MAX_HOT_KEYS`` counters.
+    A sketch of the key column proposes keys, and exact counts of only those confirm them.
     """
     share = max(0.5 / _shuffle_partitions(facts), 1 / MAX_HOT_KEYS)
-    return [value for value in facts.freqItems([key], share).first()[0] if value is not None]
+    proposed = [value for value in facts.freqItems([key], share).first()[0] if value is not None]
+    counts = dict(facts.groupBy(F.when(F.col(key).isin(proposed), F.col(key))).count().collect())
+    least = max(2, share * sum(counts.values()))
+    return [value for value in proposed if counts.get(value, 0) >= least]
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -41,13 +44,14 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
     return facts.withColumn(_SALT, salt).join(lookup.withColumn(_SALT, copies), [key, _SALT], how).drop(_SALT)
 
 
-def _fits_broadcast(df: DataFrame) -> bool:
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether a narrow table that is cheap to read has at most ``BROADCAST_ROWS`` rows."""
     return df.select().offset(BROADCAST_ROWS).isEmpty()
 
 
 def dictionary_join(facts: DataFrame, dictionary: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join a narrow table that is cheap to read: broadcast up to ``BROADCAST_ROWS`` rows, salted beyond."""
-    if _fits_broadcast(dictionary):
+    if fits_broadcast(dictionary):
         return facts.join(F.broadcast(dictionary), key, how)
     return facts.join(dictionary, key, how) if facts.isStreaming else lookup_join(facts, dictionary, key, how)
 
@@ -55,7 +59,7 @@ def dictionary_join(facts: DataFrame, dictionary: DataFrame, key: str, how: str
 def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Semi join of a table without hot keys to stored ``keys``, which are broadcast up to ``BROADCAST_ROWS`` rows."""
     keys = keys.select(key)
-    return rows.join(F.broadcast(keys) if _fits_broadcast(keys) else keys, key, "left_semi")
+    return rows.join(F.broadcast(keys) if fits_broadcast(keys) else keys, key, "left_semi")
 
 
 def attach_features(entities: DataFrame, *features: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:

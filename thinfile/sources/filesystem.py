@@ -2,7 +2,9 @@
 
 import itertools
 import json
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -98,3 +100,15 @@ def claim_folder(spark: SparkSession, location: str, base: str) -> str:
         system, claim = _resolve(spark, join(folder, "_CLAIMED"))
         if not system.exists(claim.getParent()) and system.createNewFile(claim):
             return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new random name below ``parent``, and remove that folder when the block ends."""
+    folder = join(parent, f"temporary-{uuid.uuid4().hex}")
+    system, location = _resolve(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
