@@ -85,8 +85,9 @@ def _unite(cluster: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 
 
 def _clusters(rows: pa.RecordBatch, threshold: Fraction, pair_test: PairTest) -> Columns:
-    tile, member, side = (rows[name].to_numpy() for name in ("tile", "member", "side"))
-    size, tile_start = rows["size"].to_numpy().astype(np.int64), np.cumsum(differs_from_previous(tile)) << 31
+    tile_start = np.cumsum(differs_from_previous(rows["tile"].to_numpy())) << 31
+    rows = rows.take(np.argsort(tile_start + rows["size"].to_numpy(), kind="stable"))
+    member, side, size = rows["member"].to_numpy(), rows["side"].to_numpy(), rows["size"].to_numpy().astype(np.int64)
     # The length filter: rows are sorted by size, so the rows that are not too large for a row follow it directly.
     largest_partner = np.minimum(size * threshold.denominator // threshold.numerator, _MAX_SIZE)
     cluster = np.arange(len(rows))
@@ -118,7 +119,8 @@ def link_clusters(tiles: DataFrame, threshold: Fraction, pair_test: PairTest) ->
     result has new tiles for a stricter test. A cluster that was found through many groups makes one tile there.
     """
     schema = "member long, side int, first_probe long, first_target long"
-    found = map_groups(tiles, "tile", ["size"], lambda rows: _clusters(rows, threshold, pair_test), schema)
+    # Spark sorts by one bigint several times faster than by two columns, so the order by size is left to NumPy.
+    found = map_groups(tiles, "tile", [], lambda rows: _clusters(rows, threshold, pair_test), schema)
     merged = found.groupBy("first_probe", "first_target", "member").agg(F.bit_or("side").alias("side"))
     firsts = ("first_probe", "first_target")
     return merged.select(F.xxhash64(*firsts).alias("tile"), "member", "side", F.least(*firsts).alias("anchor"))

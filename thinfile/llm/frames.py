@@ -17,7 +17,7 @@ from thinfile.llm.arrays import differs_from_previous, runs
 from thinfile.operators.joins import fits_broadcast
 from thinfile.session import working_folder
 from thinfile.sources import filesystem as fs
-from thinfile.sources.formats import read_files, write_files
+from thinfile.sources.formats import read_files
 
 # Array code needs some tens of bytes per byte of text, so it gets a batch in slices of about this size.
 SLICE_BYTES = 1 << 19
@@ -106,7 +106,8 @@ def scratch_tables(spark: SparkSession) -> Iterator[StoreTable]:
 
         def store(df: DataFrame) -> DataFrame:
             path = fs.join(folder, f"table-{next(numbers)}")
-            write_files(df, path)
+            # These tables hold mostly hashes and ids, for which a dictionary is built in vain.
+            df.write.option("parquet.enable.dictionary", "false").parquet(path)
             return read_files(spark, [path], "parquet", df.schema)
 
         spark.conf.set(_DROP_FINISHED_SHUFFLES, setting or "true")

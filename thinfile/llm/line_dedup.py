@@ -6,7 +6,6 @@ such a word must pass the length filter, the positional filter and the bitmap fi
 these rejects a similar pair. What passes is verified on the words themselves.
 """
 
-import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -60,8 +59,9 @@ def _bitmaps(sets: Ragged, line: np.ndarray) -> Ragged:
 def _differing_bits(bitmaps: Ragged, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Compare pairs of bitmaps, the wider one folded to the width of the other. ``left`` is never the wider one."""
     cells, differing = bitmaps.sizes, np.zeros(len(left), np.int64)
-    for narrow, wide in itertools.combinations_with_replacement(np.flatnonzero(np.bincount(cells)).tolist(), 2):
-        pairs = np.flatnonzero((cells[left] == narrow) & (cells[right] == wide))
+    kinds = cells[left] * (_MAX_CELLS + 1) + cells[right]
+    for kind in np.flatnonzero(np.bincount(kinds)).tolist():
+        pairs, (narrow, wide) = np.flatnonzero(kinds == kind), divmod(kind, _MAX_CELLS + 1)
         first = bitmaps.values[bitmaps.offsets[left[pairs]] + np.arange(narrow)[:, None]]
         second = bitmaps.values[bitmaps.offsets[right[pairs]] + np.arange(wide)[:, None]]
         folded = np.bitwise_xor.reduce(second.reshape(wide // narrow, narrow, len(pairs)))
