@@ -2,9 +2,12 @@
 
 import itertools
 import os
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
+from fractions import Fraction
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from thinfile.llm import blocking, frames
@@ -46,14 +49,28 @@ def test_a_hot_group_is_split_and_every_probe_still_meets_every_member(spark):
     for row in blocking.first_tiles(members).collect():
         first[row.tile].add(row.member)
     assert len(first) == 16 and all(0 in tile and len(tile) < 50 for tile in first.values())
-    with frames.scratch_tables(spark) as store:
-        for row in blocking.remaining_tiles(members, 25, store).collect():
-            sides[row.tile][row.side].append(row.member)
+    for row in blocking.remaining_tiles(members, 25).collect():
+        sides[row.tile][row.side].append(row.member)
     met = [pair for tile in sides.values() for pair in itertools.product(tile[blocking.PROBE], tile[blocking.TARGET])]
     assert sorted(met) == list(itertools.product(range(0, 400, 5), range(400)))
     assert max(len(side) for tile in sides.values() for side in tile.values()) < 50
 
 
+def test_clusters_of_different_blocks_stay_apart_although_they_share_the_leader(spark):
+    layout = {"group": F.explode(F.lit([1, 2, 3])), "blocks": F.lit(16), "leader": F.lit(0), "size": F.lit(9)}
+    tiles = blocking.first_tiles(spark.range(400).toDF("member").withColumns(layout))
+    clusters = blocking.link_clusters(tiles, Fraction(1), lambda rows: lambda left, right: left != right).collect()
+    assert {row.anchor for row in clusters} == {0} and len(clusters) == 400 + 15
+    assert max(Counter(row.tile for row in clusters).values()) < 50
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_aggregates_are_shuffled_again_so_that_a_join_can_split_hot_keys(spark, capsys):
+    rows = spark.range(100).select((F.col("id") % 3).alias("key"), "id")
+    rows.join(frames.per_key(rows, "key", F.min("id").alias("least")), "key").explain()
+    assert len(re.findall(r"Sort .*\n.*Exchange hashpartitioning", capsys.readouterr().out)) == 2
+
+
 def test_components_of_a_shuffled_chain_a_hub_and_odd_edges(spark):
     chain = Random(1).sample(range(100, 130), 30)
     links = [*itertools.pairwise(chain), *((99, leaf) for leaf in range(-3, 20)), (50, 50), (60, None), (99, 0)]

@@ -18,8 +18,8 @@ from thinfile.llm.html_blocks import read_blocks
 # A made-up article, and made-up pages around it.
 ARTICLE = [
     "Harbour bridge opens early",
-    "The new bridge across the harbour opened on Monday, three months before the date that the council had announced.",
-    "Engineers said that a mild winter had let them pour concrete on days that would otherwise have been lost to frost.",
+    "The new bridge across the harbour opened on Monday, three months before the date that had been announced.",
+    "Engineers said that a mild winter had let them pour concrete on days that are usually lost to frost.",
     "What comes next",
     "The old ferry will run until the end of the year. After that it is to become a floating museum at the north pier.",
 ]

@@ -12,7 +12,8 @@ from thinfile.errors import InvalidInputError, MissingInputError
 from thinfile.llm import queries
 from thinfile.llm.token_counts import count_tokens, load_tokenizer
 
-PARTS = [*"  \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000\u0301\u200b'.<|12Σİß日🙂", "the", "'s", "n't", "<|endoftext|>", "<|ENDOFTEXT|>"]
+PARTS = [*"  \n\t\r\x0b\x1c\x85\xa0\u2003\u3000\u0301\u200b'.<|12Σİß日🙂", "the", "'s", "n't"]
+PARTS += ["<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 def whole(tokenizer, rows):

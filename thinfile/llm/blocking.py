@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from thinfile.errors import InvalidInputError
 from thinfile.llm.arrays import differs_from_previous, expand, runs
-from thinfile.llm.frames import Columns, StoreTable, map_groups
+from thinfile.llm.frames import Columns, map_groups, per_key
 
 # The sides on which a member takes part in a tile, as bits. Every probe is compared with every target.
 PROBE, TARGET = 1, 2
@@ -51,26 +51,26 @@ def _own_block(blocks: str) -> Column:
     return F.pmod(F.xxhash64("member"), F.col(blocks)).cast("int")
 
 
-def _every_block(blocks: str) -> Column:
-    return F.sequence(F.lit(0), F.col(blocks) - 1)
+def _places(blocks: str, tile: Callable[[Column], Column], side: Column) -> Column:
+    """A struct of ``tile`` and ``side`` for each of the blocks."""
+    every_block = F.sequence(F.lit(0), F.col(blocks) - 1)
+    return F.transform(every_block, lambda block: F.struct(tile(block).alias("tile"), side.alias("side")))
 
 
 def first_tiles(members: DataFrame) -> DataFrame:
     """Add ``tile`` and ``side`` to rows of ``group`` and ``member`` with their group's ``blocks`` and ``leader``."""
-    blocks = F.when(F.col("member") == F.col("leader"), _every_block("blocks")).otherwise(F.array(_own_block("blocks")))
-    place = {"tile": F.xxhash64("group", "block"), "side": F.lit(PROBE | TARGET)}
-    return members.withColumn("block", F.explode(blocks)).withColumns(place).drop("block")
-
-
-def remaining_tiles(members: DataFrame, tile_weight: int, store: StoreTable) -> DataFrame:
-    """Like ``first_tiles``, but so that each member marked ``is_probe`` meets every member of its group."""
-
-    def place(probe_block: Column, target_block: Column, side: int) -> Column:
-        return F.struct(F.xxhash64("group", probe_block, target_block).alias("tile"), F.lit(side).alias("side"))
-
-    probed = store(members.where("is_probe").groupBy("group").agg(block_count(tile_weight).alias("probe_blocks")))
-    as_target = F.transform(_every_block("probe_blocks"), lambda block: place(block, _own_block("blocks"), TARGET))
-    as_probe = F.transform(_every_block("blocks"), lambda block: place(_own_block("probe_blocks"), block, PROBE))
+    own = _own_block("blocks")
+    blocks = F.when(F.col("member") == F.col("leader"), F.sequence(F.lit(0), F.col("blocks") - 1))
+    side = F.when(F.col("block") == own, PROBE | TARGET).otherwise(TARGET)
+    placed = members.withColumn("block", F.explode(blocks.otherwise(F.array(own))))
+    return placed.withColumns({"tile": F.xxhash64("group", "block"), "side": side}).drop("block")
+
+
+def remaining_tiles(members: DataFrame, tile_weight: int) -> DataFrame:
+    """Like ``first_tiles``, but so that each of the stored ``members`` marked ``is_probe`` meets all of its group."""
+    probed = per_key(members.where("is_probe"), "group", block_count(tile_weight).alias("probe_blocks"))
+    as_target = _places("probe_blocks", lambda block: F.xxhash64("group", block, _own_block("blocks")), F.lit(TARGET))
+    as_probe = _places("blocks", lambda block: F.xxhash64("group", _own_block("probe_blocks"), block), F.lit(PROBE))
     places = F.when(F.col("is_probe"), F.concat(as_target, as_probe)).otherwise(as_target)
     return members.join(probed, "group").select(*members.columns, F.inline(places))
 
@@ -116,7 +116,8 @@ def link_clusters(tiles: DataFrame, threshold: Fraction, pair_test: PairTest) ->
     """The members that ``pair_test`` links with another member of their tile, with ``anchor``, one of their cluster.
 
     ``tiles`` has ``tile``, ``member``, ``side``, the ``size`` of the member's set and whatever the test reads. The
-    result has new tiles for a stricter test. A cluster that was found through many groups makes one tile there.
+    result has new tiles for a stricter test. A cluster that was found through many groups makes one tile there,
+    named by its first probe and first target, so that clusters of different blocks stay apart.
     """
     schema = "member long, side int, first_probe long, first_target long"
     # Spark sorts by one bigint several times faster than by two columns, so the order by size is left to NumPy.

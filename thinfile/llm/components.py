@@ -1,30 +1,37 @@
 """Connected components by alternating large-star and small-star steps.
 
 After Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). A node's neighbours are never gathered:
-each step is a partially aggregated minimum and a join of two stored tables, which adaptive execution splits where one
-node has many edges.
+each step is a partially aggregated minimum and a join, which adaptive execution splits where one node has many edges.
+Edges lead from their ``high`` end to their ``low`` one.
 """
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thinfile.llm.frames import StoreTable
+from thinfile.llm.frames import StoreTable, per_key
+
+
+def _parents(edges: DataFrame) -> DataFrame:
+    return per_key(edges, "high", F.min("low").alias("parent"))
 
 
-def _large_star(edges: DataFrame, parents: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
     """Connect each node's larger neighbours to the smallest node of its neighbourhood."""
-    joined = edges.join(parents, edges.low == parents.node, "left")
-    return joined.select("high", F.coalesce("parent", "low").alias("low"), F.isnotnull("parent").alias("moved"))
+    joined = edges.join(_parents(edges).withColumnRenamed("high", "low"), "low", "left")
+    return joined.select("high", F.coalesce("parent", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame, parents: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     """Connect each node and its smaller neighbours to the smallest of them."""
-    moved = F.col("low") != F.col("parent")
-    high = F.when(moved, F.col("low")).otherwise(F.col("high"))
-    joined = edges.join(parents, edges.high == parents.node)
-    return joined.select(high.alias("high"), F.col("parent").alias("low"), moved.alias("moved"))
+    high = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("low"))
+    return edges.join(_parents(edges), "high").select(high.alias("high"), F.col("parent").alias("low"))
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether no node has another edge beside one that leads down."""
+    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+    nodes = ends.groupBy("node").agg(((F.max("is_high") == 1) & (F.count("*") > 1)).alias("is_unsettled"))
+    return nodes.where("is_unsettled").count() == 0
 
 
 def connected_components(links: DataFrame, store: StoreTable) -> DataFrame:
@@ -32,12 +39,9 @@ def connected_components(links: DataFrame, store: StoreTable) -> DataFrame:
 
     ``links`` has two columns, the ends of an undirected edge. Loops, repeats and null ends are ignored.
     """
-    ends = links.columns
-    edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = store(edges.where(F.col("high") > F.col("low")))
-    steps, idle_steps = itertools.cycle([_large_star, _small_star]), 0
-    while idle_steps < 2:
-        parents = store(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent")))
-        edges = store(next(steps)(edges, parents).groupBy("high", "low").agg(F.bool_or("moved").alias("moved")))
-        idle_steps = 0 if edges.where("moved").count() else idle_steps + 1
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    ordered = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
+    edges = store(ordered.where(F.col("high") > F.col("low")))
+    while True:
+        edges = store(_small_star(_large_star(edges)).distinct())
+        if _are_stars(edges):
+            return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))

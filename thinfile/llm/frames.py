@@ -118,6 +118,15 @@ def scratch_tables(spark: SparkSession) -> Iterator[StoreTable]:
                 spark.conf.unset(_DROP_FINISHED_SHUFFLES)
 
 
+def per_key(df: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """``groupBy(key).agg(...)`` for joining back to a table in which a key may be hot.
+
+    Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle. Returning the key
+    as an aggregate makes the planner shuffle this side again instead of joining inside the aggregation's stage.
+    """
+    return df.groupBy(F.col(key).alias("grouped")).agg(F.max(key).alias(key), *aggregates).drop("grouped")
+
+
 def identity() -> Column:
     """Column ``doc``, which tells documents apart and orders them even where ``doc_id`` is null or repeated."""
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")).alias("doc")

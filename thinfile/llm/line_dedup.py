@@ -138,8 +138,8 @@ class _SelfJoin:
             return found
         settled = found.distinct().withColumn("is_probe", F.lit(False))
         members = dictionary_join(postings, crowded, "group", "inner").join(settled, "member", "left")
-        members = members.fillna(True, ["is_probe"])
-        return found.union(self._repeats_within(blocking.remaining_tiles(members, self.tile_words, self.store)))
+        members = self.store(members.fillna(True, ["is_probe"]).drop("prefix", "doc"))
+        return found.union(self._repeats_within(blocking.remaining_tiles(members, self.tile_words)))
 
     def _crowded_words(self, postings: DataFrame) -> DataFrame:
         """The words whose lines must be split. Most words are too rare in the whole corpus to need counting."""

@@ -21,7 +21,7 @@ from thinfile.errors import InvalidInputError
 from thinfile.llm import blocking
 from thinfile.llm.arrays import GOLDEN, Ragged, expand, from_binary, scramble, word_hashes
 from thinfile.llm.components import connected_components
-from thinfile.llm.frames import Columns, StoreTable, narrow_to, require_positive, scratch_tables, text_udf
+from thinfile.llm.frames import Columns, StoreTable, narrow_to, per_key, require_positive, scratch_tables, text_udf
 from thinfile.session import checkpoint
 
 MISS_CHANCE = 1e-6
@@ -130,10 +130,9 @@ def _shared_buckets(sets: DataFrame, minhash: MinHash, tile_shingles: int, store
     """The members of every bucket that holds more than one set."""
     weight = F.greatest("size", F.lit(_LEAST_WEIGHT)).alias("weight")
     members = sets.select("member", weight, F.explode(minhash.buckets("signature")).alias("group"))
-    buckets = members.groupBy("group").agg(
-        blocking.block_count(tile_shingles).alias("blocks"), F.min("member").alias("leader"), F.count("*").alias("sets")
-    )
-    return store(members.join(store(buckets.where(F.col("sets") > 1).drop("sets")), "group"))
+    layout = [blocking.block_count(tile_shingles).alias("blocks"), F.min("member").alias("leader")]
+    buckets = per_key(members, "group", *layout, F.count("*").alias("sets"))
+    return store(members.join(buckets.where(F.col("sets") > 1).drop("sets"), "group"))
 
 
 def _confirmed_links(
@@ -149,12 +148,12 @@ def _confirmed_links(
     return store(blocking.link_clusters(with_texts, minhash.ratio, minhash.full_set_test).select("member", "anchor"))
 
 
-def _mark_strays(members: DataFrame, components: DataFrame, store: StoreTable) -> DataFrame:
-    """Mark as probes the members outside the largest component of their bucket: any missing link ends at one."""
-    labelled = members.join(components.withColumnRenamed("node", "member"), "member", "left")
-    labelled = store(labelled.withColumn("component", F.coalesce("component", "member")))
+def _mark_strays(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Mark as probes the members not known to hang together with most of their bucket: any missing link ends at one."""
+    anchored = members.join(per_key(links, "member", F.min("anchor").alias("anchor")), "member", "left")
+    labelled = anchored.withColumn("component", F.coalesce("anchor", "member"))
     sizes = labelled.groupBy("group", "component").count()
-    largest = store(sizes.groupBy("group").agg(F.max_by("component", "count").alias("largest")))
+    largest = per_key(sizes, "group", F.max_by("component", "count").alias("largest"))
     return labelled.join(largest, "group").withColumn("is_probe", F.col("component") != F.col("largest"))
 
 
@@ -181,15 +180,13 @@ def near_duplicate_groups(
 
         members = _shared_buckets(sets, minhash, tile_shingles, store)
         tiles = blocking.first_tiles(members).withColumn("component", F.col("member"))
-        components = connected_components(copies.union(_confirmed_links(tiles, sets, docs, minhash, store)), store)
-
+        links = _confirmed_links(tiles, sets, docs, minhash, store)
         in_split_buckets = members.where(F.col("blocks") > 1)
         if not in_split_buckets.isEmpty():
-            tiles = blocking.remaining_tiles(_mark_strays(in_split_buckets, components, store), tile_shingles, store)
-            links = _confirmed_links(tiles, sets, docs, minhash, store)
-            if not links.isEmpty():
-                components = connected_components(components.union(links), store)
+            tiles = blocking.remaining_tiles(store(_mark_strays(in_split_buckets, links)), tile_shingles)
+            links = links.union(_confirmed_links(tiles, sets, docs, minhash, store))
 
+        components = connected_components(copies.union(links), store)
         labelled = signed.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
             "doc_id",
             F.col("size").alias("n_shingles"),
