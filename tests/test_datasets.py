@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import odd_tables
-from tests.helpers import assert_same_rows, by_key
+from tests.helpers import assert_same_rows, by_key, write_tables
 from thinfile.errors import MissingInputError
 from thinfile.plans import datasets
 from thinfile.schemas import TABLES
@@ -116,3 +116,10 @@ def test_publishing_never_touches_an_earlier_version(spark, odd, tmp_path):
     listed = datasets.list_published_versions(spark, tmp_path).where("table_name = 'upi_transactions'").collect()
     expected = {"raw_credit": sum(row["month_no"] <= 3 for row in ledger), "raw_credit_2": len(ledger)}
     assert {row.version_name: row.row_count for row in listed} == expected
+
+
+def test_a_ledger_of_two_years_is_published_whole(spark, tmp_path):
+    ledger = [{"user_id": 1, "month_no": month} for month in range(1, 25)]
+    source = write_tables(tmp_path / "in", upi_transactions=ledger, credit_data=[], digital_footprint=[])
+    version = datasets.publish_dataset(spark, source, tmp_path / "out")
+    assert Store(spark, version).read("upi_transactions").count() == 24

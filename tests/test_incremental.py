@@ -1,6 +1,7 @@
 """Streams and scheduled loads end where the batch jobs do, across restarts and failures in mid-batch."""
 
 import json
+import os
 import random
 import time
 from collections import defaultdict
@@ -23,6 +24,7 @@ from thinfile.sources.store import Store
 from thinfile.streaming import applications, feedback, ledger, monitoring, statements
 
 ROWS = odd_tables.build()
+STARTED = time.time() - 60
 
 
 class PowerCut(Exception):
@@ -54,7 +56,10 @@ def deliver(inbox, table, rows):
         draft.write_text("\n".join(json.dumps(row, default=str) for row in rows))
     else:
         pq.write_table(arrow_table(TABLES[table], rows), draft)
-    draft.rename(inbox / f"delivery-{len(list(inbox.iterdir()))}")
+    # Spark orders files by their time in milliseconds, which two quick deliveries could otherwise share.
+    number = len(list(inbox.iterdir()))
+    os.utime(draft, (STARTED + number, STARTED + number))
+    draft.rename(inbox / f"delivery-{number}")
 
 
 @pytest.fixture
@@ -162,8 +167,12 @@ def test_streams_can_start_before_anything_has_arrived(spark, odd, tmp_path):
     assert ledger.monthly_panel_stream(spark, odd, tmp_path / "inbox", tmp_path / "panel").isEmpty()
     scores = monitoring.monitor_borrowers_stream(spark, odd, tmp_path / "inbox", tmp_path / "scores")
     assert_matches_sql(scores.select("loan_id"), odd, f"SELECT loan_id FROM ({monitoring_sql.RISK_DRIFT_SQL})")
+    assert scores.where("alert").isEmpty() and Store(spark, tmp_path / "scores").read("alerts").isEmpty()
 
     deliver(tmp_path / "inbox", "upi_transactions", ROWS["upi_transactions"])
+    monitoring.monitor_borrowers_stream(spark, odd, tmp_path / "inbox", tmp_path / "scores")
+    alerts = Store(spark, tmp_path / "scores").read("alerts").select("loan_id")
+    assert_matches_sql(alerts, odd, f"SELECT loan_id FROM ({monitoring_sql.RISK_DRIFT_SQL}) WHERE alert")
     panel = ledger.monthly_panel_stream(spark, odd, tmp_path / "inbox", tmp_path / "panel")
     assert_matches_sql(panel.drop("n_rows"), odd, series_sql.MONTHLY_PANEL_SQL)
 

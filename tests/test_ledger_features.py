@@ -4,6 +4,7 @@ import json
 from dataclasses import asdict
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.helpers import assert_same_rows, by_key, frame, sql_database, write_tables
 from tests.odd_tables import TAXONOMY
@@ -138,6 +139,13 @@ def test_income_gaps_can_be_shown_as_zero(spark, four_users):
     assert (on_leave.month_1, on_leave.month_2, on_leave.paid_months) == (1000, 0, 2)
 
 
+def test_pay_outside_the_columns_is_refused(spark, tmp_path):
+    source = write_tables(tmp_path, upi_transactions=[salary(1, 2, 10), salary(1, 14, 20)])
+    assert features.income_by_month(spark, source, months=14).first()[-2:] == (20, 2)
+    with pytest.raises(PySparkException, match="pay in month 14"):
+        features.income_by_month(spark, source).collect()
+
+
 def test_scorecard_outputs_share_the_first_free_number(spark, four_users, tmp_path):
     for months in (12, 1):
         scorecards.ledger_scorecard_compact(spark, four_users, tmp_path, months, "scored")

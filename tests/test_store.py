@@ -4,6 +4,7 @@ import random
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
@@ -12,7 +13,7 @@ from tests.odd_tables import AWKWARD_TEXTS
 from thinfile import session
 from thinfile.errors import InvalidInputError, MissingInputError
 from thinfile.schemas import LEDGER
-from thinfile.sources import store
+from thinfile.sources import filesystem, store
 from thinfile.sources.store import Store, read_path
 
 
@@ -61,7 +62,7 @@ def test_a_table_whose_first_write_failed_is_missing(tables, rows):
 
 @pytest.mark.parametrize("upserts_per_compaction", [2, 100])
 def test_upserts_merge_by_key_and_skip_repeated_batches(tables, rows, monkeypatch, upserts_per_compaction):
-    monkeypatch.setattr(store, "UPSERTS_PER_COMPACTION", upserts_per_compaction)
+    monkeypatch.setattr(store, "CHANGES_PER_COMPACTION", upserts_per_compaction)
     batches = [rows("(1, 1, 'a')", "(2, 10, 'b')"), rows("(1, 2, 'c')"), rows("(3, 5, 'd')"), rows("(2, 20, NULL)")]
     for batch in (0, 1, 1, 2, 3, 0):
         tables.upsert("t", batches[batch], ["id"], batch, {"n": "sum"})
@@ -69,6 +70,42 @@ def test_upserts_merge_by_key_and_skip_repeated_batches(tables, rows, monkeypatc
     assert bool(tables.superseded("t")) == (upserts_per_compaction == 2)
 
 
+def test_the_cost_of_a_batch_does_not_grow_with_those_before(spark, tables, rows, monkeypatch):
+    monkeypatch.setattr(store, "CHANGES_PER_COMPACTION", 3)
+    writer = Store(spark, tables.location, sole_writer=True)
+    writer.append("t", rows("(0, 0, 'a')"), 0)
+    with monkeypatch.context() as counting:
+        counting.setattr(filesystem, "glob", listings := Mock(wraps=filesystem.glob))
+        counting.setattr(filesystem, "_resolve", accesses := Mock(wraps=filesystem._resolve))
+        costs = []
+        for batch in range(1, 14):
+            accesses.reset_mock()
+            assert not writer.holds("t", batch)
+            writer.append("t", rows(f"({batch}, 0, 'a')"), batch)
+            assert len({Path(file).parent for file in writer.read("t").inputFiles()}) <= 4
+            costs.append(accesses.call_count)
+    assert listings.call_count == 0 and len(set(costs[::3])) == 1
+    assert tables.holds("t", 2) and sorted(row.id for row in tables.read("t").collect()) == list(range(14))
+
+
+def test_small_changes_are_merged_without_rewriting_a_large_base(spark, tables, rows, monkeypatch):
+    monkeypatch.setattr(store, "CHANGES_PER_COMPACTION", 2)
+    tables.replace("t", spark.range(5_000).selectExpr("int(id) AS id", "id AS n", "md5(string(id)) AS note"))
+    for batch in range(5):
+        tables.upsert("t", rows(f"(7, 1, '{batch}')"), ["id"], batch, {"n": "sum"})
+    assert tables.read("t").where("id = 7").collect() == [(7, 12, "4")] and tables.read("t").count() == 5_000
+    assert len(tables.superseded("t")) == 5 and not any("replace" in Path(old).name for old in tables.superseded("t"))
+
+
+def test_plain_files_are_never_hidden_by_new_rows(tables, rows):
+    rows("(1, 1, 'a')").write.parquet(tables.path("t"))
+    with pytest.raises(InvalidInputError, match="plain files"):
+        tables.append("t", rows("(2, 1, 'b')"))
+    tables.compact("t")
+    tables.append("t", rows("(2, 1, 'b')"))
+    assert sorted(row.id for row in tables.read("t").collect()) == [1, 2]
+
+
 def test_changes_must_fit_the_stored_table(tables, rows):
     tables.replace("report", rows("(1, 1, 'a')"), "csv")
     tables.append("log", rows("(1, 1, 'a')").drop("note"))

@@ -53,12 +53,17 @@ def dictionary_join(facts: DataFrame, dictionary: DataFrame, key: str, how: str
     """Join a narrow table that is cheap to read: broadcast up to ``BROADCAST_ROWS`` rows, salted beyond."""
     if fits_broadcast(dictionary):
         return facts.join(F.broadcast(dictionary), key, how)
-    return facts.join(dictionary, key, how) if facts.isStreaming else lookup_join(facts, dictionary, key, how)
+    return lookup_join(facts, dictionary, key, how)
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Semi join of a table without hot keys to stored ``keys``, which are broadcast up to ``BROADCAST_ROWS`` rows."""
+    """Semi join of a table without hot keys to stored ``keys``, which are broadcast up to ``BROADCAST_ROWS`` rows.
+
+    A few keys become a filter instead, with which the scan of a table sorted by key skips most of it.
+    """
     keys = keys.select(key)
+    if len(head := keys.take(INLINE_ROWS + 1)) <= INLINE_ROWS:
+        return rows.where(F.col(key).isin([row[0] for row in head]))
     return rows.join(F.broadcast(keys) if fits_broadcast(keys) else keys, key, "left_semi")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from thinfile.functions.dates import ledger_date, month_index
 from thinfile.functions.money import TAX_SLABS, paise, progressive_tax, rupees, sum_paise, sum_rupees
 from thinfile.functions.numeric import named, total
-from thinfile.operators.joins import INLINE_ROWS, dictionary_join, lookup_join
+from thinfile.operators.joins import INLINE_ROWS, dictionary_join
 from thinfile.schemas import LEDGER_CATEGORIES
 
 CREDIT, DEBIT = "CREDIT", "DEBIT"
@@ -86,7 +86,7 @@ def filter_transactions(
 
 def cohort_transactions(ledger: DataFrame, profiles: DataFrame, cohort: Column | str) -> DataFrame:
     """The rows of the users whose profile meets the condition ``cohort``."""
-    return lookup_join(ledger, profiles.where(cohort).select("user_id"), "user_id", "left_semi")
+    return dictionary_join(ledger, profiles.where(cohort).select("user_id"), "user_id", "left_semi")
 
 
 def observed_months(rows: DataFrame) -> Column:
@@ -100,17 +100,26 @@ def month_count(rows: DataFrame) -> Column:
 
 
 def monthly_panel(categorized: DataFrame, categories: Sequence[str] = LEDGER_CATEGORIES) -> DataFrame:
-    """One row per user and month with ledger rows: ``n_rows`` and each category's total. Also runs on a stream."""
+    """One row per user and month with ledger rows: ``n_rows`` and each category's total."""
     totals = {category: sum_rupees(in_category(category)) for category in categories}
     return with_paise(categorized).groupBy("user_id", "month_no").agg(F.count("*").alias("n_rows"), *named(totals))
 
 
-def income_by_month(
-    ledger: DataFrame, months: Sequence[int] = range(1, MONTHS_PER_YEAR + 1), gaps_as_zero: bool = False
-) -> DataFrame:
-    """One row per earner, one column of positive credits per month, and the number of months with pay."""
-    paid = with_paise(filter_transactions(ledger, txn_type=CREDIT, above=0))
-    sums = {f"month_{month}": rupees(F.sum(F.when(F.col("month_no") == month, F.col("paise")))) for month in months}
+def monthly_paise(categorized: DataFrame) -> DataFrame:
+    """As ``monthly_panel``, with totals such as ``food_paise``. Those of separate batches add up exactly."""
+    totals = {f"{category}_paise": sum_paise(in_category(category)) for category in LEDGER_CATEGORIES}
+    return with_paise(categorized).groupBy("user_id", "month_no").agg(F.count("*").alias("n_rows"), *named(totals))
+
+
+def income_by_month(ledger: DataFrame, months: int = MONTHS_PER_YEAR, gaps_as_zero: bool = False) -> DataFrame:
+    """One row per earner, one column of positive credits per month from 1, and the number of months with pay.
+
+    Pay in a month that has no column stops the job.
+    """
+    problem = F.format_string(f"There is pay in month %s, outside the months 1 to {months}", "month_no")
+    month_no = F.when(F.col("month_no").between(1, months), F.col("month_no")).otherwise(F.raise_error(problem))
+    paid = with_paise(filter_transactions(ledger, txn_type=CREDIT, above=0)).withColumn("month_no", month_no)
+    sums = {f"month_{n}": rupees(F.sum(F.when(F.col("month_no") == n, F.col("paise")))) for n in range(1, months + 1)}
     matrix = paid.groupBy("user_id").agg(*named(sums))
     matrix = matrix.withColumn("paid_months", total(F.col(name).isNotNull().cast("int") for name in sums))
     return matrix.fillna(0.0, list(sums)) if gaps_as_zero else matrix

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thinfile.errors import MissingInputError
-from thinfile.operators.ledger import MONTHS_PER_YEAR, with_day
+from thinfile.operators.ledger import with_day
 from thinfile.operators.summaries import table_audit
 from thinfile.schemas import FORMER_NAMES, LEGACY_LEDGER, TABLES
 from thinfile.session import concurrently
@@ -54,15 +54,16 @@ def import_ledger_csv(spark: SparkSession, files: str, output: str | None = None
 
 
 def publish_dataset(
-    spark: SparkSession, source: str, output: str, months: int = MONTHS_PER_YEAR, base_name: str = "raw_credit"
+    spark: SparkSession, source: str, output: str, months: int | None = None, base_name: str = "raw_credit"
 ) -> str:
-    """Publish profiles, app usage and the first ``months`` months of the ledger as one new version; return its path.
+    """Publish profiles, app usage and the ledger, whole or up to month ``months``, as a version; return its path.
 
     The version takes the first free numbered folder of ``base_name``, so no earlier one is touched.
     """
     tables = Store(spark, source)
     contents = {name: tables.read(name) for name in RAW_TABLES}
-    contents["upi_transactions"] = contents["upi_transactions"].where(F.col("month_no") <= months)
+    if months is not None:
+        contents["upi_transactions"] = contents["upi_transactions"].where(F.col("month_no") <= months)
     version = Store(spark, output).numbered(base_name)
     version.publish(contents)
     fs.write_json(spark, version.path(VERSION_MANIFEST), {"tables": list(contents), "months": months})

@@ -80,9 +80,11 @@ def detect_income_gaps(
     return behavior.income_gaps(tables.read("credit_data").where(cohort), tables.read("upi_transactions"), min_run)
 
 
-def income_by_month(spark: SparkSession, source: str, gaps_as_zero: bool = False) -> DataFrame:
-    """Each earner's income as one column per month, so that gaps stand out."""
-    return ledger.income_by_month(Store(spark, source).read("upi_transactions"), gaps_as_zero=gaps_as_zero)
+def income_by_month(
+    spark: SparkSession, source: str, months: int = ledger.MONTHS_PER_YEAR, gaps_as_zero: bool = False
+) -> DataFrame:
+    """Each earner's income as one column per month, so that gaps stand out. Pay after ``months`` is an error."""
+    return ledger.income_by_month(Store(spark, source).read("upi_transactions"), months, gaps_as_zero)
 
 
 def tax_liability(spark: SparkSession, source: str) -> DataFrame:

@@ -23,11 +23,6 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Beyond this many groups of sketches in a task, Spark sorts all of the task's rows. The default is 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    # Streaming state has one entry per request or user-month, which must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a call site for every Column operation dominates the planning time of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

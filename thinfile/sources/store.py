@@ -23,7 +23,7 @@ from thinfile.sources.sqlite import read_sqlite
 
 log = logging.getLogger(__name__)
 
-UPSERTS_PER_COMPACTION = 32
+CHANGES_PER_COMPACTION = 32
 LOGGED_REPORT_ROWS = 50
 
 
@@ -58,7 +58,7 @@ def read_path(
     if is_folder and fs.exists(spark, fs.join(path, versions.MANIFEST)):
         rows = versions.read(spark, [path])
     elif is_folder and versions.started(spark, path):
-        rows = versions.read(spark, [version.path for version in versions.current(spark, path)])
+        rows = versions.read(spark, versions.History(spark, path).paths())
     else:
         rows = _read_foreign(spark, path, schema, table)
     return formats.conform(rows, schema, path, optional) if schema else rows
@@ -72,10 +72,13 @@ class Store:
     ``append`` and ``upsert`` take an optional batch id and do nothing for a batch that the table already holds,
     which makes a replayed micro-batch or a repeated load harmless. Each write returns the rows it stored, read
     back from their files, so that later steps do not compute them again.
+
+    A ``sole_writer``, such as a stream, promises that nobody else changes its tables. It lists each of them once, so
+    that a write costs the same however many came before.
     """
 
-    def __init__(self, spark: SparkSession, location: str | None = None):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, location: str | None = None, sole_writer: bool = False):
+        self.spark, self._sole_writer, self._histories = spark, sole_writer, {}
         self.location = str(location) if location else fresh_folder(spark, "output")
 
     def path(self, name: str) -> str:
@@ -93,35 +96,35 @@ class Store:
 
     def read(self, name: str, unneeded: Collection[str] = ()) -> DataFrame:
         """A table's current rows. An input table must have its declared columns, except those ``unneeded``."""
+        if self._sole_writer:
+            return versions.read(self.spark, self._history(name).paths())
         optional = OPTIONAL_COLUMNS.union(unneeded)
         return read_path(self.spark, self.locate(name), TABLES.get(name), table=name, optional=optional)
 
     def read_part(self, name: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Part of an upserted table. ``narrow`` may look only at keys, and spares the merging of all it drops."""
-        current = versions.current(self.spark, self.path(name))
-        return versions.read(self.spark, [version.path for version in current], narrow)
+        return versions.read(self.spark, self._history(name).paths(), narrow)
 
     def holds(self, name: str, batch: int | str | None = None) -> bool:
         """Whether any write to the table has finished, or the write of one given batch."""
-        finished = versions.finished(self.spark, self.path(name))
-        return any(batch is None or version.batch == str(batch) for version in finished)
+        history = self._history(name)
+        return bool(history.live) if batch is None else str(batch) in history.batches
 
     def superseded(self, name: str) -> list[str]:
         """Version folders that new readers no longer use, for the storage's retention policy to expire.
 
         Keep their manifests: they record which batches were applied.
         """
-        table = self.path(name)
-        current = versions.current(self.spark, table)
-        return [version.path for version in versions.finished(self.spark, table) if version not in current]
+        live = self._history(name).live
+        return [version.path for version in versions.finished(self.spark, self.path(name)) if version not in live]
 
     def replace(self, name: str, df: DataFrame, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``df`` the table's whole content."""
-        return self._add_version(name, df, versions.REPLACE, None, fmt=fmt, partition_by=partition_by)
+        return self._write(self._history(name), df, versions.REPLACE, None, fmt=fmt, partition_by=partition_by)
 
     def append(self, name: str, df: DataFrame, batch: int | str | None = None) -> DataFrame:
         """Add rows to the table, creating it if needed."""
-        return self._add_version(name, df, versions.APPEND, batch)
+        return self._change(name, df, versions.APPEND, batch)
 
     def upsert(
         self,
@@ -135,13 +138,10 @@ class Store:
 
         A new value replaces the stored one, unless ``combine`` maps its column to 'sum', 'min' or 'max'.
         """
-        written = self._add_version(name, df, versions.UPSERT, batch, keys=list(keys), combine=dict(combine or {}))
-        if self._is_worth_compacting(name):
-            self.compact(name)
-        return written
+        return self._change(name, df, versions.UPSERT, batch, keys=list(keys), combine=dict(combine or {}))
 
     def compact(self, name: str) -> DataFrame:
-        """Store the table's merged rows as one full version, which any Parquet reader can use."""
+        """Store the table's rows as one full version, which any Parquet reader can use. Adopts plain files too."""
         return self.replace(name, self.read(name))
 
     def report(self, name: str, df: DataFrame) -> DataFrame:
@@ -164,26 +164,53 @@ class Store:
         """Write tables that will never change, side by side, each as a plain folder of files."""
         concurrently(self.spark, [partial(versions.write, df, self.path(name), fmt) for name, df in tables.items()])
 
-    def _add_version(self, name: str, df: DataFrame, kind: str, batch: int | str | None, **layout) -> DataFrame:
-        table, batch = self.path(name), None if batch is None else str(batch)
-        earlier = [] if kind == versions.REPLACE else versions.finished(self.spark, table)
-        if batch and (applied := [version.path for version in earlier if version.batch == batch]):
-            return versions.read(self.spark, applied)
-        if earlier:
-            versions.check_extends(df, earlier[-1])
-        version = versions.upcoming(self.spark, table, kind, batch)
-        if kind == versions.UPSERT:
+    def _history(self, name: str) -> versions.History:
+        if not (self._sole_writer and name in self._histories):
+            self._histories[name] = versions.History(self.spark, self.path(name))
+        return self._histories[name]
+
+    def _write(self, history: versions.History, df: DataFrame, kind: str, batch: str | None, **layout) -> DataFrame:
+        version = history.upcoming(kind, batch)
+        if "keys" in layout:
             df = df.withColumn(versions.ORDER, F.lit(version.number))
         versions.write(df, version.path, **layout)
+        history.add(version)
         log.info("Wrote %s", version.path)
         return versions.read(self.spark, [version.path])
 
-    def _is_worth_compacting(self, name: str) -> bool:
-        """Only once the changes outweigh the full version, so that rewriting never costs more than they did."""
-        base, *changes = versions.current(self.spark, self.path(name))
-        if not changes or len(changes) % UPSERTS_PER_COMPACTION:
-            return False
-        return sum(fs.size(self.spark, change.path) for change in changes) >= fs.size(self.spark, base.path)
+    def _change(self, name: str, df: DataFrame, kind: str, batch: int | str | None, **merge_rule) -> DataFrame:
+        history, batch = self._history(name), None if batch is None else str(batch)
+        if batch in history.batches:
+            return versions.read(self.spark, [history.batches[batch].path])
+        if history.live:
+            versions.check_extends(df, history.live[-1])
+        elif not history.last_number and self._has_plain_files(name):
+            raise InvalidInputError(f"{self.path(name)} has plain files that new rows would hide; compact it first")
+        written = self._write(history, df, kind, batch, **merge_rule)
+        if sum(version.kind == kind for version in history.live) >= CHANGES_PER_COMPACTION:
+            self._merge_changes(history, kind, merge_rule)
+        return written
+
+    def _has_plain_files(self, name: str) -> bool:
+        if fs.is_folder(self.spark, self.path(name)):
+            return fs.first_data_file(self.spark, self.path(name)) is not None
+        return any(fs.exists(self.spark, self.path(f"{name}.{ending}")) for ending in formats.FORMATS)
+
+    def _merge_changes(self, history: versions.History, kind: str, merge_rule: Mapping[str, object]) -> None:
+        """Merge the latest changes, and older versions for as long as each is no larger than all after it.
+
+        A table of n writes then has about log n folders, and a row is rewritten about log n times. Upserted rows are
+        sorted by key, so that a read of a few keys skips most of them.
+        """
+        merged, size = [], 0
+        for version in reversed(history.live):
+            own_size = fs.size(self.spark, version.path)
+            if version.kind != kind and own_size > size:
+                break
+            merged, size = [version, *merged], size + own_size
+        rows = versions.read(self.spark, [version.path for version in merged])
+        laid_out = rows.orderBy(*merge_rule["keys"]) if merge_rule else rows.hint("rebalance")
+        self._write(history, laid_out, versions.MERGE, str(merged[0].number), **merge_rule)
 
 
 def log_report(title: str, summary: DataFrame) -> None:

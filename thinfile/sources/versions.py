@@ -2,7 +2,8 @@
 
 Each holds ordinary Spark output and a manifest with its format and schema. The manifest is written last, and a
 folder without one does not count, so a job that dies halfway leaves the table as it was. A table's content is its
-last full version together with the appends or upserts made since.
+last full version together with the appends or upserts made since. A version like
+``v00000040-merge-8`` stands for all changes from number 8 on.
 """
 
 import re
@@ -17,13 +18,13 @@ from thinfile.errors import InvalidInputError, MissingInputError
 from thinfile.sources import filesystem as fs
 from thinfile.sources.formats import read_files, write_files
 
-REPLACE, APPEND, UPSERT = "replace", "append", "upsert"
+REPLACE, APPEND, UPSERT, MERGE = "replace", "append", "upsert", "merge"
 MANIFEST = "_table.json"
 
 # The column in which upserted rows carry the number of their version.
 ORDER = "_version"
 
-_FOLDERS = f"v[0-9]*-{{{REPLACE},{APPEND},{UPSERT}}}*"
+_FOLDERS = f"v[0-9]*-{{{REPLACE},{APPEND},{UPSERT},{MERGE}}}*"
 _COMBINERS = {"sum": F.sum, "min": F.min, "max": F.max}
 
 
@@ -56,19 +57,35 @@ def finished(spark: SparkSession, table: str) -> list[Version]:
     return _matching(spark, table, f"{_FOLDERS}/{MANIFEST}")
 
 
-def current(spark: SparkSession, table: str) -> list[Version]:
-    """The last full version and the changes made since."""
-    versions = finished(spark, table)
-    if not versions:
-        raise MissingInputError(f"No write to the table {table} has finished")
-    return versions[max((index for index, version in enumerate(versions) if version.kind == REPLACE), default=0) :]
-
-
-def upcoming(spark: SparkSession, table: str, kind: str, batch: str | None) -> Version:
-    """The version to write next. The folder of a failed attempt is never used again."""
-    if batch is not None and not re.fullmatch(r"[A-Za-z0-9_.-]+", batch):
-        raise InvalidInputError(f"The batch id {batch!r} may hold only letters, digits, '_', '.' and '-'")
-    return Version(table, max((version.number for version in started(spark, table)), default=0) + 1, kind, batch)
+class History:
+    """What one listing says about a table. Its only writer can keep it current instead of listing again."""
+
+    def __init__(self, spark: SparkSession, table: str):
+        self.table, self.live, self.batches = table, [], {}
+        self.last_number = max((version.number for version in started(spark, table)), default=0)
+        for version in finished(spark, table):
+            self.add(version)
+
+    def add(self, version: Version) -> None:
+        """Record a finished version."""
+        if version.kind in (REPLACE, MERGE):
+            self.live = [old for old in self.live if version.kind == MERGE and old.number < int(version.batch)]
+        elif version.batch is not None:
+            self.batches[version.batch] = version
+        self.live.append(version)
+
+    def paths(self) -> list[str]:
+        """The folders of the last full version and of the changes made since."""
+        if not self.live:
+            raise MissingInputError(f"No write to the table {self.table} has finished")
+        return [version.path for version in self.live]
+
+    def upcoming(self, kind: str, batch: str | None = None) -> Version:
+        """The version to write next. The folder of a failed attempt is never used again."""
+        if batch is not None and not re.fullmatch(r"[A-Za-z0-9_.-]+", batch):
+            raise InvalidInputError(f"The batch id {batch!r} may hold only letters, digits, '_', '.' and '-'")
+        self.last_number += 1
+        return Version(self.table, self.last_number, kind, batch)
 
 
 def check_extends(df: DataFrame, version: Version) -> None:

@@ -23,7 +23,7 @@ def score_applications_stream(
 
     Appends to ``decisions`` and ``rejected_applications``. A request may be delivered again at any later time.
     """
-    results, risk_model = Store(spark, output), load_model(spark, model)
+    results, risk_model = Store(spark, output, sole_writer=True), load_model(spark, model)
 
     def handle(deliveries: DataFrame, batch: int) -> None:
         requests = not_yet_stored(distinct_requests(deliveries, FORM), results, DECISION_TABLE, "application_id")

@@ -18,7 +18,7 @@ def feedback_labels_stream(
     Every verdict is appended once to ``received_feedback``, and to ``unusable_feedback`` if it gives no label. A late
     or redelivered verdict never replaces a newer one.
     """
-    results = Store(spark, output)
+    results = Store(spark, output, sole_writer=True)
 
     def handle(deliveries: DataFrame, batch: int) -> None:
         fresh = not_yet_stored(deliveries.dropDuplicates(["feedback_id"]), results, "received_feedback", "feedback_id")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from thinfile.functions.money import rupees
 from thinfile.operators import ledger
-from thinfile.schemas import LEDGER
+from thinfile.schemas import LEDGER, LEDGER_CATEGORIES
 from thinfile.session import concurrently
 from thinfile.sources.inbox import FILES_PER_BATCH, arriving
 from thinfile.sources.store import Store
@@ -22,16 +22,19 @@ def monthly_panel_stream(
 ) -> DataFrame:
     """Keep ``monthly_panel`` current: each user's monthly totals per category, with the taxonomy from ``source``.
 
-    The state has one entry per user and month, and each batch upserts only those that it changed.
+    Each batch's totals are added to the stored ones, which are kept in paise so that late rows add up exactly.
     """
-    results, taxonomy = Store(spark, output), Store(spark, source).read("merchant_categories")
-    panel = ledger.monthly_panel(ledger.categorize(arriving(spark, inbox, LEDGER, files_per_batch), taxonomy))
+    results, taxonomy = Store(spark, output, sole_writer=True), Store(spark, source).read("merchant_categories")
+    keys = ["user_id", "month_no"]
 
-    def handle(changed: DataFrame, batch: int) -> None:
-        results.upsert("monthly_panel", changed, ["user_id", "month_no"], batch)
+    def handle(rows: DataFrame, batch: int) -> None:
+        totals = ledger.monthly_paise(ledger.categorize(rows, taxonomy))
+        sums = {name: "sum" for name in totals.columns if name not in keys}
+        results.upsert("monthly_panel", totals, keys, batch, sums)
 
-    run_batches(panel, handle, results, "monthly_panel", every, aggregated=True)
-    return results.read("monthly_panel")
+    run_batches(arriving(spark, inbox, LEDGER, files_per_batch), handle, results, "monthly_panel", every)
+    money = (rupees(f"{category}_paise").alias(category) for category in LEDGER_CATEGORIES)
+    return results.read("monthly_panel").select(*keys, "n_rows", *money)
 
 
 def daily_cashflow_stream(
@@ -42,7 +45,7 @@ def daily_cashflow_stream(
     There are almost as many user-days as rows, too many to hold as state, so each batch's totals are added to the
     stored ones instead. Rows without a readable date go to ``undated_transactions``.
     """
-    results, keys = Store(spark, output), ["user_id", "txn_day"]
+    results, keys = Store(spark, output, sole_writer=True), ["user_id", "txn_day"]
 
     def handle(rows: DataFrame, batch: int) -> None:
         dated = ledger.with_day(rows)

@@ -43,26 +43,28 @@ def monitor_borrowers_stream(
 
     A batch rescores the borrowers it has rows for. Everyone is rescored when a new month opens, and once after each
     start, which is when profiles, loans and the model are read from ``source``. A loan raises an alert when its
-    drift crosses the threshold, and no other for as long as it stays above.
+    drift crosses the threshold, and no other for as long as it stays above. Nothing alerts before the first
+    transaction has arrived.
     """
-    tables, results = Store(spark, source), Store(spark, output)
+    tables, results = Store(spark, source), Store(spark, output, sole_writer=True)
     risk_model = load_model(spark, model or tables.locate("model_trees"))
     all_loans = checkpoint(drift.open_loans(tables.read("loan_book")))
     all_borrowers = checkpoint(drift.monitored_profiles(tables.read("credit_data"), all_loans))
-    scored_months = None
+    taxonomy, scored_months = tables.read("merchant_categories"), None
 
-    def handle(categorized: DataFrame, batch: int) -> None:
+    def handle(rows: DataFrame, batch: int) -> None:
         nonlocal scored_months
         if results.holds(SCORE_TABLE, batch):
             return
-        update, borrowers, loans = fold_batch(results, categorized, batch), all_borrowers, all_loans
+        update = fold_batch(results, ledger.categorize(rows, taxonomy), batch)
+        borrowers, loans = all_borrowers, all_loans
         if update.months == scored_months:
             borrowers = checkpoint(rows_with_keys(all_borrowers, update.users, "user_id"))
             loans = dictionary_join(all_loans, borrowers.select("user_id"), "user_id", "left_semi")
         scored = risk_model.score(behavior.behavior_table(borrowers, update.features(borrowers)))
-        _record(results, checkpoint(drift.loan_drift(loans, scored, threshold)), batch)
+        rescored = drift.loan_drift(loans, scored, threshold).withColumn("alert", F.col("alert") & (update.months > 0))
+        _record(results, checkpoint(rescored), batch)
         scored_months = update.months
 
-    stream = ledger.categorize(arriving(spark, inbox, LEDGER, files_per_batch), tables.read("merchant_categories"))
-    run_batches(stream, handle, results, "monitor_borrowers", every)
+    run_batches(arriving(spark, inbox, LEDGER, files_per_batch), handle, results, "monitor_borrowers", every)
     return results.read(SCORE_TABLE).join(all_loans, "loan_id", "left_semi").drop("origination_prob")

@@ -14,30 +14,16 @@ BEFORE_FIRST_BATCH = -1
 
 
 def run_batches(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], object],
-    results: Store,
-    name: str,
-    every: str | None,
-    aggregated: bool = False,
+    stream: DataFrame, handle: Callable[[DataFrame, int], object], results: Store, name: str, every: str | None
 ) -> None:
     """Pass each micro-batch and its id to ``handle``, until the inbox is drained or, with ``every``, until stopped.
 
-    A batch of an ``aggregated`` stream has the groups that changed. It must be read exactly once, because that is
-    what updates the state. If nothing has ever arrived, one empty batch is handled so that the tables exist.
+    If nothing has ever arrived, one empty batch is handled so that the tables exist.
     """
-    may_be_replay = aggregated
-
-    def each(rows: DataFrame, batch: int) -> None:
-        # The handler skips a replayed batch that it has stored, but the state must still see it.
-        nonlocal may_be_replay
-        handle(checkpoint(rows) if may_be_replay else rows, batch)
-        may_be_replay = False
-
     progress = fs.join(results.location, "_checkpoints", name)
-    writer = stream.writeStream.outputMode("update" if aggregated else "append").option("checkpointLocation", progress)
+    writer = stream.writeStream.option("checkpointLocation", progress)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    writer.foreachBatch(each).start().awaitTermination()
+    writer.foreachBatch(handle).start().awaitTermination()
     if not fs.glob(results.spark, progress, "commits/*"):
         handle(results.spark.createDataFrame([], stream.schema), BEFORE_FIRST_BATCH)
 

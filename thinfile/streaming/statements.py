@@ -29,7 +29,7 @@ def statement_scoring_stream(
     Upserts ``borrower_scores`` and appends to ``statement_decisions`` and ``unscored_statements`` in ``output``, and
     to ``sensitive_info`` in ``pii_output``. First and latest go by upload time, not by order of arrival.
     """
-    tables, results = Store(spark, source), Store(spark, output)
+    tables, results = Store(spark, source), Store(spark, output, sole_writer=True)
     private, risk_model = pii_store(results, pii_output), load_model(spark, model or tables.locate("model_trees"))
     taxonomy = tables.read("merchant_categories")
     combine = {"scored_uploads": "sum", "first": "min", "latest": "max"}
