@@ -12,10 +12,24 @@ def test_options_follow_the_jobs_signature():
 
 
 def test_functions_are_given_by_name():
-    parsed = cli.build_parser().parse_args(["read_statement_files", "in", "--extractor", "builtins:list"])
+    arguments = ["read_statement_files", "in", "--output", "out", "--extractor", "builtins:list"]
+    parsed = cli.build_parser().parse_args(arguments)
     assert parsed.extractor is list
 
 
+def test_model_settings_are_changed_by_name():
+    arguments = ["train_behavior_models", "in", "--output", "out", "--boosting", '{"leaf_rows": 5}']
+    boosting = cli.build_parser().parse_args(arguments).boosting
+    assert (boosting.trees, boosting.depth, boosting.leaf_rows) == (100, 6, 5)
+
+
+@pytest.mark.parametrize("arguments", [["fit_expert_model", "in"], ["statement_ingest", "in", "--output", "out"]])
+def test_a_command_must_say_where_its_results_go(arguments, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(arguments)
+    assert "required: --" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize("job", cli.jobs())
 def test_every_job_has_help(job, capsys):
     with pytest.raises(SystemExit):

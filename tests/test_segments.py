@@ -75,3 +75,10 @@ def test_the_lowest_cluster_wins_a_tie(spark):
 def test_one_cluster_is_refused(spark, small):
     with pytest.raises(InvalidInputError):
         labelling.segment_users(spark, small, k=1)
+
+
+def test_clusters_that_have_not_settled_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(segments, "MAX_ITERATIONS", 1)
+    rows = spark.range(200).select(F.col("id").alias("user_id"), F.sqrt("id").alias("x"))
+    with pytest.raises(InvalidInputError, match="did not settle"):
+        segments.segment(rows, 3, ["x"], starts=1)

@@ -9,6 +9,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -16,12 +17,13 @@ from tests.helpers import by_key, pairwise_auc, write_tables
 from thinfile.errors import InvalidInputError, MissingInputError
 from thinfile.models import training
 from thinfile.models.model import load_bundle, load_model
-from thinfile.operators.encoding import Encoding
+from thinfile.operators.encoding import UNKNOWN, Encoding
 from thinfile.plans import behavior_models, features, labelling, outcome_models, profile_models, service
 from thinfile.plans.advice import advise_advisor_requests, advise_scorecard_requests
 from thinfile.sources.store import Store
 
-FEW_TREES = 8
+TWO_TREES = training.Boosting(trees=2, leaf_rows=1)
+FEW_TREES = training.Boosting(trees=8)
 PLANTED = Encoding(["x", "noise"], {"kind": ["a", "b"]})
 
 
@@ -93,6 +95,28 @@ def test_a_fit_survives_the_loss_of_everything_that_executors_have_cached(spark)
     assert fit.result().ensemble.value == pytest.approx(undisturbed.ensemble.value, abs=1e-12)
 
 
+def test_a_large_fit_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    noisy = {"x": F.col("id") % 10, "noise": F.hash("id") % 100, "loan_default": (F.xxhash64("id") > 0).cast("int")}
+    rows, leaves = spark.range(120_000).withColumns({**noisy, "user_id": F.col("id")}), []
+    for cores in (2, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        leaves.append(training.fit_model(rows, PLANTED, training.Forest(trees=3, depth=3)).ensemble.value)
+    assert leaves[0] == pytest.approx(leaves[1], abs=1e-9)
+
+
+def test_a_signal_that_lies_only_in_missingness_survives_a_reload(spark, tmp_path):
+    x = F.when(F.col("id") % 100 == 0, math.nan).when(F.col("id") % 100 != 1, F.col("id") % 500 - 100.0)
+    columns = {"user_id": F.col("id"), "x": x, "loan_default": (F.col("id") % 100 < 2).cast("int")}
+    encoding, learner = Encoding(["x"], missing=UNKNOWN), training.Boosting(trees=2, depth=1)
+    training.fit_model(spark.range(2_000).withColumns(columns), encoding, learner).save(Store(spark, tmp_path))
+    values = spark.range(1).select(F.explode(F.lit([None, math.nan, math.inf, 0.0, -98.0, -1e12])).alias("x"))
+    explained = load_bundle(spark, tmp_path).explain(values).collect()
+    assert [round(row.probability) for row in explained] == [1, 1, 1, 0, 0, 0]
+    assert [row.feature_values for row in explained[2:4]] == [[None], [0]]
+    settings = manifest_of(tmp_path)["notes"]["settings"]
+    assert settings == {"trees": 2, "depth": 1, "rate": 0.1, "leaf_rows": 20, "seed": 42}
+
+
 def test_a_forest_can_be_fitted_on_two_rows(spark):
     rows = planted(spark).where("user_id IN (1, 6)")
     repaid, default = training.fit_model(rows, PLANTED, training.Forest()).score(rows).orderBy("user_id").collect()
@@ -111,7 +135,7 @@ def expert_run(spark, medium, tmp_path_factory):
     weights = {"debt_risk": 1, "income_tier_risk": 10, "utility_risk": 100, "spending_risk": 0, "behavioral_risk": 0}
     (folder / "weights.json").write_text(json.dumps(weights))
     return profile_models.fit_expert_model(
-        spark, folder / "train.csv", folder, folder / "weights.json", trees=FEW_TREES
+        spark, folder / "train.csv", folder, folder / "weights.json", boosting=FEW_TREES
     )
 
 
@@ -157,8 +181,10 @@ def test_missing_and_unfinished_bundles_are_refused(spark, expert_run, tmp_path)
 
 
 def test_the_curve_ends_at_the_finished_models_loss(spark, odd):
-    curve = profile_models.validation_curve(spark, odd, trees=3).orderBy("round_no").collect()
-    rows = profile_models.fit_expert_model(spark, f"{odd}/survey_profiles.parquet", trees=3).predictions().toPandas()
+    three = training.Boosting(trees=3, leaf_rows=1)
+    curve = profile_models.validation_curve(spark, odd, boosting=three).orderBy("round_no").collect()
+    run = profile_models.fit_expert_model(spark, f"{odd}/survey_profiles.parquet", boosting=three)
+    rows = run.predictions().toPandas()
     test = rows[rows.split == "test"]
     loss = -np.log(np.where(test.loan_default == 1, test.probability, 1 - test.probability)).mean()
     assert [row.round_no for row in curve] == [1, 2, 3]
@@ -167,13 +193,13 @@ def test_the_curve_ends_at_the_finished_models_loss(spark, odd):
 
 def test_interviews_can_be_the_expert_models_separate_test_set(spark, odd):
     files = {"training_file": f"{odd}/survey_profiles.parquet", "test_file": f"{odd}/persona_profiles.parquet"}
-    used = profile_models.fit_expert_model(spark, trees=2, **files).predictions()
+    used = profile_models.fit_expert_model(spark, boosting=TWO_TREES, **files).predictions()
     aligned, columns = labelling.align_external_test_set(spark, odd), ["split", "user_id", "loan_default"]
     assert sorted(used.select(columns).collect()) == sorted(aligned.select(columns).collect())
 
 
 def test_persona_model_learns_from_proxies_and_advises(spark, medium, tmp_path):
-    run = profile_models.fit_persona_model(spark, f"{medium}/persona_profiles.parquet", tmp_path, trees=FEW_TREES)
+    run = profile_models.fit_persona_model(spark, f"{medium}/persona_profiles.parquet", tmp_path, boosting=FEW_TREES)
     rows = run.predictions().toPandas()
     assert ((rows.split == "test") == rows.loan_repaid.notna()).all()
     assert held_out_auc(rows) > 0.65
@@ -190,7 +216,8 @@ def test_persona_model_learns_from_proxies_and_advises(spark, medium, tmp_path):
 
 
 def test_persona_model_can_be_tested_on_a_share_of_its_own_rows(spark, odd):
-    run = profile_models.fit_persona_model(spark, f"{odd}/persona_profiles.parquet", test_share=0.2, trees=2)
+    personas = f"{odd}/persona_profiles.parquet"
+    run = profile_models.fit_persona_model(spark, personas, test_share=0.2, boosting=TWO_TREES)
     rows = run.predictions().toPandas()
     assert_a_fifth_of_each_class_is_held_out(rows)
     assert set(rows.label_source[rows.split == "test"]) == {"observed", "proxy"}
@@ -240,6 +267,16 @@ def test_a_separate_test_file_may_lack_features_and_labels(spark, odd, tmp_path)
     assert rows.loan_default.isin([0, 1]).all() and rows.probability.between(0, 1).all()
 
 
+def test_a_segment_models_test_file_is_scored_but_never_clustered(spark, odd, tmp_path):
+    features.behavior_features_paid(spark, odd, tmp_path)
+    (tmp_path / "test.csv").write_text("user_id,debt_burden_ratio,loan_default\n1,4.5,1\n2,0.1,0\n")
+    settings = {"test_file": tmp_path / "test.csv", "boosting": TWO_TREES, "forest": training.Forest(trees=3)}
+    rows = behavior_models.fit_segment_models(spark, tmp_path / "ml_training_data", **settings).predictions().toPandas()
+    test = rows[rows.split == "test"]
+    assert sorted(test.user_id) == [1, 2] and len(rows) == 43 and rows.probability.between(0, 1).all()
+    assert test.cluster.isna().all() and test.loan_default.isna().all()
+
+
 def test_unknown_test_file_types_are_refused(spark, odd, tmp_path):
     features.behavior_features_paid(spark, odd, tmp_path)
     (tmp_path / "test.xlsx").write_text("not a table")
@@ -274,7 +311,7 @@ def test_a_reloaded_forest_is_the_one_that_was_trained(spark, medium):
 
 
 def test_wide_model_keeps_both_debt_ratios(spark, medium, tmp_path):
-    rows = outcome_models.train_boosted_trees_wide(spark, medium, tmp_path, trees=FEW_TREES).toPandas()
+    rows = outcome_models.train_boosted_trees_wide(spark, medium, tmp_path, boosting=FEW_TREES).toPandas()
     columns = manifest_of(tmp_path / "wide_results")["training_columns"]
     assert len(set(columns)) == 23 + 91 and {"debt_burden_ratio", "instalment_burden"} <= set(columns)
     assert held_out_auc(rows) > 0.6

@@ -1,7 +1,9 @@
 """The command line: ``python -m thinfile <job> ...``. A job's arguments are those of its function."""
 
 import argparse
+import dataclasses
 import inspect
+import json
 import logging
 import pkgutil
 import sys
@@ -20,12 +22,17 @@ from thinfile.sources.formats import write_files
 
 PREVIEW_ROWS = 20
 
+# In a program these may default to scratch space. A command's results must outlast it, so it has to name them.
+OUTPUTS = ("output", "pii_output")
+
 
 def jobs() -> dict[str, Callable]:
     """Every job by name: the public functions of the batch and streaming modules that take a session first."""
     found = {}
     for package in (plans, streaming):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            if entry.name.endswith("_sql"):
+                continue
             for name, function in inspect.getmembers(import_module(entry.name), inspect.isfunction):
                 is_own = function.__module__ == entry.name and not name.startswith("_")
                 if is_own and next(iter(inspect.signature(function).parameters), None) == "spark":
@@ -34,20 +41,25 @@ def jobs() -> dict[str, Callable]:
 
 
 def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    annotation = parameter.annotation
+    annotation, flag = parameter.annotation, f"--{parameter.name.replace('_', '-')}"
     is_optional = typing.get_origin(annotation) in (types.UnionType, typing.Union)
     kind = typing.get_args(annotation)[0] if is_optional else annotation
     if kind is bool:
         options = {"action": argparse.BooleanOptionalAction}
     elif kind in (str, int, float):
         options = {"type": kind}
+    elif dataclasses.is_dataclass(kind):
+        changed = {"type": lambda text: dataclasses.replace(parameter.default, **json.loads(text))}
+        options = {**changed, "metavar": "JSON", "help": "an object with changes to %(default)s"}
     else:
         options = {"type": pkgutil.resolve_name, "help": "a function, given as package.module:name"}
     if parameter.default is parameter.empty:
         parser.add_argument(parameter.name, **options)
+    elif parameter.name in OUTPUTS:
+        parser.add_argument(flag, required=True, **options)
     else:
         options.setdefault("help", "default: %(default)s")
-        parser.add_argument(f"--{parameter.name.replace('_', '-')}", default=parameter.default, **options)
+        parser.add_argument(flag, default=parameter.default, **options)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -59,7 +59,8 @@ class RiskModel:
     def explain(self, df: DataFrame) -> DataFrame:
         """Add what ``score`` adds, and ``feature_values``, ``contributions`` and ``base_value``.
 
-        The arrays follow ``features``. A row's contributions and the base value add up to its margin.
+        The arrays follow ``features``. A row's contributions and the base value add up to its margin. A value
+        that the model treats as unknown is shown as null.
         """
         ensemble, width = self.ensemble, len(self.features)
 
@@ -72,6 +73,8 @@ class RiskModel:
         encoded = df.withColumn("feature_values", F.array(*self.encoding.values(df)))
         explained = encoded.withColumn("_explained", tree_shapley.asNondeterministic()("feature_values"))
         parts = {name: F.col("_explained")[name] for name in ("margin", "contributions")}
+        if unknown := self.encoding.missing:
+            parts["feature_values"] = F.transform("feature_values", lambda value: F.when(value != unknown, value))
         unpacked = explained.withColumns({**parts, "base_value": F.lit(ensemble.base_value())}).drop("_explained")
         return self._with_probability(unpacked)
 
@@ -86,6 +89,7 @@ class RiskModel:
             "training_columns": self.features,
             "numeric_columns": list(self.encoding.numeric),
             "levels": {name: list(levels) for name, levels in self.encoding.levels.items()},
+            "missing_as": self.encoding.missing,
             "notes": dict(self.notes),
         }
         fs.write_json(bundle.spark, bundle.path(BUNDLE_MANIFEST), manifest)
@@ -99,7 +103,7 @@ def load_bundle(spark: SparkSession, folder: str) -> RiskModel:
     manifest = fs.read_json(spark, bundle.path(BUNDLE_MANIFEST))
     try:
         name, notes = manifest["model_name"], manifest["notes"]
-        encoding = Encoding(manifest["numeric_columns"], manifest["levels"])
+        encoding = Encoding(manifest["numeric_columns"], manifest["levels"], manifest.get("missing_as", 0.0))
     except KeyError as error:
         raise InvalidInputError(f"The manifest of the model bundle in {folder} lacks {error}") from error
     return RiskModel(name, encoding, tree_table.from_table(bundle.read(BUNDLE_TREES), encoding.columns), notes)

@@ -21,7 +21,7 @@ from thinfile.session import checkpoint, concurrently
 CLUSTERS = 4
 MAX_CLUSTERS = 10_000
 STARTS = 10
-MAX_ITERATIONS = 300
+MAX_ITERATIONS = 3_000
 
 # Each start caches its own copy of the points, so starts run side by side only while the copies stay this small.
 MAX_CACHED_POINTS = 2_000_000
@@ -58,6 +58,8 @@ def segment(
     kmeans = partial(KMeans, k=k, solver="row", initSteps=min(k, 5), maxIter=MAX_ITERATIONS, predictionCol="cluster")
     runs = [partial(kmeans(seed=seed + start).fit, points) for start in range(starts)]
     fits = concurrently(features.sparkSession, runs, at_once=max(1, MAX_CACHED_POINTS // rows))
+    if any(fit.summary.numIter >= MAX_ITERATIONS for fit in fits):
+        raise InvalidInputError(f"{k} clusters did not settle within {MAX_ITERATIONS:,} iterations")
     # Starts that reach the same clusters differ only by rounding; the first of them wins, so numbering is stable.
     best = min(fits, key=lambda fit: float(f"{fit.summary.trainingCost:.10g}"))
     return checkpoint(best.transform(vectors).drop("features"))

@@ -22,17 +22,11 @@ from thinfile.operators.labels import LABEL, ClassBalance, labelled_rows
 from thinfile.session import checkpoint, fresh_folder
 from thinfile.sources.filesystem import join
 
-# An iterative fit runs hundreds of jobs over the same rows. Fewer rows per task than this cost more in scheduling
-# than they gain in parallelism; more than this do not stay in memory.
-MIN_ROWS_PER_TASK = 20_000
-MAX_ROWS_PER_TASK = 500_000
+# An iterative fit runs hundreds of jobs over the same rows, so a task needs this many to outweigh its scheduling.
+ROWS_PER_TASK = 50_000
 
-# MLlib does not shrink leaf values, so leaves are kept from fitting noise by their size: this share of the
-# training rows, but never more rows than are needed for a stable mean.
-LEAF_SHARE = 0.02
-MAX_LEAF_ROWS = 500
-
-MIN_SPLIT_FEATURES = 8
+# MLlib cuts each feature into bins of equal counts. Unknown values need fine ones to get a bin to themselves.
+BINS, BINS_WITH_UNKNOWN = 32, 256
 
 # A smaller gain is rounding noise in a node whose rows all agree.
 MIN_GAIN = 1e-12
@@ -40,20 +34,23 @@ MIN_GAIN = 1e-12
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees, with defaults weighted by repaid loans per default."""
+    """Gradient-boosted trees, with defaults weighted by repaid loans per default.
+
+    MLlib does not shrink leaf values, so ``leaf_rows``, the fewest rows in a leaf, keeps them from fitting noise.
+    """
 
     trees: int = 150
     depth: int = 5
     rate: float = 0.1
+    leaf_rows: int = 20
     seed: int = SEED
 
     name: ClassVar[str] = BOOSTING
 
     def estimator(self, features: int) -> Estimator:
-        """The MLlib estimator. Offering each split a third of the features is cheaper and overfits less."""
-        offered = str(max(features // 3, MIN_SPLIT_FEATURES))
+        """The MLlib estimator, which offers each split all features."""
         return GBTClassifier(
-            maxIter=self.trees, maxDepth=self.depth, stepSize=self.rate, featureSubsetStrategy=offered, seed=self.seed
+            maxIter=self.trees, maxDepth=self.depth, stepSize=self.rate, featureSubsetStrategy="all", seed=self.seed
         )
 
     def row_weight(self, balance: ClassBalance) -> Column:
@@ -67,7 +64,7 @@ class Boosting:
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest with balanced class weights.
+    """A random forest. Unless its classes are ``balanced`` by weights, its probabilities match the observed rates.
 
     It is fitted as a regression on the 0/1 label, which chooses the same splits as the Gini index and has the default
     share in each leaf. MLlib's classifier would merge leaves that agree on the class and lose their probabilities.
@@ -75,6 +72,8 @@ class Forest:
 
     trees: int = 100
     depth: int = 6
+    leaf_rows: int = 1
+    balanced: bool = True
     seed: int = SEED
 
     name: ClassVar[str] = FOREST
@@ -88,7 +87,7 @@ class Forest:
 
     def row_weight(self, balance: ClassBalance) -> Column:
         """The weight of a training row."""
-        return balance.balanced_weight()
+        return balance.balanced_weight() if self.balanced else F.lit(1.0)
 
     def leaf_scales(self, fitted: Model) -> list[float]:
         """What makes the leaves add up to their mean."""
@@ -97,15 +96,17 @@ class Forest:
 
 Learner = Boosting | Forest
 
-# For the two dozen behaviour features, where more and deeper trees cost more passes and score no better.
-LIGHT_BOOSTING = Boosting(trees=40, depth=3)
+# For the models over behaviour features: the usual size of a boosted model where nobody has tuned it.
+BEHAVIOR_BOOSTING = Boosting(trees=100, depth=6)
 
 
 def for_iteration(df: DataFrame, rows: int, key: str = "user_id") -> DataFrame:
-    """Store ``rows`` rows for an iterative fit, laid out by key so that the fit does not depend on input order."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    tasks = max(2, min(math.ceil(rows / MIN_ROWS_PER_TASK), cores), math.ceil(rows / MAX_ROWS_PER_TASK))
-    return checkpoint(df.repartition(tasks, key).sortWithinPartitions(key))
+    """Store ``rows`` rows for an iterative fit.
+
+    MLlib seeds its draws by partition. The layout follows from the rows alone, so that the fit depends neither on
+    their order nor on the size of the cluster.
+    """
+    return checkpoint(df.repartition(max(2, math.ceil(rows / ROWS_PER_TASK)), key).sortWithinPartitions(key))
 
 
 def with_vector(df: DataFrame, encoding: Encoding) -> DataFrame:
@@ -113,19 +114,22 @@ def with_vector(df: DataFrame, encoding: Encoding) -> DataFrame:
     return df.withColumn("features", array_to_vector(F.array(*encoding.values(df))))
 
 
-def fit_estimator(labelled: DataFrame, encoding: Encoding, learner: Learner) -> Model:
-    """Fit on the rows with a known label and return MLlib's model. ``labelled`` is read twice."""
+def fit_estimator(labelled: DataFrame, encoding: Encoding, learner: Learner, key: str = "user_id") -> Model:
+    """Fit on the rows with a known label, one per ``key``, and return MLlib's model. ``labelled`` is read twice."""
     labelled = labelled_rows(labelled)
     balance = ClassBalance.of(labelled)
     if balance.rows == 0:
         raise InvalidInputError("There is no labelled row to train on")
     weight = learner.row_weight(balance) if all(balance) else F.lit(1.0)
-    examples = with_vector(labelled, encoding).select("user_id", "features", LABEL, weight.alias("weight"))
-    leaf_rows = min(max(1, int(balance.rows * LEAF_SHARE)), MAX_LEAF_ROWS)
+    examples = with_vector(labelled, encoding).select(key, "features", LABEL, weight.alias("weight"))
     estimator = learner.estimator(len(encoding.columns)).setParams(
-        labelCol=LABEL, weightCol="weight", minInstancesPerNode=leaf_rows, minInfoGain=MIN_GAIN
+        labelCol=LABEL,
+        weightCol="weight",
+        minInstancesPerNode=learner.leaf_rows,
+        minInfoGain=MIN_GAIN,
+        maxBins=BINS_WITH_UNKNOWN if encoding.missing else BINS,
     )
-    return estimator.fit(for_iteration(examples, balance.rows))
+    return estimator.fit(for_iteration(examples, balance.rows, key))
 
 
 def _tree_table(spark: SparkSession, fitted: Model, features: list[str]) -> DataFrame:
@@ -159,9 +163,12 @@ def as_risk_model(
     return RiskModel(learner.name, encoding, ensemble, {"settings": asdict(learner), **(notes or {})})
 
 
-def fit_model(labelled: DataFrame, encoding: Encoding, learner: Learner, **notes: object) -> RiskModel:
+def fit_model(
+    labelled: DataFrame, encoding: Encoding, learner: Learner, key: str = "user_id", **notes: object
+) -> RiskModel:
     """Fit a default model on the rows with a known label. ``notes`` are saved with it."""
-    return as_risk_model(labelled.sparkSession, fit_estimator(labelled, encoding, learner), encoding, learner, notes)
+    fitted = fit_estimator(labelled, encoding, learner, key)
+    return as_risk_model(labelled.sparkSession, fitted, encoding, learner, notes)
 
 
 def staged_log_loss(fitted: Model, held_out: DataFrame, encoding: Encoding) -> list[float]:

@@ -13,16 +13,21 @@ from thinfile.session import collect_bounded
 
 MAX_LEVELS = 10_000
 
+# Stands for a missing number in models that must not read it as 0. It lies below anything that can be measured.
+UNKNOWN = -1e300
+
 
 @dataclass(frozen=True)
 class Encoding:
     """Numeric columns in training order, then an indicator for each level of each text column but its first.
 
-    Levels are fixed when a model is trained, so a row is encoded the same way alone as in any batch.
+    Levels are fixed when a model is trained, so a row is encoded the same way alone as in any batch. A null,
+    NaN or infinite number becomes ``missing``.
     """
 
     numeric: Sequence[str]
     levels: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    missing: float = 0.0
 
     @property
     def indicators(self) -> list[tuple[str, str]]:
@@ -35,13 +40,13 @@ class Encoding:
         return [*self.numeric, *(f"{name}_{level}" for name, level in self.indicators)]
 
     def values(self, df: DataFrame) -> list[Column]:
-        """The features as finite doubles. Absent columns, missing numbers and unseen levels give 0."""
+        """The features as finite doubles. Absent columns and unseen levels give 0."""
         present = set(df.columns)
         indicators = [
             F.col(name).eqNullSafe(level).cast("double") if name in present else F.lit(0.0)
             for name, level in self.indicators
         ]
-        return [*aligned_values(df, self.numeric).values(), *indicators]
+        return [*aligned_values(df, self.numeric, self.missing).values(), *indicators]
 
     def matrix(self, df: DataFrame, keep: Sequence[str] = ("user_id",)) -> DataFrame:
         """The ``keep`` columns followed by one column per feature."""

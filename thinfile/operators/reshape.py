@@ -41,11 +41,11 @@ def sanitize(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     return df.withColumns({name: or_zero(name) for name in (numeric_columns(df) if columns is None else columns)})
 
 
-def aligned_values(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
-    """Each of ``columns`` as a finite double; 0 where the value is missing or ``df`` has no such column."""
+def aligned_values(df: DataFrame, columns: Sequence[str], missing: float = 0.0) -> dict[str, Column]:
+    """Each of ``columns`` as a finite double: ``missing`` for a missing value, and 0 if ``df`` has no such column."""
     present = set(df.columns)
     # Written as SQL, a hundred of these take a hundred calls into the JVM instead of thousands.
-    clean = "if(abs(double(`{0}`)) < double('inf'), double(`{0}`), 0D)"
+    clean = "if(abs(double(`{0}`)) < double('inf'), double(`{0}`), " + f"double('{missing!r}'))"
     return {name: F.expr(clean.format(name.replace("`", "``")) if name in present else "0D") for name in columns}
 
 

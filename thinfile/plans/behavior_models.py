@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from thinfile.models import explanations, segments
 from thinfile.models.model import newest_bundle
-from thinfile.models.training import LIGHT_BOOSTING, Forest
+from thinfile.models.training import BEHAVIOR_BOOSTING, Boosting, Forest, Learner
 from thinfile.operators import splits
 from thinfile.operators.encoding import BEHAVIOR_ENCODING
 from thinfile.operators.labels import LABEL, behavior_proxy_labels
@@ -21,7 +21,6 @@ from thinfile.session import checkpoint, concurrently, spread
 from thinfile.sources.formats import conform
 from thinfile.sources.store import Store, read_path
 
-CANDIDATES = (LIGHT_BOOSTING, Forest())
 SEGMENT_RESULTS = "segment_results"
 
 
@@ -36,11 +35,11 @@ def _read_test_file(spark: SparkSession, path: str) -> DataFrame:
     return sanitize(conform(rows, schema, path, optional=schema.names[1:]), BEHAVIOR_ENCODING.numeric)
 
 
-def _fit_on_proxy(features: DataFrame, separate: DataFrame | None, test_share: float) -> TrainingRun:
+def _fit_on_proxy(features: DataFrame, separate: DataFrame | None, share: float, *learners: Learner) -> TrainingRun:
     if separate is not None and LABEL not in separate.columns:
         separate = behavior_proxy_labels(separate)
-    examples = with_test_set(behavior_proxy_labels(features), separate, test_share)
-    return TrainingRun.fit(examples, BEHAVIOR_ENCODING, CANDIDATES, label_source="behavior proxy")
+    examples = with_test_set(behavior_proxy_labels(features), separate, share)
+    return TrainingRun.fit(examples, BEHAVIOR_ENCODING, learners, label_source="behavior proxy")
 
 
 def fit_behavior_models(
@@ -49,6 +48,8 @@ def fit_behavior_models(
     output: str | None = None,
     test_share: float = splits.TEST_SHARE,
     test_file: str | None = None,
+    boosting: Boosting = BEHAVIOR_BOOSTING,
+    forest: Forest = Forest(),
 ) -> TrainingRun:
     """Label the behaviour table at ``features`` by proxy, fit boosting and a forest, and keep the higher test AUC.
 
@@ -57,15 +58,21 @@ def fit_behavior_models(
     """
     splits.check_share(test_share)
     separate = _read_test_file(spark, test_file) if test_file else None
-    run = _fit_on_proxy(_read_features(spark, features), separate, test_share)
+    run = _fit_on_proxy(_read_features(spark, features), separate, test_share, boosting, forest)
     return run.evaluate().explain().save(output, "behavior_results")
 
 
-def train_behavior_models(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def train_behavior_models(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    boosting: Boosting = BEHAVIOR_BOOSTING,
+    forest: Forest = Forest(),
+) -> DataFrame:
     """Build the behaviour table, train both models on proxy labels, and return each borrower's score under each."""
     results = Store(spark, output)
     behavior_features_paid(spark, source, results.location)
-    run = fit_behavior_models(spark, results.path(FEATURE_TABLE), results.location)
+    run = fit_behavior_models(spark, results.path(FEATURE_TABLE), results.location, boosting=boosting, forest=forest)
     models = {
         name: {"probability": F.col(name), "test_auc": F.lit(auc).cast("double"), "selected": F.lit(name == run.chosen)}
         for name, auc in run.auc.items()
@@ -74,13 +81,19 @@ def train_behavior_models(spark: SparkSession, source: str, output: str | None =
     return rows.select("user_id", "model_name", LABEL, "split", "probability", "test_auc", "selected")
 
 
-def explain_trained_models(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def explain_trained_models(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    boosting: Boosting = BEHAVIOR_BOOSTING,
+    forest: Forest = Forest(),
+) -> DataFrame:
     """Train both proxy-labelled models, save each under its name, and explain every borrower under each.
 
     Contributions are in log-odds for boosting and in probability for the forest.
     """
     results = Store(spark, output)
-    run = _fit_on_proxy(checkpoint(borrower_features(Store(spark, source))), None, splits.TEST_SHARE)
+    run = _fit_on_proxy(checkpoint(borrower_features(Store(spark, source))), None, splits.TEST_SHARE, boosting, forest)
     concurrently(spark, [lambda m=model: m.save(results.numbered(m.name)) for model in run.models.values()])
     borrowers, parts = spread(run.scored), []
     for name, model in run.models.items():
@@ -98,6 +111,8 @@ def fit_segment_models(
     k: int = segments.CLUSTERS,
     test_share: float = splits.UNLABELLED_TEST_SHARE,
     test_file: str | None = None,
+    boosting: Boosting = BEHAVIOR_BOOSTING,
+    forest: Forest = Forest(),
 ) -> TrainingRun:
     """Cluster the behaviour table at ``features``, call the riskiest cluster defaults, and keep the better model.
 
@@ -116,22 +131,33 @@ def fit_segment_models(
     profiles = checkpoint(segments.segment_profiles(segmented))
     labelled = splits.stratified_split(segments.label_by_segment(segmented, profiles), held_out=splits.VALIDATION)
     examples = labelled.unionByName(test, allowMissingColumns=True)
-    run = TrainingRun.fit(examples, BEHAVIOR_ENCODING, CANDIDATES, label_source=f"riskiest of {k} segments")
+    run = TrainingRun.fit(examples, BEHAVIOR_ENCODING, [boosting, forest], label_source=f"riskiest of {k} segments")
     run.reports["segments"] = profiles
     return run.evaluate(splits.VALIDATION).explain().save(output, SEGMENT_RESULTS)
 
 
-def train_from_segments(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def train_from_segments(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    boosting: Boosting = BEHAVIOR_BOOSTING,
+    forest: Forest = Forest(),
+) -> DataFrame:
     """Build the behaviour table, train on segment labels, and return every borrower's split, label and score."""
     results = Store(spark, output)
     behavior_features_paid(spark, source, results.location)
-    run = fit_segment_models(spark, results.path(FEATURE_TABLE), results.location)
+    run = fit_segment_models(spark, results.path(FEATURE_TABLE), results.location, boosting=boosting, forest=forest)
     model_name = F.lit(run.chosen).alias("model_name")
     return run.predictions().select("user_id", "split", "cluster", LABEL, model_name, "probability", "prediction")
 
 
 def ledger_to_decisions(
-    spark: SparkSession, source: str, output: str | None = None, requests: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    requests: str | None = None,
+    boosting: Boosting = BEHAVIOR_BOOSTING,
+    forest: Forest = Forest(),
 ) -> DataFrame:
     """The whole chain: build features, train on segment labels, and answer form requests with the saved model.
 
@@ -144,7 +170,8 @@ def ledger_to_decisions(
         behavior_features_paid(spark, source, results.location)
     model = newest_bundle(results, SEGMENT_RESULTS)
     if model is None:
-        model = fit_segment_models(spark, results.path(FEATURE_TABLE), results.location).folder
+        run = fit_segment_models(spark, results.path(FEATURE_TABLE), results.location, boosting=boosting, forest=forest)
+        model = run.folder
     if not (results.holds(applications.RESPONSE_TABLE) and results.holds(applications.REJECTED_TABLE)):
         applications.answer_applications(spark, requests, model, results.location)
     return results.read(applications.DECISION_TABLE).select(

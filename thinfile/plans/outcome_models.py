@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from thinfile.functions.numeric import clip
 from thinfile.models import segments, training
 from thinfile.models.model import RiskModel, load_bundle
+from thinfile.models.training import BEHAVIOR_BOOSTING, Boosting, Forest
 from thinfile.operators.encoding import BEHAVIOR_ENCODING, Encoding
 from thinfile.operators.labels import LABEL, borrower_outcomes
 from thinfile.operators.splits import TEST_SHARE, TRAIN, rows_of, stratified_split
@@ -28,19 +29,23 @@ def _with_outcomes(tables: Store, features: DataFrame, how: str = "inner") -> Da
     return checkpoint(features.join(borrower_outcomes(tables.read("loan_book")), "user_id", how))
 
 
-def _boosted_on(examples: DataFrame, label: str, label_source: str) -> Callable[[], RiskModel]:
+def _boosted_on(examples: DataFrame, label: str, label_source: str, boosting: Boosting) -> Callable[[], RiskModel]:
     """A fit, still to be run, on the training rows that have a value in the column ``label``."""
     train = rows_of(examples, TRAIN).withColumn(LABEL, F.col(label))
-    return partial(training.fit_model, train, BEHAVIOR_ENCODING, training.LIGHT_BOOSTING, label_source=label_source)
+    return partial(training.fit_model, train, BEHAVIOR_ENCODING, boosting, label_source=label_source)
 
 
 def train_random_forest(
-    spark: SparkSession, source: str, output: str | None = None, test_share: float = TEST_SHARE
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    test_share: float = TEST_SHARE,
+    forest: Forest = Forest(),
 ) -> DataFrame:
     """Train a class-balanced forest on borrowers with a closed loan, into a new numbered folder ``forest_results``."""
     tables = Store(spark, source)
     examples = stratified_split(_with_outcomes(tables, borrower_features(tables)), test_share)
-    run = TrainingRun.fit(examples, BEHAVIOR_ENCODING, [training.Forest()], label_source="observed")
+    run = TrainingRun.fit(examples, BEHAVIOR_ENCODING, [forest], label_source="observed")
     return run.evaluate().save(output, "forest_results").predictions().select(*PREDICTIONS)
 
 
@@ -49,7 +54,7 @@ def train_boosted_trees_wide(
     source: str,
     output: str | None = None,
     test_share: float = TEST_SHARE,
-    trees: int = training.Boosting.trees,
+    boosting: Boosting = Boosting(),
 ) -> DataFrame:
     """Train boosted trees on the behaviour and time-series features of borrowers with a closed loan.
 
@@ -60,20 +65,22 @@ def train_boosted_trees_wide(
     series = series.drop(*PROFILE_COLUMNS[1:]).withColumnRenamed("debt_burden_ratio", "instalment_burden")
     encoding = Encoding([*BEHAVIOR_ENCODING.numeric, *series.columns[1:]], BEHAVIOR_ENCODING.levels)
     examples = stratified_split(_with_outcomes(tables, borrower_features(tables).join(series, "user_id")), test_share)
-    run = TrainingRun.fit(examples, encoding, [training.Boosting(trees)], label_source="observed")
+    run = TrainingRun.fit(examples, encoding, [boosting], label_source="observed")
     return run.evaluate().save(output, "wide_results").predictions().select(*PREDICTIONS)
 
 
-def model_bundle_reload(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def model_bundle_reload(
+    spark: SparkSession, source: str, output: str | None = None, forest: Forest = Forest()
+) -> DataFrame:
     """Prove the hand-over from training to scoring: every borrower's score from a fitted forest and from its bundle.
 
     The forest is saved twice under the name ``results``, to show that no bundle is overwritten. The second is loaded
     afresh and given the behaviour table unencoded and in reverse column order, so it must rely on its own manifest.
     """
-    tables, results, learner = Store(spark, source), Store(spark, output), training.Forest()
+    tables, results = Store(spark, source), Store(spark, output)
     borrowers = _with_outcomes(tables, borrower_features(tables), "left")
-    fitted = training.fit_estimator(rows_of(stratified_split(borrowers), TRAIN), BEHAVIOR_ENCODING, learner)
-    model = training.as_risk_model(spark, fitted, BEHAVIOR_ENCODING, learner, {"label_source": "observed"})
+    fitted = training.fit_estimator(rows_of(stratified_split(borrowers), TRAIN), BEHAVIOR_ENCODING, forest)
+    model = training.as_risk_model(spark, fitted, BEHAVIOR_ENCODING, forest, {"label_source": "observed"})
     for _ in range(2):
         bundle = results.numbered("results")
         model.save(bundle)
@@ -90,6 +97,7 @@ def train_semi_supervised(
     output: str | None = None,
     k: int = segments.CLUSTERS,
     test_share: float = TEST_SHARE,
+    boosting: Boosting = BEHAVIOR_BOOSTING,
 ) -> DataFrame:
     """Learn default from known outcomes, then again together with everyone else, labelled by their segment.
 
@@ -106,8 +114,8 @@ def train_semi_supervised(
     examples = observed.unionByName(inferred, allowMissingColumns=True)
     examples = checkpoint(examples.withColumn("any_label", F.coalesce(LABEL, "cluster_label")))
     fits = {
-        "final_prob": _boosted_on(examples, "any_label", "observed and segments"),
-        "foundation_prob": _boosted_on(examples, LABEL, "observed"),
+        "final_prob": _boosted_on(examples, "any_label", "observed and segments", boosting),
+        "foundation_prob": _boosted_on(examples, LABEL, "observed", boosting),
     }
     run = TrainingRun.of(examples, fits)
     run.models["foundation_prob"].save(results.numbered("foundation_model"))
@@ -117,7 +125,11 @@ def train_semi_supervised(
 
 
 def retrain_from_feedback(
-    spark: SparkSession, source: str, output: str | None = None, test_share: float = TEST_SHARE
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    test_share: float = TEST_SHARE,
+    boosting: Boosting = BEHAVIOR_BOOSTING,
 ) -> DataFrame:
     """Merge verified verdicts into the stored labels, and train once without and once with them.
 
@@ -128,8 +140,8 @@ def retrain_from_feedback(
     labelled = borrower_features(Store(spark, source)).join(apply_feedback(spark, source, results.location), "user_id")
     examples = stratified_split(checkpoint(labelled), test_share)
     fits = {
-        "new_prob": _boosted_on(examples, LABEL, "observed and feedback"),
-        "old_prob": _boosted_on(examples, "previous_default", "observed"),
+        "new_prob": _boosted_on(examples, LABEL, "observed and feedback", boosting),
+        "old_prob": _boosted_on(examples, "previous_default", "observed", boosting),
     }
     run = TrainingRun.of(examples, fits)
     run.models["old_prob"].save(results.numbered("feedback_model"))

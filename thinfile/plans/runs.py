@@ -50,10 +50,12 @@ class TrainingRun:
         return cls(models, checkpoint(examples), next(iter(models)))
 
     @classmethod
-    def fit(cls, examples: DataFrame, encoding: Encoding, learners: Sequence[Learner], **notes) -> "TrainingRun":
-        """Fit each learner on the training split, under its own name."""
+    def fit(
+        cls, examples: DataFrame, encoding: Encoding, learners: Sequence[Learner], key: str = "user_id", **notes
+    ) -> "TrainingRun":
+        """Fit each learner on the training split, which has one row per ``key``, under the learner's name."""
         train = rows_of(examples, TRAIN)
-        return cls.of(examples, {one.name: partial(fit_model, train, encoding, one, **notes) for one in learners})
+        return cls.of(examples, {one.name: partial(fit_model, train, encoding, one, key, **notes) for one in learners})
 
     def evaluate(self, split: str = TEST, choose: bool = True) -> "TrainingRun":
         """Report every model's metrics on a held-out split and, if ``choose``, choose the one with the highest AUC."""

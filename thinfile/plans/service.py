@@ -7,7 +7,7 @@ from thinfile.functions.bands import AGE_GROUPS
 from thinfile.functions.decisions import predicted_class
 from thinfile.functions.numeric import named
 from thinfile.models.model import load_bundle
-from thinfile.models.training import LIGHT_BOOSTING, fit_model
+from thinfile.models.training import BEHAVIOR_BOOSTING, Boosting, fit_model
 from thinfile.operators import applications, indicators, scorecards
 from thinfile.operators.encoding import Encoding
 from thinfile.operators.labels import LABEL, borrower_outcomes
@@ -24,7 +24,9 @@ DERIVED = ("age_group", *RISKS)
 ENCODING = Encoding((*FIELDS, *RISKS), {"age_group": AGE_GROUPS})
 
 
-def fit_service_model(spark: SparkSession, source: str, output: str | None = None) -> str:
+def fit_service_model(
+    spark: SparkSession, source: str, output: str | None = None, boosting: Boosting = BEHAVIOR_BOOSTING
+) -> str:
     """Train the service's model on all borrowers with a closed loan, into a new numbered folder ``service_results``.
 
     Their debt burden and repayment rates come from the ledger, as in the compact scorecard. Returns the folder.
@@ -33,7 +35,7 @@ def fit_service_model(spark: SparkSession, source: str, output: str | None = Non
     borrowers = tables.read("credit_data").join(borrower_outcomes(tables.read("loan_book")), "user_id")
     figures = indicators.compact_indicators(indicators.with_totals(borrowers, categorized_ledger(tables)))
     examples = checkpoint(scorecards.service_features(figures.select("user_id", LABEL, *FIELDS)))
-    model = fit_model(examples, ENCODING, LIGHT_BOOSTING, label_source="observed")
+    model = fit_model(examples, ENCODING, boosting, label_source="observed")
     bundle = Store(spark, output).numbered("service_results")
     model.save(bundle)
     return bundle.location
@@ -63,8 +65,10 @@ def answer_service_requests(spark: SparkSession, requests: str, model: str, outp
     return decisions.select("application_id", "error", *DERIVED, "response.*")
 
 
-def score_service_requests(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def score_service_requests(
+    spark: SparkSession, source: str, output: str | None = None, boosting: Boosting = BEHAVIOR_BOOSTING
+) -> DataFrame:
     """Train and save the service's model, then answer the stored requests of the channel 'service'."""
     results = Store(spark, output)
-    model = fit_service_model(spark, source, results.location)
+    model = fit_service_model(spark, source, results.location, boosting)
     return answer_service_requests(spark, Store(spark, source).locate("loan_applications"), model, results.location)
