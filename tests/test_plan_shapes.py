@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from thinfile.plans import evaluation, features, monitoring, scorecards, scoring, series, statements
+from thinfile.sources.store import Store
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -62,3 +64,19 @@ def test_unused_windows_and_columns_are_dropped(plan_of):
 @pytest.mark.parametrize("job", [features.detect_income_gaps, features.cohort_income_transactions])
 def test_filters_reach_the_scan(plan_of, job):
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(txn_type,CREDIT\)", plan_of(job, "formatted"))
+
+
+@pytest.mark.parametrize(
+    "job", [features.behavior_features_gaps, features.cohort_income_transactions, evaluation.scorecard_backtest]
+)
+def test_the_ledger_is_read_once(spark, odd, monkeypatch, job):
+    rows_read, read = spark.sparkContext.accumulator(0), Store.read
+    counted = F.udf(lambda: rows_read.add(1) or True, "boolean").asNondeterministic()
+
+    def counting_read(tables, name):
+        return read(tables, name).where(counted()) if name == "upi_transactions" else read(tables, name)
+
+    ledger_rows = Store(spark, odd).read("upi_transactions").count()
+    monkeypatch.setattr(Store, "read", counting_read)
+    job(spark, odd).collect()
+    assert rows_read.value == ledger_rows

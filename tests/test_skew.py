@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, by_key
 from thinfile.errors import InvalidInputError
 from thinfile.operators import joins, splits
-from thinfile.operators.ranking import rank_within
+from thinfile.operators.ranking import exact_quantiles, rank_within
 from thinfile.plans import labelling
 
 
@@ -43,6 +43,11 @@ def test_identical_hot_rows_are_spread_over_tasks(facts, lookup, key):
     assert share_in_busiest_task(joins.lookup_join(facts, lookup, "key", "left")) < 0.4
 
 
+def test_only_keys_with_many_rows_are_hot(spark, facts):
+    assert joins.hot_keys(facts, "key") == [7]
+    assert joins.hot_keys(spark.range(0, 1_003, 1, 8), "id") == []
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_a_dictionary_is_broadcast_only_while_it_is_small(facts, lookup, monkeypatch, capsys):
     results = []
@@ -65,6 +70,14 @@ def test_ranks_continue_across_ranges(spark):
         assert {row.group_total for row in members} == {sum(row.n for row in members)}
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_deciles_are_exact_across_ranges_and_ties(spark):
+    rows = spark.range(1_237).select((F.col("id") % 2).alias("g"), F.greatest(F.hash("id") % 500, F.lit(0)).alias("x"))
+    values = [sorted(row.x for row in rows.collect() if row.g == group) for group in (0, 1)]
+    expected = {(g, own[-(-k * len(own) // 10) - 1]) for g, own in enumerate(values) for k in range(1, 10)}
+    assert sorted(exact_quantiles(rows, "g", "x", 10).collect()) == sorted(expected)
+
+
 def labelled(spark, rows, partitions):
     label = F.when(F.col("id") % 11 == 0, None).otherwise((F.col("id") % 7 == 0).cast("int"))
     return spark.range(0, rows, 1, partitions).select(F.col("id").alias("user_id"), label.alias("loan_default"))

@@ -1,7 +1,7 @@
 """Statement jobs: files, personal data and outside classifiers. The holder and account are made up for the tests."""
 
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -139,6 +139,39 @@ def test_text_files_keep_every_character_but_form_feeds(spark, tmp_path):
     assert failure.path.endswith("3.txt") and failure.error == "not valid UTF-8"
 
 
+def test_empty_and_hidden_files_get_a_row(spark, tmp_path):
+    (tmp_path / "in" / "a b%" / "user-7").mkdir(parents=True)
+    files = {"1.txt": "x", "2.txt": "", "_3.txt": "x", "a b%/user-7/4.txt": "", "a b%/user-7/.5.txt": "x"}
+    for name, content in {**files, "a b%/6.txt": "y", "_SUCCESS": ""}.items():
+        (tmp_path / "in" / name).write_text(content)
+    found = statements.read_statement_files(spark, tmp_path / "in", tmp_path / "out")
+    assert sorted(row[:2] for row in found.where("NOT failed").collect()) == [(1, "x"), (2, ""), (4, ""), (6, "y")]
+    failures = Store(spark, tmp_path / "out").read("failed_files").collect()
+    assert sorted(row.path[-6:] for row in failures) == [".5.txt", "_3.txt"] and found.count() == 6
+
+
+def test_overlapping_statements_count_once_in_whatever_order_they_are_loaded(spark, tmp_path):
+    tea, pay = "03-01-2025 Kettle 5.00 - 95.00\n", "04-02-2025 Salary Credit 1.00 50.00 144.00\n"
+    uploads = [(1, 7, 2, tea * 3 + pay), (2, 7, 1, "top\n" + tea * 2), (3, 8, 1, tea), (4, None, 1, tea), (5, 7, 1, "")]
+    rows = [
+        {"statement_id": number, "user_id": user, "uploaded_at": datetime(2025, 3, day), "pages": [text]}
+        for number, user, day, text in uploads
+    ]
+    for number, batch in enumerate([rows[:1], rows, rows[1:4]]):
+        source = write_tables(tmp_path / str(number), bank_statements=batch, merchant_categories=odd_tables.TAXONOMY)
+        ledger = statements.statements_to_ledger(spark, source, tmp_path / "out", tmp_path / "private")
+    assert sorted(ledger.select("statement_id", "line_no", "txn_type", "category", "amount", "uploads").collect()) == [
+        (1, 3, "DEBIT", "food", 5, 1),
+        (1, 4, "CREDIT", "income", 50, 1),
+        (1, 4, "DEBIT", "income", 1, 1),
+        (2, 2, "DEBIT", "food", 5, 2),
+        (2, 3, "DEBIT", "food", 5, 2),
+        (3, 1, "DEBIT", "food", 5, 1),
+    ]
+    unmerged = Store(spark, tmp_path / "out").read("unmerged_statements")
+    assert sorted(unmerged.collect()) == [(4, "no uploader"), (5, "no dated line")]
+
+
 def test_uploaded_files_go_through_an_extractor_to_explained_decisions(spark, odd, tmp_path):
     (tmp_path / "in/user-10").mkdir(parents=True)
     (tmp_path / "in/user-10/march.PDF").write_bytes(STATEMENT.encode("utf-16"))

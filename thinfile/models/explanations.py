@@ -23,6 +23,20 @@ def by_feature(explained: DataFrame, features: Sequence[str], *keep: Column | st
     return rows.withColumns(values).drop("_index", "feature_values")
 
 
+def ranked_shifts(features: Sequence[str], then: Column, now: Column) -> Column:
+    """From two explanations of one borrower, each feature's values and the ``shift`` of its contribution.
+
+    The array runs from the largest rise down. Shifts that are equal to nine decimals go by the feature's name.
+    """
+
+    def entry(feature: Column, index: Column) -> Column:
+        shift = now["contributions"][index] - then["contributions"][index]
+        values = {"value_then": then["feature_values"][index], "value_now": now["feature_values"][index]}
+        return F.struct(*named({"order": -F.round(shift, 9), "feature": feature, **values, "shift": shift}))
+
+    return F.transform(F.sort_array(F.transform(F.lit(list(features)), entry)), lambda one: one.dropFields("order"))
+
+
 def contribution_map(features: Sequence[str]) -> Column:
     """A row's contributions by feature name."""
     return F.map_from_arrays(F.lit(list(features)), "contributions")

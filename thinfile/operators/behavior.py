@@ -17,6 +17,7 @@ from thinfile.operators.joins import attach_features
 from thinfile.operators.ledger import in_category, is_credit, is_debit, month_count, observed_months, with_paise
 from thinfile.operators.ranking import total_before
 from thinfile.schemas import BEHAVIOR_FEATURES, PROFILE_COLUMNS
+from thinfile.session import checkpoint
 
 # Ledger descriptions that are earned income.
 WAGE_DESCRIPTIONS = ("Salary Credit", "Business Payout")
@@ -82,14 +83,14 @@ def _is_wage() -> Column:
 
 
 def _monthly_wages(ledger: DataFrame, **others: Column) -> DataFrame:
-    """Wages and leave per user and month, beside the ``calendar`` of months in which anybody had wages."""
+    """Wages and leave per user and month, stored, beside the ``calendar`` of months in which anybody had wages."""
     wages = {
         "wage_paise": sum_paise(_is_wage()),
         "has_wage": F.bool_or(_is_wage()),
         "on_leave": F.bool_or(F.col("on_maternity_leave").eqNullSafe(1)),
     }
-    monthly = with_paise(ledger).groupBy("user_id", "month_no").agg(*named(wages | others))
-    return monthly.withColumn("calendar", observed_months(ledger.where(_is_wage())))
+    monthly = checkpoint(with_paise(ledger).groupBy("user_id", "month_no").agg(*named(wages | others)))
+    return monthly.withColumn("calendar", observed_months(monthly.where("has_wage")))
 
 
 def _leave_months() -> Column:
@@ -139,9 +140,9 @@ def _features() -> dict[str, Column]:
     }
 
 
-def monthly_activity(categorized: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
+def monthly_activity(categorized: DataFrame, keys: Sequence[str] = ("user_id",), **others: Column) -> DataFrame:
     """Sums and counts per key and month. Those of separate loads add up exactly to those of the whole ledger."""
-    return with_paise(categorized).groupBy(*keys, "month_no").agg(*named(_flows()))
+    return with_paise(categorized).groupBy(*keys, "month_no").agg(*named(_flows() | others))
 
 
 def activity_features(activity: DataFrame, months: Column | None, keys: Sequence[str] = ("user_id",)) -> DataFrame:
@@ -160,25 +161,47 @@ def paid_month_features(categorized: DataFrame) -> DataFrame:
     return activity_features(monthly_activity(categorized), month_count(categorized))
 
 
-def gap_features(categorized: DataFrame, excuse_leave: bool = False) -> DataFrame:
-    """The behaviour features of every ledger user, penalising months without wages and spending without income.
-
-    Wages are judged over every month in which anybody had some, less the user's recorded leave if that is excused.
-    """
+def _strict_features(monthly: DataFrame, excuse_leave: bool) -> DataFrame:
     consistency = _wage_consistency(excuse_leave).alias("wage_consistency")
-    sums = _monthly_wages(categorized, **_flows()).groupBy("user_id").agg(consistency, *_summed_terms())
+    sums, lenient = monthly.groupBy("user_id").agg(consistency, *_summed_terms()), _features()
     features = {
-        **_features(),
+        **lenient,
         "income_consistency_score": F.col("wage_consistency"),
         "debt_burden_ratio": F.least(soft_ratio(rupees("debits"), rupees("credits")), F.lit(MAX_DEBT_BURDEN)),
+        "paid_month_score": lenient["income_consistency_score"],
     }
-    return sums.withColumn("months", month_count(categorized)).select("user_id", *named(features))
+    return sums.withColumn("months", month_count(monthly)).select("user_id", *named(features))
+
+
+def gap_features(categorized: DataFrame, excuse_leave: bool = False) -> DataFrame:
+    """The behaviour features of every ledger user, penalising months without wages and spending without income.
+
+    Wages are judged over every month in which anybody had some, less the user's recorded leave if that is excused.
+    """
+    return _strict_features(_monthly_wages(categorized, **_flows()), excuse_leave).drop("paid_month_score")
+
+
+def features_at_start(categorized: DataFrame, starts: DataFrame, known_from: Column) -> DataFrame:
+    """For distinct pairs of ``user_id`` and ``start_month``: the features from only the rows known by that month.
+
+    ``known_from`` is the first start month for which a ledger row counts. Averages divide by ``history_months``, the
+    months of which anybody's rows are known by then.
+    """
+    keys, start = ["user_id", "start_month"], F.col("start_month")
+    activity = checkpoint(monthly_activity(categorized.withColumn("known_from", known_from), ["user_id", "known_from"]))
+    openings = activity.groupBy("month_no").agg(F.min("known_from").alias("first")).agg(F.collect_list("first"))
+    months = F.size(F.filter(F.lit(openings.first()[0]).cast("array<long>"), lambda first: first <= start))
+    known = starts.join(activity, "user_id").where(F.col("known_from") <= start)
+    monthly = known.groupBy(*keys, "month_no").agg(*(F.sum(name).alias(name) for name in _flows()))
+    features = activity_features(monthly, months, keys).drop("months")
+    return attach_features(starts.withColumn("history_months", months), features, keys=keys)
 
 
 def running_features(activity: DataFrame, users: DataFrame, calendar: Column) -> DataFrame:
     """Each of ``users`` with their behaviour features as they stood after each month of the array ``calendar``."""
     # Neither side has more than one row per user and month, so the join's shuffle by user also serves the window.
     by_month = F.map_from_entries(F.collect_list(F.struct("month_no", F.struct(*named(_monthly_terms())))))
+    activity = activity.join(users.select("user_id"), "user_id", "left_semi")
     histories = users.join(activity.groupBy("user_id").agg(by_month.alias("_terms")), "user_id", "left")
     months = histories.withColumn("_calendar", calendar).withColumn("month_no", F.explode("_calendar"))
     terms = months.select(*users.columns, "month_no", F.try_element_at("_terms", "month_no").alias("_terms"))
@@ -205,18 +228,13 @@ def leave_fair_consistency(profiles: DataFrame, ledger: DataFrame) -> DataFrame:
     return attach_features(profiles.select("user_id"), scores)
 
 
-def income_gaps(profiles: DataFrame, ledger: DataFrame, min_run: int = LEAVE_RUN) -> DataFrame:
-    """Each profile's longest run of credits of 0, in order of month and amount, and whether it suggests leave.
-
-    Within a month the zeros come first, so a month is described by its zeros and by whether another credit follows
-    them. The window runs over these monthly rows and never over a user's single credits.
-    """
+def _zero_credits() -> dict[str, Column]:
     is_zero = F.col("amount").eqNullSafe(0)
-    monthly = (
-        ledger.where(is_credit())
-        .groupBy("user_id", "month_no")
-        .agg(F.count_if(is_zero).alias("zeros"), F.bool_or(~is_zero).cast("int").alias("ends_run"))
-    )
+    ends_run = (F.count_if(is_credit() & ~is_zero) > 0).cast("int")
+    return {"zeros": F.count_if(is_credit() & is_zero), "ends_run": ends_run}
+
+
+def _zero_runs(profiles: DataFrame, monthly: DataFrame, min_run: int) -> DataFrame:
     runs = (
         monthly.withColumn("run", total_before("ends_run", ["user_id"], "month_no"))
         .groupBy("user_id", "run")
@@ -225,3 +243,28 @@ def income_gaps(profiles: DataFrame, ledger: DataFrame, min_run: int = LEAVE_RUN
     longest = runs.groupBy("user_id").agg(F.max("length").alias("longest_zero_run"))
     gaps = attach_features(profiles.select("user_id"), longest)
     return gaps.withColumn("leave_inferred", F.col("longest_zero_run") >= min_run)
+
+
+def income_gaps(profiles: DataFrame, ledger: DataFrame, min_run: int = LEAVE_RUN) -> DataFrame:
+    """Each profile's longest run of credits of 0, in order of month and amount, and whether it suggests leave.
+
+    Within a month the zeros come first, so a month is described by its zeros and by whether another credit follows
+    them. The window runs over these monthly rows and never over a user's single credits.
+    """
+    monthly = ledger.where(is_credit()).groupBy("user_id", "month_no").agg(*named(_zero_credits()))
+    return _zero_runs(profiles, monthly, min_run)
+
+
+def inferred_leave_table(profiles: DataFrame, categorized: DataFrame, cohort: str, min_run: int) -> DataFrame:
+    """The strict behaviour table, except that profiles of ``cohort`` with inferred leave are judged on paid months.
+
+    Recorded leave plays no part. The table also has ``leave_inferred`` and the ``strict_score`` that was replaced.
+    """
+    monthly = _monthly_wages(categorized.withColumn("on_maternity_leave", F.lit(0)), **_flows(), **_zero_credits())
+    strict = attach_features(profiles.select(*PROFILE_COLUMNS).fillna(0), _strict_features(monthly, excuse_leave=False))
+    flagged = strict.join(_zero_runs(profiles.where(cohort), monthly, min_run), "user_id", "left")
+    score, on_leave = F.col("income_consistency_score"), F.col("leave_inferred").eqNullSafe(True)
+    fair = F.when(on_leave, F.col("paid_month_score")).otherwise(score)
+    table = flagged.withColumns({"leave_inferred": on_leave, "strict_score": score, "income_consistency_score": fair})
+    behavior_score = BehaviorWeights().score().alias("behavior_score")
+    return table.select(*PROFILE_COLUMNS, *BEHAVIOR_FEATURES, behavior_score, "leave_inferred", "strict_score")

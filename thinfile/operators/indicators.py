@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from thinfile.errors import InvalidInputError
 from thinfile.functions.bands import bucketize, risk_band
-from thinfile.functions.money import sum_rupees
+from thinfile.functions.money import rupees, sum_paise
 from thinfile.functions.numeric import named, ratio_or_zero, total
 from thinfile.operators.joins import attach_features
 from thinfile.operators.ledger import MONTHS_PER_YEAR, in_category, is_credit, is_debit, with_paise
@@ -22,9 +22,8 @@ SPENDING_TIERS = {"ott_spending_tier": "ott", "food_delivery_tier": "food", "rid
 UNIFORM_TIER_EDGES = (-math.inf, 0.99, 400, math.inf)
 CATEGORY_TIER_EDGES = {"ott": (400, 1000), "food": (1000, 5000), "ride_hailing": (500, 2000)}
 
-
-def _has_row(description: str) -> Column:
-    return F.bool_or(F.col("description").eqNullSafe(description)).cast("int")
+_SUMMED_CATEGORIES = ("loan_emi", "skill_spend", *SPENDING_TIERS.values())
+_BILLS = {f"bill_{number}_rows": bill for number, bill in enumerate(HOUSEHOLD_BILLS)}
 
 
 def _monthly_spend(category: str, months: int) -> Column:
@@ -33,20 +32,40 @@ def _monthly_spend(category: str, months: int) -> Column:
     return F.col(f"{category}_total") / months
 
 
+def additive_totals() -> dict[str, Column]:
+    """The aggregates behind both scorecards. Those of a user's months add up exactly to those of the user."""
+    counted = {**_BILLS, "bnpl_rows": "BNPL Repayment", "utility_rows": "Utility Bill"}
+    return {
+        "credit_paise": sum_paise(is_credit()),
+        "debit_paise": sum_paise(is_debit()),
+        **{f"{category}_paise": sum_paise(in_category(category)) for category in _SUMMED_CATEGORIES},
+        **{name: F.count_if(F.col("description") == description) for name, description in counted.items()},
+    }
+
+
+def _attach_totals(profiles: DataFrame, sums: DataFrame, steadiness: Column) -> DataFrame:
+    totals = {
+        **{f"{name}_total": rupees(f"{name}_paise") for name in ("credit", "debit", *_SUMMED_CATEGORIES)},
+        "credit_steadiness": steadiness,
+        "bills_paid": total((F.col(name) > 0).cast("int") for name in _BILLS),
+        "pays_bnpl": (F.col("bnpl_rows") > 0).cast("int"),
+        "pays_utility": (F.col("utility_rows") > 0).cast("int"),
+    }
+    return attach_features(profiles, sums.select("user_id", *named(totals)))
+
+
 def with_totals(profiles: DataFrame, categorized: DataFrame) -> DataFrame:
     """Add to each profile all that either scorecard needs, as 0 without ledger rows. Unused totals cost nothing."""
     credit = F.when(is_credit(), F.col("amount"))
-    categories = ("loan_emi", "skill_spend", *SPENDING_TIERS.values())
-    totals = {
-        "credit_total": sum_rupees(is_credit()),
-        "debit_total": sum_rupees(is_debit()),
-        **{f"{category}_total": sum_rupees(in_category(category)) for category in categories},
-        "credit_steadiness": 1 - F.try_divide(F.stddev_samp(credit), F.avg(credit)),
-        "bills_paid": total(_has_row(bill) for bill in HOUSEHOLD_BILLS),
-        "pays_bnpl": _has_row("BNPL Repayment"),
-        "pays_utility": _has_row("Utility Bill"),
-    }
-    return attach_features(profiles, with_paise(categorized).groupBy("user_id").agg(*named(totals)))
+    steadiness = (1 - F.try_divide(F.stddev_samp(credit), F.avg(credit))).alias("steadiness")
+    sums = with_paise(categorized).groupBy("user_id").agg(*named(additive_totals()), steadiness)
+    return _attach_totals(profiles, sums, F.col("steadiness"))
+
+
+def with_monthly_totals(profiles: DataFrame, monthly: DataFrame) -> DataFrame:
+    """As ``with_totals``, from monthly ``additive_totals``. The steadiness of credits, which scores no points, is 0."""
+    sums = monthly.groupBy("user_id").agg(*(F.sum(name).alias(name) for name in additive_totals()))
+    return _attach_totals(profiles, sums, F.lit(0.0))
 
 
 def full_indicators(totals: DataFrame, months: int = MONTHS_PER_YEAR) -> DataFrame:

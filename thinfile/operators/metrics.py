@@ -124,6 +124,13 @@ def roc_auc(scored: DataFrame, scores: Scores) -> DataFrame:
     return models.select("model_name", "defaults", "repaid", _share_of_pairs_won().alias("auc"))
 
 
+def roc_auc_by(scored: DataFrame, score: Column, group: Sequence[str]) -> DataFrame:
+    """The exact ``auc`` within each group that has labelled rows, counted in ranges as by ``roc_auc``."""
+    points = scored.where(is_known(LABEL)).select(*group, LABEL, score.alias("score")).dropna(subset="score")
+    ranges = _merge_ordered(in_ranges(_tied_runs(points, group), *group, "score"), [*group, RANGE], "score")
+    return _merge_ordered(ranges, group, RANGE).select(*group, _share_of_pairs_won().alias("auc"))
+
+
 def roc_auc_approx(scored: DataFrame, score: str, by: str) -> DataFrame:
     """Per value of ``by``, exact class sizes and the AUC within 0.002, from one pass that shuffles only sketches.
 

@@ -9,6 +9,7 @@ from thinfile.functions.numeric import named, soft_ratio
 from thinfile.operators.joins import dictionary_join
 from thinfile.operators.reshape import stacked
 from thinfile.schemas import LEDGER_CATEGORIES
+from thinfile.session import checkpoint
 
 BENCHMARKED = ("shopping", "medical")
 PERCENTILES = (10, 25, 50, 75, 90, 99)
@@ -28,7 +29,7 @@ def peer_benchmark(users: DataFrame, by: str = "income_tier", categories: Sequen
         f"{name}_spend_vs_peer_ratio": soft_ratio(f"{name}_spend_pct_of_income", f"peer_avg_{name}_pct")
         for name in categories
     }
-    joined = dictionary_join(users, users.groupBy(by).agg(*named(means)), by)
+    joined = dictionary_join(users, checkpoint(users.groupBy(by).agg(*named(means))), by)
     return joined.select(*users.columns, *means, *named(ratios))
 
 

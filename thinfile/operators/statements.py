@@ -1,6 +1,6 @@
 """From the text of bank statements to transactions, behaviour features and the holder's personal data."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thinfile.functions.dates import month_index, statement_date
@@ -46,12 +46,12 @@ def extract_pii(statements: DataFrame) -> DataFrame:
     return distinct.agg(F.min("statement_id").alias("statement_id")).select("statement_id", "pii_id", *fields)
 
 
-def parse_transactions(statements: DataFrame) -> DataFrame:
+def parse_transactions(statements: DataFrame, *keep: str) -> DataFrame:
     """One row per line that starts with a date, without payment identifiers. Cells that cannot be read are null."""
     # Splitting inside the generator does it once per line, even if later filters are pushed down to here.
     lines = F.split(statement_text(), "\n")
     tokenized = F.transform(lines, lambda line: F.when(line.rlike(TRANSACTION_LINE), words(line)))
-    rows = statements.select("statement_id", F.posexplode(tokenized).alias("index", "tokens"))
+    rows = statements.select("statement_id", *keep, F.posexplode(tokenized).alias("index", "tokens"))
     tokens, width = F.col("tokens"), len(AMOUNT_COLUMNS)
     narration_words = F.size(tokens) - 1 - width
     narration = F.array_join(F.slice(tokens, 2, F.greatest(narration_words, F.lit(0))), " ")
@@ -61,6 +61,7 @@ def parse_transactions(statements: DataFrame) -> DataFrame:
     }
     return rows.where(tokens.isNotNull()).select(
         "statement_id",
+        *keep,
         (F.col("index") + 1).alias("line_no"),
         statement_date(F.get(tokens, 0)).alias("txn_date"),
         scrub_description(narration).alias("description"),
@@ -68,10 +69,37 @@ def parse_transactions(statements: DataFrame) -> DataFrame:
     )
 
 
+def _sides() -> Column:
+    return stacked("txn_type", {CREDIT: {"amount": F.col("deposit")}, DEBIT: {"amount": F.col("withdrawal")}})
+
+
+def identified_lines(statements: DataFrame) -> DataFrame:
+    """The dated lines of statements with an uploader, under a ``line_id`` that any statement with that line gives.
+
+    Equal lines within one statement are real repeats, so the id also counts which of them a line is.
+    """
+    lines = parse_transactions(statements, "user_id", "uploaded_at").dropna(subset=["user_id", "txn_date"])
+    # Adding 0 turns a printed -0.00 into the zero that it equals.
+    lines = lines.withColumns({name: F.col(name) + 0.0 for name in AMOUNT_COLUMNS})
+    content = ("user_id", "txn_date", "description", *AMOUNT_COLUMNS)
+    occurrence = F.row_number().over(Window.partitionBy("statement_id", *content).orderBy("line_no"))
+    return lines.withColumn("line_id", F.sha2(F.to_json(F.struct(*content, occurrence.alias("occurrence"))), 256))
+
+
+def merged_ledger(lines: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Each of the ``identified_lines`` once, from its earliest upload, as categorised credits and debits."""
+    order = ("uploaded_at", "statement_id")
+    earliest = F.min(F.struct(*order, *lines.drop("line_id", *order).columns)).alias("line")
+    kept = lines.groupBy("line_id").agg(earliest, F.count("*").alias("uploads")).select("line_id", "uploads", "line.*")
+    rows = categorize_by_keyword(kept, taxonomy).select("*", _sides()).where(F.col("amount") > 0)
+    dates = ("txn_date", month_index("txn_date").alias("month_index"))
+    names = ("line_id", "user_id", "statement_id", "line_no", "txn_type")
+    return rows.select(*names, *dates, "description", "category", "amount", "uploads")
+
+
 def as_ledger(transactions: DataFrame) -> DataFrame:
     """Dated, categorised transactions as ledger rows: a deposit is a credit and a withdrawal a debit."""
-    sides = stacked("txn_type", {CREDIT: {"amount": F.col("deposit")}, DEBIT: {"amount": F.col("withdrawal")}})
-    rows = transactions.select("statement_id", month_index("txn_date").alias("month_no"), "category", sides)
+    rows = transactions.select("statement_id", month_index("txn_date").alias("month_no"), "category", _sides())
     return rows.where(F.when(F.col("month_no").isNotNull(), F.col("amount") > 0))
 
 

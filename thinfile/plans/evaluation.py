@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from thinfile.functions.decisions import DECISION_THRESHOLD
 from thinfile.models.model import deployed_model
-from thinfile.operators import behavior, indicators, metrics, scorecards
+from thinfile.operators import behavior, indicators, ledger, metrics, scorecards
 from thinfile.operators.labels import LABEL, borrower_outcomes, labelled_rows
 from thinfile.plans.inputs import categorized_ledger
+from thinfile.session import checkpoint
 from thinfile.sources.store import Store
 
 APPROVAL_SCORE = {"origination": "origination_prob"}
@@ -49,13 +50,13 @@ def select_best_model(spark: SparkSession, source: str) -> DataFrame:
 def scorecard_backtest(spark: SparkSession, source: str) -> DataFrame:
     """The AUC of both scorecards, the behaviour score and the deployed model on borrowers with a closed loan."""
     tables = Store(spark, source)
-    ledger = categorized_ledger(tables)
+    monthly = checkpoint(behavior.monthly_activity(categorized_ledger(tables), **indicators.additive_totals()))
     outcomes = borrower_outcomes(tables.read("loan_book"))
     profiles = tables.read("credit_data").join(outcomes, "user_id")
-    totals = indicators.with_totals(profiles, ledger)
+    totals = indicators.with_monthly_totals(profiles, monthly)
     full = scorecards.full_scorecard(indicators.full_indicators(totals)).withColumnRenamed("total_risk", "full")
     by_rule = scorecards.compact_scorecard(indicators.compact_indicators(full))
-    features = behavior.behavior_table(profiles, behavior.paid_month_features(ledger))
+    features = behavior.behavior_table(profiles, behavior.activity_features(monthly, ledger.month_count(monthly)))
     both = features.join(by_rule.select("user_id", LABEL, "full", F.col("total_risk").alias("compact")), "user_id")
     scored = deployed_model(tables.read("model_trees")).score(both)
     scores = {"full": "full", "compact": "compact", "behavior": -F.col("behavior_score"), "model": "margin"}

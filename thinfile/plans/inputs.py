@@ -18,7 +18,6 @@ def ledger_panel(tables: Store) -> DataFrame:
     return ledger.monthly_panel(categorized_ledger(tables))
 
 
-def borrower_features(tables: Store, profiles: DataFrame | None = None) -> DataFrame:
-    """The behaviour table of all profiles, or of the given ones."""
-    profiles = tables.read("credit_data") if profiles is None else profiles
-    return behavior.behavior_table(profiles, behavior.paid_month_features(categorized_ledger(tables)))
+def borrower_features(tables: Store) -> DataFrame:
+    """The behaviour table of all profiles."""
+    return behavior.behavior_table(tables.read("credit_data"), behavior.paid_month_features(categorized_ledger(tables)))

@@ -3,12 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thinfile.models.model import deployed_model
+from thinfile.models.explanations import ranked_shifts
+from thinfile.models.model import deployed_model, load_model
 from thinfile.operators import behavior, drift, ledger
-from thinfile.plans.inputs import borrower_features, categorized_ledger
+from thinfile.operators.joins import lookup_join
+from thinfile.plans.inputs import categorized_ledger
+from thinfile.schemas import BEHAVIOR_FEATURES
+from thinfile.session import checkpoint
 from thinfile.sources.store import Store
 
 
+def _monitored_borrowers(tables: Store, loans: DataFrame) -> DataFrame:
+    """The behaviour table of the profiles with one of ``loans``. The month count is still that of the whole ledger."""
+    profiles, categorized = drift.monitored_profiles(tables.read("credit_data"), loans), categorized_ledger(tables)
+    activity = behavior.monthly_activity(categorized).join(profiles.select("user_id"), "user_id", "left_semi")
+    return behavior.behavior_table(profiles, behavior.activity_features(activity, ledger.month_count(categorized)))
+
+
 def risk_drift(
     spark: SparkSession, source: str, output: str | None = None, threshold: float = drift.DRIFT_THRESHOLD
 ) -> DataFrame:
@@ -18,8 +29,7 @@ def risk_drift(
     """
     tables, results = Store(spark, source), Store(spark, output)
     loans = drift.open_loans(tables.read("loan_book"))
-    borrowers = borrower_features(tables, drift.monitored_profiles(tables.read("credit_data"), loans))
-    scored = deployed_model(tables.read("model_trees")).score(borrowers)
+    scored = deployed_model(tables.read("model_trees")).score(_monitored_borrowers(tables, loans))
     drifted = results.replace("loan_scores", drift.loan_drift(loans, scored, threshold))
     results.replace("alerts", drifted.where("alert").drop("alert"), "csv")
     return drifted
@@ -34,3 +44,41 @@ def risk_trajectory(spark: SparkSession, source: str, threshold: float = drift.D
     history = behavior.running_features(behavior.monthly_activity(categorized), profiles, calendar)
     scored = deployed_model(tables.read("model_trees")).score(history.where(F.col("month_no") >= F.col("first_month")))
     return drift.loan_trajectory(loans, scored, threshold)
+
+
+def explain_risk_alerts(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    model: str | None = None,
+    threshold: float = drift.DRIFT_THRESHOLD,
+) -> DataFrame:
+    """For each alerted loan, how far every feature has moved the model's log-odds since the loan's first month.
+
+    The score at approval only decides the alert. Replaces ``explained_alerts`` in ``output``, one row per loan with
+    its ranked ``reasons``, and returns one row per loan and feature.
+    """
+    tables = Store(spark, source)
+    risk_model = load_model(spark, model or tables.locate("model_trees"))
+    loans = drift.open_loans(tables.read("loan_book"))
+    borrowers = checkpoint(risk_model.score(_monitored_borrowers(tables, loans)))
+    drifted = drift.loan_drift(loans, borrowers, threshold)
+    alerts = checkpoint(loans.join(drifted.where("alert"), "loan_id", "left_semi"))
+    starts = alerts.select("user_id", "start_month").distinct()
+
+    explanation = F.struct("probability", "feature_values", "contributions")
+    now = risk_model.explain(borrowers.join(starts, "user_id", "left_semi")).withColumn("now", explanation)
+    earlier = behavior.features_at_start(categorized_ledger(tables), starts, F.col("month_no"))
+    both = risk_model.explain(now.drop(*BEHAVIOR_FEATURES).join(earlier, "user_id")).withColumn("then", explanation)
+    changes = both.select(
+        "user_id",
+        F.col("start_month").alias("since"),
+        F.col("then.probability").alias("prob_then"),
+        F.col("now.probability").alias("prob_now"),
+        ranked_shifts(risk_model.features, F.col("then"), F.col("now")).alias("reasons"),
+    )
+    explained = lookup_join(alerts, changes, "user_id").where(F.col("since") == F.col("start_month")).drop("since")
+    stored = Store(spark, output).replace("explained_alerts", explained)
+    rows = stored.select("*", F.posexplode("reasons").alias("index", "reason")).select("*", "reason.*")
+    columns = ("loan_id", "feature", "user_id", "prob_then", "prob_now", "value_then", "value_now", "shift")
+    return rows.select(*columns, (F.col("index") + 1).alias("rank_no"))

@@ -11,6 +11,7 @@ from thinfile.functions.numeric import named
 from thinfile.models.explanations import contribution_map
 from thinfile.models.model import RiskModel, load_model
 from thinfile.operators import categorization, statements
+from thinfile.operators.joins import rows_with_keys
 from thinfile.schemas import BEHAVIOR_FEATURES, STATEMENT_TRANSACTIONS, STATEMENTS
 from thinfile.session import checkpoint, concurrently
 from thinfile.sources.statement_files import PageExtractor, pdf_extractor, read_pages
@@ -20,6 +21,8 @@ PII_TABLE = "sensitive_info"
 CLEANED_TABLE = "cleaned_transactions"
 CATEGORIZED_TABLE = "categorized_transactions"
 REPLY_TABLE = "classifier_replies"
+LINES_TABLE = "statement_lines"
+LEDGER_TABLE = "statement_ledger"
 
 
 def pii_store(results: Store, pii_output: str | None) -> Store:
@@ -34,7 +37,8 @@ def record_pii(private: Store, uploads: DataFrame) -> None:
     """Append the personal data of those statement texts that ``sensitive_info`` does not hold yet, so never twice."""
     found = statements.extract_pii(uploads)
     if private.holds(PII_TABLE):
-        found = found.join(private.read(PII_TABLE), "pii_id", "left_anti").select(*found.columns)
+        known = rows_with_keys(private.read(PII_TABLE).select("pii_id"), checkpoint(found.select("pii_id")), "pii_id")
+        found = found.join(known, "pii_id", "left_anti").select(*found.columns)
     private.append(PII_TABLE, found)
 
 
@@ -166,6 +170,42 @@ def statement_to_score(
     return decisions.drop("uploaded_at", "base_value", "contributions")
 
 
+def statements_to_ledger(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    pii_output: str | None = None,
+    uploads: str | None = None,
+) -> DataFrame:
+    """Merge statements into one categorised ledger per borrower, in which overlapping uploads count once.
+
+    ``uploads`` is the path of the new statements, by default all in ``source``. Any batches, in any order or twice,
+    give the same ``statement_ledger`` in ``output``. Beside it, ``statement_lines`` has every upload's lines and
+    ``unmerged_statements`` those without an uploader or a dated line. Personal data goes to ``pii_output``.
+    """
+    tables, results = Store(spark, source), Store(spark, output)
+    private = pii_store(results, pii_output)
+    uploaded = read_path(spark, uploads or tables.locate("bank_statements"), STATEMENTS)
+    unseen = lines = checkpoint(statements.identified_lines(uploaded))
+    merged_ids = lines.select("statement_id").distinct()
+    if results.holds(LINES_TABLE):
+        seen = rows_with_keys(results.read(LINES_TABLE).select("statement_id"), merged_ids, "statement_id")
+        unseen = lines.join(seen.distinct(), "statement_id", "left_anti")
+    results.append(LINES_TABLE, unseen)
+
+    touched = results.read(LINES_TABLE).join(lines.select("line_id"), "line_id", "left_semi")
+    ledger = statements.merged_ledger(touched, tables.read("merchant_categories"))
+    problem = F.when(F.isnull("user_id"), "no uploader").otherwise("no dated line").alias("problem")
+    unmerged = uploaded.select("statement_id", problem).join(merged_ids, "statement_id", "left_anti")
+    writes = (
+        lambda: results.upsert(LEDGER_TABLE, ledger, ["line_id", "txn_type"]),
+        lambda: results.upsert("unmerged_statements", unmerged, ["statement_id"]),
+        lambda: record_pii(private, uploaded),
+    )
+    concurrently(spark, writes)
+    return results.read(LEDGER_TABLE).drop("line_id")
+
+
 def _store_pages(results: Store, files: DataFrame) -> DataFrame:
     # A scan takes only a few dozen small files per task, and would leave as many small files behind.
     pages = results.replace("bank_statements", files.hint("rebalance"))

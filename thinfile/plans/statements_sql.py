@@ -95,3 +95,20 @@ WITH uploads AS (
 SELECT uploads.*, if(months > 0, probability, NULL) AS probability, if(months > 0, prediction, NULL) AS prediction
 FROM uploads JOIN ({scores_sql(_MATRIX, "statement_id")}) USING (statement_id)
 """
+
+STATEMENTS_TO_LEDGER_SQL = f"""
+WITH lines AS (
+    SELECT parsed.*, user_id, uploaded_at, category, row_number() OVER (
+        PARTITION BY statement_id, txn_date, parsed.description, withdrawal, deposit, balance ORDER BY line_no) AS nth
+    FROM ({STATEMENT_INGEST_SQL}) parsed JOIN bank_statements USING (statement_id)
+    JOIN ({CATEGORIZE_BY_KEYWORD_SQL}) USING (statement_id, line_no)
+    WHERE txn_date IS NOT NULL AND user_id IS NOT NULL),
+kept AS (
+    SELECT *, count(*) OVER alike AS uploads FROM lines
+    WINDOW alike AS (PARTITION BY user_id, txn_date, description, withdrawal, deposit, balance, nth)
+    QUALIFY row_number() OVER (alike ORDER BY uploaded_at, statement_id) = 1)
+SELECT user_id, statement_id, line_no, txn_type, txn_date,
+       CAST(year(txn_date) * 12 + month(txn_date) AS INTEGER) AS month_index, description, category, amount, uploads
+FROM (SELECT *, unnest(['CREDIT', 'DEBIT']) AS txn_type, unnest([deposit, withdrawal]) AS amount FROM kept)
+WHERE amount > 0
+"""

@@ -68,6 +68,23 @@ def first_data_file(spark: SparkSession, folder: str) -> str | None:
     return None
 
 
+def hidden_files(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The files at any depth below ``folder`` whose names start with '_' or '.', which no Spark scan lists."""
+    for depth in itertools.count():
+        system, level = _resolve(spark, join(folder, *["*"] * depth))
+        if not system.globStatus(level):
+            return
+        matches = system.globStatus(level.suffix("/[_.]*")) or []
+        yield from (match.getPath().toString() for match in matches if match.isFile())
+
+
+def describe(spark: SparkSession, path: str) -> tuple[str, int]:
+    """A file's full path as Spark shows it, and when it was last changed, in milliseconds since 1970."""
+    system, location = _resolve(spark, path)
+    status = system.getFileStatus(location)
+    return status.getPath().toString(), status.getModificationTime()
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read one small JSON document, such as a manifest or a weights file."""
     system, location = _resolve(spark, path)
