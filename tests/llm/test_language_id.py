@@ -41,7 +41,8 @@ def test_held_out_accuracy(spark, medium):
 def test_scripts_whole_texts_and_odd_rows(spark):
     profiles = learn_languages(documents(spark, LESSONS, "lang"))
     assert profiles.languages == ("en", "hi", "ru")
-    cases = {"ДЕТИ ИГРАЮТ": "ru", "बच्चे खेल": "hi", "1 " * 100_000 + "the children": "en", "12 + 3!": "und", None: "und"}
+    cases = {"ДЕТИ ИГРАЮТ": "ru", "बच्चे खेल": "hi", "1 " * 100_000 + "the children": "en"}
+    cases |= {"12 + 3!": "und", None: "und"}
     docs = documents(spark, [(None, text) for text in [*cases, *ODD_TEXTS]]).withColumn("score", F.lit("old"))
     found = identify_languages(docs, profiles).collect()
     assert {row.text: row.lang_pred for row in found if row.text in cases} == cases

@@ -42,9 +42,9 @@ def is_close(distance: np.ndarray, total_size: np.ndarray, threshold: Fraction)
     return threshold.denominator * (total_size - distance) >= threshold.numerator * (total_size + distance)
 
 
-def block_count(tile_weight: int) -> Column:
+def block_count(tile_weight: int, weight: Column | str = "weight") -> Column:
     """Aggregate over the ``weight`` of members: their blocks. Powers of two cut groups of the same members alike."""
-    return F.pow(2, F.ceil(F.log2(F.ceil(F.sum("weight") / tile_weight)))).cast("int")
+    return F.pow(2, F.ceil(F.log2(F.ceil(F.sum(weight) / tile_weight)))).cast("int")
 
 
 def _own_block(blocks: str) -> Column:
@@ -68,7 +68,9 @@ def first_tiles(members: DataFrame) -> DataFrame:
 
 def remaining_tiles(members: DataFrame, tile_weight: int) -> DataFrame:
     """Like ``first_tiles``, but so that each of the stored ``members`` marked ``is_probe`` meets all of its group."""
-    probed = per_key(members.where("is_probe"), "group", block_count(tile_weight).alias("probe_blocks"))
+    members, probe_weight = members.drop("blocks"), F.when(F.col("is_probe"), F.col("weight"))
+    layout = [block_count(tile_weight).alias("blocks"), block_count(tile_weight, probe_weight).alias("probe_blocks")]
+    probed = per_key(members, "group", *layout).dropna()
     as_target = _places("probe_blocks", lambda block: F.xxhash64("group", block, _own_block("blocks")), F.lit(TARGET))
     as_probe = _places("blocks", lambda block: F.xxhash64("group", _own_block("probe_blocks"), block), F.lit(PROBE))
     places = F.when(F.col("is_probe"), F.concat(as_target, as_probe)).otherwise(as_target)

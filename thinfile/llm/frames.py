@@ -26,6 +26,7 @@ Columns = Mapping[str, object]
 StoreTable = Callable[[DataFrame], DataFrame]
 
 _ROW_BYTES = 64
+_ROWS_PER_FILE = 500_000
 _DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -118,6 +119,15 @@ def scratch_tables(spark: SparkSession) -> Iterator[StoreTable]:
                 spark.conf.unset(_DROP_FINISHED_SHUFFLES)
 
 
+def in_few_files(store: StoreTable, stored: DataFrame) -> StoreTable:
+    """A ``store`` for tables with a few numbers per row of ``stored``, whose files follow their size.
+
+    The session's shuffle partitions are chosen for the texts, and would scatter such a table over many tiny files.
+    """
+    files = max(stored.sparkSession.sparkContext.defaultParallelism, stored.count() // _ROWS_PER_FILE)
+    return lambda df: store(df.repartition(files))
+
+
 def per_key(df: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """``groupBy(key).agg(...)`` for joining back to a table in which a key may be hot.
 
@@ -157,10 +167,10 @@ def attach(docs: DataFrame, findings: DataFrame, derive: Callable[[Column], Colu
 
 def narrow_to(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
     """At least the documents with these ids. While the ids are few, this spares the other texts a shuffle."""
-    wanted = doc_ids.toDF("wanted").distinct()
-    if not fits_broadcast(wanted):
-        return docs
-    return docs.join(F.broadcast(wanted), docs["doc_id"].eqNullSafe(wanted["wanted"]), "left_semi")
+    for wanted in (doc_ids.toDF("wanted"), doc_ids.toDF("wanted").distinct()):
+        if fits_broadcast(wanted):
+            return docs.join(F.broadcast(wanted), docs["doc_id"].eqNullSafe(wanted["wanted"]), "left_semi")
+    return docs
 
 
 def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:

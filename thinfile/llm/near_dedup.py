@@ -21,7 +21,16 @@ from thinfile.errors import InvalidInputError
 from thinfile.llm import blocking
 from thinfile.llm.arrays import GOLDEN, Ragged, expand, from_binary, scramble, word_hashes
 from thinfile.llm.components import connected_components
-from thinfile.llm.frames import Columns, StoreTable, narrow_to, per_key, require_positive, scratch_tables, text_udf
+from thinfile.llm.frames import (
+    Columns,
+    StoreTable,
+    in_few_files,
+    narrow_to,
+    per_key,
+    require_positive,
+    scratch_tables,
+    text_udf,
+)
 from thinfile.session import checkpoint
 
 MISS_CHANCE = 1e-6
@@ -149,12 +158,16 @@ def _confirmed_links(
 
 
 def _mark_strays(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Mark as probes the members not known to hang together with most of their bucket: any missing link ends at one."""
+    """Mark as probes the members not known to hang together with most of their bucket: any missing link ends at one.
+
+    A crowd fills a bucket in every band. Those buckets become one group, so that each pair is compared only once.
+    """
     anchored = members.join(per_key(links, "member", F.min("anchor").alias("anchor")), "member", "left")
     labelled = anchored.withColumn("component", F.coalesce("anchor", "member"))
     sizes = labelled.groupBy("group", "component").count()
     largest = per_key(sizes, "group", F.max_by("component", "count").alias("largest"))
-    return labelled.join(largest, "group").withColumn("is_probe", F.col("component") != F.col("largest"))
+    crowds = labelled.join(largest, "group").select(F.col("largest").alias("group"), "member", "weight", "component")
+    return crowds.distinct().withColumn("is_probe", F.col("component") != F.col("group"))
 
 
 def near_duplicate_groups(
@@ -174,6 +187,7 @@ def near_duplicate_groups(
     sign = text_udf(minhash.sign, "size long, digest binary, signature binary")
     with scratch_tables(docs.sparkSession) as store:
         signed = store(docs.select("doc_id", sign("text").alias("signed")).select("doc_id", "signed.*"))
+        store = in_few_files(store, signed)
         linkable = signed.where(F.isnotnull("doc_id") & (F.col("size") > 0))
         sets = store(linkable.groupBy("digest", "size", "signature").agg(F.min("doc_id").alias("member")))
         copies = linkable.join(sets.select("digest", "member"), "digest").select("doc_id", "member")
