@@ -18,8 +18,6 @@ def _samples(name: str) -> str:
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
-        # Tests run many short jobs, which never repay the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
