@@ -25,6 +25,7 @@ from thinfile.llm.frames import (
     StoreTable,
     attach,
     identity,
+    in_few_files,
     map_groups,
     map_texts,
     narrow_to,
@@ -197,7 +198,8 @@ def dedup_lines(
         word_set = ("checksum", "size", "skipped", "prefix", "bitmap")
         firsts = summaries.groupBy(*word_set).agg(F.min(F.struct("doc", "line_no")).alias("first"))
         lines = store(firsts.select(*word_set[1:], "first.*", F.monotonically_increasing_id().alias("member")))
-        originals = lines.join(_SelfJoin(texts, lines, ratio, tile_words, store).repeats(), "member", "left_anti")
+        repeats = _SelfJoin(texts, lines, ratio, tile_words, in_few_files(store, lines)).repeats()
+        originals = lines.join(repeats, "member", "left_anti")
         kept = checkpoint(originals.groupBy("doc").agg(F.collect_list("line_no").alias("lines")))
     rewrite = text_udf(_keep_lines, "text string, n_lines long, removed_lines array<int>")
     return attach(docs, kept, lambda found: rewrite("text", found["lines"]))
