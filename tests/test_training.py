@@ -22,6 +22,7 @@ from thinfile.plans import behavior_models, features, labelling, outcome_models,
 from thinfile.plans.advice import advise_advisor_requests, advise_scorecard_requests
 from thinfile.sources.store import Store
 
+FOR_FEW_ROWS = training.Boosting(trees=40, depth=3, leaf_rows=1)
 TWO_TREES = training.Boosting(trees=2, leaf_rows=1)
 FEW_TREES = training.Boosting(trees=8)
 PLANTED = Encoding(["x", "noise"], {"kind": ["a", "b"]})
@@ -239,7 +240,7 @@ def test_the_better_proxy_model_is_selected_and_saved(spark, medium, tmp_path):
 
 
 def test_both_kinds_of_trained_model_are_explained_additively(spark, odd, tmp_path):
-    rows = behavior_models.explain_trained_models(spark, odd, tmp_path).toPandas()
+    rows = behavior_models.explain_trained_models(spark, odd, tmp_path, FOR_FEW_ROWS).toPandas()
     assert len(rows) == 41 * 2 * 23
     for (_, name), parts in rows.groupby(["user_id", "model_name"]):
         chance = parts.probability.iloc[0]
@@ -261,7 +262,8 @@ def test_segment_model_recovers_the_riskiest_cluster_without_the_test_rows(spark
 def test_a_separate_test_file_may_lack_features_and_labels(spark, odd, tmp_path):
     features.behavior_features_paid(spark, odd, tmp_path)
     (tmp_path / "test.csv").write_text("debt_burden_ratio,extra,user_id\n4.5,x,1\n,y,2\n0.1,z,3\n")
-    run = behavior_models.fit_behavior_models(spark, tmp_path / "ml_training_data", test_file=tmp_path / "test.csv")
+    settings = {"test_file": tmp_path / "test.csv", "boosting": FOR_FEW_ROWS}
+    run = behavior_models.fit_behavior_models(spark, tmp_path / "ml_training_data", **settings)
     rows = run.predictions().toPandas()
     assert rows.split.value_counts().to_dict() == {"train": 41, "test": 3}
     assert rows.loan_default.isin([0, 1]).all() and rows.probability.between(0, 1).all()
@@ -286,7 +288,7 @@ def test_unknown_test_file_types_are_refused(spark, odd, tmp_path):
 
 def test_the_whole_chain_goes_on_from_the_last_finished_stage(spark, odd, tmp_path):
     with pytest.raises(MissingInputError):
-        behavior_models.ledger_to_decisions(spark, odd, tmp_path, requests=tmp_path / "not-there-yet")
+        behavior_models.ledger_to_decisions(spark, odd, tmp_path, tmp_path / "not-there-yet", FOR_FEW_ROWS)
     decisions = behavior_models.ledger_to_decisions(spark, odd, tmp_path).collect()
 
     assert len(list(tmp_path.glob("segment_results*"))) == len(list(tmp_path.glob("ml_training_data/v*"))) == 1
