@@ -53,6 +53,21 @@ def test_disguised_insults_are_caught_and_lookalikes_are_not(spark, scorer):
     assert {row.score for row in found if not (row.text or "").strip()} == {0}
 
 
+def test_long_clean_documents_stay_when_half_of_the_labelled_ones_are_toxic(spark):
+    random = Random(4)
+    vocabulary = ["".join(random.choices("bcfgjkmnqvxyzaeiou", k=7)) for _ in range(800)]
+
+    def prose(sentences):
+        return " ".join(" ".join(random.choices(vocabulary, k=10)) + "." for _ in range(sentences))
+
+    rows = [(0, prose(30), "0") for _ in range(200)]
+    rows += [(0, f"{prose(30)} {insult}!", "1") for insult in INSULTS * 50]
+    balanced = toxicity.learn_toxicity(documents(spark, rows, "toxic"))
+    unseen = [prose(500) for _ in INSULTS] + [f"{prose(500)} {insult}" for insult in INSULTS]
+    found = toxicity.score_toxicity(documents(spark, list(enumerate(unseen))), balanced).orderBy("doc_id")
+    assert [row.predicted for row in found.collect()] == [0] * len(INSULTS) + [1] * len(INSULTS)
+
+
 def test_held_out_documents(spark, medium):
     found = by_key(queries.toxicity_scores(spark, medium), "doc_id")
     labels = [row for row in spark.read.parquet(f"{medium}/labels.parquet").collect() if found[row.doc_id].held_out]

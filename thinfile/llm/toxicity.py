@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from thinfile.llm.arrays import Ragged, strings
 from thinfile.llm.frames import (
     Columns,
+    StoreTable,
     bounded_sample,
     map_texts,
     require_positive,
@@ -132,12 +133,17 @@ def _count_runs(docs: pa.RecordBatch) -> Columns:
     return {"slot": used, "total": occurrences(np.ones(len(docs))), "toxic": occurrences(docs["toxic"].to_numpy())}
 
 
-def _typical_runs(sample: DataFrame) -> WordScorer:
-    """Scores a word by the share of toxic occurrences of its most telling character run, shrunk where they are few."""
+def _typical_runs(sample: DataFrame, store: StoreTable) -> WordScorer:
+    """Scores a word by its most telling character run: how far that run's toxic share lies above the share of all runs.
+
+    Ordinary words thus score near 0 whatever part of the sample is toxic. The excess of a rare run is shrunk.
+    """
     counts = map_texts(sample, _count_runs, "slot long, total double, toxic double")
-    shares = counts.groupBy("slot").agg((F.sum("toxic") / (F.sum("total") + _PRIOR_COUNT)).alias("share"))
-    top = shares.orderBy(F.desc("share"), "slot").limit(_TYPICAL_RUNS).toArrow()
-    return StrongestSlot(_CHARACTER_RUNS, top["slot"].to_numpy(), top["share"].to_numpy())
+    totals = store(counts.groupBy("slot").agg(F.sum("total").alias("total"), F.sum("toxic").alias("toxic")))
+    chance = totals.agg(F.try_divide(F.sum("toxic"), F.sum("total"))).first()[0] or 0.0
+    excess = (F.col("toxic") - chance * F.col("total")) / (F.col("total") + _PRIOR_COUNT)
+    top = totals.withColumn("excess", excess).orderBy(F.desc("excess"), "slot").limit(_TYPICAL_RUNS).toArrow()
+    return StrongestSlot(_CHARACTER_RUNS, top["slot"].to_numpy(), top["excess"].to_numpy())
 
 
 def fit_sentences(toxic: Sequence[str], clean: Sequence[str], previous: WordScorer, training: Training) -> WordScorer:
@@ -191,7 +197,7 @@ def learn_toxicity(labelled: DataFrame, training: Training = Training()) -> Word
         sample = store(by_label[0].union(by_label[1]).repartition(spark.sparkContext.defaultParallelism))
         sentence = F.explode(F.regexp_extract_all("text", F.lit(_SENTENCE), 0))
         sentences = store(sample.select(F.xxhash64("text").alias("doc"), "toxic", sentence.alias("text")))
-        scorer, cut, clean = _typical_runs(sample), None, set()
+        scorer, cut, clean = _typical_runs(sample, store), None, set()
         for _ in range(training.passes):
             scored = store(sentences.withColumn("margin", _margins(spark, scorer)["worst"]))
             toxic, hardest = _label_sentences(scored, cut, training.max_sentences)
