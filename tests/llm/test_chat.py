@@ -77,6 +77,14 @@ def test_hostile_texts_and_roles_come_back_unchanged(spark, turns_per_part):
         assert found[n][1:5] == (len(talk), digest(lines), len(learned), digest(learned))
 
 
+def test_whole_and_split_conversations_get_one_digest_each(spark):
+    rows = [(1, 0, "user", "q"), (1, 1, "assistant", "a"), (2, 0, "user", "q"), (2, 5_000, "assistant", "a")]
+    formatted = chat.format_conversations(turns_of(spark, rows))
+    assert sorted(formatted.select("conv_id", "n_parts").collect()) == [(1, 1), (2, 2), (2, 2)]
+    whole, split = sorted(chat.conversation_digests(formatted).collect())
+    assert whole[1:] == split[1:] and whole.turns_sha256 == digest("user\nq\nassistant\na\n")
+
+
 def test_nulls_ties_and_repeated_rows(spark):
     rows = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, -5, None, None)]
     found = by_key(chat.format_conversations(turns_of(spark, [*rows, (None, 0, "user", "x")])), "conv_id", "part")

@@ -162,10 +162,10 @@ def format_conversations(
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into training text with a loss flag per segment.
 
-    Returns ``conv_id``, ``part``, ``n_turns``, ``valid``, ``fault``, ``segments`` and ``text``, which is the segments
-    joined. A conversation is one row, unless its turn numbers pass a multiple of ``turns_per_part``: then it continues
-    in further rows, so that an endless one does not end up in one task. ``valid`` and ``fault`` always judge the whole
-    conversation. One that breaks the order is still formatted, for the caller to keep or drop.
+    Returns ``conv_id``, ``part``, ``n_parts``, ``n_turns``, ``valid``, ``fault``, ``segments`` and ``text``, which is
+    the segments joined. A conversation is one row, unless its turn numbers pass a multiple of ``turns_per_part``: then
+    it continues in further rows, so that an endless one does not end up in one task. ``valid`` and ``fault`` always
+    judge the whole conversation. One that breaks the order is still formatted, for the caller to keep or drop.
 
     A null text or role counts as empty. Rows without a turn number come last, and rows with the same number are all
     kept, ordered by role and text. The rows without a ``conv_id`` are one conversation.
@@ -182,7 +182,7 @@ def format_conversations(
     by_range = F.array_sort(F.collect_list(F.struct("*")), lambda a, b: F.when(a["key"] < b["key"], -1).otherwise(1))
     chained = runs.groupBy("key.conv_id").agg(by_range.alias("runs"))
     judged = chained.select(F.col("runs.key").alias("keys"), order.fault(F.col("runs.outcomes")).alias("fault"))
-    verdicts = judged.select("fault", F.posexplode("keys").alias("part", "key"))
+    verdicts = judged.select("fault", F.size("keys").alias("n_parts"), F.posexplode("keys").alias("part", "key"))
 
     parts = rows.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
     begin = F.struct(F.when(F.col("part") == 0, template.begin).otherwise("").alias("text"), F.lit(False).alias("loss"))
@@ -191,6 +191,7 @@ def format_conversations(
     formatted = parts.join(verdicts, "key").select(
         "key.conv_id",
         "part",
+        "n_parts",
         F.size("turns").cast("long").alias("n_turns"),
         F.isnull("fault").alias("valid"),
         "fault",
@@ -204,17 +205,17 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = INSTRUCT
 
     ``n_turns`` and ``turns_sha256``, over role, line feed, text and line feed of each turn, come from parsing the
     formatted text. ``loss_chars`` and ``loss_sha256`` cover the unescaped segments under the loss. A digest cannot be
-    taken in parts, so here a conversation has to fit into one row.
+    taken in parts, so here a conversation has to fit into one row. Only those of several parts are shuffled for that.
     """
     turns = template.parse(F.col("text"))
     lines = F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     learned = F.transform(F.filter("segments", lambda own: own["loss"]), lambda own: template.unescape(own["text"]))
     part = F.struct("part", lines.alias("lines"), F.array_join(learned, "").alias("learned"))
-    whole = formatted.groupBy("conv_id", "valid", "fault").agg(
-        F.sort_array(F.collect_list(part)).alias("parts"), F.sum(F.length("text")).alias("formatted_chars")
-    )
+    key, length, is_whole = ["conv_id", "valid", "fault"], F.length("text").cast("long"), F.col("n_parts") == 1
+    whole = formatted.where(is_whole).select(*key, F.array(part).alias("parts"), length.alias("formatted_chars"))
+    rejoined = formatted.where(~is_whole).groupBy(*key).agg(F.sort_array(F.collect_list(part)), F.sum(length))
     all_lines, all_learned = F.flatten("parts.lines"), F.array_join("parts.learned", "")
-    return whole.select(
+    return whole.union(rejoined).select(
         "conv_id",
         F.size(all_lines).cast("long").alias("n_turns"),
         F.sha2(F.array_join(all_lines, ""), 256).alias("turns_sha256"),
