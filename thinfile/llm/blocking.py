@@ -26,6 +26,8 @@ PROBE, TARGET = 1, 2
 # Given some tiles, a function that says which pairs of their rows are linked.
 PairTest = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
+CLUSTERS = "member long, side int, first_probe long, first_target long"
+
 _PAIRS_AT_ONCE = 1 << 13
 _MAX_SIZE = (1 << 31) - 1
 
@@ -86,7 +88,8 @@ def _unite(cluster: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
             cluster[:] = above
 
 
-def _clusters(rows: pa.RecordBatch, threshold: Fraction, pair_test: PairTest) -> Columns:
+def tile_clusters(rows: pa.RecordBatch, threshold: Fraction, pair_test: PairTest) -> Columns:
+    """Inside a task: the columns of ``CLUSTERS`` for the linked members of whole tiles that follow each other."""
     tile_start = np.cumsum(differs_from_previous(rows["tile"].to_numpy())) << 31
     rows = rows.take(np.argsort(tile_start + rows["size"].to_numpy(), kind="stable"))
     member, side, size = rows["member"].to_numpy(), rows["side"].to_numpy(), rows["size"].to_numpy().astype(np.int64)
@@ -121,9 +124,12 @@ def link_clusters(tiles: DataFrame, threshold: Fraction, pair_test: PairTest) ->
     result has new tiles for a stricter test. A cluster that was found through many groups makes one tile there,
     named by its first probe and first target, so that clusters of different blocks stay apart.
     """
-    schema = "member long, side int, first_probe long, first_target long"
     # Spark sorts by one bigint several times faster than by two columns, so the order by size is left to NumPy.
-    found = map_groups(tiles, "tile", [], lambda rows: _clusters(rows, threshold, pair_test), schema)
+    return as_tiles(map_groups(tiles, "tile", [], lambda rows: tile_clusters(rows, threshold, pair_test), CLUSTERS))
+
+
+def as_tiles(found: DataFrame) -> DataFrame:
+    """Turn rows of ``CLUSTERS`` into the result of ``link_clusters``."""
     merged = found.groupBy("first_probe", "first_target", "member").agg(F.bit_or("side").alias("side"))
     firsts = ("first_probe", "first_target")
     return merged.select(F.xxhash64(*firsts).alias("tile"), "member", "side", F.least(*firsts).alias("anchor"))

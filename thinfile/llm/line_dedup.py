@@ -4,9 +4,13 @@ After Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (20
 ordered from rare to common, two similar lines share a word among their first few: their prefixes. The lines that share
 such a word must pass the length filter, the positional filter and the bitmap filter of Sandes et al. (2017). None of
 these rejects a similar pair. What passes is verified on the words themselves.
+
+A line has one posting for each word of its prefix. The postings of a word that fits one tile cross the shuffle packed
+into parcels, many to a row. Those of a crowded word stay rows of their own, which Spark deals out over many tiles.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -19,11 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thinfile.llm import blocking
-from thinfile.llm.arrays import Ragged, expand, from_binary, word_hashes
+from thinfile.llm.arrays import Ragged, differs_from_previous, expand, from_binary, runs, word_hashes
 from thinfile.llm.frames import (
     Columns,
     StoreTable,
     attach,
+    batch_builder,
     identity,
     in_few_files,
     map_groups,
@@ -45,13 +50,26 @@ _LEAST_WEIGHT = 1 << 9
 _WORDS_PER_CELL = 80
 _MAX_CELLS = 64
 
+# A task unpacks the parcels of one bucket of words at a time, and filters their postings in lots.
+_BUCKET_BYTES = 1 << 23
+_POSTINGS_AT_ONCE = 1 << 14
+_POSTING = np.dtype([("tile", "<i8"), ("member", "<i8"), ("size", "<i4"), ("position", "<i4")])
+_PARCEL = "bucket long, postings binary, bitmaps binary"
+
+# Tasks know crowded words by the last bits of their keys. A word that only shares those bits is treated as crowded.
+_CROWDED_SLOTS = 1 << 22
+
 _SUMMARY = "doc struct<doc_id: long, text_hash: long>, line_no int, "
 _SUMMARY += "checksum long, size int, skipped int, prefix array<long>, bitmap binary"
 
 
+def _cell_counts(sizes: np.ndarray) -> np.ndarray:
+    return 1 << np.ceil(np.log2(np.clip(sizes / _WORDS_PER_CELL, 1, _MAX_CELLS))).astype(np.int64)
+
+
 def _bitmaps(sets: Ragged, line: np.ndarray) -> Ragged:
     """Every word flips one bit, so two bitmaps differ in no more bits than their lines differ in words."""
-    cells = 1 << np.ceil(np.log2(np.clip(sets.sizes / _WORDS_PER_CELL, 1, _MAX_CELLS))).astype(np.int64)
+    cells = _cell_counts(sets.sizes)
     bit = (np.cumsum(cells) - cells)[line] * 64 + (sets.values & (cells * 64 - 1)[line])
     parity = np.bincount(bit, minlength=cells.sum() * 64).astype(np.uint8) & 1
     return Ragged.of_sizes(np.packbits(parity).view(np.uint64), cells)
@@ -106,6 +124,35 @@ def _filters(threshold: Fraction, rows: pa.RecordBatch):
     return may_match
 
 
+def _pack_postings(is_crowded: Broadcast, buckets: int, lines: pa.RecordBatch) -> Columns:
+    """The postings of all words but the crowded ones, as one parcel for each bucket."""
+    line, rank = expand(lines["prefix"].value_lengths().to_numpy())
+    words = lines["prefix"].flatten().to_numpy()
+    order = np.flatnonzero(~is_crowded.value[words % _CROWDED_SLOTS])
+    order = order[np.argsort(words[order] % buckets)]
+    line, postings = line[order], np.empty(len(order), _POSTING)
+    postings["tile"], postings["position"] = words[order], lines["skipped"].to_numpy()[line] + rank[order]
+    postings["member"], postings["size"] = lines["member"].to_numpy()[line], lines["size"].to_numpy()[line]
+    bucket, bitmaps = postings["tile"] % buckets, from_binary(lines["bitmap"].take(line))
+    bounds = np.append(np.flatnonzero(differs_from_previous(bucket)), len(bucket))
+    return {
+        "bucket": bucket[bounds[:-1]],
+        "postings": Ragged(postings, bounds).to_binary(),
+        "bitmaps": Ragged(bitmaps.values, bitmaps.offsets[bounds]).to_binary(),
+    }
+
+
+def _unpack_postings(parcels: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The postings of a bucket in lots of whole tiles, one tile for each word."""
+    postings = from_binary(parcels["postings"], _POSTING).values
+    bitmaps = Ragged.of_sizes(from_binary(parcels["bitmaps"], np.uint64).values, _cell_counts(postings["size"]))
+    sides = np.full(len(postings), blocking.PROBE | blocking.TARGET, np.int32)
+    columns = {name: postings[name] for name in _POSTING.names}
+    rows = pa.record_batch({**columns, "side": sides, "bitmap": bitmaps.to_binary()}).take(np.argsort(postings["tile"]))
+    bounds = np.append(np.flatnonzero(differs_from_previous(rows["tile"].to_numpy())), len(rows))
+    return (rows[bounds[run.start] : bounds[run.stop]] for run in runs(np.diff(bounds), _POSTINGS_AT_ONCE))
+
+
 def _verified_repeats(threshold: Fraction, rows: pa.RecordBatch) -> Iterator[int]:
     """The probes that reach the threshold with an earlier line of their tile."""
     earlier = {}
@@ -133,14 +180,18 @@ class _SelfJoin:
             {"position": F.col("skipped") + F.col("rank"), "weight": F.greatest("size", F.lit(_LEAST_WEIGHT))}
         )
         crowded = self._crowded_words(postings)
-        placed = dictionary_join(postings, crowded, "group").fillna(1, ["blocks"])
-        found = self._repeats_within(blocking.first_tiles(placed))
-        if crowded.isEmpty():
-            return found
+        slots = crowded.select((F.col("group") % _CROWDED_SLOTS).alias("slot")).distinct().toArrow()
+        likely = self._likely_in_parcels(slots["slot"].to_numpy())
+        if not len(slots):
+            return self._verified(likely)
+        in_slots = F.broadcast(self.lines.sparkSession.createDataFrame(slots))
+        unpacked = postings.join(in_slots, F.col("group") % _CROWDED_SLOTS == F.col("slot"), "left_semi")
+        placed = dictionary_join(unpacked, crowded, "group").fillna(1, ["blocks"])
+        found = self._verified(likely.union(self._likely_in_tiles(blocking.first_tiles(placed))))
         settled = found.distinct().withColumn("is_probe", F.lit(False))
         members = dictionary_join(postings, crowded, "group", "inner").join(settled, "member", "left")
         members = self.store(members.fillna(True, ["is_probe"]).drop("prefix", "doc"))
-        return found.union(self._repeats_within(blocking.remaining_tiles(members, self.tile_words)))
+        return found.union(self._verified(self._likely_in_tiles(blocking.remaining_tiles(members, self.tile_words))))
 
     def _crowded_words(self, postings: DataFrame) -> DataFrame:
         """The words whose lines must be split. Most words are too rare in the whole corpus to need counting."""
@@ -149,10 +200,37 @@ class _SelfJoin:
         groups = frequent.groupBy("group").agg(blocks.alias("blocks"), leader.alias("leader"))
         return self.store(groups.where(F.col("blocks") > 1))
 
-    def _repeats_within(self, tiles: DataFrame) -> DataFrame:
-        threshold = self.threshold
+    @property
+    def _filter_tiles(self) -> Callable[[pa.RecordBatch], Columns]:
+        return partial(blocking.tile_clusters, threshold=self.threshold, pair_test=partial(_filters, self.threshold))
+
+    def _likely_in_parcels(self, crowded_slots: np.ndarray) -> DataFrame:
+        """The clusters of lines that pass all filters under a word outside ``crowded_slots``."""
+        context, filter_tiles = self.lines.sparkSession.sparkContext, self._filter_tiles
+        is_crowded = np.zeros(_CROWDED_SLOTS, bool)
+        is_crowded[crowded_slots] = True
+        postings = F.col("size") * float(1 - self.threshold) + 1 - F.col("skipped")
+        total = self.lines.agg(F.sum(postings * (F.length("bitmap") + _POSTING.itemsize))).first()[0] or 0
+        buckets = max(context.defaultParallelism, math.ceil(total / _BUCKET_BYTES))
+        pack = partial(_pack_postings, context.broadcast(is_crowded), buckets)
+        build_parcels, build_clusters = batch_builder(_PARCEL), batch_builder(blocking.CLUSTERS)
+
+        def filter_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for tiles in _unpack_postings(pa.concat_batches(list(batches))):
+                yield build_clusters(filter_tiles(tiles))
+
+        lines = self.lines.select("member", "size", "skipped", "prefix", "bitmap")
+        parcels = lines.mapInArrow(lambda batches: map(build_parcels, map(pack, batches)), _PARCEL)
+        return parcels.groupBy("bucket").applyInArrow(filter_bucket, blocking.CLUSTERS)
+
+    def _likely_in_tiles(self, tiles: DataFrame) -> DataFrame:
+        """The clusters of lines that pass all filters within one of these tiles."""
         tiles = tiles.select("tile", "member", "side", "size", "position", "bitmap")
-        likely = blocking.link_clusters(tiles, threshold, partial(_filters, threshold)).drop("anchor")
+        return map_groups(tiles, "tile", [], self._filter_tiles, blocking.CLUSTERS)
+
+    def _verified(self, clusters: DataFrame) -> DataFrame:
+        """The members whose words reach the threshold with those of an earlier line of their cluster."""
+        threshold, likely = self.threshold, blocking.as_tiles(clusters).drop("anchor")
         likely = self.store(likely.join(self.lines.select("member", "doc", "line_no"), "member"))
         texts = narrow_to(self.docs, likely.select("doc.doc_id")).select(identity(), "text")
         lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
