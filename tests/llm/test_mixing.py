@@ -1,5 +1,6 @@
 """Source mixing: targets, draws and permutations, and the words that end up in the blocks."""
 
+import re
 from collections import Counter, defaultdict
 from random import Random
 
@@ -77,6 +78,15 @@ def test_odd_and_repeated_rows_are_each_taken(spark):
     assert Counter(mixed) == Counter(word for _, text, _ in rows * 2 for word in words(text))
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_texts_are_shuffled_once_before_they_are_cut(spark, capsys):
+    docs = documents(spark, [(1, "a b c", "s"), (2, "d e", "s")], "source")
+    mixing.block_texts(docs, mixing.plan_mix(docs, {"s": 1})).explain()
+    # One shuffle by document is that of the texts, the other that of the spans.
+    by_document = r"Exchange hashpartitioning\((?:cast\()?doc#\d+(?: as .*\))?, \d"
+    assert len(re.findall(by_document, capsys.readouterr().out)) == 2
+
+
 def test_the_sample_sources_come_near_their_targets(spark, medium):
     report = queries.source_mix(spark, medium)
     by_source = report.groupBy("source", "source_size", "target").sum("size", "taken").collect()

@@ -237,7 +237,8 @@ def block_texts(docs: DataFrame, mix: Mix, separator: str = "\n\n") -> DataFrame
     """
     span = F.struct("shard", "slot", "source", "start", "doc.doc_id", "first_word", "n_words")
     wanted = mix.spans.groupBy("doc", "source_no", "start").agg(F.collect_list(span).alias("spans"))
-    texts = docs.select(identity(), "text").dropDuplicates(["doc"])
+    # With keys of exactly one type, nullability included, the join reuses the shuffle that drops the repeated rows.
+    texts = docs.select(identity().cast(wanted.schema["doc"].dataType).alias("doc"), "text").dropDuplicates(["doc"])
     schema = f"span {wanted.schema['spans'].dataType.elementType.simpleString()}, text string"
     parts = map_texts(texts.join(wanted, "doc").select("text", "spans"), _cut_spans, schema).select("span.*", "text")
     blocks = parts.groupBy("shard", "slot", "source").agg(
