@@ -42,12 +42,15 @@ def test_the_sample_documents_match_sql(spark, small):
     assert_matches_sql(queries.near_duplicates(spark, small), small, queries_sql.NEAR_DUPLICATES_SQL)
 
 
-def test_a_pair_on_the_threshold_is_linked_and_odd_ids_stay(spark):
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_pair_on_the_threshold_is_linked_and_odd_ids_stay(spark, capsys):
     rows = [(1, "a b c d"), (1, "a b c d"), (2, "A b c d e"), (3, "a b c"), (None, "a b c d"), (4, ""), (5, "")]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs, MinHash(shingle_words=1))
     assert kept.columns == docs.columns
     assert [row.doc_id for row in kept.orderBy("doc_id").collect()] == [None, 1, 1, 3, 4, 5]
+    kept.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
 
 
 def test_an_empty_table(spark):

@@ -31,6 +31,7 @@ from thinfile.llm.frames import (
     scratch_tables,
     text_udf,
 )
+from thinfile.operators.joins import fits_broadcast
 from thinfile.session import checkpoint
 
 MISS_CHANCE = 1e-6
@@ -213,4 +214,5 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The rows that ``near_duplicate_groups`` keeps, with all their columns: one document of each group."""
     dropped = near_duplicate_groups(docs, minhash).where(~F.col("kept")).select(F.col("doc_id").alias("dropped"))
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped"], "left_anti")
+    is_dropped = docs["doc_id"] == dropped["dropped"]
+    return docs.join(F.broadcast(dropped) if fits_broadcast(dropped) else dropped, is_dropped, "left_anti")
