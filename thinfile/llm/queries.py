@@ -1,4 +1,4 @@
-"""Each operator applied to its whole table in the folder ``source``, with one row of results per input."""
+"""Each operator applied to its whole table in the folder ``source``."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from thinfile.llm import (
     decontamination,
     exact_dedup,
+    hard_negatives,
     html_extraction,
     language_id,
+    lexical_search,
     line_dedup,
     mixing,
     near_dedup,
+    secret_scan,
     token_counts,
     toxicity,
 )
@@ -91,3 +94,32 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     """The toxicity score and decision of every document."""
     scored = toxicity.score_toxicity(_documents(spark, source), toxicity_model(spark, source))
     return scored.select("doc_id", held_out(), "score", "predicted")
+
+
+def document_secrets(spark: SparkSession, source: str, ledger: str | None = None) -> DataFrame:
+    """For every document, how many secrets of each base kind it has, a digest of their spans, and all its spans."""
+    scanned = secret_scan.scan_secrets(_documents(spark, source), ledger)
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
+
+    base = [rule.kind for rule in secret_scan.BASE_RULES]
+    return scanned.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(secret_scan.span_list(of_kinds(*base)), 256).alias("base_sha256"),
+        secret_scan.span_list(F.col("findings")).alias("spans"),
+    )
+
+
+def hard_negative_triples(spark: SparkSession, source: str) -> DataFrame:
+    """Positives and hard negatives for every fiftieth embedding, when every seventh bears the next of ten labels."""
+    vec_id, label = F.col("vec_id"), F.col("label").cast("long")
+    noisy = F.when(vec_id % 7 == 0, (label + 1) % 10).otherwise(label)
+    embeddings = Store(spark, source).read("embeddings").withColumn("label", noisy)
+    return hard_negatives.mine_hard_negatives(embeddings, vec_id % 50 == 0)
+
+
+def best_documents(spark: SparkSession, source: str) -> DataFrame:
+    """The twenty documents that match each item of the benchmark best."""
+    return lexical_search.rank_documents(_documents(spark, source), Store(spark, source).read("benchmark"))
