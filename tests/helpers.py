@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -90,3 +91,25 @@ def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
     defaults = [score for label, score in zip(labels, scores) if label == 1]
     repaid = [score for label, score in zip(labels, scores) if label == 0]
     return sum((high > low) + (high == low) / 2 for high in defaults for low in repaid) / len(defaults) / len(repaid)
+
+
+def ranked_auc(labels: pd.Series, scores: pd.Series) -> float:
+    """The same from the mean rank of the defaults, for more rows than can be paired."""
+    defaults = labels == 1
+    return (scores.rank()[defaults].mean() - (defaults.sum() + 1) / 2) / (~defaults).sum()
+
+
+def executed_nodes(df: DataFrame) -> list[tuple[str, dict[str, int]]]:
+    """The description and the metrics of every node in the final plan of a DataFrame that has been collected."""
+    nodes, pending = [], [df._jdf.queryExecution().executedPlan()]
+    as_java = df.sparkSession._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        else:
+            nodes.append((node.simpleString(100), {name: own.value() for name, own in as_java(node.metrics()).items()}))
+            pending += [node.children().apply(number) for number in range(node.children().size())]
+    return nodes

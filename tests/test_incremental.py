@@ -8,20 +8,24 @@ from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from math import fsum
+from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from tests import odd_tables
 from tests.helpers import arrow_table, assert_matches_sql, assert_same_rows, write_tables
+from thinfile.operators import joins
 from thinfile.plans import applications_sql, features_sql, labelling_sql, monitoring_sql, series_sql
 from thinfile.plans.refresh import refresh_behavior_features
 from thinfile.plans.statements import statement_to_score
 from thinfile.schemas import TABLES
-from thinfile.sources import filesystem
+from thinfile.sources import filesystem, versions
 from thinfile.sources.store import Store
-from thinfile.streaming import applications, feedback, ledger, monitoring, statements
+from thinfile.streaming import applications, feedback, ledger, monitoring, state, statements
 
 ROWS = odd_tables.build()
 STARTED = time.time() - 60
@@ -48,6 +52,21 @@ def fail_once(monkeypatch):
     return arm
 
 
+@pytest.fixture
+def state_reports(monkeypatch):
+    """Gives Spark's report on the state store for each batch of the streams started since."""
+    queries, start = [], DataStreamWriter.start
+    monkeypatch.setattr(DataStreamWriter, "start", lambda writer: queries.append(start(writer)) or queries[-1])
+    return lambda: [batch.stateOperators[0] for query in queries for batch in query.recentProgress]
+
+
+@pytest.fixture
+def tables_reread(monkeypatch):
+    """Gives the name of the table for each read so far that spans more than one write."""
+    monkeypatch.setattr(versions, "read", reads := Mock(wraps=versions.read))
+    return lambda: [Path(call.args[1][0]).parent.name for call in reads.call_args_list if len(call.args[1]) > 1]
+
+
 def deliver(inbox, table, rows):
     """Add one file to the inbox, which appears only once it is complete."""
     inbox.mkdir(exist_ok=True)
@@ -123,17 +142,52 @@ def test_monitoring_ends_at_the_batch_drift(interrupted, odd):
     assert set() < {row.loan_id for row in scores.collect() if row.alert} <= set(alerted)
 
 
-def test_a_new_month_rescores_a_silent_borrower_who_then_alerts_once(spark, tmp_path):
+def lender_who_minds_instalments(folder, users):
+    """Tables in which each user has one loan, which alerts while over a quarter of the months is unpaid."""
     root = {"feature": "loan_repayment_consistency", "threshold": 0.75, "left_child": 1, "right_child": 2, "cover": 2.0}
-    source = write_tables(
-        tmp_path / "in",
-        credit_data=[{"user_id": 1}],
+    return write_tables(
+        folder,
+        credit_data=[{"user_id": user} for user in users],
         merchant_categories=odd_tables.TAXONOMY,
-        loan_book=[{"loan_id": 7, "user_id": 1, "start_month": 1, "origination_prob": 0.1}],
+        loan_book=[{"loan_id": user + 6, "user_id": user, "start_month": 1, "origination_prob": 0.1} for user in users],
         model_trees=[
             {"tree_id": 0, "nodes": [root, {"leaf_value": 2.0, "cover": 1.0}, {"leaf_value": -2.0, "cover": 1.0}]}
         ],
     )
+
+
+def test_a_batch_reads_no_other_users_history_unless_a_month_opens(
+    spark, tmp_path, monkeypatch, state_reports, tables_reread
+):
+    source = lender_who_minds_instalments(tmp_path / "in", range(30_000))
+    monkeypatch.setattr(state, "all_groups", whole_state := Mock(wraps=state.all_groups))
+    batches = [(range(30_000), 1), ([0], 2), (range(10_000), 2), ([0], 3)]
+    for users, month in batches:
+        rows = [{"user_id": user, "month_no": month, "description": "Loan EMI Payment"} for user in users]
+        deliver(tmp_path / "inbox", "upi_transactions", rows)
+    scores = monitoring.monitor_borrowers_stream(spark, source, tmp_path / "inbox", tmp_path / "out", files_per_batch=1)
+
+    assert [call.args[-1] for call in whole_state.call_args_list] == [0, 1, 3]
+    late = state_reports()[2]
+    assert (late.numRowsUpdated, late.numRowsTotal) == (10_000, 30_000)
+    assert late.customMetrics["rocksdbTotalBytesReadThroughIterator"] == 0
+    assert tables_reread() == ["last_crossings", "last_crossings", "loan_scores"]
+    # All but user 0 miss the second month. A third of them pay it late, and alert again when they miss the third.
+    alerts = Store(spark, tmp_path / "out").read("alerts").groupBy("batch_id").count()
+    assert dict(alerts.collect()) == {1: 29_999, 3: 9_999} and scores.where("alert").count() == 29_999
+
+
+def test_monitoring_with_a_taxonomy_too_long_to_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1)
+    unused = [{"description": f"shop {number}", "category": "food"} for number in range(joins.INLINE_ROWS)]
+    source = write_tables(tmp_path / "in", **{**ROWS, "merchant_categories": [*ROWS["merchant_categories"], *unused]})
+    deliver(tmp_path / "inbox", "upi_transactions", ROWS["upi_transactions"])
+    scores = monitoring.monitor_borrowers_stream(spark, source, tmp_path / "inbox", tmp_path / "out")
+    assert_matches_sql(scores, source, f"SELECT * EXCLUDE (origination_prob) FROM ({monitoring_sql.RISK_DRIFT_SQL})")
+
+
+def test_a_new_month_rescores_a_silent_borrower_who_then_alerts_once(spark, tmp_path):
+    source = lender_who_minds_instalments(tmp_path / "in", [1])
     states = []
     inbox = tmp_path / "inbox"
     payments = [(1, 1, "Loan EMI Payment"), (2, 2, "Kettle"), (1, 1, "Kettle"), (1, 2, "Loan EMI Payment")]
@@ -155,6 +209,26 @@ def test_each_request_is_answered_once(interrupted, odd):
     assert results.read("rejected_applications").count() == answers.where("error IS NOT NULL").count()
 
 
+def test_an_old_request_is_recognised_without_reading_any_decision(spark, odd, tmp_path, state_reports, tables_reread):
+    def form(number, submitted_at="2025-06-01T00:00:00"):
+        payload = json.dumps({"monthly_income_rs": 30_000})
+        return {"application_id": number, "channel": "form", "submitted_at": submitted_at, "payload": payload}
+
+    inbox = tmp_path / "inbox"
+    deliver(inbox, "loan_applications", [*map(form, range(1, 100)), form(None)])
+    deliver(inbox, "loan_applications", map(form, range(100, 200)))
+    deliver(inbox, "loan_applications", [*[form(1)] * 5_000, form(None), form(0, "1999-01-01T00:00:00"), form(200)])
+    answers = applications.score_applications_stream(spark, inbox, f"{odd}/model_trees.parquet", tmp_path / "out", 1)
+
+    assert [row.application_id for row in answers.orderBy("application_id").collect()] == [None, *range(201)]
+    last = state_reports()[2]
+    assert (last.numRowsUpdated, last.numRowsTotal, last.customMetrics["rocksdbPutCount"]) == (2, 202, 2)
+    # One of the 5,000 copies and the request without an id are all that reached the state store in vain.
+    assert last.customMetrics["numDroppedDuplicateRows"] == 2
+    assert tables_reread() == ["decisions"], "only for the result"
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_feedback_labels(interrupted, odd):
     labels, results = interrupted(feedback.feedback_labels_stream, "analyst_feedback", "feedback_labels")
     assert_matches_sql(labels, odd, labelling_sql.LATEST_VERDICTS_SQL)

@@ -145,6 +145,11 @@ def monthly_activity(categorized: DataFrame, keys: Sequence[str] = ("user_id",),
     return with_paise(categorized).groupBy(*keys, "month_no").agg(*named(_flows() | others))
 
 
+def features_of_sums(sums: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
+    """``months`` and the behaviour features, from ``months`` and the sums of the monthly terms of each key."""
+    return sums.select(*keys, F.col("months").cast("int"), *named(_features()))
+
+
 def activity_features(activity: DataFrame, months: Column | None, keys: Sequence[str] = ("user_id",)) -> DataFrame:
     """``months`` and the behaviour features per key, judging income over the months with pay.
 
@@ -153,7 +158,7 @@ def activity_features(activity: DataFrame, months: Column | None, keys: Sequence
     sums = activity.groupBy(*keys).agg(F.count("*").alias("months"), *_summed_terms())
     if months is not None:
         sums = sums.withColumn("months", months)
-    return sums.select(*keys, F.col("months").cast("int"), *named(_features()))
+    return features_of_sums(sums, keys)
 
 
 def paid_month_features(categorized: DataFrame) -> DataFrame:

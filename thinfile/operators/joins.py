@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Up to how many rows a lookup table is written into the plan as literals, and up to how many it is broadcast.
@@ -10,6 +10,7 @@ INLINE_ROWS = 200
 BROADCAST_ROWS = 100_000
 
 MAX_HOT_KEYS = 1_000
+STREAM_WAYS = 16
 
 _SALT = "_salt"
 
@@ -30,18 +31,20 @@ def hot_keys(facts: DataFrame, key: str) -> list:
     return [value for value in proposed if counts.get(value, 0) >= least]
 
 
+def _salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str, is_hot: Column, ways: int) -> DataFrame:
+    # The input partition also tells identical rows apart, and a retried task gets the same one.
+    salt = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % ways).otherwise(0)
+    copies = F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0)))
+    return facts.withColumn(_SALT, salt).join(lookup.withColumn(_SALT, copies), [key, _SALT], how).drop(_SALT)
+
+
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Inner, left, semi or anti join that spreads the facts of hot keys, and of null, over all partitions.
 
     Only the lookup rows of hot keys are repeated. Adaptive execution cannot do this when the lookup side comes
     straight from an aggregation on the key, which is the usual case here.
     """
-    ways = _shuffle_partitions(facts)
-    is_hot = F.col(key).isin(hot_keys(facts, key))
-    # The input partition also tells identical rows apart, and a retried task gets the same one.
-    salt = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % ways).otherwise(0)
-    copies = F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0)))
-    return facts.withColumn(_SALT, salt).join(lookup.withColumn(_SALT, copies), [key, _SALT], how).drop(_SALT)
+    return _salted_join(facts, lookup, key, how, F.col(key).isin(hot_keys(facts, key)), _shuffle_partitions(facts))
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -50,9 +53,14 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def dictionary_join(facts: DataFrame, dictionary: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join a narrow table that is cheap to read: broadcast up to ``BROADCAST_ROWS`` rows, salted beyond."""
+    """Join a narrow table that is cheap to read: broadcast up to ``BROADCAST_ROWS`` rows, salted beyond.
+
+    The hot keys of a stream are not known ahead, so there every key is split ``STREAM_WAYS`` ways.
+    """
     if fits_broadcast(dictionary):
         return facts.join(F.broadcast(dictionary), key, how)
+    if facts.isStreaming:
+        return _salted_join(facts, dictionary, key, how, F.lit(True), STREAM_WAYS)
     return lookup_join(facts, dictionary, key, how)
 
 

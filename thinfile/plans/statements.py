@@ -1,6 +1,7 @@
 """Jobs on uploaded bank statements. Personal data always goes to a location of its own."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +11,15 @@ from thinfile.functions.decisions import decide
 from thinfile.functions.numeric import named
 from thinfile.models.explanations import contribution_map
 from thinfile.models.model import RiskModel, load_model
-from thinfile.operators import categorization, statements
+from thinfile.operators import categorization, reconciliation, statements
 from thinfile.operators.joins import rows_with_keys
 from thinfile.schemas import BEHAVIOR_FEATURES, STATEMENT_TRANSACTIONS, STATEMENTS
 from thinfile.session import checkpoint, concurrently
+from thinfile.sources.bucketed import BucketedStore
 from thinfile.sources.statement_files import PageExtractor, pdf_extractor, read_pages
 from thinfile.sources.store import Store, read_path
 
-PII_TABLE = "sensitive_info"
+PII_TABLE, PII_KEY = "sensitive_info", "pii_id"
 CLEANED_TABLE = "cleaned_transactions"
 CATEGORIZED_TABLE = "categorized_transactions"
 REPLY_TABLE = "classifier_replies"
@@ -25,21 +27,17 @@ LINES_TABLE = "statement_lines"
 LEDGER_TABLE = "statement_ledger"
 
 
-def pii_store(results: Store, pii_output: str | None) -> Store:
+def pii_store(results: Store, pii_output: str | None, sole_writer: bool = False) -> BucketedStore:
     """The store for personal data, which must not be the one for everything else, nor lie inside it."""
-    private = Store(results.spark, pii_output)
+    private = BucketedStore(results.spark, pii_output, PII_KEY, sole_writer)
     if private.path("").startswith(results.path("")):
         raise InvalidInputError("Personal data needs a location apart from the other outputs")
     return private
 
 
-def record_pii(private: Store, uploads: DataFrame) -> None:
+def record_pii(private: BucketedStore, uploads: DataFrame) -> None:
     """Append the personal data of those statement texts that ``sensitive_info`` does not hold yet, so never twice."""
-    found = statements.extract_pii(uploads)
-    if private.holds(PII_TABLE):
-        known = rows_with_keys(private.read(PII_TABLE).select("pii_id"), checkpoint(found.select("pii_id")), "pii_id")
-        found = found.join(known, "pii_id", "left_anti").select(*found.columns)
-    private.append(PII_TABLE, found)
+    private.append_new(PII_TABLE, statements.extract_pii(uploads))
 
 
 def decide_statements(uploads: DataFrame, profiles: DataFrame, taxonomy: DataFrame, model: RiskModel) -> DataFrame:
@@ -63,7 +61,7 @@ def unscored(decisions: DataFrame) -> DataFrame:
 
 def store_statement_pii(spark: SparkSession, source: str, pii_output: str | None = None) -> DataFrame:
     """Append each new statement's holder name, account number and IFSC code to ``sensitive_info`` in ``pii_output``."""
-    private = Store(spark, pii_output)
+    private = BucketedStore(spark, pii_output, PII_KEY)
     record_pii(private, Store(spark, source).read("bank_statements"))
     return private.read(PII_TABLE)
 
@@ -87,6 +85,28 @@ def statement_ingest(
     return concurrently(spark, writes)[0]
 
 
+def reconcile_statements(
+    spark: SparkSession, source: str, output: str | None = None, uploads: str | None = None
+) -> DataFrame:
+    """Check every statement's amounts against its running balance, and hold back those that do not add up.
+
+    ``uploads`` defaults to the statements in ``source``. Replaces three tables in ``output``, none with the header's
+    personal data: ``balanced_transactions``, fit for scoring, ``statements_for_review`` and ``balance_breaks``.
+    """
+    uploaded = read_path(spark, uploads or Store(spark, source).locate("bank_statements"), STATEMENTS)
+    checked = checkpoint(reconciliation.balance_checks(statements.parse_transactions(uploaded)))
+    results, verdicts = Store(spark, output), checkpoint(reconciliation.verdicts(uploaded, checked))
+    is_balanced = F.col("status") == reconciliation.BALANCED
+    trusted = checked.join(verdicts.where(is_balanced).select("statement_id", "user_id"), "statement_id")
+    tables = {
+        "balanced_transactions": trusted.select(*STATEMENT_TRANSACTIONS.names, "user_id"),
+        "statements_for_review": verdicts.where(~is_balanced),
+        "balance_breaks": checked.where("is_break").select("statement_id", "line_no", "expected_balance", "balance"),
+    }
+    concurrently(spark, [partial(results.replace, name, rows) for name, rows in tables.items()])
+    return verdicts
+
+
 def categorize_by_keyword(spark: SparkSession, source: str) -> DataFrame:
     """Categorise statement transactions by the longest merchant keyword they contain, with no outside classifier."""
     tables = Store(spark, source)

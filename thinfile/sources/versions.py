@@ -99,8 +99,12 @@ def check_extends(df: DataFrame, version: Version) -> None:
 def write(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = (), **merge_rule) -> None:
     """Write the rows and then their manifest into a new folder."""
     write_files(df, path, fmt, partition_by)
-    manifest = {"format": fmt, "schema": df.schema.jsonValue(), **merge_rule}
-    fs.write_json(df.sparkSession, fs.join(path, MANIFEST), manifest)
+    finish(df, path, fmt, **merge_rule)
+
+
+def finish(df: DataFrame, path: str, fmt: str, **notes) -> None:
+    """Write the manifest of a folder that holds all rows of ``df``."""
+    fs.write_json(df.sparkSession, fs.join(path, MANIFEST), {"format": fmt, "schema": df.schema.jsonValue(), **notes})
 
 
 def read(

@@ -4,4 +4,5 @@ Each reads files that arrive in an ``inbox`` folder and keeps tables in ``output
 It handles what has arrived and returns the resulting table, or with ``every`` (such as '1 minute') keeps running.
 Started again with the same ``output``, it goes on where it stopped. Every write carries the batch id, so a batch
 that is replayed after a failure is not counted twice. No job has a watermark, because no row may be dropped as late.
+What a batch must know of earlier ones is kept in Spark's state store, so its cost does not grow with them.
 """

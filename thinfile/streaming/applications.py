@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from thinfile.models.model import load_model
-from thinfile.operators.applications import distinct_requests, rejected
+from thinfile.operators.applications import IDENTITY, identified, rejected
 from thinfile.plans.applications import DECISION_TABLE, FORM, REJECTED_TABLE, as_answers, decide_requests
 from thinfile.sources.inbox import FILES_PER_BATCH, arriving
 from thinfile.sources.requests import REQUEST_LINES, salvage
 from thinfile.sources.store import Store
-from thinfile.streaming.runner import not_yet_stored, run_batches
+from thinfile.streaming.runner import run_stateful
+from thinfile.streaming.state import first_deliveries
 
 
 def score_applications_stream(
@@ -21,15 +22,15 @@ def score_applications_stream(
 ) -> DataFrame:
     """Answer each form request in arriving JSON lines exactly once, with the bundle or trees at ``model``.
 
-    Appends to ``decisions`` and ``rejected_applications``. A request may be delivered again at any later time.
+    Appends to ``decisions`` and ``rejected_applications``. A request may be delivered again at any later time: its id
+    is then found in Spark's state store, and no earlier decision is read.
     """
     results, risk_model = Store(spark, output, sole_writer=True), load_model(spark, model)
 
-    def handle(deliveries: DataFrame, batch: int) -> None:
-        requests = not_yet_stored(distinct_requests(deliveries, FORM), results, DECISION_TABLE, "application_id")
+    def handle(requests: DataFrame, batch: int) -> None:
         decisions = results.append(DECISION_TABLE, decide_requests(requests, risk_model), batch)
         results.append(REJECTED_TABLE, rejected(decisions), batch)
 
-    stream = salvage(arriving(spark, inbox, REQUEST_LINES, files_per_batch, "json"))
-    run_batches(stream, handle, results, "score_applications", every)
+    forms = identified(salvage(arriving(spark, inbox, REQUEST_LINES, files_per_batch, "json")), FORM)
+    run_stateful(first_deliveries(forms, IDENTITY), handle, results, "score_applications", every)
     return as_answers(results.read(DECISION_TABLE))

@@ -7,7 +7,8 @@ from thinfile.schemas import FEEDBACK
 from thinfile.session import concurrently
 from thinfile.sources.inbox import FILES_PER_BATCH, arriving
 from thinfile.sources.store import Store
-from thinfile.streaming.runner import not_yet_stored, run_batches
+from thinfile.streaming.runner import run_stateful
+from thinfile.streaming.state import first_deliveries
 
 
 def feedback_labels_stream(
@@ -20,8 +21,7 @@ def feedback_labels_stream(
     """
     results = Store(spark, output, sole_writer=True)
 
-    def handle(deliveries: DataFrame, batch: int) -> None:
-        fresh = not_yet_stored(deliveries.dropDuplicates(["feedback_id"]), results, "received_feedback", "feedback_id")
+    def handle(fresh: DataFrame, batch: int) -> None:
         verdicts = results.append("received_feedback", fresh, batch)
         combine = {"verdicts": "sum", "latest": "max"}
         writes = (
@@ -30,5 +30,6 @@ def feedback_labels_stream(
         )
         concurrently(spark, writes)
 
-    run_batches(arriving(spark, inbox, FEEDBACK, files_per_batch), handle, results, "feedback_labels", every)
+    deliveries = arriving(spark, inbox, FEEDBACK, files_per_batch)
+    run_stateful(first_deliveries(deliveries, ["feedback_id"]), handle, results, "feedback_labels", every)
     return results.read("feedback_labels").select("user_id", "verdicts", "latest.feedback_id", "latest.loan_default")

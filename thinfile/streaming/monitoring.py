@@ -6,26 +6,32 @@ from pyspark.sql import functions as F
 from thinfile.models.model import load_model
 from thinfile.operators import behavior, drift, ledger
 from thinfile.operators.joins import dictionary_join, rows_with_keys
-from thinfile.plans.refresh import fold_batch
+from thinfile.operators.running_totals import HISTORY_MONTHS, RunningTotals
 from thinfile.schemas import LEDGER
 from thinfile.session import checkpoint
 from thinfile.sources.inbox import FILES_PER_BATCH, arriving
 from thinfile.sources.store import Store
-from thinfile.streaming.runner import run_batches
+from thinfile.streaming import state
+from thinfile.streaming.runner import progress_folder, run_stateful
 
+STREAM = "monitor_borrowers"
 SCORE_TABLE = "loan_scores"
+CROSSING_TABLE = "last_crossings"
 
 
 def _record(results: Store, rescored: DataFrame, batch: int) -> None:
-    """Alert on the loans that have just crossed the threshold, and then store the new scores.
+    """Note the loans that have crossed the threshold either way, alert on those that rose, and store all new scores.
 
-    In the other order, a batch replayed between the two writes could no longer tell which loans had just crossed.
+    Earlier crossings are all that is read, and they are far fewer than earlier scores. The alerts come from the stored
+    crossings, so a batch that is replayed between any two of the writes raises the same ones.
     """
-    crossed = alerting = rescored.where("alert")
-    if results.holds(SCORE_TABLE):
-        previous = results.read_part(SCORE_TABLE, lambda rows: rows_with_keys(rows, alerting, "loan_id"))
-        crossed = alerting.join(previous.where("alert"), "loan_id", "left_anti")
-    results.append("alerts", crossed.drop("alert").withColumn("batch_id", F.lit(batch).cast("long")), batch)
+    crossed = rescored.where("alert")
+    if results.holds(CROSSING_TABLE):
+        last = results.read_part(CROSSING_TABLE, lambda rows: rows_with_keys(rows, rescored, "loan_id"))
+        compared = rescored.join(last.select("loan_id", F.col("alert").alias("was_above")), "loan_id", "left")
+        crossed = compared.where(F.col("alert") != F.col("was_above").eqNullSafe(True)).drop("was_above")
+    risen = results.upsert(CROSSING_TABLE, crossed, ["loan_id"], batch).where("alert").drop("alert")
+    results.append("alerts", risen.withColumn("batch_id", F.lit(batch).cast("long")), batch)
     results.upsert(SCORE_TABLE, rescored, ["loan_id"], batch)
 
 
@@ -38,33 +44,37 @@ def monitor_borrowers_stream(
     threshold: float = drift.DRIFT_THRESHOLD,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
+    history_months: int = HISTORY_MONTHS,
 ) -> DataFrame:
     """Fold arriving transactions into borrowers' features, keep ``loan_scores`` current, and append to ``alerts``.
 
-    A batch rescores the borrowers it has rows for. Everyone is rescored when a new month opens, and once after each
-    start, which is when profiles, loans and the model are read from ``source``. A loan raises an alert when its
-    drift crosses the threshold, and no other for as long as it stays above. Nothing alerts before the first
-    transaction has arrived.
+    Each borrower's totals are one row of Spark's state store. A batch looks up and rescores only the borrowers it has
+    rows for. Everyone is rescored when a new month opens, and once after each start, which is when profiles, loans and
+    the model are read from ``source``. A loan raises an alert when its drift crosses the threshold, and no other for
+    as long as it stays above. Nothing alerts before the first transaction has arrived.
+
+    One borrower's rows may span ``history_months``, which is fixed for an ``output``; a longer history stops the job.
     """
     tables, results = Store(spark, source), Store(spark, output, sole_writer=True)
-    risk_model = load_model(spark, model or tables.locate("model_trees"))
+    layout, risk_model = RunningTotals(history_months), load_model(spark, model or tables.locate("model_trees"))
     all_loans = checkpoint(drift.open_loans(tables.read("loan_book")))
     all_borrowers = checkpoint(drift.monitored_profiles(tables.read("credit_data"), all_loans))
-    taxonomy, scored_months = tables.read("merchant_categories"), None
+    calendar = set()
 
-    def handle(rows: DataFrame, batch: int) -> None:
-        nonlocal scored_months
+    def handle(totals: DataFrame, batch: int) -> None:
         if results.holds(SCORE_TABLE, batch):
             return
-        update = fold_batch(results, ledger.categorize(rows, taxonomy), batch)
-        borrowers, loans = all_borrowers, all_loans
-        if update.months == scored_months:
-            borrowers = checkpoint(rows_with_keys(all_borrowers, update.users, "user_id"))
+        if calendar and layout.calendar(totals) <= calendar:
+            borrowers = checkpoint(rows_with_keys(all_borrowers, totals, "user_id"))
             loans = dictionary_join(all_loans, borrowers.select("user_id"), "user_id", "left_semi")
-        scored = risk_model.score(behavior.behavior_table(borrowers, update.features(borrowers)))
-        rescored = drift.loan_drift(loans, scored, threshold).withColumn("alert", F.col("alert") & (update.months > 0))
+        else:
+            borrowers, loans = all_borrowers, all_loans
+            totals = checkpoint(state.all_groups(totals, "user_id", progress_folder(results, STREAM), batch))
+            calendar.update(layout.calendar(totals))
+        scored = risk_model.score(behavior.behavior_table(borrowers, layout.features(totals, len(calendar))))
+        rescored = drift.loan_drift(loans, scored, threshold).withColumn("alert", F.col("alert") & bool(calendar))
         _record(results, checkpoint(rescored), batch)
-        scored_months = update.months
 
-    run_batches(arriving(spark, inbox, LEDGER, files_per_batch), handle, results, "monitor_borrowers", every)
+    rows = ledger.categorize(arriving(spark, inbox, LEDGER, files_per_batch), tables.read("merchant_categories"))
+    run_stateful(layout.per_user(rows), handle, results, STREAM, every)
     return results.read(SCORE_TABLE).join(all_loans, "loan_id", "left_semi").drop("origination_prob")

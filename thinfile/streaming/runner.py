@@ -1,42 +1,49 @@
-"""Running a stream batch by batch, and recognising what earlier batches brought."""
+"""Running a stream batch by batch."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from thinfile.operators.joins import rows_with_keys
-from thinfile.session import checkpoint
+from thinfile.session import checkpoint, default_settings
 from thinfile.sources import filesystem as fs
 from thinfile.sources.store import Store
 
 BEFORE_FIRST_BATCH = -1
 
+# State lives in RocksDB, outside the executors' heaps, and a batch saves only its own changes to the checkpoint.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+STATE_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def run_batches(
-    stream: DataFrame, handle: Callable[[DataFrame, int], object], results: Store, name: str, every: str | None
-) -> None:
+Handler = Callable[[DataFrame, int], object]
+
+
+def progress_folder(results: Store, name: str) -> str:
+    """The checkpoint of the stream ``name``."""
+    return fs.join(results.location, "_checkpoints", name)
+
+
+def run_batches(stream: DataFrame, handle: Handler, results: Store, name: str, every: str | None) -> None:
     """Pass each micro-batch and its id to ``handle``, until the inbox is drained or, with ``every``, until stopped.
 
-    If nothing has ever arrived, one empty batch is handled so that the tables exist.
+    The batch of an aggregate holds the groups that changed. If nothing has ever arrived, one empty batch is handled so
+    that the tables exist.
     """
-    progress = fs.join(results.location, "_checkpoints", name)
-    writer = stream.writeStream.option("checkpointLocation", progress)
+    progress = progress_folder(results, name)
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    writer.foreachBatch(handle).start().awaitTermination()
+    with default_settings(results.spark, STATE_SETTINGS):
+        query = writer.foreachBatch(handle).start()
+    query.awaitTermination()
     if not fs.glob(results.spark, progress, "commits/*"):
         handle(results.spark.createDataFrame([], stream.schema), BEFORE_FIRST_BATCH)
 
 
-def not_yet_stored(distinct: DataFrame, results: Store, table: str, key: str) -> DataFrame:
-    """The rows of a batch, one per ``key``, whose key is not in ``table``.
+def run_stateful(stream: DataFrame, handle: Handler, results: Store, name: str, every: str | None) -> None:
+    """``run_batches`` for a stream with state, which advances only when a batch is computed in full.
 
-    Streaming ``dropDuplicates`` would hold every key as state for good, and send all copies of one key to one task.
-    The table already has the keys, and as ids mostly rise, the batch's range of them skips most of its row groups.
+    Each batch is therefore stored first. ``handle`` may read it any number of times, or skip it after a restart.
     """
-    if not results.holds(table):
-        return distinct
-    distinct = checkpoint(distinct)
-    low, high = distinct.agg(F.min(key), F.max(key)).first()
-    nearby = results.read(table).select(key).where(F.col(key).between(low, high))
-    return distinct.join(rows_with_keys(nearby, distinct, key), key, "left_anti")
+    run_batches(stream, lambda rows, batch: handle(checkpoint(rows), batch), results, name, every)

@@ -27,11 +27,12 @@ def statement_scoring_stream(
     """Score statements as they are uploaded, and keep each borrower's latest score beside their first.
 
     Upserts ``borrower_scores`` and appends to ``statement_decisions`` and ``unscored_statements`` in ``output``, and
-    to ``sensitive_info`` in ``pii_output``. First and latest go by upload time, not by order of arrival.
+    to ``sensitive_info`` in ``pii_output``, which no other job may write to meanwhile. First and latest go by upload
+    time, not by order of arrival.
     """
     tables, results = Store(spark, source), Store(spark, output, sole_writer=True)
-    private, risk_model = pii_store(results, pii_output), load_model(spark, model or tables.locate("model_trees"))
-    taxonomy = tables.read("merchant_categories")
+    private, taxonomy = pii_store(results, pii_output, sole_writer=True), tables.read("merchant_categories")
+    risk_model = load_model(spark, model or tables.locate("model_trees"))
     combine = {"scored_uploads": "sum", "first": "min", "latest": "max"}
 
     def handle(uploads: DataFrame, batch: int) -> None:
