@@ -3,20 +3,16 @@
 import importlib.util
 import io
 from collections.abc import Callable, Sequence
-from fnmatch import fnmatchcase
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thinfile.errors import MissingInputError
-from thinfile.sources import filesystem as fs
+from thinfile.sources.folders import read_folder
 
 PageExtractor = Callable[[bytes], Sequence[str | None]]
 
 PAGE_BREAK = "\f"
-HIDDEN_NAME = "the name starts with '_' or '.', so Spark cannot read the file; rename it"
 
 
 def pdf_extractor() -> PageExtractor:
@@ -54,20 +50,6 @@ def _extract(content: Column, extractor: PageExtractor) -> Column:
     return extract_pages.asNondeterministic()(content)
 
 
-def _skipped_files(scan: DataFrame, folder: str, pattern: str) -> DataFrame:
-    """The files that a scan passes over: empty ones, which it lists but does not open, and those with hidden names."""
-    spark = scan.sparkSession
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    unopened = listed.join(scan.select(F.input_file_name().alias("uri")), "uri", "left_anti").toLocalIterator()
-    contents = {unquote(row.uri): b"" for row in unopened}
-    for path in fs.hidden_files(spark, folder):
-        if fs.base_name(path) != "_SUCCESS" and fnmatchcase(fs.base_name(path), pattern):
-            contents[path] = None
-    rows = [(*fs.describe(spark, path), content) for path, content in contents.items()]
-    files = spark.createDataFrame(rows, "path string, modificationTime long, content binary").limit(len(rows))
-    return files.withColumn("modificationTime", F.timestamp_millis("modificationTime"))
-
-
 def read_pages(
     spark: SparkSession, folder: str, extractor: PageExtractor | None = None, pattern: str = "*"
 ) -> DataFrame:
@@ -77,19 +59,15 @@ def read_pages(
     the file's name if that is a number, and else a hash of its path. A folder such as ``user-17`` on the way names
     the uploader. A file whose name starts with '.' or '_' gets an error.
     """
-    if not fs.is_folder(spark, folder):
-        raise MissingInputError(f"There is no folder {folder}")
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup="true")
-    scan, content = reader.load(str(folder)).drop("length"), F.coalesce("content", F.lit(b""))
-    files = scan.unionByName(_skipped_files(scan, folder, pattern))
-    unread = F.struct(F.lit(None).alias("pages"), F.lit(HIDDEN_NAME).alias("error"))
+    content = F.coalesce("content", F.lit(b""))
     read = _extract(content, extractor) if extractor else _decode(content)
-    files = files.withColumn("read", F.when(F.isnull("content"), unread).otherwise(read))
+    unread = F.struct(F.lit(None).alias("pages"), "error")
+    files = read_folder(spark, folder, pattern).withColumn("read", F.when(F.isnull("error"), read).otherwise(unread))
     number = F.regexp_extract("path", r"/(-?[0-9]+)(\.[^/]*)?\z", 1).try_cast("bigint")
     return files.select(
         F.coalesce(number, F.xxhash64("path")).alias("statement_id"),
         F.regexp_extract("path", r".*/user-([0-9]+)/", 1).try_cast("bigint").alias("user_id"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
+        F.col("modified_at").cast("timestamp_ntz").alias("uploaded_at"),
         "read.pages",
         "path",
         "read.error",
