@@ -27,7 +27,13 @@ _EXACT_TIMESTAMPS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 WRITE_OPTIONS = {"csv": {**_CSV, **_EXACT_TIMESTAMPS}, "json": _EXACT_TIMESTAMPS}
 
 # An empty field is always read as null. Naming another null marker stops Spark from treating "" the same way.
-READ_OPTIONS = {"csv": {**_CSV, "multiLine": "true", "nullValue": "\0null\0", "enforceSchema": "false"}}
+_CSV_READING = {**_CSV, "nullValue": "\0null\0", "enforceSchema": "false"}
+
+# A CSV file up to this size is not worth splitting, nor the pass that finds out whether it can be split.
+SMALL_CSV_BYTES = 1 << 24
+
+# Up to how many large files with line breaks in their fields are told apart by name from those that can be split.
+MAX_UNSPLIT_FILES = 10_000
 
 
 def format_of(file_name: str) -> str | None:
@@ -36,27 +42,67 @@ def format_of(file_name: str) -> str | None:
     return next((FORMATS[ending] for ending in reversed(endings[-2:]) if ending in FORMATS), None)
 
 
+def _files_with_inner_breaks(spark: SparkSession, paths: list[str]) -> list[str | None]:
+    """The large CSV files in which a line is not always a record, and None for any number of such small ones.
+
+    A record that goes on in the next line leaves a quote open, so its line has an odd number of them. A line of only
+    white space also counts, because Spark's reader of lines would skip that record.
+    """
+    line, file = F.col("value"), F.col("_metadata")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    broken = spark.read.text(paths).where((quotes % 2 == 1) | ((line < "!") & line.rlike(r"\A[\x00-\x20]+\z")))
+    names = broken.select(F.when(file["file_size"] > SMALL_CSV_BYTES, file["file_path"])).distinct()
+    return [row[0] for row in names.take(MAX_UNSPLIT_FILES + 1)]
+
+
+def _load_csv(
+    spark: SparkSession, paths: list[str], schema: StructType | None, multiline: bool | None = None, **options: object
+) -> DataFrame:
+    """Read each large file in many tasks, unless its fields hold line breaks: Spark cannot split such a file.
+
+    One parallel pass over the lines finds out which do, unless ``multiline`` says so for all files.
+    """
+
+    def load(whole_files: bool, schema: StructType | None) -> DataFrame:
+        reader = spark.read.options(**_CSV_READING, **options, multiLine=whole_files)
+        return (reader.schema(schema) if schema else reader).csv(paths)
+
+    if multiline is not None:
+        return load(multiline, schema)
+    if sum(fs.size(spark, path) for path in paths) <= SMALL_CSV_BYTES:
+        return load(True, schema)
+    unsplit = _files_with_inner_breaks(spark, paths)
+    rows = load(bool(unsplit), schema)
+    if not 0 < len(unsplit) <= MAX_UNSPLIT_FILES:
+        return rows
+    # Spark applies a condition on a file's metadata to its list of files, so each reader opens only its own.
+    file = F.col("_metadata")
+    is_split = (file["file_size"] > SMALL_CSV_BYTES) & ~file["file_path"].isin(list(filter(None, unsplit)))
+    return rows.where(~is_split).union(load(False, rows.schema).where(is_split))
+
+
 def read_files(spark: SparkSession, paths: Sequence[str], fmt: str, schema: StructType | None = None) -> DataFrame:
     """Read files whose exact schema is known, or let Spark find it."""
-    reader = spark.read.format(fmt).options(**READ_OPTIONS.get(fmt, {}))
+    if fmt == "csv":
+        return _load_csv(spark, list(paths), schema)
+    reader = spark.read.format(fmt)
     return (reader.schema(schema) if schema else reader).load(list(paths))
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool | None = None) -> DataFrame:
     """Read CSV files whose header must be that of ``schema``; a row that does not fit is an error.
 
-    While fields may hold line breaks, Spark cannot split a file and reads each in one task.
+    ``multiline`` says whether fields may hold line breaks, and saves the pass that would find out.
     """
     if not fs.exists(spark, path):
         raise MissingInputError(f"There are no CSV files at {path}")
-    options = {**READ_OPTIONS["csv"], "multiLine": multiline, "mode": "FAILFAST"}
-    return spark.read.schema(schema).options(**options).csv(str(path))
+    return _load_csv(spark, [str(path)], schema, multiline, mode="FAILFAST")
 
 
 def read_foreign(spark: SparkSession, path: str, fmt: str, schema: StructType | None) -> DataFrame:
     """Read files from another system, whose columns may differ from ``schema`` in order and number."""
     if fmt == "csv" and schema is None:
-        return spark.read.options(**READ_OPTIONS["csv"], inferSchema="true").csv(path)
+        return _load_csv(spark, [path], None, inferSchema=True)
     # CSV columns are matched by their header afterwards, and Parquet files carry their own schema.
     return read_files(spark, [path], fmt, schema if fmt == "json" else None)
 
