@@ -36,12 +36,26 @@ def import_raw_databases(spark: SparkSession, folder: str, output: str | None =
     return table_audit(dict(zip(RAW_TABLES, written)), RAW_TABLES)
 
 
-def import_ledger_csv(spark: SparkSession, files: str, output: str | None = None, multiline: bool = True) -> DataFrame:
+def import_database_rows(
+    spark: SparkSession, folder: str, table: str, where: str, output: str | None = None
+) -> DataFrame:
+    """Import the rows of one table that meet a Spark SQL condition from all raw SQLite files in ``folder``.
+
+    SQLite applies what it can of ``where``, so a backfill of some months or users fetches no other rows. Replaces
+    ``table`` in ``output``.
+    """
+    rows = read_sqlite(spark, raw_databases(spark, folder), table, TABLES.get(table), where=where)
+    return Store(spark, output).replace(table, rows)
+
+
+def import_ledger_csv(
+    spark: SparkSession, files: str, output: str | None = None, multiline: bool | None = None
+) -> DataFrame:
     """Load an older ledger, kept as CSV with text dates, into ``ledger_history`` in ``output``, partitioned by month.
 
     An earlier import is replaced. Rows without a readable date go to the partition of the null month, and the
-    report ``undated_rows`` counts them. If no field holds a line break, turn ``multiline`` off so that a large file
-    is read by many tasks.
+    report ``undated_rows`` counts them. A large file is read by many tasks unless a field of it holds a line break.
+    If you know whether any does, say so with ``multiline`` and save the pass that finds out.
     """
     results = Store(spark, output)
     older = read_csv(spark, files, LEGACY_LEDGER, multiline)

@@ -1,24 +1,28 @@
-"""Parallel reading of SQLite database files.
+"""A Spark data source for SQLite database files.
 
 Executors open the files in place, read-only, so the files must lie on a volume that all of them have mounted. Each
-table is cut into ranges of row ids, and one huge file is read by as many tasks as many small ones would be.
+table is cut into ranges of its primary key, and one huge file is read by as many tasks as many small ones would be.
+Only a view, which has no key, is read by one task.
 """
 
+import itertools
+import json
+import math
 import sqlite3
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
+from dataclasses import dataclass
 from pathlib import Path
 from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, NumericType, StructField, StructType
 
 from thinfile.errors import InvalidInputError, MissingInputError
 from thinfile.schemas import DOUBLE, FORMER_NAMES, LONG, OPTIONAL_COLUMNS, STRING
-from thinfile.session import checkpoint
 from thinfile.sources import filesystem as fs
 from thinfile.sources.formats import conform
 
@@ -28,8 +32,18 @@ ROWS_PER_BATCH = 20_000
 # Databases with this prefix hold prepared features instead of raw data.
 PREPARED_PREFIX = "ml_ready"
 
-_LAST_ROWID = 2**63 - 1
-_RANGES = "file string, query string, problem string"
+# SQLite limits the parameters of a statement, so a longer list of values is left to Spark.
+_MAX_LISTED_VALUES = 1_000
+
+_ORDERINGS = {
+    datasource.LessThan: "<",
+    datasource.LessThanOrEqual: "<=",
+    datasource.GreaterThan: ">",
+    datasource.GreaterThanOrEqual: ">=",
+}
+
+# A piece of SQL and the values of its parameters.
+Clause = tuple[str, Sequence]
 
 
 def raw_databases(spark: SparkSession, folder: str) -> list[str]:
@@ -57,6 +71,10 @@ def _quoted(identifier: str) -> str:
     return '"' + identifier.replace('"', '""') + '"'
 
 
+def _placeholders(values: Sequence) -> str:
+    return f"({', '.join('?' * len(values))})"
+
+
 def _declared_types(database: sqlite3.Connection, table: str) -> dict[str, str]:
     return dict(database.execute("SELECT name, upper(type) FROM pragma_table_info(?)", (table,)))
 
@@ -73,41 +91,168 @@ def _schema_in(uri: str, table: str) -> StructType:
     return StructType([StructField(name, _spark_type(kind)) for name, kind in declared.items()])
 
 
-def _range_queries(database: sqlite3.Connection, table: str, names: Sequence[str], rows: int) -> Iterator[str]:
-    """SELECT statements that together return each row of the table once, at most ``rows`` at a time."""
+def _source_columns(database: sqlite3.Connection, table: str, names: Sequence[str]) -> dict[str, tuple[str, str]]:
+    """For each of ``names``, the SQL that gives it in this database and its declared type."""
     present = _declared_types(database, table)
     if not present:
         raise LookupError(f"there is no table {table}")
     sources = {name: name if name in present else FORMER_NAMES.get(name) for name in names}
     if absent := [name for name in names if sources[name] not in present and name not in OPTIONAL_COLUMNS]:
         raise LookupError(f"the table {table} lacks the columns {', '.join(absent)}")
-    columns = ", ".join(_quoted(source) if source in present else "NULL" for source in sources.values())
-    select = f"SELECT {columns} FROM {_quoted(table)}"
-    if database.execute("SELECT wr OR type = 'view' FROM pragma_table_list(?)", (table,)).fetchone()[0]:
-        yield select
-        return
-    # Row ids can be as sparse as 64-bit keys, so the cuts are found by skipping rows and not by arithmetic.
-    skip = f"SELECT rowid FROM {_quoted(table)} WHERE rowid >= ? ORDER BY rowid LIMIT 1 OFFSET ?"
-    start = -_LAST_ROWID - 1
-    while following := database.execute(skip, (start, rows)).fetchone():
-        yield f"{select} WHERE rowid >= {start} AND rowid < {following[0]}"
-        start = following[0]
-    yield f"{select} WHERE rowid >= {start}"
-
-
-def _plan_ranges(spark: SparkSession, uris: list[str], table: str, names: Sequence[str], rows: int) -> DataFrame:
-    layout = pa.schema([("file", pa.string()), ("query", pa.string()), ("problem", pa.string())])
-
-    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for uri in (uri for batch in batches for uri in batch["file"].to_pylist()):
+    return {name: (_quoted(own), present[own]) if own in present else ("NULL", "") for name, own in sources.items()}
+
+
+def _key_of(database: sqlite3.Connection, table: str) -> str | None:
+    """The columns in whose order a table is stored: its row id, or its primary key if it has no row ids."""
+    kind, without_rowid = database.execute("SELECT type, wr FROM pragma_table_list(?)", (table,)).fetchone()
+    if not without_rowid:
+        return None if kind == "view" else "_rowid_"
+    columns = database.execute("SELECT name FROM pragma_table_info(?) WHERE pk ORDER BY pk", (table,))
+    return ", ".join(_quoted(name) for [name] in columns)
+
+
+def _cuts(uri: str, table: str, names: Sequence[str], rows: int) -> str:
+    """As JSON, the keys that cut a table into ranges of ``rows`` rows.
+
+    Keys can be sparse, text or composite, so the cuts are found by skipping rows and not by arithmetic.
+    """
+    with _connect(uri) as database:
+        _source_columns(database, table, names)
+        cuts = []
+        if key := _key_of(database, table):
+            keys, skipping = f"SELECT {key} FROM {_quoted(table)}", f"ORDER BY {key} LIMIT 1 OFFSET ?"
+            cut = database.execute(f"{keys} {skipping}", (rows,)).fetchone()
+            while cut:
+                cuts.append(cut)
+                beyond = f"{keys} WHERE ({key}) > {_placeholders(cut)} {skipping}"
+                cut = database.execute(beyond, (*cut, rows - 1)).fetchone()
+    return json.dumps(cuts, default=lambda blob: {"hex": blob.hex()})
+
+
+def _condition(pushed: datasource.Filter, columns: Mapping[str, tuple[str, str]], schema: StructType) -> Clause | None:
+    """SQL that keeps at least the rows that the filter keeps, if there is any.
+
+    SQLite orders text by the database's encoding, and compares large whole numbers more exactly than a double does, so
+    those comparisons are left out. A column may hold values of another type, which count only once they are converted.
+    """
+    if isinstance(pushed, datasource.Not):
+        return None
+    name = pushed.attribute[0]
+    column, declared = columns[name]
+    if isinstance(pushed, datasource.IsNull | datasource.IsNotNull):
+        return f"{column} IS {'NULL' if isinstance(pushed, datasource.IsNull) else 'NOT NULL'}", ()
+    is_text = schema[name].dataType == STRING
+    values = pushed.value if isinstance(pushed, datasource.In) else [pushed.value]
+    limit = {"integer": math.inf, "long": math.inf, "double": 2**53}.get(schema[name].dataType.typeName(), 0)
+    if None in values or len(values) > _MAX_LISTED_VALUES or not (is_text or all(abs(own) < limit for own in values)):
+        return None
+    if isinstance(pushed, datasource.EqualTo | datasource.EqualNullSafe | datasource.In):
+        test = f"IN {_placeholders(values)}"
+    elif type(pushed) in _ORDERINGS and not is_text:
+        test = f"{_ORDERINGS[type(pushed)]} ?"
+    else:
+        return None
+    if (declared == "TEXT") if is_text else (_spark_type(declared) != STRING):
+        return f"{column} {test}", values
+    comparable = "('text')" if is_text else "('integer', 'real')"
+    return f"(typeof({column}) NOT IN {comparable} OR +{column} {test})", values
+
+
+@dataclass
+class KeyRange(datasource.InputPartition):
+    """The rows of one file from the key ``start`` up to but not including ``end``. None leaves that side open."""
+
+    uri: str
+    start: Sequence | None = None
+    end: Sequence | None = None
+
+
+class RangeReader(datasource.DataSourceReader):
+    """Reads each range of keys in a task of its own."""
+
+    def __init__(self, table: str, schema: StructType, cuts: Mapping[str, str]):
+        self.table, self.schema, self.cuts, self.filters = table, schema, cuts, []
+
+    def partitions(self) -> list[KeyRange]:
+        """Ranges that together hold each row once."""
+        ranges = []
+        for uri, cuts in self.cuts.items():
+            keys = json.loads(cuts, object_hook=lambda blob: bytes.fromhex(blob["hex"]))
+            ranges += [KeyRange(uri, *bounds) for bounds in itertools.pairwise([None, *keys, None])]
+        return ranges
+
+    def query(self, database: sqlite3.Connection, part: KeyRange) -> Clause:
+        """The statement that fetches one range."""
+        columns, key = _source_columns(database, self.table, self.schema.names), _key_of(database, self.table)
+        bounds = {">=": part.start, "<": part.end}
+        clauses = [(f"({key}) {side} {_placeholders(cut)}", cut) for side, cut in bounds.items() if cut]
+        clauses += filter(None, (_condition(pushed, columns, self.schema) for pushed in self.filters))
+        select = f"SELECT {', '.join(source for source, _ in columns.values())} FROM {_quoted(self.table)}"
+        where = " AND ".join(text for text, _ in clauses) or "1"
+        return f"{select} WHERE {where}", [value for _, values in clauses for value in values]
+
+    def read(self, partition: KeyRange) -> Iterator[pa.RecordBatch]:
+        """The rows of one range."""
+        layout = to_arrow_schema(self.schema)
+        with _connect(partition.uri) as database:
+            cursor = database.execute(*self.query(database, partition))
+            while rows := cursor.fetchmany(ROWS_PER_BATCH):
+                # A checked cast fails on a value that does not fit its column instead of changing it.
+                columns = [pa.array(values).cast(field.type) for values, field in zip(zip(*rows), layout)]
+                yield pa.RecordBatch.from_arrays(columns, schema=layout)
+
+
+class FilteringReader(RangeReader):
+    """Also has SQLite apply the filters of the query, with any index that it has."""
+
+    def pushFilters(self, filters: list[datasource.Filter]) -> list[datasource.Filter]:
+        """SQLite may keep more rows than Spark would, so Spark is asked to apply all filters again."""
+        self.filters = list(filters)
+        return filters
+
+
+class SqliteSource(datasource.DataSource):
+    """The format ``sqlite``, for ``spark.read.format("sqlite").option("table", name).load(file)``.
+
+    The option ``rowsPerRange`` sizes the tasks. ``pushFilters`` hands filters to SQLite; use it only for a DataFrame
+    that is scanned once, because Spark 4.1 applies the filters last pushed to all scans of the same DataFrame.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        """The name of the format."""
+        return "sqlite"
+
+    def schema(self) -> StructType:
+        """The table's columns as they are declared."""
+        return _schema_in(_read_only_uri(self.options["path"]), self.options["table"])
+
+    def reader(self, schema: StructType) -> RangeReader:
+        """A reader of the files in the option ``cuts``, or else of the one at ``path``, which is cut here."""
+        table, cuts = self.options["table"], json.loads(self.options.get("cuts", "{}"))
+        if not cuts:
+            uri, rows = _read_only_uri(self.options["path"]), int(self.options.get("rowsPerRange", ROWS_PER_RANGE))
+            cuts = {uri: _cuts(uri, table, schema.names, rows)}
+        return (FilteringReader if self.options.get("pushFilters") == "true" else RangeReader)(table, schema, cuts)
+
+
+def _cut_in_parallel(spark: SparkSession, uris: list[str], table: str, names: Sequence[str], rows: int) -> str:
+    """The option ``cuts``. Finding them means walking every file, so the executors do it."""
+
+    @F.arrow_udf("cuts string, problem string")
+    def cut_files(files: pa.Array) -> pa.Array:
+        found = []
+        for uri in files.to_pylist():
             try:
-                with _connect(uri) as database:
-                    found = [{"file": uri, "query": query} for query in _range_queries(database, table, names, rows)]
+                found.append((_cuts(uri, table, names, rows), None))
             except (LookupError, sqlite3.Error) as error:
-                found = [{"file": uri, "problem": f"{urlsplit(uri).path}: {error}"}]
-            yield pa.RecordBatch.from_pylist(found, layout)
+                found.append((None, f"{urlsplit(uri).path}: {error}"))
+        return pa.array(found, pa.struct([("cuts", pa.string()), ("problem", pa.string())]))
 
-    return spark.createDataFrame(pa.table({"file": uris})).mapInArrow(plan, _RANGES)
+    files = spark.createDataFrame(pa.table({"uri": uris})).select("uri", cut_files("uri").alias("found")).collect()
+    if problems := [file.found.problem for file in files if file.found.problem]:
+        raise MissingInputError(f"Cannot read {min(problems)}")
+    return json.dumps({file.uri: file.found.cuts for file in files})
 
 
 def read_sqlite(
@@ -116,29 +261,26 @@ def read_sqlite(
     table: str | None,
     schema: StructType | None = None,
     rows_per_range: int = ROWS_PER_RANGE,
+    where: Column | str | None = None,
 ) -> DataFrame:
-    """The rows of ``table`` in all the files. Without a schema, the first file's declaration is used."""
+    """The rows of ``table`` in all the files. Without a schema, the first file's declaration is used.
+
+    ``where`` is any Spark condition. Its comparisons of a column with constants are handed to SQLite, so the rows that
+    fail them are never fetched. This turns on Spark's filter pushdown for Python data sources.
+    """
     if table is None:
         raise InvalidInputError(f"Name the table to read from {files[0]}")
     uris = [_read_only_uri(str(path)) for path in files]
     schema = schema or _schema_in(uris[0], table)
-    ranges = checkpoint(_plan_ranges(spark, uris, table, schema.names, rows_per_range))
-    range_count, problem = ranges.agg(F.count("query"), F.min("problem")).first()
-    if problem:
-        raise MissingInputError(f"Cannot read {problem}")
+    cuts = _cut_in_parallel(spark, uris, table, schema.names, rows_per_range)
 
     # SQLite has only numbers and text; Spark parses the timestamps afterwards.
     stored = StructType([f if isinstance(f.dataType, NumericType) else StructField(f.name, STRING) for f in schema])
-    layout = to_arrow_schema(stored)
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in batch.to_pylist()):
-            with _connect(part["file"]) as database:
-                cursor = database.execute(part["query"])
-                while rows := cursor.fetchmany(ROWS_PER_BATCH):
-                    # A checked cast fails on a value that does not fit its column instead of changing it.
-                    columns = [pa.array(values).cast(field.type) for values, field in zip(zip(*rows), layout)]
-                    yield pa.RecordBatch.from_arrays(columns, schema=layout)
-
-    spread = ranges.repartitionByRange(range_count, "file", "query")
-    return conform(spread.mapInArrow(fetch, stored), schema, table)
+    spark.dataSource.register(SqliteSource)
+    reader = spark.read.format(SqliteSource.name()).options(table=table, cuts=cuts, pushFilters=where is not None)
+    rows = conform(reader.load(schema=stored), schema, table)
+    if where is None:
+        return rows
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", True)
+    # No later filter moves past a nondeterministic one, so every scan of the result pushes the same filters.
+    return rows.where(where).where(F.spark_partition_id() >= 0)
