@@ -17,7 +17,7 @@ from thinfile.schemas import TREES
 from thinfile.sources import filesystem as fs
 from thinfile.sources.store import Store, read_path
 
-BOOSTING, FOREST = "boosting", "forest"
+BOOSTING, FOREST, SCORECARD = "boosting", "forest", "scorecard"
 
 BUNDLE_MANIFEST = "model.json"
 BUNDLE_TREES = "model_trees"
@@ -31,7 +31,7 @@ def _as_matrix(feature_values: pa.Array, width: int) -> np.ndarray:
 class RiskModel:
     """Trees, the encoding they were trained with, and notes such as expert weights or the source of the labels.
 
-    The leaves of a boosted model add up to the log-odds of default, and those of a forest to its probability.
+    The leaves of a forest add up to the probability of default, and those of any other model to its log-odds.
     """
 
     name: str

@@ -1,7 +1,7 @@
 """Fitting class-weighted boosted trees and random forests with MLlib."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import ClassVar
 
@@ -17,6 +17,7 @@ from thinfile.errors import InvalidInputError
 from thinfile.functions.draws import SEED
 from thinfile.models import tree_table
 from thinfile.models.model import BOOSTING, FOREST, RiskModel
+from thinfile.models.trees import Ensemble
 from thinfile.operators.encoding import Encoding
 from thinfile.operators.labels import LABEL, ClassBalance, labelled_rows
 from thinfile.session import checkpoint, fresh_folder
@@ -114,6 +115,16 @@ def with_vector(df: DataFrame, encoding: Encoding) -> DataFrame:
     return df.withColumn("features", array_to_vector(F.array(*encoding.values(df))))
 
 
+def tree_settings(encoding: Encoding, learner: Learner) -> dict[str, object]:
+    """The MLlib parameters that all tree learners share. Rows are weighted by their column ``weight``."""
+    return {
+        "weightCol": "weight",
+        "minInstancesPerNode": learner.leaf_rows,
+        "minInfoGain": MIN_GAIN,
+        "maxBins": BINS_WITH_UNKNOWN if encoding.missing else BINS,
+    }
+
+
 def fit_estimator(labelled: DataFrame, encoding: Encoding, learner: Learner, key: str = "user_id") -> Model:
     """Fit on the rows with a known label, one per ``key``, and return MLlib's model. ``labelled`` is read twice."""
     labelled = labelled_rows(labelled)
@@ -122,13 +133,7 @@ def fit_estimator(labelled: DataFrame, encoding: Encoding, learner: Learner, key
         raise InvalidInputError("There is no labelled row to train on")
     weight = learner.row_weight(balance) if all(balance) else F.lit(1.0)
     examples = with_vector(labelled, encoding).select(key, "features", LABEL, weight.alias("weight"))
-    estimator = learner.estimator(len(encoding.columns)).setParams(
-        labelCol=LABEL,
-        weightCol="weight",
-        minInstancesPerNode=learner.leaf_rows,
-        minInfoGain=MIN_GAIN,
-        maxBins=BINS_WITH_UNKNOWN if encoding.missing else BINS,
-    )
+    estimator = learner.estimator(len(encoding.columns)).setParams(labelCol=LABEL, **tree_settings(encoding, learner))
     return estimator.fit(for_iteration(examples, balance.rows, key))
 
 
@@ -152,14 +157,19 @@ def _tree_table(spark: SparkSession, fitted: Model, features: list[str]) -> Data
     return nodes.groupBy(F.col("treeID").alias("tree_id")).agg(ordered.alias("nodes"))
 
 
+def as_ensemble(spark: SparkSession, fitted: Model, encoding: Encoding, leaf_scales: Sequence[float]) -> Ensemble:
+    """The trees of an MLlib model, with the leaves of each multiplied by its scale."""
+    ensemble = tree_table.from_table(_tree_table(spark, fitted, encoding.columns), encoding.columns)
+    scales = np.repeat(leaf_scales, np.diff(ensemble.roots, append=len(ensemble.value)))
+    # MLlib also sends a value equal to the threshold left; the next double up makes the comparison strict.
+    return ensemble._replace(value=ensemble.value * scales, threshold=np.nextafter(ensemble.threshold, np.inf))
+
+
 def as_risk_model(
     spark: SparkSession, fitted: Model, encoding: Encoding, learner: Learner, notes: Mapping[str, object] | None = None
 ) -> RiskModel:
     """Turn MLlib's model into one that gives the same probabilities and can also be explained and deployed."""
-    ensemble = tree_table.from_table(_tree_table(spark, fitted, encoding.columns), encoding.columns)
-    scales = np.repeat(learner.leaf_scales(fitted), np.diff(ensemble.roots, append=len(ensemble.value)))
-    # MLlib also sends a value equal to the threshold left; the next double up makes the comparison strict.
-    ensemble = ensemble._replace(value=ensemble.value * scales, threshold=np.nextafter(ensemble.threshold, np.inf))
+    ensemble = as_ensemble(spark, fitted, encoding, learner.leaf_scales(fitted))
     return RiskModel(learner.name, encoding, ensemble, {"settings": asdict(learner), **(notes or {})})
 
 

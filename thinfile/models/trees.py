@@ -5,7 +5,7 @@ sends a row down both branches, in proportion to the training rows that went eac
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +30,21 @@ class Ensemble(NamedTuple):
     value: np.ndarray
     cover: np.ndarray
 
+    def _renumbered(self, shift: int) -> "Ensemble":
+        return self._replace(roots=self.roots + shift, left=self.left + shift, right=self.right + shift)
+
+    @classmethod
+    def joined(cls, parts: Sequence["Ensemble"]) -> "Ensemble":
+        """All trees of the parts, in order."""
+        starts = np.cumsum([0, *(len(part.value) for part in parts)])
+        return cls(*map(np.concatenate, zip(*map(cls._renumbered, parts, starts))))
+
+    def split(self, trees: int) -> tuple["Ensemble", "Ensemble"]:
+        """The first ``trees`` trees, and the others."""
+        cut = np.append(self.roots, len(self.value))[trees]
+        first = Ensemble(self.roots[:trees], *(nodes[:cut] for nodes in self[1:]))
+        return first, Ensemble(self.roots[trees:], *(nodes[cut:] for nodes in self[1:]))._renumbered(-cut)
+
     def output(self, rows: np.ndarray) -> np.ndarray:
         """The sum of the leaves that each row reaches."""
         cells, row_starts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]

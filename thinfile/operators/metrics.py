@@ -87,6 +87,15 @@ def classification_report(counts: DataFrame) -> DataFrame:
     return counts.select("model_name", stacked("row_name", rows), _accuracy().alias("accuracy"))
 
 
+def log_loss(scored: DataFrame, log_odds: Scores) -> DataFrame:
+    """Per ``model_name``, the mean ``log_loss`` of its log-odds. It stays finite however sure a wrong model is."""
+    against = {name: column(score) * (1 - 2 * F.col(LABEL)) for name, score in log_odds.items()}
+    losses = [F.avg((own + F.abs(own)) / 2 + F.log1p(F.exp(-F.abs(own)))) for own in against.values()]
+    means = scored.where(is_known(LABEL)).agg(F.array(*losses).alias("means"))
+    rows = {name: {"log_loss": F.col("means")[number]} for number, name in enumerate(against)}
+    return means.select(stacked("model_name", rows))
+
+
 def _merge_ordered(parts: DataFrame, group: Sequence[str], order: str) -> DataFrame:
     """Merge runs of scores that follow each other in ``order``.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from thinfile.functions.numeric import clip
 from thinfile.models import segments, training
+from thinfile.models.continued import FURTHER_TREES, continue_boosting
 from thinfile.models.model import RiskModel, load_bundle
 from thinfile.models.training import BEHAVIOR_BOOSTING, Boosting, Forest
 from thinfile.operators.encoding import BEHAVIOR_ENCODING, Encoding
@@ -98,11 +99,12 @@ def train_semi_supervised(
     k: int = segments.CLUSTERS,
     test_share: float = TEST_SHARE,
     boosting: Boosting = BEHAVIOR_BOOSTING,
+    further: Boosting = FURTHER_TREES,
 ) -> DataFrame:
-    """Learn default from known outcomes, then again together with everyone else, labelled by their segment.
+    """Learn default from known outcomes, then go on learning together with everyone else, labelled by their segment.
 
-    MLlib cannot continue a boosted model, so the final one is fitted anew on both sets. The models go to new
-    numbered folders ``foundation_model`` and ``final_model``; the latter has the test metrics of both.
+    The final model is the foundation and ``further`` trees. The two go to new numbered folders ``foundation_model``
+    and ``final_model``; the latter has the test metrics of both.
     """
     segments.check_clusters(k)
     tables, results = Store(spark, source), Store(spark, output)
@@ -113,12 +115,11 @@ def train_semi_supervised(
     observed = stratified_split(borrowers.where(F.col(LABEL).isNotNull()), test_share)
     examples = observed.unionByName(inferred, allowMissingColumns=True)
     examples = checkpoint(examples.withColumn("any_label", F.coalesce(LABEL, "cluster_label")))
-    fits = {
-        "final_prob": _boosted_on(examples, "any_label", "observed and segments", boosting),
-        "foundation_prob": _boosted_on(examples, LABEL, "observed", boosting),
-    }
-    run = TrainingRun.of(examples, fits)
-    run.models["foundation_prob"].save(results.numbered("foundation_model"))
+    foundation = _boosted_on(examples, LABEL, "observed", boosting)()
+    foundation.save(results.numbered("foundation_model"))
+    everyone = rows_of(examples, TRAIN).withColumn(LABEL, F.col("any_label"))
+    refine = partial(continue_boosting, foundation, everyone, further, True, label_source="observed and segments")
+    run = TrainingRun.of(examples, {"final_prob": refine, "foundation_prob": lambda: foundation})
     run.evaluate(choose=False).save(results.location, "final_model")
     observed_default = F.col(LABEL).alias("observed_default")
     return run.scored.select("user_id", observed_default, "cluster_label", "split", "foundation_prob", "final_prob")
