@@ -2,13 +2,14 @@
 
 import string
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from thinfile.functions.numeric import named
 from thinfile.functions.text import UNRECOGNISED, ascii_lower, normalize_category
 from thinfile.operators.joins import INLINE_ROWS, lookup_join
 from thinfile.schemas import STATEMENT_CATEGORIES
@@ -72,6 +73,27 @@ def normalize_replies(replies: DataFrame) -> DataFrame:
     )
 
 
+def voted_texts(call_log: DataFrame) -> DataFrame:
+    """Each ``text`` with its accepted replies as ``votes``, their ``ballots`` by category, and the ``logged_category``.
+
+    A text is a description with A to Z in lower case. Of categories with equally many votes, the first by name wins.
+    """
+    accepted = normalize_replies(call_log).where((F.col("outcome") == "accepted") & (F.col("description") != ""))
+    ballots = accepted.groupBy(ascii_lower("description").alias("text"), "category").agg(F.count("*").alias("votes"))
+    return ballots.groupBy("text").agg(
+        F.sum("votes").alias("votes"),
+        F.collect_list(F.struct("category", "votes")).alias("ballots"),
+        F.min_by("category", F.struct(-F.col("votes"), "category")).alias("logged_category"),
+    )
+
+
+def agreement(texts: DataFrame, answers: Mapping[str, str]) -> DataFrame:
+    """Per ``logged_category`` and for 'all': its ``texts``, and the share that each answer column gets right."""
+    shares = {name: F.avg((F.col(answer) == F.col("logged_category")).cast("int")) for name, answer in answers.items()}
+    twice = texts.withColumn("_row", F.explode(F.array("logged_category", F.lit("all"))))
+    return twice.groupBy(F.col("_row").alias("logged_category")).agg(F.count("*").alias("texts"), *named(shares))
+
+
 def distinct_descriptions(transactions: DataFrame) -> DataFrame:
     """What a classifier has to be asked: each description once."""
     return transactions.select("description").distinct().dropna()
