@@ -67,7 +67,13 @@ def test_filters_reach_the_scan(plan_of, job):
 
 
 @pytest.mark.parametrize(
-    "job", [features.behavior_features_gaps, features.cohort_income_transactions, evaluation.scorecard_backtest]
+    "job",
+    [
+        features.behavior_features_gaps,
+        features.cohort_income_transactions,
+        evaluation.scorecard_backtest,
+        series.recurring_payments,
+    ],
 )
 def test_the_ledger_is_read_once(spark, odd, monkeypatch, job):
     rows_read, read = spark.sparkContext.accumulator(0), Store.read

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thinfile.operators import peers, summaries, timeseries, wide
+from thinfile.operators import peers, recurring, summaries, timeseries, wide
 from thinfile.plans.inputs import categorized_ledger, ledger_panel
 from thinfile.session import checkpoint
 from thinfile.sources.store import Store
@@ -71,3 +71,15 @@ def wide_features(spark: SparkSession, source: str, output: str | None = None) -
     tables = Store(spark, source)
     table = wide.wide_features(tables.read("credit_data"), ledger_panel(tables), tables.read("digital_footprint"))
     return Store(spark, output).replace("wide_features", table)
+
+
+def recurring_payments(
+    spark: SparkSession, source: str, output: str | None = None, min_months: int = recurring.MIN_MONTHS
+) -> DataFrame:
+    """Each borrower's recurring incomes and bills, with their rhythm, steadiness and share of billing cycles paid.
+
+    Replaces ``recurring_series`` in ``output``.
+    """
+    tables = Store(spark, source)
+    found = recurring.recurring_series(tables.read("upi_transactions"), tables.read("merchant_categories"), min_months)
+    return Store(spark, output).replace("recurring_series", found)

@@ -115,3 +115,28 @@ derived AS (
     LEFT JOIN (SELECT * EXCLUDE (income_tier) FROM ({PEER_BENCHMARK_SQL})) USING (user_id))
 SELECT * FROM (SELECT {_PROFILE} FROM credit_data) JOIN (SELECT coalesce(COLUMNS(*), 0) FROM derived) USING (user_id)
 """
+
+RECURRING_PAYMENTS_SQL = r"""
+WITH payments AS (
+    SELECT *, CASE WHEN regexp_full_match(txn_date, '\d{4}-\d{2}-\d{1,2}') AND txn_date NOT LIKE '0000%'
+                   THEN try_cast(txn_date AS DATE) END AS day
+    FROM upi_transactions WHERE amount > 0 AND description <> '' AND txn_type IN ('CREDIT', 'DEBIT')),
+series AS (
+    SELECT user_id, txn_type, description, CAST(count(DISTINCT month_no) AS INTEGER) AS months_paid,
+           min(month_no) AS first_month, max(month_no) AS last_month,
+           avg(amount) AS avg_amount, stddev_samp(amount) AS std_amount
+    FROM payments GROUP BY ALL HAVING months_paid >= 3),
+gaps AS (
+    SELECT user_id, txn_type, description, median(gap) AS median_gap_days
+    FROM (SELECT *, day - lag(day) OVER (PARTITION BY user_id, txn_type, description ORDER BY day) AS gap
+          FROM (SELECT DISTINCT user_id, txn_type, description, day FROM payments))
+    GROUP BY ALL),
+cycles AS (
+    SELECT user_id, txn_type, description, CAST(count(*) FILTER (month_no >= first_month) AS INTEGER) AS observed,
+           CAST(count(*) FILTER (month_no > last_month) AS INTEGER) AS cycles_since_last
+    FROM series JOIN (SELECT DISTINCT user_id, month_no FROM upi_transactions) USING (user_id) GROUP BY ALL)
+SELECT user_id, txn_type, description, coalesce(category, 'misc') AS category, months_paid, first_month, last_month,
+       observed AS cycles_observed, cycles_since_last, months_paid / observed AS paid_ratio, avg_amount, std_amount,
+       median_gap_days
+FROM series NATURAL JOIN gaps NATURAL JOIN cycles LEFT JOIN merchant_categories USING (description)
+"""

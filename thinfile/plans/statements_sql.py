@@ -112,3 +112,22 @@ SELECT user_id, statement_id, line_no, txn_type, txn_date,
 FROM (SELECT *, unnest(['CREDIT', 'DEBIT']) AS txn_type, unnest([deposit, withdrawal]) AS amount FROM kept)
 WHERE amount > 0
 """
+
+RECONCILE_STATEMENTS_SQL = f"""
+WITH entries AS (
+    SELECT statement_id, line_no, CAST(balance AS DECIMAL(30, 6)) AS balance,
+           sum(CAST(coalesce(deposit, 0) AS DECIMAL(30, 6)) - CAST(coalesce(withdrawal, 0) AS DECIMAL(30, 6)))
+               OVER (PARTITION BY statement_id ORDER BY line_no) AS moved
+    FROM ({STATEMENT_INGEST_SQL})),
+checks AS (
+    SELECT *, abs(balance - moved - lag(balance - moved IGNORE NULLS) OVER (PARTITION BY statement_id ORDER BY line_no))
+           AS difference
+    FROM entries)
+SELECT statement_id, user_id, CAST(count(line_no) AS INTEGER) AS entries, CAST(count(difference) AS INTEGER) AS checks,
+       CAST(count(*) FILTER (difference > 0.005) AS INTEGER) AS breaks,
+       min(line_no) FILTER (difference > 0.005) AS first_break_line,
+       CAST(coalesce(sum(difference) FILTER (difference > 0.005), 0) AS DOUBLE) AS unexplained_amount,
+       CASE WHEN bool_or(pages IS NULL) THEN 'unreadable' WHEN count(difference) = 0 THEN 'unchecked'
+            WHEN breaks > 0 THEN 'broken' ELSE 'balanced' END AS status
+FROM bank_statements LEFT JOIN checks USING (statement_id) GROUP BY statement_id, user_id
+"""
