@@ -10,7 +10,7 @@ from thinfile.functions.decisions import predicted_class
 from thinfile.functions.numeric import named
 from thinfile.operators.labels import LABEL
 from thinfile.operators.metrics import roc_auc_by
-from thinfile.operators.ranking import exact_quantiles
+from thinfile.operators.ranking import exact_quantiles, placed_values
 from thinfile.operators.reshape import stacked
 from thinfile.session import collect_bounded
 
@@ -21,19 +21,44 @@ def _outcome_counts() -> dict[str, Column]:
     return {"labelled": F.count(LABEL), "defaults": F.count_if(F.col(LABEL) == 1)}
 
 
-def _bin_of(value: Column, edges: Column) -> Column:
+def bin_of(value: Column, edges: Column) -> Column:
     """From 0; each bin includes its upper edge."""
     return F.size(F.filter(edges, lambda edge: value > edge))
 
 
+def memberships(attributes: Sequence[str]) -> Column:
+    """Generator: a row of ``attribute`` and ``group_name`` for each of these columns. Null is the group 'unknown'."""
+    names = {name: F.coalesce(F.col(name).cast("string"), F.lit("unknown")) for name in attributes}
+    return stacked("attribute", {attribute: {"group_name": name} for attribute, name in names.items()})
+
+
+def group_separation(scored: DataFrame, attributes: Sequence[str], probabilities: Sequence[str]) -> DataFrame:
+    """Per group and score column of the stored ``scored``: the rate of 'High Risk' and the ``membership_auc``.
+
+    That is the chance that a member scores above somebody else, so at 0.5 the scores reveal nothing. It follows from
+    the members' mean rank, and one ranking serves all groups.
+    """
+    by_model = stacked("model_name", {name: {"score": F.col(name)} for name in probabilities})
+    scores, keys = scored.select(*attributes, by_model), ["attribute", "group_name", "model_name"]
+    tied = scores.select("*", memberships(attributes)).groupBy(*keys, "score").agg(F.count("*").alias("members"))
+    members, size = F.col("members"), F.sum("members")
+    wins = F.sum(members * (F.col("below") + F.col("rows") / 2)) - size * (size / 2)
+    measures = {
+        "borrowers": size,
+        "high_risk_rate": F.sum(members * predicted_class("score")) / size,
+        "membership_auc": F.try_divide(wins / size, F.max("everyone") - size),
+    }
+    ranked = tied.join(placed_values(scores, "model_name", "score"), ["model_name", "score"])
+    return ranked.groupBy(*keys).agg(*named(measures))
+
+
 def group_report(scored: DataFrame, attributes: Sequence[str], threshold: float) -> DataFrame:
     """Decision rates, error rates and AUC for each value of each attribute, and for everybody as 'all'.
 
     ``scored`` is stored and has the label, ``margin``, ``probability`` and ``flipped_probability``.
     """
     keys, is_high = ["attribute", "group_name"], predicted_class("probability", threshold)
-    groups = {name: {"group_name": F.coalesce(F.col(name).cast("string"), F.lit("unknown"))} for name in attributes}
-    members = scored.select("*", stacked("attribute", {**groups, "all": {"group_name": F.lit("all")}}))
+    members = scored.withColumn("all", F.lit("all")).select("*", memberships([*attributes, "all"]))
     measures = {
         "borrowers": F.count("*"),
         "high_risk_rate": F.avg(is_high),
@@ -66,7 +91,7 @@ def calibration(scored: DataFrame, bands: int) -> DataFrame:
         "brier_score": F.avg((chance - F.col(LABEL)) ** 2),
     }
     edges = F.lit([number / bands for number in range(1, bands + 1)])
-    banded = scored.select((_bin_of(chance, edges) + 1).alias("band_no"), chance, LABEL)
+    banded = scored.select((bin_of(chance, edges) + 1).alias("band_no"), chance, LABEL)
     every_band = scored.sparkSession.range(1, bands + 1, 1, 1).select(F.col("id").cast("int").alias("band_no"))
     return banded.unionByName(every_band, allowMissingColumns=True).groupBy(band).agg(*named(measures))
 
@@ -81,7 +106,7 @@ def _baseline_bins(values: DataFrame, measures: Sequence[str]) -> tuple[Column,
     limit = BASELINE_PARTS * len(measures)
     deciles = sorted(collect_bounded(exact_quantiles(values, "measure", "value", BASELINE_PARTS), limit, "deciles"))
     edges = {name: [row.value for row in deciles if row.measure == name] for name in measures}
-    binned = values.groupBy("measure", _bin_of(F.col("value"), of_measure(edges, "double"))).count()
+    binned = values.groupBy("measure", bin_of(F.col("value"), of_measure(edges, "double"))).count()
     found = {(name, number): count for name, number, count in collect_bounded(binned, limit, "bins")}
     counts = {name: [found.get((name, number), 0) for number in range(len(edges[name]) + 1)] for name in measures}
     return of_measure(edges, "double"), of_measure(counts, "long")
@@ -95,7 +120,7 @@ def stability_bins(baseline: DataFrame, applicants: DataFrame) -> DataFrame:
     values = stacked("measure", {name: {"value": F.round(name, 6)} for name in baseline.columns})
     edges, baseline_counts = _baseline_bins(baseline.select(values), baseline.columns)
     keys, number, bins = ["month_index", "measure"], F.col("bin_no"), F.size(baseline_counts)
-    binned = applicants.select("month_index", values).withColumn("bin", _bin_of(F.col("value"), edges))
+    binned = applicants.select("month_index", values).withColumn("bin", bin_of(F.col("value"), edges))
     counts = binned.groupBy(*keys, "bin").count()
     months = counts.groupBy(*keys).agg(
         F.sum("count").alias("applicants"), F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts")

@@ -39,6 +39,11 @@ class Encoding:
         """The names of all model features, in training order."""
         return [*self.numeric, *(f"{name}_{level}" for name, level in self.indicators)]
 
+    def without(self, *names: str) -> "Encoding":
+        """The same encoding less some of its numeric or text columns."""
+        levels = {name: levels for name, levels in self.levels.items() if name not in names}
+        return Encoding(tuple(name for name in self.numeric if name not in names), levels, self.missing)
+
     def values(self, df: DataFrame) -> list[Column]:
         """The features as finite doubles. Absent columns and unseen levels give 0."""
         present = set(df.columns)

@@ -42,8 +42,8 @@ def rank_within(df: DataFrame, group: str, order: Sequence[Column | str], measur
     return numbered.join(offsets, [group, RANGE]).select(*df.columns, rank.alias("rank_no"), "group_total")
 
 
-def exact_quantiles(df: DataFrame, group: str, value: str, parts: int) -> DataFrame:
-    """Per group and k from 1 to ``parts - 1``: the smallest value with k parts of the rows at or below it, each once.
+def placed_values(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Each distinct value of each group with its ``rows``, the group's rows ``below`` it and ``everyone`` in the group.
 
     Equal values collapse before the shuffle, and running counts are taken in ranges, as in ``rank_within``.
     """
@@ -52,10 +52,14 @@ def exact_quantiles(df: DataFrame, group: str, value: str, parts: int) -> DataFr
     everyone = F.sum("rows").over(Window.partitionBy(group)).alias("everyone")
     offsets = ranges.select(group, RANGE, total_before("rows", [group], RANGE).alias("offset"), everyone)
     below = F.col("offset") + total_before("rows", [group, RANGE], value)
-    placed = counts.join(offsets, [group, RANGE]).withColumn("below", below)
+    return counts.join(offsets, [group, RANGE]).select(group, value, "rows", below.alias("below"), "everyone")
+
+
+def exact_quantiles(df: DataFrame, group: str, value: str, parts: int) -> DataFrame:
+    """Per group and k from 1 to ``parts - 1``: the least value with k parts of the rows at or below it, each once."""
 
     def parts_within(rows: Column) -> Column:
         return F.least(F.call_function("div", rows * parts, F.col("everyone")), F.lit(parts - 1))
 
     completes_a_part = parts_within(F.col("below") + F.col("rows")) > parts_within(F.col("below"))
-    return placed.where(completes_a_part).select(group, value)
+    return placed_values(df, group, value).where(completes_a_part).select(group, value)

@@ -6,17 +6,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thinfile.functions.bands import age_group
 from thinfile.functions.dates import month_index
 from thinfile.functions.decisions import DECISION_THRESHOLD, decide
 from thinfile.functions.numeric import named
 from thinfile.models.model import RiskModel, load_model
 from thinfile.operators import applications, audits, behavior
 from thinfile.operators.labels import LABEL, borrower_outcomes
-from thinfile.operators.scorecards import RISK_BANDS
 from thinfile.plans.applications import FORM
 from thinfile.plans.features import WOMEN
-from thinfile.plans.inputs import FEATURE_TABLE, borrower_features, categorized_ledger
+from thinfile.plans.inputs import FEATURE_TABLE, PROTECTED, borrower_features, categorized_ledger, grouped_borrowers
 from thinfile.session import checkpoint
 from thinfile.sources.requests import read_requests
 from thinfile.sources.store import Store
@@ -27,8 +25,8 @@ def _inputs(spark: SparkSession, source: str, model: str | None) -> tuple[Store,
     return tables, load_model(spark, model or tables.locate("model_trees"))
 
 
-def _with_outcomes(tables: Store) -> DataFrame:
-    return borrower_features(tables).join(borrower_outcomes(tables.read("loan_book")), "user_id", "left")
+def _with_outcomes(tables: Store, borrowers: DataFrame) -> DataFrame:
+    return borrowers.join(borrower_outcomes(tables.read("loan_book")), "user_id", "left")
 
 
 def _what_if(model: RiskModel, rows: DataFrame, name: str, feature: str, value: str) -> DataFrame:
@@ -46,18 +44,17 @@ def fairness_audit(
     ``approval_ratio`` is a group's share of 'Low Risk' over everybody's. Errors and AUC cover closed loans only.
     """
     tables, risk_model = _inputs(spark, source, model)
-    groups = {"age_group": age_group("age"), "region": RISK_BANDS["urban_risk"].risk()}
-    borrowers = _with_outcomes(tables).join(tables.read("credit_data").select("user_id", *named(groups)), "user_id")
+    borrowers = _with_outcomes(tables, grouped_borrowers(tables))
     borrowers = borrowers.withColumn("other", F.when(F.col("gender") == "Male", "Female").otherwise("Male"))
     scored = risk_model.score(_what_if(risk_model, borrowers, "flipped_probability", "gender", "other"))
-    stored = checkpoint(scored.select("gender", *groups, LABEL, "margin", "probability", "flipped_probability"))
-    return audits.group_report(stored, ["gender", *groups], threshold)
+    stored = checkpoint(scored.select(*PROTECTED, LABEL, "margin", "probability", "flipped_probability"))
+    return audits.group_report(stored, PROTECTED, threshold)
 
 
 def score_calibration(spark: SparkSession, source: str, model: str | None = None, bands: int = 10) -> DataFrame:
     """Predicted against observed default rates in each band of scores, to show what a threshold really means."""
     tables, risk_model = _inputs(spark, source, model)
-    return audits.calibration(risk_model.score(_with_outcomes(tables)), bands)
+    return audits.calibration(risk_model.score(_with_outcomes(tables, borrower_features(tables))), bands)
 
 
 def population_stability(

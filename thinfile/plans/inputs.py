@@ -2,11 +2,17 @@
 
 from pyspark.sql import DataFrame
 
+from thinfile.functions.bands import age_group
+from thinfile.functions.numeric import named
 from thinfile.operators import behavior, ledger
+from thinfile.operators.scorecards import RISK_BANDS
 from thinfile.sources.store import Store
 
 FEATURE_TABLE = "ml_training_data"
 
+# The attributes by which no model should set borrowers apart.
+PROTECTED = ("gender", "age_group", "region")
+
 
 def categorized_ledger(tables: Store) -> DataFrame:
     """The ledger with each row's category."""
@@ -21,3 +27,9 @@ def ledger_panel(tables: Store) -> DataFrame:
 def borrower_features(tables: Store) -> DataFrame:
     """The behaviour table of all profiles."""
     return behavior.behavior_table(tables.read("credit_data"), behavior.paid_month_features(categorized_ledger(tables)))
+
+
+def grouped_borrowers(tables: Store) -> DataFrame:
+    """The behaviour table with all ``PROTECTED`` columns. They come from the raw profile, where null is not yet 0."""
+    groups = {"age_group": age_group("age"), "region": RISK_BANDS["urban_risk"].risk()}
+    return borrower_features(tables).join(tables.read("credit_data").select("user_id", *named(groups)), "user_id")
