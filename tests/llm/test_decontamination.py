@@ -14,6 +14,7 @@ from tests.llm.texts import CLASHING, ODD_TEXTS, documents
 from thinfile.llm import decontamination, queries
 from thinfile.llm.arrays import code_points
 from thinfile.llm.decontamination import PieceIndex, substring_distance
+from thinfile.operators import joins
 
 ITEM = "What is the capital of the invented land"
 
@@ -53,8 +54,9 @@ def test_every_occurrence_within_the_budget_is_found(rate):
     assert sorted(PieceIndex(items, rate).occurrences(code_points(texts))) == expected
 
 
-@pytest.mark.parametrize("block_chars", [100, 10_000])
-def test_documents_are_flagged_and_dropped(spark, block_chars):
+@pytest.mark.parametrize(("block_chars", "broadcast_rows"), [(100, 1), (10_000, 100_000)])
+def test_documents_are_flagged_and_dropped(spark, monkeypatch, block_chars, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     items = [*[(7, ITEM)] * 2, (3, ITEM.upper() + "?"), (None, "an item that has no id at all"), (8, None), (9, "a")]
     # Made-up corruptions of the item, which has 40 characters and so a budget of 4.
     texts = {
@@ -63,6 +65,7 @@ def test_documents_are_flagged_and_dropped(spark, block_chars):
         "Wht is the capitol of thee inwented lamd": (False, 0, None, None),
         "See an item that has no id at all": (True, 1, None, 0),
         **dict.fromkeys(ODD_TEXTS, (False, 0, None, None)),
+        "a": (True, 1, 9, 0),
     }
     docs = documents(spark, [*enumerate(texts), *enumerate(texts), *((None, text) for text in texts)])
     benchmark = spark.createDataFrame(items, "item_id long, text string").coalesce(1)
@@ -71,7 +74,15 @@ def test_documents_are_flagged_and_dropped(spark, block_chars):
     assert len(flagged) == 3 * len(texts)
     assert all(row[-4:] == texts[row.text] and {row[name] for name in CLASHING} == {"extra"} for row in flagged)
     kept = decontamination.drop_contaminated(docs, leaks)
-    assert kept.columns == docs.columns and kept.count() == 3 * (len(texts) - 3)
+    assert kept.columns == docs.columns and kept.count() == 3 * (len(texts) - 4)
+
+
+def test_short_items_are_found_in_any_script(spark):
+    items = ["Who wrote Hamlet?", "中国的首都是哪里？", "art", "2+2", "?!"]
+    texts = ["Quiz: who wrote Hamlett", "请问中国的首都是哪里呢", "Modern ART.", "what is 2 + 2", "a party of 12+25?!"]
+    benchmark = documents(spark, enumerate(items)).withColumnRenamed("doc_id", "item_id")
+    leaks = decontamination.find_leaks(documents(spark, enumerate(texts)), benchmark)
+    assert sorted(leaks.select("doc.doc_id", "item_id").collect()) == [(0, 0), (1, 1), (2, 2), (3, 3)]
 
 
 def test_the_sample_documents(spark, medium):

@@ -27,7 +27,6 @@ from thinfile.operators.joins import fits_broadcast
 from thinfile.session import checkpoint
 
 ERROR_RATE = 0.1
-MIN_ITEM_CHARS = 20
 
 # The benchmark is searched for in blocks of about this many characters, one scan of the documents for each.
 BLOCK_CHARS = 2_000_000
@@ -37,6 +36,9 @@ _SECTION_PIECES = 3
 _SECTION_CHARS = 32
 _HITS_AT_ONCE = 1 << 14
 
+# What an item adds to the size of its block, beside its characters.
+_ITEM_CHARS = 20
+
 
 def edit_distances(matches: Iterable, length):
     """For each character of a text, the fewest edits that turn a pattern into a substring that ends there.
@@ -68,7 +70,7 @@ class PieceIndex:
 
     def __init__(self, items: Sequence[str], error_rate: Fraction):
         self.items, self.points = items, code_points(items)
-        self.budgets = [int(len(item) * error_rate) for item in items]
+        self.budgets = [int(len(item.strip()) * error_rate) for item in items]
         uses = defaultdict(list)
         for number, (item, budget) in enumerate(zip(items, self.budgets)):
             cuts = [len(item) * piece // (budget + 1) for piece in range(budget + 2)]
@@ -124,6 +126,15 @@ class PieceIndex:
                 yield text, item, distance
 
 
+def _pattern(folded: str, error_rate: Fraction) -> str:
+    """What to look for. An item too short to allow any error must stand between spaces, if its script writes them."""
+    item = folded.strip()
+    if not item or len(item) * error_rate >= 1:
+        return item
+    before, after = (" " * (end.islower() or end.isdigit()) for end in (item[0], item[-1]))
+    return before + item + after
+
+
 def _search(block: Broadcast, docs: pa.RecordBatch) -> Columns:
     item_ids, index = block.value
     found = list(index.occurrences(fold(strings(docs["text"]), _COMPARED)))
@@ -132,21 +143,18 @@ def _search(block: Broadcast, docs: pa.RecordBatch) -> Columns:
 
 
 def find_leaks(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    error_rate: float = ERROR_RATE,
-    min_item_chars: int = MIN_ITEM_CHARS,
-    block_chars: int = BLOCK_CHARS,
+    docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE, block_chars: int = BLOCK_CHARS
 ) -> DataFrame:
     """A row of ``doc``, ``item_id`` and edit ``distance`` for every item of ``benchmark`` that occurs in a document.
 
     Texts are compared in NFKC, without case, and with every run of characters other than letters and digits as one
     space. An item of m such characters occurs if at most ``error_rate * m`` edits turn it into a part of the text.
 
-    A null text holds nothing. Null items and items below ``min_item_chars``, which any text could hold by chance, are
-    not looked for. Repeated rows of either table count once, and ids may be null.
+    Every item with a letter or digit is looked for, in whole texts however long. One that is too short to allow an
+    error counts only as whole words, so 'art' is not found in 'party'; even so, an item such as 'yes' is in most texts.
+    A null text holds nothing. Repeated rows of either table count once, ids may be null, and either table may be empty.
     """
-    require_positive(min_item_chars=min_item_chars, block_chars=block_chars)
+    require_positive(block_chars=block_chars)
     if not 0 <= error_rate <= 0.5:
         raise InvalidInputError(f"error_rate must lie between 0 and 0.5, not {error_rate}")
     spark, rate = docs.sparkSession, Fraction(error_rate).limit_denominator(10_000)
@@ -154,11 +162,11 @@ def find_leaks(
     leaks = spark.createDataFrame([], schema).limit(0)
     with scratch_tables(spark) as store:
         items = store(benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct())
-        blocks = math.ceil((items.agg(F.sum(F.length("text") + min_item_chars)).first()[0] or 0) / block_chars)
+        blocks = math.ceil((items.agg(F.sum(F.length("text") + _ITEM_CHARS)).first()[0] or 0) / block_chars)
         for number in range(blocks):
             rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).collect()
-            folded = (from_code_points(points).strip() for points in fold([row.text for row in rows], _COMPARED))
-            if wanted := [(row.item_id, item) for row, item in zip(rows, folded) if len(item) >= min_item_chars]:
+            folded = (_pattern(from_code_points(own), rate) for own in fold([row.text for row in rows], _COMPARED))
+            if wanted := [(row.item_id, item) for row, item in zip(rows, folded) if item]:
                 item_ids, patterns = zip(*wanted)
                 block = spark.sparkContext.broadcast((item_ids, PieceIndex(patterns, rate)))
                 leaks = leaks.union(store(map_texts(docs.select(identity(), "text"), partial(_search, block), schema)))
