@@ -7,13 +7,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.helpers import by_key
 from tests.llm.texts import CLASHING, ODD_TEXTS, documents
 from thinfile.llm import html_extraction, lstm, queries
 from thinfile.llm.arrays import Ragged
-from thinfile.llm.html_blocks import read_blocks
+from thinfile.llm.html_blocks import block_vectors, joined_text, read_blocks
 
 # A made-up article, and made-up pages around it.
 ARTICLE = [
@@ -36,7 +38,25 @@ PAGES = {
         </div><form><p>Sign up for our letter.</p><input><button>Go</button></form><div class="site-footer">Imprint""",
     "unnamed": f"""<div class="x1">{LINKS}</div><div class="x2"><div class="x3">{BODY}</div><div class="x4">
         <h3>Read also</h3>{LINKS}</div></div><div class="x5">All rights reserved <a href="/">Imprint</a></div>""",
+    "wrapper": f"""<nav>{LINKS}</nav><div class="content-sidebar-wrap"><article>{BODY}</article><aside>{NOTICE}{LINKS}
+        </aside></div><footer>Imprint</footer>""",
+    "layout": f"""<div class="menu">{LINKS}</div><div class="layout sidebar-right"><div>{BODY}</div>
+        <div class="sidebar">{NOTICE}{LINKS}</div></div>""",
+    "state": f"""<nav>{LINKS}</nav><article class="post comments-open">{BODY}</article><ol class="comments">
+        {f"<li><b>Ann</b>{REMARK}" * 12}</ol>""",
+    "topic": f'<header>{LINKS}</header><div class="section-social-policy">{BODY}</div><footer>{NOTICE}</footer>',
+    "whole page": f"""<div id="page" class="nav-closed"><nav>{LINKS}</nav><main>{BODY}</main>
+        <div class="related-posts"><h2>More</h2>{LINKS}</div></div>""",
+    "inline advert": "<nav>{}</nav><article>{}</article>".format(
+        LINKS, BODY.replace("Monday, ", 'Monday, <span class="ad">Buy <span>one</span> boat, get one free.</span> ')
+    ),
+    "unnamed comments": f"""<nav>{LINKS}</nav><article>{BODY}</article>
+        <section><h2>3 Comments</h2>{REMARK * 3}</section>""",
+    "broken": f"<![foo[ x ]]><![ y ]><nav>&#{'9' * 5_000};{LINKS}</nav><article>{BODY}</article><![",
 }
+FRAGMENTS = """< > </ <! <![ ]]> <!-- --> <? <!DOCTYPE CDATA[ if &# &#x &amp ; 99999999999 " ' = / <p> </p> <li> <td>
+    <a <script> </script> <svg> </div> </body> </span> <span> <form> <article>""".split()
+FRAGMENTS += [" ", " href", " hidden", '<span class="ad">', '<div id="nav">', '<a class="share" href=x>']
 
 
 @pytest.fixture(scope="module")
@@ -53,13 +73,44 @@ def weights(spark, small):
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table>", list("abcde")),
         ('<p>a<span hidden><span>x</span>y</span>b<div style="display: none"><p>z</div>c', ["ab", "c"]),
         ("<div>" * 20_000 + "deep" + "</p>" * 20_000, ["deep"]),
+        (f"<p>a<![foo[ x ]]>b &#{'9' * 5_000}; &#{'0' * 5_000}65;", ["ab \ufffd A"]),
     ],
-    ids=["silent", "stray tags", "references", "implied ends", "hidden", "deep"],
+    ids=["silent", "stray tags", "references", "implied ends", "hidden", "deep", "malformed"],
 )
 def test_blocks(page, blocks):
     assert [block.text for block in read_blocks(page)] == blocks
 
 
+@given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=30).map("".join))
+@settings(deadline=None, database=None, max_examples=1_000)
+def test_no_markup_is_too_broken_to_read(page):
+    assert np.isfinite(block_vectors([read_blocks(page)]).values).all()
+
+
+def test_the_parts_of_a_line_join_up_around_an_inline_region():
+    blocks = read_blocks('<p>un<i class="social">so</i>cial <a class="ad"> </a><b class="ad">x</b> <b class="ad">y<p>z')
+    assert [block.text for block in blocks] == ["un", "so", "cial", "x", "y", "z"]
+    assert joined_text(blocks) == "unsocial x y\nz"
+
+
+def test_logits_are_those_of_a_plain_lstm():
+    random = np.random.default_rng(1)
+    weights, pages = lstm.initial_weights(3, 4, 2, random), Ragged.of_sizes(random.normal(size=(9, 3)), [2, 0, 6, 1])
+
+    def one_way(rows, name):
+        state = cell = np.zeros(2)
+        for row in rows:
+            embedded = np.maximum(row @ weights["embed"] + weights["embed_bias"], 0)
+            sums = embedded @ weights[f"{name}_input"] + state @ weights[f"{name}_state"] + weights[f"{name}_bias"]
+            enter, keep, show = 1 / (1 + np.exp(-sums[:6].reshape(3, 2)))
+            cell = enter * np.tanh(sums[6:]) + keep * cell
+            state = show * np.tanh(cell)
+            yield state @ weights[f"{name}_output"]
+
+    expected = [np.add([*one_way(rows, "forward")], [*one_way(rows[::-1], "backward")][::-1]) for rows in pages]
+    assert lstm.logits(weights, pages) == pytest.approx(np.concatenate(expected), abs=1e-6)
+
+
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
     weights = {name: value.astype(float) for name, value in lstm.initial_weights(3, 4, 2, random).items()}

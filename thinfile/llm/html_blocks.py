@@ -1,9 +1,11 @@
 """A web page as a sequence of leaf blocks of text, and each block as a vector."""
 
+import itertools
 import re
 import zlib
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -25,6 +27,10 @@ form gdpr header login masthead menu modal nav navbar navigation newsletter noti
 replies reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 
+# Words that announce the article, and with them those that announce any kind of content.
+ARTICLE_WORDS = ("article", "entry", "post", "story")
+CONTENT_WORDS = (*ARTICLE_WORDS, "content", "main")
+
 # Elements without content, and elements whose content is not prose.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SILENT_TAGS = frozenset(
@@ -42,27 +48,67 @@ _FIRST_NAME_BIT, _PATH_BITS = len(BLOCK_TAGS) + 2, 96
 
 _WORD_BUCKETS = 32
 _STEPS = 4
-FEATURES = _PATH_BITS + len(BLOCK_TAGS) + 2 * _STEPS + 5 + _WORD_BUCKETS
+_REGION_TRAITS = 13
+FEATURES = _PATH_BITS + len(BLOCK_TAGS) + 3 * _STEPS + _REGION_TRAITS + 7 + _WORD_BUCKETS
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _MERE_MENTION = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
+_LABEL_CHARS = 30
+
+
+@dataclass(eq=False)
+class Region:
+    """The whole page, or an element whose tag or name announces furniture, less any such elements inside it.
+
+    Names can mislead: ``content-sidebar-wrap`` holds the article. A region is therefore only described, by how it is
+    announced and by what it holds, and the network judges it.
+    """
+
+    outer: "Region | None" = None
+    by_tag: bool = False
+    is_inline: bool = False
+    furniture_share: float = 0.0
+    names_content: bool = False
+    holds_title: bool = False
+    holds_article: bool = False
+    holds_regions: bool = False
+    prose: float = 0.0
+
+    def traits(self, page_prose: float) -> tuple[float, ...]:
+        """``_REGION_TRAITS`` numbers from 0 to 1 about this region and the one around it."""
+        outer, announced = self.outer or self, (self.by_tag, self.is_inline, self.furniture_share, self.names_content)
+        held = (self.holds_title, self.holds_article, self.holds_regions, self.prose / page_prose)
+        around = (outer.outer is not None, outer.by_tag, outer.furniture_share, outer.holds_title)
+        return *announced, *held, *around, outer.prose / page_prose
 
 
 class Element(NamedTuple):
-    """An open element: its number in the page, its tag path, and the number of the article around it or 0."""
+    """An open element: its number in the page, its tag path, and the number of the article around it or 0.
+
+    ``block_tag`` is that of the nearest element that is not inline, and ``depth`` counts from the start of its region.
+    """
 
     tag: str
+    block_tag: str
     number: int
     path: int
     article: int
-    is_silent: bool
+    region: Region
+    depth: int
+    is_silent: bool = False
 
 
 class Block(NamedTuple):
-    """A run of text between two block boundaries, and how many elements were closed and opened since the last one."""
+    """A run of text between two block boundaries, and how many elements were closed and opened since the last one.
+
+    An inline region cuts such a run into several blocks of the same ``line``, whose ``source`` texts join up again.
+    """
 
     text: str
+    source: str
+    line: int
     link_share: float
     element: Element
     parent: int
@@ -76,23 +122,29 @@ class Block(NamedTuple):
         return len(self.text) * (1 - self.link_share)
 
 
-def _child(parent: Element, tag: str, attributes: dict, number: int) -> Element:
+def _name_words(attributes: dict) -> list[str]:
+    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+    return [word.lower() for word in _NAME_WORD.findall(_MERE_MENTION.sub("", names))]
+
+
+def _child(parent: Element, tag: str, names: list[str], number: int) -> Element:
     """An element below ``parent``. An article may have a header of its own, and may lie inside a page-wide form."""
-    path, words = parent.path | 1 << _TAG_NUMBERS[tag], {tag}
-    if attributes and tag != "body":
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-        for word in map(str.lower, _NAME_WORD.findall(_MERE_MENTION.sub("", names))):
-            path |= 1 << _FIRST_NAME_BIT + zlib.crc32(word.encode()) % (_PATH_BITS - _FIRST_NAME_BIT)
-            words.add(word)
-    if parent.article or not words.isdisjoint(("article", "entry", "post", "story")):
+    is_inline, is_article, words = tag not in _TAG_NUMBERS, tag in ("article", "main"), {tag, *names}
+    block_tag, region, depth = parent.block_tag if is_inline else tag, parent.region, parent.depth + 1
+    path = parent.path | 1 << _TAG_NUMBERS[block_tag]
+    for word in names:
+        path |= 1 << _FIRST_NAME_BIT + zlib.crc32(word.encode()) % (_PATH_BITS - _FIRST_NAME_BIT)
+    if parent.article or not words.isdisjoint(ARTICLE_WORDS):
         words.discard("header")
     if tag == "form":
         path |= FORM
-    elif not FURNITURE_WORDS.isdisjoint(words):
-        path |= FURNITURE
-    elif tag in ("article", "main"):
-        path &= ~FORM
-    return Element(tag, number, path, parent.article or number * (tag == "article"), False)
+    elif announcing := words & FURNITURE_WORDS:
+        region.holds_regions, share = True, sum(word in announcing for word in names) / max(len(names), 1)
+        region = Region(region, tag in announcing, is_inline, share, not words.isdisjoint(CONTENT_WORDS))
+        path, depth = path | FURNITURE, 0
+    if is_article:
+        path, region.holds_article = path & ~FORM, True
+    return Element(tag, block_tag, number, path, parent.article or number * (tag == "article"), region, depth)
 
 
 class _BlockReader(HTMLParser):
@@ -101,20 +153,25 @@ class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks, self.parts, self.link_parts = [], [], []
-        self.stack, self.open_tags = [Element("body", 0, 0, 0, False)] * 3, Counter()
-        self.elements = self.link_depth = 0
+        self.stack, self.open_tags = [Element("body", "body", 0, 0, 0, Region(), 0)] * 3, Counter()
+        self.elements = self.lines = self.link_depth = 0
         self.last_depth = self.least_depth = len(self.stack)
 
-    def end_block(self) -> None:
-        if not self.parts:
-            return
-        if text := " ".join("".join(self.parts).split()):
+    def end_block(self, ends_line: bool = True) -> None:
+        source, line, self.lines = "".join(self.parts), self.lines, self.lines + ends_line
+        if text := " ".join(source.split()):
             link_share = min(len(" ".join("".join(self.link_parts).split())) / len(text), 1)
             (grandparent, parent, element), depth = self.stack[-3:], len(self.stack)
             steps = (self.last_depth - self.least_depth, depth - self.least_depth)
-            self.blocks.append(Block(text, link_share, element, parent.number, grandparent.number, *steps))
+            block = Block(text, source, line, link_share, element, parent.number, grandparent.number, *steps)
+            self.blocks.append(block)
             self.last_depth = self.least_depth = depth
-        self.parts, self.link_parts = [], []
+            element.region.prose += block.prose
+            element.region.holds_title |= element.tag == "h1"
+        if text or ends_line:
+            self.parts, self.link_parts = [], []
+        else:
+            self.parts = [source[:1]]
 
     def _pop(self) -> str:
         tag = self.stack.pop().tag
@@ -125,30 +182,37 @@ class _BlockReader(HTMLParser):
         return tag
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        is_block, attributes = tag in _TAG_NUMBERS, dict(attrs)
+        is_block, attributes = tag in _TAG_NUMBERS, {} if tag in ("html", "body") else dict(attrs)
         if (is_block or tag in ("br", "hr")) and not self.stack[-1].is_silent:
             self.end_block()
         if tag in _VOID_TAGS:
             return
-        while is_block and self.stack[-1].tag in ("p", *_IMPLIED_ENDS.get(tag, ())):
+        while is_block and self.stack[-1].block_tag in ("p", *_IMPLIED_ENDS.get(tag, ())):
             self._pop()
         is_hidden = "hidden" in attributes or ("style" in attributes and _HIDDEN.search(attributes["style"] or ""))
-        self.elements += 1
-        if self.stack[-1].is_silent or tag in _SILENT_TAGS or (is_hidden and tag not in ("html", "body")):
-            self.stack.append(Element(tag, self.elements, 0, 0, True))
-        elif is_block:
-            self.stack.append(_child(self.stack[-1], tag, attributes, self.elements))
-        else:
-            self.link_depth = len(self.stack) if tag == "a" and "href" in attributes else self.link_depth
+        parent, names, self.elements = self.stack[-1], _name_words(attributes) if attributes else [], self.elements + 1
+        if parent.is_silent or tag in _SILENT_TAGS or is_hidden:
+            self._push(parent._replace(tag=tag, block_tag=tag, is_silent=True))
             return
-        self.open_tags[tag] += 1
+        if is_block or not FURNITURE_WORDS.isdisjoint(names):
+            self.end_block(ends_line=False)
+            self._push(_child(parent, tag, names, self.elements))
+        elif self.open_tags.get(tag):
+            # Its end tag must not close the inline region of the same tag around it.
+            self._push(parent._replace(tag=tag))
+        if tag == "a" and "href" in attributes:
+            self.link_depth = len(self.stack)
+
+    def _push(self, element: Element) -> None:
+        self.stack.append(element)
+        self.open_tags[element.tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self.link_depth = 0
         while self.open_tags.get(tag):
             if not self.stack[-1].is_silent:
-                self.end_block()
+                self.end_block(ends_line=self.stack[-1].tag in _TAG_NUMBERS)
             if self._pop() == tag:
                 break
 
@@ -158,16 +222,35 @@ class _BlockReader(HTMLParser):
             if self.link_depth:
                 self.link_parts.append(data)
 
+    def close(self) -> None:
+        super().close()
+        while self.stack[-1].is_silent:
+            self._pop()
+        self.end_block()
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """A section of an unknown kind, which the standard parser refuses, is a comment as it is to a browser."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i, report)
+
 
 def read_blocks(html: str) -> list[Block]:
     """The visible blocks of a page in order, with character references decoded and white space collapsed."""
     reader = _BlockReader()
-    reader.feed(html)
+    # Python refuses numbers of thousands of digits. Eight are already beyond Unicode, and give U+FFFD.
+    reader.feed(_LONG_REFERENCE.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", html))
     reader.close()
-    reader.end_block()
     return reader.blocks
 
 
+def joined_text(blocks: Iterable[Block]) -> str:
+    """The blocks of a page that are to stay, with a line feed between those of different lines."""
+    lines = ("".join(block.source for block in own) for _, own in itertools.groupby(blocks, lambda block: block.line))
+    return "\n".join(" ".join(line.split()) for line in lines)
+
+
 def prose_by(blocks: Sequence[Block], keys: Sequence[int]) -> Counter:
     """The prose that the markup does not announce as furniture, added up by one key per block."""
     totals = Counter()
@@ -177,29 +260,45 @@ def prose_by(blocks: Sequence[Block], keys: Sequence[int]) -> Counter:
     return totals
 
 
-def _prose_shares(blocks: Sequence[Block]) -> list[tuple[float, float]]:
-    """For each block, the share of the page's prose that lies up to two levels below its parent and its grandparent."""
-    below = prose_by(blocks, [block.parent for block in blocks])
-    total = below.total() or 1
-    below.update(prose_by(blocks, [block.grandparent if block.parent else -1 for block in blocks]))
-    return [(below[block.parent] / total, below[block.grandparent] / total) for block in blocks]
+def _surroundings(blocks: Sequence[Block]) -> list[tuple[float, ...]]:
+    """For each block of a page, the traits of its region and three shares of prose.
+
+    Two are of its region: what lies up to two levels below its parent and below its grandparent. The third is of the
+    page: what lies in articles.
+    """
+    below, total = Counter(), sum(block.prose for block in blocks) or 1
+    for block in blocks:
+        for ancestor in {block.parent, block.grandparent}:
+            below[block.element.region, ancestor] += block.prose / (block.element.region.prose or 1)
+    in_articles = sum(block.prose for block in blocks if block.element.article) / total
+    regions = [block.element.region for block in blocks]
+    traits = {region: region.traits(total) for region in set(regions)}
+    return [
+        (*traits[region], below[region, block.parent], below[region, block.grandparent], in_articles)
+        for block, region in zip(blocks, regions)
+    ]
+
+
+def _is_label(text: str) -> bool:
+    """Whether a text is short and names furniture, as '3 Comments' does."""
+    return len(text) <= _LABEL_CHARS and not FURNITURE_WORDS.isdisjoint(_NAME_WORD.findall(text.lower()))
 
 
 def block_vectors(pages: Sequence[Sequence[Block]]) -> Ragged:
     """A row of ``FEATURES`` numbers per block: its tag path, its own tag, its place and shape, and its hashed words."""
     blocks = [block for page in pages for block in page]
     paths = b"".join(block.element.path.to_bytes(_PATH_BITS // 8) for block in blocks)
-    steps = np.minimum(np.array([(block.closed, block.opened) for block in blocks], int), _STEPS - 1)
-    shapes = [(block.link_share, block.text.endswith((".", "!", "?"))) for block in blocks]
+    steps = np.array([(block.closed, block.opened, block.element.depth) for block in blocks], int)
+    shapes = [(block.link_share, block.text.endswith((".", "!", "?")), _is_label(block.text)) for block in blocks]
     words = word_hashes(pa.array([block.text for block in blocks], pa.large_string()))
     cells = expand(words.sizes)[0] * _WORD_BUCKETS + (words.values % _WORD_BUCKETS).view(np.int64)
     word_counts = np.bincount(cells, minlength=len(blocks) * _WORD_BUCKETS).reshape(-1, _WORD_BUCKETS)
     columns = [
         np.unpackbits(np.frombuffer(paths, np.uint8)).reshape(-1, _PATH_BITS),
-        np.eye(len(BLOCK_TAGS))[[_TAG_NUMBERS[block.element.tag] for block in blocks]],
-        np.eye(_STEPS)[steps].reshape(-1, 2 * _STEPS),
-        np.reshape([shares for page in pages for shares in _prose_shares(page)], (-1, 2)),
-        np.reshape(shapes, (-1, 2)),
+        np.eye(len(BLOCK_TAGS))[[_TAG_NUMBERS[block.element.block_tag] for block in blocks]],
+        np.eye(_STEPS)[np.minimum(steps, _STEPS - 1)].reshape(-1, 3 * _STEPS),
+        np.reshape([row for page in pages for row in _surroundings(page)], (-1, _REGION_TRAITS + 3)),
+        np.reshape(shapes, (-1, 3)),
         np.minimum(np.log1p(words.sizes) / 4, 1)[:, None],
         word_counts / (words.sizes[:, None] + 4),
     ]

@@ -19,11 +19,9 @@ from pyspark.sql import functions as F
 from thinfile.llm import lstm
 from thinfile.llm.arrays import Ragged, strings
 from thinfile.llm.frames import Columns, bounded_sample, require_positive, text_udf, with_fields
-from thinfile.llm.html_blocks import FEATURES, block_vectors, read_blocks
+from thinfile.llm.html_blocks import FEATURES, block_vectors, joined_text, read_blocks
 from thinfile.llm.html_labels import label_by_construction, label_by_markup
 
-_FILLER_WORDS = 50_000
-
 
 @dataclass(frozen=True)
 class Training:
@@ -31,8 +29,8 @@ class Training:
 
     max_pages: int = 300
     max_page_bytes: int = 200_000
-    layouts: int = 1_200
-    steps: int = 250
+    layouts: int = 2_500
+    steps: int = 450
     batch_pages: int = 32
     rate: float = 0.02
     embedding: int = 48
@@ -47,7 +45,7 @@ def fit_labeller(htmls: Sequence[str], training: Training) -> lstm.Weights:
     """Fit the network on these pages as far as their markup labels them, and on their words in other layouts."""
     random, pages = Random(training.seed), [read_blocks(html) for html in htmls]
     words = (word for page in pages for block in page for word in block.text.split())
-    filler = list(itertools.islice(filter(str.isalpha, words), _FILLER_WORDS)) or ["text"]
+    filler = list(filter(str.isalpha, words)) or ["text"]
     labelled = [*filter(None, map(label_by_markup, pages))]
     labelled += [label_by_construction(filler, random) for _ in range(training.layouts)]
     vectors = block_vectors([blocks for blocks, _ in labelled])
@@ -73,7 +71,7 @@ def main_texts(weights: lstm.Weights, htmls: pa.Array) -> Columns:
     pages = [read_blocks(html) for html in strings(htmls)]
     vectors = block_vectors(pages)
     is_article = Ragged(lstm.logits(weights, vectors) > 0, vectors.offsets)
-    texts = ["\n".join(block.text for block in itertools.compress(page, kept)) for page, kept in zip(pages, is_article)]
+    texts = [joined_text(itertools.compress(page, kept)) for page, kept in zip(pages, is_article)]
     return {"text": texts, "n_chars": list(map(len, texts))}
 
 
@@ -81,7 +79,8 @@ def extract_main_text(pages: DataFrame, weights: lstm.Weights) -> DataFrame:
     """Every row with ``text``, the article of its whole ``html``, and that text's code points in ``n_chars``.
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined in page order
-    by line feeds. A page that is null or has no article gives an empty text. Each row is read on its own, with no
-    shuffle, so other columns and repeated rows make no difference.
+    by line feeds. A page that is null or has no article gives an empty text, and no markup is too broken, deep or long
+    to be read. Each row is read on its own, with no shuffle, so other columns and repeated rows make no difference. An
+    empty table stays empty, and the new columns replace any of their names.
     """
     return with_fields(pages, text_udf(partial(main_texts, weights), "text string, n_chars long")("html"))

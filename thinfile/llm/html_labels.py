@@ -2,20 +2,23 @@
 
 They come from two places: pages whose own markup says where the article is, and the sampled prose set into other
 layouts, where the place of the article is known because it was put there. Many of those layouts have no telling tag
-or name at all, which makes the network learn from the run of the whole page.
+or name at all, and some have names that mislead, which makes the network learn from the run of the whole page.
 """
 
 import html
 from collections.abc import Sequence
 from random import Random
 
-from thinfile.llm.html_blocks import FORM, FURNITURE, Block, prose_by, read_blocks
+from thinfile.llm.html_blocks import CONTENT_WORDS, FORM, FURNITURE, FURNITURE_WORDS, Block, prose_by, read_blocks
 
 LabelledPage = tuple[list[Block], list[bool]]
 
 # A private-use character that marks the article's blocks until the page is parsed.
 _MARK = "\ue000"
 
+_NOTICE_WORDS = ("ad", "cookie notice", "promo", "sponsored", "share")
+_MISLEADING_WORDS = sorted(FURNITURE_WORDS) + ["comments", "sidebar"] * 10
+
 
 def label_by_markup(blocks: list[Block]) -> LabelledPage | None:
     """Label what lies in the largest ``article``, or else in the one element that holds most of the prose.
@@ -54,16 +57,30 @@ class _Layout:
     def some(self, makers: Sequence, least: int, most: int) -> str:
         return "".join(self.random.choice(makers)() for _ in range(self.random.randint(least, most)))
 
+    def nonsense(self) -> str:
+        return "".join(self.random.choices("bcfgkqxz", k=4))
+
     def box(self, inner: str) -> str:
-        name = "".join(self.random.choices("bcfgkqxz", k=4))
-        return self.random.choice([f'<div class="{name}">{inner}</div>', f"<div>{inner}</div>"])
+        return self.random.choice([f'<div class="{self.nonsense()}">{inner}</div>', f"<div>{inner}</div>"])
+
+    def with_more_words(self, name: str, least: int = 0) -> str:
+        """A name such as ``post-comments`` or ``site-footer``."""
+        more = [self.nonsense(), self.nonsense(), self.nonsense(), self.random.choice(CONTENT_WORDS)]
+        return "-".join([name, *self.random.sample(more, self.random.randint(least, 2))])
+
+    def misleading(self, inner: str, chance: float, tag: str = "div") -> str:
+        """By this chance, ``inner`` in an element whose name mentions furniture although it is none."""
+        name = self.with_more_words(self.random.choice(_MISLEADING_WORDS), 1)
+        return f'<{tag} class="{name}">{inner}</{tag}>' if self.random.random() < chance else inner
 
     def region(self, tag: str, name: str, inner: str, styles: Sequence[str] = ()) -> str:
-        style = self.random.choice(styles or self.styles)
+        style, neutral = self.random.choice(styles or self.styles), self.random.choice(["div", "div", "section"])
         inner = self.box(inner) if self.random.random() < 0.25 else inner
-        if style == "tags" and tag != "div":
-            return f"<{tag}>{inner}</{tag}>"
-        return self.box(inner) if style == "plain" else f'<div class="{name}">{inner}</div>'
+        if style == "plain":
+            return self.box(inner) if neutral == "div" else f"<{neutral}>{inner}</{neutral}>"
+        is_telling = style == "tags" and tag != "div"
+        named = "" if is_telling and self.random.random() < 0.7 else f' class="{self.with_more_words(name)}"'
+        return f"<{tag}{named}>{inner}</{tag}>" if is_telling else f"<{neutral}{named}>{inner}</{neutral}>"
 
     def links(self, most_words: int = 3) -> str:
         links = [self.link(most_words) for _ in range(self.random.randint(2, 7))]
@@ -73,12 +90,13 @@ class _Layout:
         return self.region("nav", "menu", self.links())
 
     def header(self) -> str:
-        name = self.random.choice(["h1", "div", "p"])
-        return self.region("header", "masthead", f"<{name}>{self.link()}</{name}>" + self.some([self.menu], 0, 1))
+        tag = self.random.choice(["h1", "h1", "div", "p"])
+        name, styles = self.random.choice([(self.link(), ()), (self.text(4), ("tags", "names"))])
+        return self.region("header", "masthead", f"<{tag}>{name}</{tag}>" + self.some([self.menu], 0, 1), styles)
 
     def notice(self, styles: Sequence[str] = ()) -> str:
         text = self.text(self.random.choice([12, 60])) + self.some([self.link], 0, 1)
-        name = self.random.choice(["ad", "cookie notice", "promo", "sponsored", "share"])
+        name = self.random.choice(_NOTICE_WORDS)
         return self.region("div", name, self.random.choice([text, f"<p>{text}</p>"]), styles)
 
     def sidebar(self, styles: Sequence[str] = ()) -> str:
@@ -88,11 +106,25 @@ class _Layout:
     def form(self, styles: Sequence[str] = ("tags",)) -> str:
         return self.region("form", "signup", f"<p>{self.text(25)}</p><label>{self.text(2)}</label><input>", styles)
 
-    def comments(self, styles: Sequence[str] = ()) -> str:
-        tag, reply = self.random.choice(["div", "div", "li", "article"]), self.some([self.link], 0, 1)
-        author = self.random.choice([lambda: f"<div>{self.text(3)}</div>", self.link])
-        thread = self.some([lambda: f"<{tag}>{author()}<p>{self.text(70)}</p>{reply}</{tag}>"], 1, 5)
-        return self.region("div", "comments", self.some([lambda: f"<h2>{self.text(2)}</h2>"], 0, 1) + thread, styles)
+    def comments(self, styles: Sequence[str] = (), is_headed: bool = False) -> str:
+        tag, reply = self.random.choice(["div", "div", "li", "article", "span"]), self.some([self.link], 0, 1)
+        author = self.random.choice([lambda: f"<div>{self.text(3)}</div>", lambda: self.text(3), self.link, str])
+        named = self.random.choice(["", "", f' class="{self.with_more_words("comment")}"'])
+        most, listing, level = map(self.random.choice, ([3, 5, 16], ["ol", "ul"], ["h2", "h3"]))
+        thread = self.some([lambda: f"<{tag}{named}>{author()}<p>{self.text(70)}</p>{reply}</{tag}>"], 1, most)
+        if tag == "li" and not styles:
+            return f'<{listing} class="{self.with_more_words("comments")}">{thread}</{listing}>'
+        label = f"<{level}>{self.text(1)} comments</{level}>"
+        is_headed = is_headed or author is str or self.random.random() < 0.4
+        heading = label if is_headed else self.some([lambda: f"<h2>{self.text(2)}</h2>"], 0, 1)
+        return self.region("div", "comments", heading + thread, styles)
+
+    def inline(self) -> str:
+        """What may follow the text of an article's block: nothing, a link, or an advert and perhaps more text."""
+        name = self.with_more_words(self.random.choice(_NOTICE_WORDS))
+        pitch = self.random.choice([self.text, self.link])
+        advert = f' <span class="{name}">{pitch(12)}</span>' + self.some([lambda: f" {_MARK}{self.text(30)}"], 0, 1)
+        return self.random.choices(["", f" {self.link(6)}", advert], [80, 15, 5])[0]
 
     def footer(self, styles: Sequence[str] = ()) -> str:
         parts = [self.links, lambda: self.text(15), lambda: f"<p>{self.text(30)}</p>"]
@@ -100,10 +132,10 @@ class _Layout:
 
     def article(self) -> str:
         def block(tag: str, most: int) -> str:
-            link = f" {self.link(6)}" if self.random.random() < 0.15 else ""
-            return f"<{tag}>{_MARK}{self.text(most)}{link}</{tag}>"
+            return f"<{tag}>{_MARK}{self.text(most)}{'' if tag == 'pre' else self.inline()}</{tag}>"
 
         paragraph, length = self.random.choice(["p", "p", "p", "div"]), self.random.choice([30, 80, 160])
+        remark = self.with_more_words("comment")
         makers = [lambda: block(paragraph, length)] * 20 + [
             lambda: block(self.random.choice(["h2", "h3", "h4"]), 8),
             lambda: block(self.random.choice(["h2", "pre", "blockquote"]), 12),
@@ -112,24 +144,28 @@ class _Layout:
             lambda: "<table>" + self.some([lambda: f"<tr>{block('th', 3)}{block('td', 6)}</tr>"], 1, 3) + "</table>",
             lambda: f"<blockquote>{block('p', length)}</blockquote>",
             lambda: f"<figure>{block('figcaption', 15)}</figure>",
+            lambda: f'<pre>{_MARK}{self.text(8)} <span class="{remark}">{_MARK}{self.text(8)}</span></pre>',
             lambda: self.notice(["names"]),
             lambda: self.random.choice([self.sidebar, self.form])(["tags", "names"]),
         ]
         sections = [lambda: f"<section>{block('h2', 6)}{self.some(makers, 1, 4)}</section>"]
         body = self.some(sections, 1, 3) if self.random.random() < 0.15 else self.some(makers, 1, 12)
-        body = self.box(body) if self.random.random() < 0.3 else body
+        body = self.box(body) if self.random.random() < 0.3 else self.misleading(body, 0.05)
         end = self.some([lambda: self.random.choice([self.comments, self.footer])(["tags", "names"]), str], 0, 1)
         tag, name = self.random.choice(["article", "article", "main"]), self.random.choice(["content", "post", "story"])
         title = self.random.choice([block("h1", 10)] * 4 + [f'<header class="post">{block("h1", 10)}</header>', ""])
+        if self.random.random() < 0.15:
+            return self.misleading(title + body + end, 1, self.random.choice([tag, "div"]))
         return self.region(tag, name, title + body + end)
 
     def page(self) -> str:
         before = self.some([self.header, self.menu, self.menu, self.notice, self.sidebar], 0, 3)
         middle = self.article() if self.random.random() < 0.97 else ""
-        middle += self.some([self.comments, self.notice, self.form], 0, 2)
+        middle += self.some([self.comments, lambda: self.comments(["plain"], True), self.notice, self.form], 0, 2)
         middle = self.box(middle) if self.random.random() < 0.4 else middle
-        after = self.some([self.sidebar, self.notice], 0, 1) + self.some([self.footer] * 4 + [str], 1, 1)
-        return f"<body>{before}{middle}{after}</body>"
+        middle = self.misleading(middle + self.some([self.sidebar, self.notice], 0, 1), 0.2)
+        after = self.some([self.footer] * 4 + [str], 1, 1)
+        return f"<body>{self.misleading(before + middle + after, 0.1)}</body>"
 
 
 def label_by_construction(words: Sequence[str], random: Random) -> LabelledPage:
