@@ -101,3 +101,13 @@ def test_an_empty_table_and_a_plan_without_python(spark, capsys):
 def test_a_template_that_a_text_could_imitate_is_refused():
     with pytest.raises(InvalidInputError):
         dataclasses.replace(HEADED, other=TurnFormat("{role}: ", "\n"))
+
+
+def test_tied_and_missing_turn_numbers_are_split_into_bounded_parts(spark):
+    # Made-up turns, of which most have the same number or none.
+    turns = [(1, [None, 3, 3, n][n % 4], ["user", "assistant"][n % 3 % 2], f"say {n % 40}") for n in range(100)]
+    turns.append((None, None, "user", "hi"))
+    table = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    whole, split = (chat.format_conversations(table, turns_per_part=size) for size in (1_000, 8))
+    assert max(row.n_turns for row in split.collect()) == 8
+    assert set(chat.conversation_digests(split).collect()) == set(chat.conversation_digests(whole).collect())

@@ -13,8 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thinfile.errors import InvalidInputError
+from thinfile.operators.joins import fits_broadcast
+from thinfile.operators.ranking import rank_within
+from thinfile.session import checkpoint
 
-# A row of the output holds the turns of one conversation whose numbers lie in one range of this length.
+# A row of the output holds at most this many turns of one conversation, with numbers from one range of this length.
 TURNS_PER_PART = 1024
 
 _ROLE = "{role}"
@@ -154,6 +157,18 @@ INSTRUCTION_TEMPLATE = ChatTemplate(
 )
 
 
+def _in_bounded_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Number the ``slice`` of each ``key`` that tied or missing turn numbers have given too many rows."""
+    overfull = checkpoint(rows.groupBy("key").count().where(F.col("count") > turns_per_part).select("key"))
+    if overfull.isEmpty():
+        return rows
+    overfull = F.broadcast(overfull) if fits_broadcast(overfull) else overfull
+    crowded = rows.join(overfull, "key", "left_semi").withColumn("one", F.lit(1))
+    key = F.col("key").withField("slice", F.call_function("div", F.col("rank_no") - 1, F.lit(turns_per_part)))
+    sliced = rank_within(crowded, "key", ["turn", "role", "text"], "one").withColumn("key", key)
+    return rows.join(overfull, "key", "left_anti").unionByName(sliced.select(*rows.columns))
+
+
 def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = INSTRUCTION_TEMPLATE,
@@ -168,13 +183,15 @@ def format_conversations(
     judge the whole conversation. One that breaks the order is still formatted, for the caller to keep or drop.
 
     A null text or role counts as empty. Rows without a turn number come last, and rows with the same number are all
-    kept, ordered by role and text. The rows without a ``conv_id`` are one conversation.
+    kept, ordered by role and text. The rows without a ``conv_id`` are one conversation. Turns that share a number also
+    continue in further rows once they are too many. Other columns are ignored, and an empty table gives no rows.
     """
     if turns_per_part < 1:
         raise InvalidInputError(f"turns_per_part must be above 0, not {turns_per_part}")
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
-    key = F.struct("conv_id", F.call_function("div", number, F.lit(turns_per_part)).alias("range")).alias("key")
-    rows = turns.select(key, number.alias("turn"), "role", "text").fillna("", ["role", "text"])
+    place = F.call_function("div", number, F.lit(turns_per_part)).alias("range"), F.lit(0).cast("long").alias("slice")
+    rows = turns.select(F.struct("conv_id", *place).alias("key"), number.alias("turn"), "role", "text")
+    rows = _in_bounded_parts(rows.fillna("", ["role", "text"]), turns_per_part)
 
     # The machine runs on the roles alone, so the texts are shuffled only once.
     roles = rows.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("turn", "role"))).alias("turns"))
