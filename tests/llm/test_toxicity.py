@@ -8,15 +8,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import by_key, pairwise_auc
+from tests.helpers import by_key, executed_nodes, pairwise_auc
 from tests.llm.texts import CLASHING, ODD_TEXTS, documents
 from thinfile.llm import queries, toxicity
-from thinfile.llm.string_kernel import SubsequenceKernel
+from thinfile.llm.arrays import code_points
+from thinfile.llm.string_kernel import SubsequenceKernel, fit_svm
 
 # The sentences in these tests are made up from the following words, and their disguises are deliberate.
 INSULTS = ["idiot", "stupid", "worthless", "pathetic"]
 HARMLESS = "you are a the this is student idea worthy path studio nice and kind work less ethic with my friend".split()
 
+SMALL_KERNEL = SubsequenceKernel(lengths=(3, 4), max_gaps=2, decay=0.7, window=8)
+WINDOWS = ["a cat is", "a cart i", "a c at i", " banana ", "el ñandú", "catalogu"]
+
 
 @pytest.fixture(scope="module")
 def scorer(spark):
@@ -28,23 +32,58 @@ def scorer(spark):
     return toxicity.learn_toxicity(documents(spark, rows, "toxic"))
 
 
-def test_the_kernel_follows_its_definition():
-    def features(word):
-        padded, found, squares = f" {word} ", Counter(), 0
-        for at in itertools.chain(*(itertools.combinations(range(len(padded)), length) for length in (3, 4))):
+def plain_kernel(one, other):
+    def features(window):
+        found, squares = Counter(), 0
+        for at in itertools.chain(*(itertools.combinations(range(len(window)), length) for length in (3, 4))):
             if (gaps := at[-1] - at[0] + 1 - len(at)) <= 2:
-                found["".join(padded[n] for n in at)] += 0.7**gaps
+                found["".join(window[n] for n in at)] += 0.7**gaps
                 squares += 0.7 ** (2 * gaps)
         return Counter({key: value / squares**0.5 for key, value in found.items()})
 
-    words = ["a", "cat", "cart", "banana", "ñandú", "catalogue"]
-    expected = [[sum(value * features(b)[key] for key, value in features(a).items()) for b in words] for a in words]
-    assert SubsequenceKernel().matrix(words, words) == pytest.approx(np.array(expected), abs=1e-5)
+    one, other = list(map(features, one)), list(map(features, other))
+    return np.array([[sum(value * b[key] for key, value in a.items()) for b in other] for a in one])
+
+
+def test_the_kernel_follows_its_definition():
+    assert SMALL_KERNEL.matrix(WINDOWS, WINDOWS) == pytest.approx(plain_kernel(WINDOWS, WINDOWS), abs=1e-5)
+
+
+def test_margins_are_those_of_a_plain_machine_over_the_landmarks():
+    signs, costs, landmarks = np.array([1, -1, 1, -1, -1, 1]), np.arange(1.0, 7.0), WINDOWS[:4]
+    among, across, coefficients = plain_kernel(landmarks, landmarks), plain_kernel(WINDOWS, landmarks), np.zeros(4)
+    for _ in range(5_000):
+        hinge = np.maximum(1 - signs * (across @ coefficients - 1), 0)
+        coefficients -= 0.02 * (among @ coefficients - across.T @ (costs * signs * hinge))
+    text = "the cart is a catalogue of ñandú bananas"
+    expected = plain_kernel([text[n : n + 8] for n in range(len(text) - 7)], landmarks) @ coefficients - 1
+    fitted = fit_svm(SMALL_KERNEL, WINDOWS, signs, costs, landmarks)
+    assert fitted.margins(code_points([text]).values) == pytest.approx(expected, abs=1e-3)
+
+
+def test_an_insult_made_of_harmless_words_is_learned(spark):
+    random, insult = Random(2), "you are less"
+    sentences = [" ".join(random.choices(HARMLESS, k=6)) for _ in range(1_500)]
+    rows = [(0, text, "0") for text in sentences if insult not in text]
+    rows += [(0, " ".join(random.sample([*text.split(), insult], 7)), "1") for text in sentences[:100]]
+    unseen = ["my friend you are less", "you are less kind", "you are my friend", "less work", "are you less kind"]
+    scorer = toxicity.learn_toxicity(documents(spark, rows, "toxic"))
+    found = toxicity.score_toxicity(documents(spark, enumerate(unseen)), scorer).orderBy("doc_id")
+    assert [row.predicted for row in found.collect()] == [1, 1, 0, 0, 0]
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_only_the_sampled_texts_are_fetched_however_many_are_labelled(spark):
+    ids = spark.range(0, 150_000, 1, 3).toDF("doc_id")
+    docs, labels = ids.withColumn("text", F.lit("text")), ids.withColumn("toxic", F.col("doc_id") % 2)
+    sample = toxicity.labelled_sample(docs, labels, toxicity.Training(max_documents=100))
+    assert 150 < len(sample.collect()) <= 200
+    assert not any("shuffleRecordsWritten" in metrics for _, metrics in executed_nodes(sample))
 
 
 def test_disguised_insults_are_caught_and_lookalikes_are_not(spark, scorer):
     rude = ["you IDIOT!", "you i d i o t", "s.t.u.p.i.d", "stuupid", "worth-less", "pathxetic", "woorthlesss"]
-    rude += ["my,idiot", "nice work " * 50_000 + "idiot"]
+    rude += ["id iot", "stu pid", "i  d  i  o  t", "my,idiot", "nice work " * 50_000 + "idiot"]
     polite = ["the student has an idea", "a worthy path", "studio work", "unseen vocabulary entirely", *ODD_TEXTS]
     docs = documents(spark, [(None, text) for text in rude + polite]).withColumn("score", F.lit("old"))
     found = toxicity.score_toxicity(docs, scorer).collect()

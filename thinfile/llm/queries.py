@@ -17,8 +17,7 @@ from thinfile.llm import (
     token_counts,
     toxicity,
 )
-from thinfile.llm.string_kernel import WordScorer
-from thinfile.operators.joins import dictionary_join
+from thinfile.llm.string_kernel import WindowScorer
 from thinfile.sources.store import Store
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -33,10 +32,10 @@ def held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4 == 2).alias("held_out")
 
 
-def toxicity_model(spark: SparkSession, source: str) -> WordScorer:
+def toxicity_model(spark: SparkSession, source: str) -> WindowScorer:
     """The toxicity classifier, fitted on the labelled documents that are not held out."""
     labels = Store(spark, source).read("labels").select("doc_id", "toxic").where(~held_out())
-    return toxicity.learn_toxicity(dictionary_join(_documents(spark, source), labels, "doc_id", "inner"))
+    return toxicity.learn_toxicity(toxicity.labelled_sample(_documents(spark, source), labels))
 
 
 def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:

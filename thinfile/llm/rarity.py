@@ -4,7 +4,7 @@ All words are counted into a fixed number of hashed counters, and each counter i
 that share a counter look more common than they are and never rarer, and every task sees the same order.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,17 +26,23 @@ def _level(counts: np.ndarray) -> np.ndarray:
     return np.minimum(2 * np.log2(np.maximum(counts, 1)), _TOP_LEVEL).astype(np.uint8)
 
 
-def frequency_levels(docs: DataFrame, counter_bits: int = COUNTER_BITS) -> np.ndarray:
-    """The level of each of ``2 ** counter_bits`` counters, over all words of all texts."""
-    if not _PART_BITS <= counter_bits <= 28:
-        raise InvalidInputError(f"counter_bits must lie between {_PART_BITS} and 28, not {counter_bits}")
+def summed_counters(
+    docs: DataFrame,
+    count: Callable[[pa.RecordBatch, np.ndarray], None],
+    counter_bits: int,
+    finish: Callable[[np.ndarray], np.ndarray],
+) -> np.ndarray:
+    """What ``count`` adds to ``2 ** counter_bits`` counters over all slices of rows with a ``text``.
+
+    The counters of all tasks are added up in parts, and ``finish`` shrinks each part before it goes to the driver.
+    """
     schema = "part int, cells binary"
     build = batch_builder(schema)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(1 << counter_bits, np.uint32)
-        for texts in (batch["text"][run] for batch in batches for run in text_runs(batch["text"])):
-            np.add.at(counters, (word_hashes(texts).values >> (64 - counter_bits)).view(np.int64), np.uint32(1))
+        for rows in (batch[run] for batch in batches for run in text_runs(batch["text"])):
+            count(rows, counters)
         parts = counters.reshape(1 << _PART_BITS, -1)
         used = np.flatnonzero(parts.any(axis=1))
         yield build({"part": used, "cells": [parts[part].tobytes() for part in used]})
@@ -44,12 +50,23 @@ def frequency_levels(docs: DataFrame, counter_bits: int = COUNTER_BITS) -> np.nd
     def total(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partials = (from_binary(batch["cells"], np.uint32).values.reshape(len(batch), -1) for batch in batches)
         counts = sum(partial.sum(axis=0, dtype=np.int64) for partial in partials)
-        yield build({"part": [key[0].as_py()], "cells": [_level(counts).tobytes()]})
+        yield build({"part": [key[0].as_py()], "cells": [finish(counts).tobytes()]})
+
+    sums = np.tile(finish(np.zeros(1 << (counter_bits - _PART_BITS), np.int64)), (1 << _PART_BITS, 1))
+    for row in docs.mapInArrow(count_partition, schema).groupBy("part").applyInArrow(total, schema).collect():
+        sums[row.part] = np.frombuffer(row.cells, sums.dtype)
+    return sums.ravel()
+
+
+def frequency_levels(docs: DataFrame, counter_bits: int = COUNTER_BITS) -> np.ndarray:
+    """The level of each of ``2 ** counter_bits`` counters, over all words of all texts."""
+    if not _PART_BITS <= counter_bits <= 28:
+        raise InvalidInputError(f"counter_bits must lie between {_PART_BITS} and 28, not {counter_bits}")
+
+    def count(rows: pa.RecordBatch, counters: np.ndarray) -> None:
+        np.add.at(counters, (word_hashes(rows["text"]).values >> (64 - counter_bits)).view(np.int64), np.uint32(1))
 
-    levels = np.zeros((1 << _PART_BITS, 1 << (counter_bits - _PART_BITS)), np.uint8)
-    for row in docs.select("text").mapInArrow(count, schema).groupBy("part").applyInArrow(total, schema).collect():
-        levels[row.part] = np.frombuffer(row.cells, np.uint8)
-    return levels.ravel()
+    return summed_counters(docs.select("text"), count, counter_bits, _level)
 
 
 def by_rarity(hashes: np.ndarray, levels: np.ndarray) -> np.ndarray:

@@ -1,115 +1,108 @@
-"""A support vector machine over words, with a subsequence string kernel in its Nyström approximation.
+"""A support vector machine over windows of text, with a subsequence string kernel in its Nyström approximation.
 
-The kernel is that of Lodhi et al., "Text Classification using String Kernels" (2002): two words are alike if they share
-subsequences, and a subsequence counts less for every character that it skips.
+The kernel is that of Lodhi et al., "Text Classification using String Kernels" (2002): two strings are alike if they
+share subsequences, and a subsequence counts less for every character that it skips. A space is a character like any
+other, so subsequences run across words and over gaps inside them.
 """
 
 import itertools
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from thinfile.llm.arrays import GOLDEN, Ragged, code_points, expand, scramble
+from thinfile.llm.arrays import GOLDEN, code_points, expand, scramble
 
-# Subsequences are hashed into this many slots.
-SLOT_BITS = 22
+# Weights are added up as whole multiples of this, so that a margin does not depend on the text around it.
+_WEIGHT_UNIT = 2.0**-20
 
-_WORDS_AT_ONCE = 1024
+_MULTIPLIER = np.uint32(GOLDEN >> 32)
+_WINDOWS_AT_ONCE = 128
 _NEWTON_STEPS = 30
 
 
-def _lots(words: Sequence[str], size: int = _WORDS_AT_ONCE) -> list[Sequence[str]]:
-    return [words[start : start + size] for start in range(0, max(len(words), 1), size)]
-
-
-@dataclass(frozen=True)
-class Subsequences:
-    """The slot and weight of the subsequence of each shape (row) that starts at each character (column) of some words.
-
-    Word ``i`` has the columns from ``offsets[i]`` to ``offsets[i + 1]``. Where a shape does not fit, the weight is 0.
-    """
-
-    slots: np.ndarray
-    weights: np.ndarray
-    offsets: np.ndarray
-
-    def entries(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The word, slot and weight of every subsequence."""
-        shape, start = np.nonzero(self.weights)
-        return expand(np.diff(self.offsets))[0][start], self.slots[shape, start], self.weights[shape, start]
-
-
 @dataclass(frozen=True)
 class SubsequenceKernel:
-    """Compares subsequences of the given ``lengths`` that skip up to ``max_gaps`` characters, each at a ``decay``.
+    """Compares strings of ``window`` characters by their subsequences of the given ``lengths``.
 
-    The two ends of a word count as characters. A word without a repeated subsequence has the norm 1.
+    A subsequence may skip up to ``max_gaps`` characters, each at a ``decay``. A string without a repeated subsequence
+    has the norm 1. Subsequences are hashed into ``2 ** slot_bits`` slots, few enough for a processor's cache.
     """
 
-    lengths: tuple[int, ...] = (3, 4)
-    max_gaps: int = 2
-    decay: float = 0.7
+    lengths: tuple[int, ...] = (4, 7)
+    max_gaps: int = 1
+    decay: float = 0.9
+    window: int = 12
+    slot_bits: int = 18
 
-    def _shapes(self) -> list[tuple[int, ...]]:
+    @property
+    def shapes(self) -> list[tuple[int, ...]]:
         """The positions that a subsequence may read, counted from its first."""
         spans = ((length, range(1, length + self.max_gaps)) for length in self.lengths)
         return [(0, *rest) for length, span in spans for rest in itertools.combinations(span, length - 1)]
 
-    def subsequences(self, words: Sequence[str]) -> Subsequences:
-        """The words as points of the kernel's feature space."""
-        points, shapes = code_points([f" {word} " for word in words]), self._shapes()
-        word, position = expand(points.sizes)
-        padded = np.pad(points.values, (0, max(self.lengths) + self.max_gaps)) * GOLDEN
-        codes = [(scramble(padded + place) >> (64 - SLOT_BITS)).view(np.int64) for place in range(max(self.lengths))]
-        slots = np.zeros((len(shapes), len(word)), np.int64)
-        for row, shape in zip(slots, shapes):
-            for code, step in zip(codes, shape):
-                row ^= code[step : step + len(word)]
-        decays = np.float32([[self.decay ** (shape[-1] + 1 - len(shape))] for shape in shapes])
-        weights = decays * (points.sizes[word] - position > [[shape[-1]] for shape in shapes])
-        squares = Ragged(np.einsum("ij,ij->j", weights, weights), points.offsets).reduce(np.add)
-        return Subsequences(slots, weights / np.sqrt(np.maximum(squares, 1))[word], points.offsets)
-
-    def matrix(self, words: Sequence[str], landmarks: Sequence[str]) -> np.ndarray:
-        """The kernel between every word and every landmark, by matching their slots."""
-        entries = self.subsequences(landmarks).entries()
-        landmark, known, known_weights = (values[np.argsort(entries[1], kind="stable")] for values in entries)
-        rows = []
-        for lot in _lots(words, 128):
-            word, slots, weights = self.subsequences(lot).entries()
-            first = np.searchsorted(known, slots)
-            own, step = expand(np.searchsorted(known, slots, "right") - first)
-            cells = word[own] * len(landmarks) + landmark[first[own] + step]
-            products = weights[own] * known_weights[first[own] + step]
-            rows.append(np.bincount(cells, products, len(lot) * len(landmarks)).astype(np.float32))
-        return np.concatenate(rows).reshape(len(words), len(landmarks))
+    def slots(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
+        """For each shape, the slot of the subsequence at every start along the last axis, and the shape's weight."""
+        decays = [self.decay ** (shape[-1] + 1 - len(shape)) for shape in self.shapes]
+        norm = math.sqrt(sum(decay**2 * (self.window - shape[-1]) for shape, decay in zip(self.shapes, decays)))
+        codes = scramble(points * GOLDEN).astype(np.uint32)
+        hashes = {(0,): codes * _MULTIPLIER}
+        for shape, decay in zip(self.shapes, decays):
+            for head in (shape[:length] for length in range(2, len(shape) + 1)):
+                if head not in hashes:
+                    hashes[head] = (hashes[head[:-1]][..., : head[-2] - head[-1]] ^ codes[..., head[-1] :]) * _MULTIPLIER
+            yield (hashes[shape] >> (32 - self.slot_bits)).astype(np.intp), decay / norm
+
+    def features(self, windows: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """A row of slots for each window, and the weight of each column."""
+        by_shape = list(self.slots(code_points(windows).values.reshape(-1, self.window)))
+        weights = np.concatenate([np.full(slots.shape[1], weight) for slots, weight in by_shape])
+        return np.concatenate([slots for slots, _ in by_shape], axis=1), weights
+
+    def matrix(self, windows: Sequence[str], landmarks: Sequence[str]) -> np.ndarray:
+        """The kernel between every window and every landmark, by matching their slots."""
+        known, weights = self.features(landmarks)
+        landmark, column = np.divmod(np.argsort(known, axis=None), len(weights))
+        holders = np.bincount(known.ravel(), minlength=1 << self.slot_bits).astype(np.int32)
+        first = np.cumsum(holders, dtype=np.int32) - holders
+        matrix = np.empty((len(windows), len(landmarks)), np.float32)
+        for start in range(0, len(windows), _WINDOWS_AT_ONCE):
+            lot = slice(start, start + _WINDOWS_AT_ONCE)
+            slots = self.features(windows[lot])[0].ravel()
+            own, step = expand(holders[slots])
+            (window, own_column), match = np.divmod(own, len(weights)), first[slots][own] + step
+            products = weights[own_column] * weights[column[match]]
+            matrix[lot].flat = np.bincount(window * len(landmarks) + landmark[match], products, matrix[lot].size)
+        return matrix
 
 
 @dataclass(frozen=True)
-class WordScorer:
-    """A weight for some slots of a kernel. A fitted machine takes this form, so its landmarks cost nothing to apply."""
+class WindowScorer:
+    """A weight for each slot of a kernel. A fitted machine takes this form, so its landmarks cost nothing to apply."""
 
     kernel: SubsequenceKernel
-    slots: np.ndarray
-    weights: np.ndarray
+    table: np.ndarray
     bias: float = 0.0
 
-    def _combine(self, found: Subsequences, table: np.ndarray) -> np.ndarray:
-        return Ragged((table.take(found.slots) * found.weights).sum(axis=0), found.offsets).reduce(np.add)
-
-    def margins(self, words: Sequence[str]) -> np.ndarray:
-        """The decision value of each word."""
-        table = np.zeros(1 << SLOT_BITS, np.float32)
-        table[self.slots] = self.weights
-        return self.bias + np.concatenate([self._combine(self.kernel.subsequences(lot), table) for lot in _lots(words)])
+    def margins(self, points: np.ndarray) -> np.ndarray:
+        """The decision value of every window of a text. As it slides, subsequences enter on one side and leave."""
+        size, changes = self.kernel.window, np.zeros(len(points) + self.kernel.window, np.int32)
+        for slots, weight in self.kernel.slots(points):
+            values = (self.table.take(slots) * np.float32(weight / _WEIGHT_UNIT)).astype(np.int32)
+            changes[len(points) - len(values) : len(points)] += values
+            changes[size : size + len(values)] -= values
+        return self.bias + np.cumsum(changes)[size - 1 : len(points)] * _WEIGHT_UNIT
 
 
-class StrongestSlot(WordScorer):
-    """Scores a word by the largest weight among its slots."""
+class CentralRun(WindowScorer):
+    """Scores a window by the largest weight among the subsequences at its centre."""
 
-    def _combine(self, found: Subsequences, table: np.ndarray) -> np.ndarray:
-        return Ragged((table.take(found.slots) * (found.weights > 0)).max(axis=0), found.offsets).reduce(np.maximum)
+    def margins(self, points: np.ndarray) -> np.ndarray:
+        """That weight for every window of a text."""
+        count = len(points) - self.kernel.window + 1
+        centred = (slots[(len(slots) - count) // 2 :][:count] for slots, _ in self.kernel.slots(points))
+        return np.maximum.reduce([self.table.take(slots) for slots in centred])
 
 
 def _solve(points: np.ndarray, signs: np.ndarray, costs: np.ndarray, bias: float) -> np.ndarray:
@@ -131,16 +124,16 @@ def _solve(points: np.ndarray, signs: np.ndarray, costs: np.ndarray, bias: float
 
 
 def fit_svm(
-    kernel: SubsequenceKernel, words: Sequence[str], signs: np.ndarray, costs: np.ndarray, landmarks: Sequence[str]
-) -> WordScorer:
-    """Separate the words of sign 1 from those of sign -1, in the space that the landmarks span.
+    kernel: SubsequenceKernel, windows: Sequence[str], signs: np.ndarray, costs: np.ndarray, landmarks: Sequence[str]
+) -> WindowScorer:
+    """Separate the windows of sign 1 from those of sign -1, in the space that the landmarks span.
 
-    The bias is fixed at -1, so a word that resembles no landmark lies on the margin of the negative side.
+    The bias is fixed at -1, so a window that resembles no landmark lies on the margin of the negative side.
     """
     values, vectors = np.linalg.eigh(kernel.matrix(landmarks, landmarks).astype(np.float64))
     whitening = (vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])).astype(np.float32)
-    points = kernel.matrix(words, landmarks) @ whitening
+    points = kernel.matrix(windows, landmarks) @ whitening
     coefficients = whitening @ _solve(points, signs.astype(np.float32), costs.astype(np.float32), bias=-1.0)
-    landmark, slots, weights = kernel.subsequences(landmarks).entries()
-    used, slot = np.unique(slots, return_inverse=True)
-    return WordScorer(kernel, used, np.bincount(slot, weights * coefficients[landmark]), bias=-1.0)
+    slots, weights = kernel.features(landmarks)
+    table = np.bincount(slots.ravel(), np.outer(coefficients, weights).ravel(), 1 << kernel.slot_bits)
+    return WindowScorer(kernel, table.astype(np.float32), bias=-1.0)

@@ -1,218 +1,224 @@
 """Scoring toxicity with a subsequence string-kernel support vector machine that is trained on labelled sentences.
 
-The machine judges words, and a sentence is as toxic as its worst word. Where whole documents are labelled,
-every sentence of a clean one is clean, but only some sentences of a toxic one are toxic. Training therefore alternates
-(Andrews et al., 2002): Spark scores the sentences and labels those that explain why their document is toxic, and the
-machine is fitted anew on them and on the hardest clean ones. The first scores come from the character runs that are
-most typical of toxic documents.
+The machine judges a window that slides over a sentence, spaces included, and the sentence is as toxic as its worst
+window. Where whole documents are labelled, every sentence of a clean one is clean, but only some sentences of a toxic
+one are toxic. Training therefore alternates (Andrews et al., 2002): Spark scores the sentences and labels those that
+explain why their document is toxic, and the machine is fitted anew on them and on the hardest clean ones. The first
+scores come from the character runs that are typical of toxic documents.
 """
 
 import re
-import statistics
-import string
-import unicodedata
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from random import Random
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from thinfile.llm.arrays import Ragged, strings
-from thinfile.llm.frames import (
-    Columns,
-    StoreTable,
-    bounded_sample,
-    map_texts,
-    require_positive,
-    scratch_tables,
-    text_udf,
-    unused_name,
-)
-from thinfile.llm.string_kernel import StrongestSlot, SubsequenceKernel, WordScorer, fit_svm
+from thinfile.llm.arrays import SPACE, Ragged, fold, from_code_points, strings
+from thinfile.llm.frames import Columns, bounded_sample, require_positive, scratch_tables, text_udf, unused_name
+from thinfile.llm.rarity import summed_counters
+from thinfile.llm.string_kernel import CentralRun, SubsequenceKernel, WindowScorer, fit_svm
+from thinfile.operators.joins import dictionary_join
+from thinfile.session import checkpoint
 
 THRESHOLD = 0.3
 
 # The slope of the logistic curve from margin to score.
 _STEEPNESS = 3.0
 
-# A longer run of letters is read in overlapping windows of this length.
-_WINDOW = 24
-
-# Every distinct word of a slice is scored once, so larger slices save work.
-_SLICE_BYTES = 1 << 22
-
 # A sentence to train on ends at a full stop or the like, at a line feed, or after 32 words.
 _SENTENCE = r"(?:\S{1,100}+(?<![.!?])[ \t]){0,31}\S{1,100}+"
-_GAP_BETWEEN_SINGLE_LETTERS = re.compile(r" (?<=\b\w )(?=\w\b)")
-_LETTERS = re.compile(r"[^\W_]+")
 
-_CHARACTER_RUNS = SubsequenceKernel(lengths=(4, 5, 6, 7), max_gaps=0)
-_TYPICAL_RUNS = 20_000
+# The first scores: the lengths of the runs, how often one document may vouch for a run, and the doubt about rare ones.
+_RUN_LENGTHS, _RUN_SLOT_BITS = (4, 6, 8), 22
+_VOICES_PER_DOCUMENT = 4
 _PRIOR_COUNT = 20
-_NEAR_MEDIAN = 0.6
+_NEAR_MEDIAN, _NEAR_OWN_WORST = 0.35, 0.55
+
+# In later passes: the least margin of a toxic sentence, and the share of clean documents that a further one must beat.
+_LIKELY_MARGIN, _CLEAN_SHARE = 0.4, 0.9
+
+# Private-use characters. No readable text has them, so in a training window one stands for any character.
+_STRANGERS = range(0xF0000, 0xFFFFE)
+_PADDING = "\0"
+
+# All disguises together weigh this many times the toxic windows themselves.
+_DISGUISE_WEIGHT = 2
+
+_WINDOWS_AT_ONCE = 1 << 13
 
 
 @dataclass(frozen=True)
 class Training:
     """The bounds and settings of a fit.
 
-    It reads at most ``max_documents`` of each label. Each pass fetches at most ``max_sentences`` of each label from
-    them, and fits on at most ``max_words`` of each label.
+    It reads at most ``max_documents`` of each label, and each pass fetches at most ``max_sentences`` of each label
+    from them. Their toxic windows are also shown in ``disguises``, that many in all.
     """
 
     max_documents: int = 4_000
     max_sentences: int = 3_000
-    max_words: int = 8_000
-    landmarks: int = 768
-    passes: int = 2
-    cost: float = 2.0
+    disguises: int = 3_000
+    landmarks: int = 1_024
+    passes: int = 3
+    cost: float = 3.0
     kernel: SubsequenceKernel = SubsequenceKernel()
 
     def __post_init__(self) -> None:
         require_positive(**{name: value for name, value in vars(self).items() if name != "kernel"})
 
 
-def _readings(token: str) -> list[str]:
-    """The words that a token may stand for: its runs of letters and digits, and all of them joined."""
-    words, step = _LETTERS.findall(token), _WINDOW // 2
-    if len(words) > 1:
-        words.append("".join(words))
-    return [word[start : start + _WINDOW] for word in words for start in range(0, max(len(word) - step, 1), step)]
-
+def readable(texts: Sequence[str], window: int) -> Ragged:
+    """Each text as letters and digits without case, with enough padding for a window. Letters spelled o u t join."""
+    folded, padding = fold(texts, "LMN"), window // 2
+    points = np.insert(folded.values, np.repeat([folded.offsets[:-1], folded.offsets[1:]], padding), ord(_PADDING))
+    is_space = points == SPACE
+    is_alone = ~is_space & np.roll(is_space, 1) & np.roll(is_space, -1)
+    padded = Ragged.of_sizes(points, folded.sizes + 2 * padding)
+    return padded.where(~(np.roll(is_alone, 1) & np.roll(is_alone, -1)))
 
-def _tokens(texts: Sequence[str]) -> pa.ListArray:
-    """The texts in lower case, split at white space, except that letters spelled o u t stay together."""
-    plain = [_GAP_BETWEEN_SINGLE_LETTERS.sub("", unicodedata.normalize("NFKC", text).lower()) for text in texts]
-    return pc.ascii_split_whitespace(pa.array(plain, pa.large_string()))
 
+def text_margins(scorer: WindowScorer, texts: Sequence[str]) -> Columns:
+    """Each text's worst ``window`` and its ``margin``, and the ``second`` highest above 0 that does not overlap it.
 
-def _vocabulary(texts: Sequence[str]) -> tuple[Ragged, list[str], np.ndarray]:
-    """The tokens of each text as numbers, the readings of the distinct tokens in a row, and how many each has."""
-    tokens = _tokens(texts)
-    numbered = pc.ascii_trim(tokens.flatten(), string.punctuation).dictionary_encode()
-    words, ends = [], [0]
-    for token in numbered.dictionary.to_numpy(zero_copy_only=False):
-        words += [token] if token.isalnum() and len(token) <= _WINDOW else _readings(token)
-        ends.append(len(words))
-    return Ragged(numbered.indices.to_numpy(), tokens.offsets.to_numpy()), words, np.diff(ends)
+    A text without a letter or digit has a margin of minus infinity.
+    """
+    size = scorer.kernel.window
+    points = readable(texts, size)
+    margins = Ragged(np.empty(len(points.values), np.float32), points.offsets)
+    for start in range(0, len(points.values) - size + 1, _WINDOWS_AT_ONCE):
+        found = scorer.margins(points.values[start : start + _WINDOWS_AT_ONCE + size - 1])
+        margins.values[start : start + len(found)] = found
+    margins.values[points.offsets[1:, None] - np.arange(1, size)] = -np.inf
+    worst = margins.reduce(np.maximum)
+    peaks = np.flatnonzero(margins.values == np.repeat(worst, points.sizes))
+    peaks = peaks[np.searchsorted(peaks, points.offsets[:-1]), None]
+    margins.values[peaks + np.arange(1 - size, size)] = 0
+    return {
+        "margin": np.where(points.reduce(np.maximum) > SPACE, worst, -np.inf),
+        "second": margins.reduce(np.maximum),
+        "window": list(map(from_code_points, points.values[peaks + np.arange(size)])),
+    }
+
+
+def _judged(spark: SparkSession, scorer: WindowScorer) -> Column:
+    shared, schema = spark.sparkContext.broadcast(scorer), "margin float, second float, window string"
+    return text_udf(lambda texts: text_margins(shared.value, strings(texts)), schema)("text")
+
+
+def _count_runs(runs: SubsequenceKernel, docs: pa.RecordBatch, counters: np.ndarray) -> None:
+    """Count the character runs of clean documents in the first half of ``counters``, and the others' in the second."""
+    for points, toxic in zip(readable(strings(docs["text"]), runs.window), docs["toxic"].to_pylist()):
+        slots, counts = np.unique(np.concatenate([slots for slots, _ in runs.slots(points)]), return_counts=True)
+        counters.reshape(2, -1)[toxic, slots] += np.minimum(counts, _VOICES_PER_DOCUMENT).astype(counters.dtype)
+
+
+def _typical_runs(sample: DataFrame, window: int) -> WindowScorer:
+    """Scores a window by its most telling run: how far that run's toxic share lies above the share of all runs.
+
+    Ordinary text thus scores near 0 whatever part of the sample is toxic. The excess of a rare run is shrunk.
+    """
+    lengths = tuple(min(length, window) for length in _RUN_LENGTHS)
+    runs = SubsequenceKernel(lengths, max_gaps=0, window=window, slot_bits=_RUN_SLOT_BITS)
+    clean, toxic = summed_counters(sample, partial(_count_runs, runs), runs.slot_bits + 1, np.float32).reshape(2, -1)
+    total = clean + toxic
+    return CentralRun(runs, (toxic - toxic.sum() / max(total.sum(), 1) * total) / (total + _PRIOR_COUNT))
 
 
-def _words_of(texts: Sequence[str]) -> list[list[str]]:
-    return [[word for token in tokens for word in _readings(token)] for tokens in _tokens(texts).to_pylist()]
+def _unpadded(window: str, random: Random) -> str:
+    """That a sentence begins or ends in a window says nothing about its toxicity."""
+    return re.sub(_PADDING, lambda _: chr(random.choice(_STRANGERS)), window)
 
 
-def text_margins(scorer: WordScorer, texts: Sequence[str]) -> Columns:
-    """The ``worst`` margin among each text's words, minus infinity without any, and the ``second`` worst above 0."""
-    tokens, words, readings = _vocabulary(texts)
-    margins = Ragged.of_sizes(scorer.margins(words), readings).reduce(np.maximum, -np.inf)[tokens.values]
-    worst = Ragged(margins, tokens.offsets).reduce(np.maximum, -np.inf)
-    others = Ragged(margins, tokens.offsets).where((margins > 0) & (margins < np.repeat(worst, tokens.sizes)))
-    return {"worst": worst, "second": others.reduce(np.maximum)}
+def _disguised(window: str, random: Random) -> str:
+    at, inserted = random.randrange(2, len(window) - 1), random.choice([" ", chr(random.choice(_STRANGERS))])
+    longer = window[:at] + inserted + window[at:]
+    return random.choice([longer[1:], longer[:-1]])
 
 
-def _margins(spark: SparkSession, scorer: WordScorer) -> Column:
-    shared = spark.sparkContext.broadcast(scorer)
-    schema = "worst double, second double"
-    return text_udf(lambda texts: text_margins(shared.value, strings(texts)), schema, _SLICE_BYTES)("text")
+def fit_windows(toxic: Sequence[str], clean: Sequence[str], training: Training) -> WindowScorer:
+    """Fit the machine on the worst windows of toxic sentences and of clean ones. The first of each are the landmarks.
 
+    Toxic windows are also shown with a character inserted, which keeps the boundary wide enough for such disguises.
+    """
+    random = Random(0)
+    toxic, clean = ([_unpadded(window, random) for window in windows] for windows in (toxic, clean))
+    disguised = [_disguised(random.choice(toxic), random) for _ in range(training.disguises) if toxic]
+    sizes, per_disguise = [len(toxic), len(disguised), len(clean)], _DISGUISE_WEIGHT * len(toxic) / training.disguises
+    signs, costs = np.repeat([1, 1, -1], sizes), np.repeat([1, per_disguise, 1], sizes)
+    landmarks = [*toxic[: training.landmarks // 4], *disguised[: training.landmarks // 2], *clean][: training.landmarks]
+    return fit_svm(training.kernel, [*toxic, *disguised, *clean], signs, training.cost * costs, landmarks)
 
-def _count_runs(docs: pa.RecordBatch) -> Columns:
-    """How often each character run occurs in all documents and in toxic ones. A token counts once per document."""
-    tokens, words, readings = _vocabulary(strings(docs["text"]))
-    tokens, (word, slots, _) = tokens.distinct(), _CHARACTER_RUNS.subsequences(words).entries()
-    used, slot = np.unique(slots, return_inverse=True)
 
-    def occurrences(per_doc: np.ndarray) -> np.ndarray:
-        per_token = np.bincount(tokens.values, np.repeat(per_doc, tokens.sizes))
-        return np.bincount(slot, np.repeat(per_token, readings)[word])
+def _label_sentences(scored: DataFrame, is_first_pass: bool, max_sentences: int) -> tuple[list[str], list[str]]:
+    """The worst windows of the sentences that now count as toxic, and of the worst clean sentences in order.
 
-    return {"slot": used, "total": occurrences(np.ones(len(docs))), "toxic": occurrences(docs["toxic"].to_numpy())}
+    At first only the few worst sentences of a toxic document count, if they come near its own worst and that of the
+    median document. Later, any but the worst must outdo most clean documents, so a mistake does not feed itself.
+    """
 
+    def quantile(label: int, share: float) -> float:
+        worst = scored.where(F.col("toxic") == label).groupBy("doc").agg(F.max("margin").alias("margin"))
+        return worst.agg(F.percentile("margin", share)).first()[0] or 0.0
 
-def _typical_runs(sample: DataFrame, store: StoreTable) -> WordScorer:
-    """Scores a word by its most telling character run: how far that run's toxic share lies above the share of all runs.
+    scored, margin = scored.where(F.col("margin") > -np.inf), F.col("margin")
+    worst_first = Window.partitionBy("doc", "toxic").orderBy(F.desc("margin"), "window")
+    ranked = scored.withColumns({"place": F.row_number().over(worst_first), "top": F.first(margin).over(worst_first)})
+    if is_first_pass:
+        least = F.greatest(_NEAR_OWN_WORST * F.col("top"), F.lit(max(_NEAR_MEDIAN * quantile(1, 0.5), 0.0)))
+        toxic = ranked.where((F.col("place") <= _VOICES_PER_DOCUMENT) & (margin > least))
+    else:
+        toxic = ranked.where((margin > _LIKELY_MARGIN) & ((F.col("place") == 1) | (margin > quantile(0, _CLEAN_SHARE))))
+    witnesses = bounded_sample(toxic.where("toxic = 1").select("doc", "window").distinct(), max_sentences)
+    clean = scored.where("toxic = 0")
+    hardest = clean.select("margin", "window").distinct().orderBy(F.desc("margin"), "window").limit(max_sentences)
+    return [row.window for row in witnesses.collect()], [row.window for row in hardest.collect()]
 
-    Ordinary words thus score near 0 whatever part of the sample is toxic. The excess of a rare run is shrunk.
-    """
-    counts = map_texts(sample, _count_runs, "slot long, total double, toxic double")
-    totals = store(counts.groupBy("slot").agg(F.sum("total").alias("total"), F.sum("toxic").alias("toxic")))
-    chance = totals.agg(F.try_divide(F.sum("toxic"), F.sum("total"))).first()[0] or 0.0
-    excess = (F.col("toxic") - chance * F.col("total")) / (F.col("total") + _PRIOR_COUNT)
-    top = totals.withColumn("excess", excess).orderBy(F.desc("excess"), "slot").limit(_TYPICAL_RUNS).toArrow()
-    return StrongestSlot(_CHARACTER_RUNS, top["slot"].to_numpy(), top["excess"].to_numpy())
 
+def _sample_of_each_label(rows: DataFrame, training: Training) -> DataFrame:
+    clean, toxic = (bounded_sample(rows.where(F.col("toxic") == label), training.max_documents) for label in (0, 1))
+    return clean.union(toxic)
 
-def fit_sentences(toxic: Sequence[str], clean: Sequence[str], previous: WordScorer, training: Training) -> WordScorer:
-    """Fit the machine so that the worst word of each toxic sentence is positive and every clean word negative.
 
-    ``previous`` says which words are the worst. The landmarks are the commonest toxic and the worst clean words. Each
-    toxic word is also shown with a character inserted, which keeps the boundary wide enough for such disguises.
-    """
-    sentences = [words for words in _words_of(toxic) if words]
-    margins = previous.margins([word for words in sentences for word in words])
-    by_sentence = zip(sentences, Ragged.of_sizes(margins, list(map(len, sentences))))
-    insults = Counter(words[own.argmax()] for words, own in by_sentence)
-    common = sorted(insults, key=lambda word: (-insults[word], word))
-    disguises = [(f"{w[:at]}_{w[at:]}", insults[w] / 3) for w in common for at in range(1, len(w))]
-    positives = [*((word, insults[word]) for word in common), *disguises][: training.max_words]
-
-    harmless = Counter(word for words in _words_of(clean) for word in set(words))
-    words = sorted(harmless)
-    negatives = [words[number] for number in np.argsort(-previous.margins(words), kind="stable")[: training.max_words]]
-    examples = [*positives, *((word, harmless[word]) for word in negatives)]
-    signs = np.repeat([1, -1], [len(positives), len(negatives)])
-    costs = training.cost * np.array([count for _, count in examples])
-    landmarks = [*common[: training.landmarks // 2], *negatives][: training.landmarks]
-    return fit_svm(training.kernel, [word for word, _ in examples], signs, costs, landmarks)
-
-
-def _label_sentences(scored: DataFrame, cut: float | None, max_sentences: int) -> tuple[list[str], list[str]]:
-    """The sentences of toxic documents that reach ``cut``, and the worst sentence of the worst clean documents.
-
-    Without a cut, a sentence must come near the worst sentence of the median toxic document.
-    """
-    worst = scored.groupBy("doc", "toxic").agg(F.max(F.struct("margin", "text")).alias("worst"))
-    worst = worst.select("toxic", "worst.*").toArrow().sort_by([("margin", "descending"), ("text", "ascending")])
-    if cut is None:
-        cut = _NEAR_MEDIAN * statistics.median(worst.filter(pc.field("toxic") == 1)["margin"].to_pylist() or [0])
-    toxic = bounded_sample(scored.where((F.col("toxic") == 1) & (F.col("margin") > cut)).select("text"), max_sentences)
-    clean = worst.filter(pc.field("toxic") == 0)["text"][:max_sentences]
-    return [row.text for row in toxic.collect()], clean.to_pylist()
+def labelled_sample(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> DataFrame:
+    """As many rows of ``text`` and ``toxic`` as a fit reads. They are drawn from ``labels``, so no other text moves."""
+    drawn = checkpoint(_sample_of_each_label(labels.select("doc_id", F.col("toxic").cast("int")), training))
+    return dictionary_join(docs.select("doc_id", "text"), drawn, "doc_id", "inner")
 
 
-def learn_toxicity(labelled: DataFrame, training: Training = Training()) -> WordScorer:
+def learn_toxicity(labelled: DataFrame, training: Training = Training()) -> WindowScorer:
     """Fit the machine on rows of ``text``, each a sentence or a whole document, and ``toxic``, 1 or 0.
 
     Rows with another or no label or with a null text are ignored, and repeated rows count once. Without any toxic
-    word to learn from, the machine finds nothing toxic.
+    sentence to learn from, as from an empty table, the machine finds nothing toxic.
     """
     spark = labelled.sparkSession
     with scratch_tables(spark) as store:
         labelled = store(labelled.select("text", F.col("toxic").cast("int")).dropna())
-        by_label = [bounded_sample(labelled.where(F.col("toxic") == label), training.max_documents) for label in (0, 1)]
-        sample = store(by_label[0].union(by_label[1]).repartition(spark.sparkContext.defaultParallelism))
+        sample = store(_sample_of_each_label(labelled, training).repartition(spark.sparkContext.defaultParallelism))
         sentence = F.explode(F.regexp_extract_all("text", F.lit(_SENTENCE), 0))
-        sentences = store(sample.select(F.xxhash64("text").alias("doc"), "toxic", sentence.alias("text")))
-        scorer, cut, clean = _typical_runs(sample, store), None, set()
-        for _ in range(training.passes):
-            scored = store(sentences.withColumn("margin", _margins(spark, scorer)["worst"]))
-            toxic, hardest = _label_sentences(scored, cut, training.max_sentences)
-            clean.update(hardest)
-            scorer, cut = fit_sentences(toxic, list(clean), scorer, training), 0.0
+        sentences = store(sample.withColumn("doc", F.xxhash64("text")).withColumn("text", sentence))
+        scorer, places = _typical_runs(sample, training.kernel.window), {}
+        for number in range(training.passes):
+            judged = sentences.withColumn("judged", _judged(spark, scorer)).select("doc", "toxic", "judged.*")
+            toxic, hardest = _label_sentences(store(judged), number == 0, training.max_sentences)
+            places |= {window: min(place, places.get(window, place)) for place, window in enumerate(hardest)}
+            scorer = fit_windows(toxic, sorted(places, key=places.get), training)
     return scorer
 
 
-def score_toxicity(docs: DataFrame, scorer: WordScorer, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(docs: DataFrame, scorer: WindowScorer, threshold: float = THRESHOLD) -> DataFrame:
     """Every row with ``score``, from 0 to 1, and ``predicted``: 1 from ``threshold`` up, else 0.
 
-    The score depends on the whole ``text`` and on nothing else. It is 0.5 where the margins of the two worst words add
-    up to 1, so one clear insult suffices and a doubtful word needs a second. A null or wordless text scores 0.
+    The score depends on the whole ``text``, however long, and on nothing else, so repeated rows score alike. It is 0.5
+    where the margins of the two worst places add up to 1: one clear insult suffices and a doubtful one needs a second.
+    A null or wordless text scores 0. An empty table stays empty, and the new columns replace any of their names.
     """
-    name = unused_name(docs, "margins")
-    score = 1 / (1 + F.exp(_STEEPNESS * (1 - F.col(name)["worst"] - F.col(name)["second"])))
-    scored = docs.withColumn(name, _margins(docs.sparkSession, scorer))
+    name = unused_name(docs, "judged")
+    score = 1 / (1 + F.exp(_STEEPNESS * (1 - F.col(name)["margin"] - F.col(name)["second"])))
+    scored = docs.withColumn(name, _judged(docs.sparkSession, scorer))
     return scored.withColumns({"score": score, "predicted": (score >= threshold).cast("int")}).drop(name)
