@@ -1,7 +1,8 @@
 """From raw documents to a training mix: five stages, each working on all that the one before kept.
 
-Every stage but the last returns the columns that it was given. Nulls, repeated rows and empty tables are handled as
-the docstring of the stage's operator says.
+Every stage reads whole texts however long, and turns an empty table into an empty one. Every stage but the last returns
+the columns that it was given, whatever their names, and keeps rows with a null or empty text. Rows that are equal in id
+and text are one document to those stages, and stay or go together. The mix takes each of them, and no empty text.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -1,6 +1,8 @@
 """Language profiles: their geometry, held-out accuracy and odd rows."""
 
+import math
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.helpers import by_key
 from tests.llm.texts import CLASHING, ODD_TEXTS, documents
 from thinfile.llm import queries
+from thinfile.llm.arrays import GOLDEN, scramble
 from thinfile.llm.language_id import Space, identify_languages, learn_languages
 
 LESSONS = [
@@ -22,6 +25,26 @@ LESSONS = [
 ]
 
 
+def test_predictions_are_those_of_plain_hypervectors(spark):
+    space = Space()
+
+    def letter(character):
+        cells = np.uint64(ord(character) * space.dimensions) + np.arange(space.dimensions // 64, dtype=np.uint64)
+        return 1 - 2 * np.unpackbits(scramble(cells * GOLDEN + np.uint64(space.seed)).view(np.uint8)).astype(int)
+
+    def profile(text):
+        trigrams = Counter(f" {text} "[start : start + 3] for start in range(len(text)))
+        bound = {own: math.prod(np.roll(letter(c), 64 * place) for place, c in enumerate(own)) for own in trigrams}
+        bundle = sum(round(count**0.5) * bound[own] for own, count in trigrams.items())
+        return bundle / np.linalg.norm(bundle)
+
+    texts, lessons = ["the garden is nice", "дети в саду", "the the the дети"], LESSONS[:3]
+    learned = learn_languages(documents(spark, lessons, "lang"))
+    for row in identify_languages(documents(spark, enumerate(texts)), learned).collect():
+        cosine, language = max((profile(row.text) @ profile(lesson), lang) for _, lesson, lang in lessons)
+        assert (row.lang_pred, row.score) == (language, pytest.approx(cosine))
+
+
 def test_cosines_of_profiles_follow_those_of_the_weighted_trigrams():
     random = np.random.default_rng(0)
     letters = np.indices((8, 8, 8)).reshape(3, -1) + ord("a")

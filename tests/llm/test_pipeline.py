@@ -1,16 +1,20 @@
 """The stages on planted documents, which are made up for the test."""
 
+import functools
 import shutil
 from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
-from tests.llm.texts import CLASHING, ODD_TEXTS
+from tests.helpers import assert_same_rows
+from tests.llm.texts import CLASHING, ODD_TEXTS, documents, words
+from thinfile.llm import queries
 from thinfile.sources.store import Store
 
-EXTRA = (*(name for name in CLASHING if "." not in name), "score", "predicted", "removed_lines", "kept")
+EXTRA = (*CLASHING, "score", "predicted", "removed_lines", "kept")
 
 
 def test_each_stage_removes_what_was_planted_for_it(spark, medium, tmp_path):
@@ -26,7 +30,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark, medium, tmp_path):
         5_003: f"{first} 1\n{second}",
         5_004: first.replace(" ", "\n", 100),
         5_005: f"{third} {item}",
-        **dict(enumerate(ODD_TEXTS[:4], 6_000)),
+        **dict(enumerate([*ODD_TEXTS[:4], ODD_TEXTS[-1]], 6_000)),
         None: "77 88 99",
     }
     rows = [{"doc_id": doc_id, "text": text, "n_chars": len(text or "")} for doc_id, text in planted.items()]
@@ -47,3 +51,18 @@ def test_each_stage_removes_what_was_planted_for_it(spark, medium, tmp_path):
     assert dropped == {"toxicity": {5_001}, "line_dedup": {5_002}, "near_dedup": {5_004}, "decontamination": {5_005}}
     assert found[5_003].text == second and len(found) > 700
     assert {5_000} < {doc_id for block in mix for doc_id in block.doc_ids} <= set(found)
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_a_stage_takes_an_empty_table_and_odd_rows_twice(spark, medium, monkeypatch, name, stage):
+    monkeypatch.setattr(queries, "toxicity_model", functools.cache(queries.toxicity_model))
+    assert stage(spark, documents(spark, [], "source"), medium).collect() == []
+
+    long_text = "\n".join(" ".join(map(str, range(start, start + 20))) for start in range(0, 60_000, 20))
+    rows = [(doc_id or None, text, None) for doc_id, text in enumerate([*ODD_TEXTS, long_text])] * 2
+    docs = documents(spark, rows, "source")
+    found = stage(spark, docs, medium).collect()
+    if name == "mixing":
+        assert sum(block.n_words for block in found) == sum(len(words(text)) for _, text, _ in rows)
+    else:
+        assert_same_rows(found, docs.collect())

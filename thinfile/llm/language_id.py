@@ -144,7 +144,8 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     """Every row with ``lang_pred`` and its ``score`` from 0 to 1, from the whole ``text`` and nothing else.
 
     A tie goes to the first language in code-point order. A text that is null or has no letter gets 'und' and 0, as
-    does every text if no language was learned.
+    does every text if no language was learned. Repeated rows get the same answer, an empty table stays empty, and the
+    new columns replace any of their names.
     """
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
     predict = text_udf(lambda texts: shared.value.predict(texts), "lang_pred string, score double")

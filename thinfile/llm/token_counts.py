@@ -124,7 +124,8 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, broadcast_pre_tokens: in
     """One row per row of ``docs``: ``doc_id``, ``n_bytes`` in UTF-8 and ``n_tokens``.
 
     The count is that of ``tokenizer.encode`` on the whole text, without added special tokens, truncation or padding.
-    A null text counts as empty. Rows with a null or repeated id are counted each on its own.
+    A null text counts as empty. Rows with a null or repeated id are counted each on its own. Other columns are ignored,
+    and an empty table gives no rows.
 
     The frequent pre-tokens, which would be hot keys, are joined by broadcast and all others by a shuffle, so
     ``broadcast_pre_tokens`` does not change the result.
