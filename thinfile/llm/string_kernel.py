@@ -32,7 +32,7 @@ class SubsequenceKernel:
 
     lengths: tuple[int, ...] = (4, 7)
     max_gaps: int = 1
-    decay: float = 0.9
+    decay: float = 0.95
     window: int = 12
     slot_bits: int = 18
 
@@ -51,7 +51,8 @@ class SubsequenceKernel:
         for shape, decay in zip(self.shapes, decays):
             for head in (shape[:length] for length in range(2, len(shape) + 1)):
                 if head not in hashes:
-                    hashes[head] = (hashes[head[:-1]][..., : head[-2] - head[-1]] ^ codes[..., head[-1] :]) * _MULTIPLIER
+                    so_far = hashes[head[:-1]][..., : head[-2] - head[-1]]
+                    hashes[head] = (so_far ^ codes[..., head[-1] :]) * _MULTIPLIER
             yield (hashes[shape] >> (32 - self.slot_bits)).astype(np.intp), decay / norm
 
     def features(self, windows: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -65,7 +65,7 @@ class Training:
     disguises: int = 3_000
     landmarks: int = 1_024
     passes: int = 3
-    cost: float = 3.0
+    cost: float = 4.0
     kernel: SubsequenceKernel = SubsequenceKernel()
 
     def __post_init__(self) -> None:
