@@ -39,7 +39,7 @@ def risk_trajectory(spark: SparkSession, source: str, threshold: float = drift.D
     """Replay monitoring: each open loan's risk at the end of every month, and when it would first have alerted."""
     tables = Store(spark, source)
     loans, categorized = drift.open_loans(tables.read("loan_book")), categorized_ledger(tables)
-    profiles = drift.monitored_profiles(tables.read("credit_data"), loans)
+    profiles = checkpoint(drift.monitored_profiles(tables.read("credit_data"), loans))
     calendar = ledger.observed_months(categorized)
     history = behavior.running_features(behavior.monthly_activity(categorized), profiles, calendar)
     scored = deployed_model(tables.read("model_trees")).score(history.where(F.col("month_no") >= F.col("first_month")))
