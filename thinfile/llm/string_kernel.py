@@ -115,8 +115,9 @@ def _solve(points: np.ndarray, signs: np.ndarray, costs: np.ndarray, bias: float
     w = np.zeros(points.shape[1], np.float32)
     for _ in range(_NEWTON_STEPS):
         violates = signs * (points @ w + bias) < 1
-        scaled = points[violates] * costs[violates, None]
-        best = np.linalg.solve(np.eye(len(w)) + scaled.T @ points[violates], scaled.T @ (signs[violates] - bias))
+        scaled, roots = points[violates], np.sqrt(costs[violates])
+        scaled *= roots[:, None]
+        best = np.linalg.solve(np.eye(len(w)) + scaled.T @ scaled, scaled.T @ (roots * (signs[violates] - bias)))
         better = min((w + 0.5**halvings * (best.astype(np.float32) - w) for halvings in range(6)), key=objective)
         if objective(better) > (1 - 1e-4) * objective(w):
             break
