@@ -10,8 +10,9 @@ import pytest
 from tests.helpers import assert_matches_sql, assert_same_rows
 from tests.llm.texts import ODD_TEXTS, documents, edited, is_similar, prose, words
 from thinfile.errors import InvalidInputError
-from thinfile.llm import queries, queries_sql
+from thinfile.llm import blocking, queries, queries_sql
 from thinfile.llm.near_dedup import MinHash, drop_near_duplicates, near_duplicate_groups
+from thinfile.operators import joins
 
 
 def brute_force(texts, minhash):
@@ -38,6 +39,36 @@ def test_split_buckets_lose_no_link(spark):
     assert_same_rows(found.collect(), brute_force(texts, minhash))
 
 
+def templated(random, count, own_words):
+    """Texts that have 200 words in common, and besides them a number from ``own_words`` that no other has."""
+    own = ([f"{page}-{n}" for n in range(random.choice(own_words))] for page in range(count))
+    return [[*(f"t{n}" for n in range(200)), *words] for words in own]
+
+
+def test_near_copies_are_found_among_pages_of_one_template(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1)
+    random, minhash = Random(4), MinHash(3, 0.85)
+    pages = templated(random, 150, [16, 17, 18, 19, *[25] * 6, 34, 60])
+    texts = [" ".join(page) for page in [*pages, *(edited(random, page, random.randint(1, 6)) for page in pages[:40])]]
+    random.shuffle(texts)
+    found = near_duplicate_groups(documents(spark, [*enumerate(texts)] * 2), minhash, tile_shingles=4_000)
+    assert_same_rows(found.collect(), brute_force(texts, minhash) * 2)
+
+
+def test_pages_of_one_template_are_not_all_compared(spark, monkeypatch):
+    tiled, link_clusters = [], blocking.link_clusters
+
+    def counting(tiles, *arguments):
+        tiled.append(tiles.count())
+        return link_clusters(tiles, *arguments)
+
+    monkeypatch.setattr(blocking, "link_clusters", counting)
+    docs = documents(spark, enumerate(map(" ".join, templated(Random(5), 1_000, [25]))))
+    assert near_duplicate_groups(docs, MinHash(3, 0.85), tile_shingles=16_000).where("NOT kept").isEmpty()
+    # In tiles of 16, comparing all would place each page some thousand times.
+    assert sum(tiled) < 5 * 1_000
+
+
 def test_the_sample_documents_match_sql(spark, small):
     assert_matches_sql(queries.near_duplicates(spark, small), small, queries_sql.NEAR_DUPLICATES_SQL)
 

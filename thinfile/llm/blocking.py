@@ -5,7 +5,8 @@ weight, each inside one task. A tile returns at most one row per member: the clu
 
 A group that outweighs a tile is cut into blocks and takes two passes. ``first_tiles`` compares each block with itself
 and with the group's leader, which settles a crowd of near copies in linear work. ``remaining_tiles`` then compares
-the members that are still unsettled with the whole group, so that no pair is lost.
+the members that are still unsettled with the whole group, so that no pair is lost. Where those are many,
+as among texts from one template, ``within_reach`` and ``prefix_tiles`` leave out the pairs that cannot be similar.
 """
 
 from collections.abc import Callable
@@ -68,15 +69,50 @@ def first_tiles(members: DataFrame) -> DataFrame:
     return placed.withColumns({"tile": F.xxhash64("group", "block"), "side": side}).drop("block")
 
 
+def probe_block_count(tile_weight: int) -> Column:
+    """Aggregate: the blocks of the members marked ``is_probe``, null without any."""
+    return block_count(tile_weight, F.when(F.col("is_probe"), F.col("weight")))
+
+
 def remaining_tiles(members: DataFrame, tile_weight: int) -> DataFrame:
-    """Like ``first_tiles``, but so that each of the stored ``members`` marked ``is_probe`` meets all of its group."""
-    members, probe_weight = members.drop("blocks"), F.when(F.col("is_probe"), F.col("weight"))
-    layout = [block_count(tile_weight).alias("blocks"), block_count(tile_weight, probe_weight).alias("probe_blocks")]
-    probed = per_key(members, "group", *layout).dropna()
+    """Like ``first_tiles``, but each of the stored ``members`` marked ``is_probe`` meets all marked ``is_target``."""
+    members, blocks = members.drop("blocks"), block_count(tile_weight, F.when(F.col("is_target"), F.col("weight")))
+    probed = per_key(members, "group", blocks.alias("blocks"), probe_block_count(tile_weight).alias("probe_blocks"))
     as_target = _places("probe_blocks", lambda block: F.xxhash64("group", block, _own_block("blocks")), F.lit(TARGET))
     as_probe = _places("blocks", lambda block: F.xxhash64("group", _own_block("probe_blocks"), block), F.lit(PROBE))
-    places = F.when(F.col("is_probe"), F.concat(as_target, as_probe)).otherwise(as_target)
-    return members.join(probed, "group").select(*members.columns, F.inline(places))
+    roles = {"is_target": as_target, "is_probe": as_probe}
+    places = F.concat(*(F.when(F.col(role), own).otherwise(F.array()) for role, own in roles.items()))
+    return members.join(probed.dropna(), "group").select(*members.columns, F.inline(places))
+
+
+def slack(threshold: Fraction) -> Column:
+    """How many elements of a set of ``size`` a similar set may lack."""
+    spare = F.col("size").cast("long") * (threshold.denominator - threshold.numerator)
+    return F.call_function("div", spare, F.lit(threshold.denominator)).cast("int")
+
+
+def _can_match(partner_size: str, threshold: Fraction) -> Column:
+    """Whether a set of ``size`` that has ``position`` elements which a partner lacks can still be similar to it."""
+    size, partner = F.col("size").cast("long"), F.col(partner_size)
+    return is_close(partner - size + 2 * F.col("position"), partner + size, threshold)
+
+
+def within_reach(postings: DataFrame, threshold: Fraction) -> DataFrame:
+    """The positional filter for whole groups, on stored rows of ``group``, ``size`` and ``position``.
+
+    The smaller set of a similar pair could also match one of its own size; call such a posting early. Sets that have a
+    template in common and too much else have none, and their group goes without any pair being looked at.
+    """
+    smallest = per_key(postings.where(_can_match("size", threshold)), "group", F.min("size").alias("smallest"))
+    return postings.join(smallest, "group").where(_can_match("smallest", threshold)).drop("smallest")
+
+
+def prefix_tiles(postings: DataFrame, threshold: Fraction, tile_weight: int) -> DataFrame:
+    """``remaining_tiles`` for the stored result of ``within_reach``, where a pair meets only if one of it is early."""
+    is_early, is_probe = _can_match("size", threshold), F.col("is_probe")
+    early_to_all = {"is_probe": is_probe & is_early, "is_target": F.lit(True)}
+    late_to_early = {"is_probe": is_probe & ~is_early, "is_target": is_early, "group": F.xxhash64("group")}
+    return remaining_tiles(postings.withColumns(early_to_all).union(postings.withColumns(late_to_early)), tile_weight)
 
 
 def _unite(cluster: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:

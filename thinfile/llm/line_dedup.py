@@ -7,13 +7,15 @@ these rejects a similar pair. What passes is verified on the words themselves.
 
 A line has one posting for each word of its prefix. The postings of a word that fits one tile cross the shuffle packed
 into parcels, many to a row. Those of a crowded word stay rows of their own, which Spark deals out over many tiles.
+Where even the rarest words are crowded, as in logs, their lines are split by a second shared word, and by more.
 """
 
+import itertools
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +61,9 @@ _PARCEL = "bucket long, postings binary, bitmaps binary"
 # Tasks know crowded words by the last bits of their keys. A word that only shares those bits is treated as crowded.
 _CROWDED_SLOTS = 1 << 22
 
+# A crowded group is split by a further word only if that leaves less than this share of its pairs.
+_WORTH_SPLITTING = 0.75
+
 _SUMMARY = "doc struct<doc_id: long, text_hash: long>, line_no int, "
 _SUMMARY += "checksum long, size int, skipped int, prefix array<long>, bitmap binary"
 
@@ -88,12 +93,17 @@ def _differing_bits(bitmaps: Ragged, left: np.ndarray, right: np.ndarray) -> np.
     return differing
 
 
+def _word_sets(lines: pa.Array, levels: Broadcast) -> Ragged:
+    """The distinct words of each line, from rare to common."""
+    words = word_hashes(lines)
+    return Ragged(by_rarity(words.values, levels.value), words.offsets).distinct()
+
+
 def _summarize(levels: Broadcast, threshold: Fraction, docs: pa.RecordBatch) -> Columns:
     """What the filters need of each line that has words. Words seen only once in the corpus leave the prefix."""
     lines = pc.split_pattern(docs["text"].fill_null(""), "\n")
     doc, line_no = expand(lines.value_lengths().to_numpy())
-    words = word_hashes(lines.flatten())
-    sets = Ragged(by_rarity(words.values, levels.value), words.offsets).distinct()
+    sets = _word_sets(lines.flatten(), levels)
     line, position = expand(sets.sizes)
     prefix_sizes = sets.sizes * (threshold.denominator - threshold.numerator) // threshold.denominator + 1
     prefixes = sets.where((position < prefix_sizes[line]) & (sets.values >= least_key(2)))
@@ -170,6 +180,7 @@ class _SelfJoin:
 
     docs: DataFrame
     lines: DataFrame
+    levels: Broadcast
     threshold: Fraction
     tile_words: int
     store: StoreTable
@@ -190,8 +201,48 @@ class _SelfJoin:
         found = self._verified(likely.union(self._likely_in_tiles(blocking.first_tiles(placed))))
         settled = found.distinct().withColumn("is_probe", F.lit(False))
         members = dictionary_join(postings, crowded, "group", "inner").join(settled, "member", "left")
-        members = self.store(members.fillna(True, ["is_probe"]).drop("prefix", "doc"))
-        return found.union(self._verified(self._likely_in_tiles(blocking.remaining_tiles(members, self.tile_words))))
+        members = members.select("group", "member", "size", "position", "weight", "bitmap", "is_probe").fillna(True)
+        members = self._split_crowds(self.store(blocking.within_reach(self.store(members), self.threshold)))
+        tiles = blocking.prefix_tiles(members, self.threshold, self.tile_words)
+        return found.union(self._verified(self._likely_in_tiles(tiles)))
+
+    def _split_crowds(self, members: DataFrame) -> DataFrame:
+        """Split each group with many probes by the next word that its lines share, for as long as that saves pairs.
+
+        ``position`` counts the words that a line has passed over so far. The line goes on under each word that it can
+        reach within its slack, or under none if it can pass over all the rest, so every similar pair stays together.
+        """
+        finished, words = [], None
+        pairs = (F.count_if("is_probe") * F.count("*").cast("double")).alias("pairs")
+        for shared in itertools.count(1):
+            last = F.greatest("position", F.least(blocking.slack(self.threshold), F.col("size") - shared))
+            is_large = blocking.probe_block_count(self.tile_words) > F.avg(last - F.col("position") + 1)
+            large = self.store(members.groupBy("group").agg(pairs, is_large.alias("is_large")).where("is_large"))
+            if large.isEmpty():
+                return reduce(DataFrame.unionByName, finished, members)
+            crowd = members.join(large, "group", "left_semi")
+            words = self._words_of(crowd) if words is None else words
+            onward = crowd.withColumn("position", F.explode(F.sequence("position", last)))
+            onward = onward.withColumn("index", F.col("position") + shared).join(words, ["member", "index"], "left")
+            onward = self.store(onward.select(*members.columns, F.xxhash64("group", F.lit(0), "word").alias("part")))
+            remaining = onward.groupBy("group", "part").agg(pairs).groupBy("group").agg(F.sum("pairs").alias("left"))
+            split = self.store(large.join(remaining, "group").where(F.col("left") < _WORTH_SPLITTING * F.col("pairs")))
+            finished.append(members.join(split, "group", "left_anti"))
+            members = onward.join(split, "group", "left_semi").drop("group").withColumnRenamed("part", "group")
+
+    def _words_of(self, members: DataFrame) -> DataFrame:
+        """Each ``word`` of the members' lines with its ``index``, from rare to common."""
+        wanted = self.store(self.lines.select("member", "doc", "line_no").join(members, "member", "left_semi"))
+        levels, lines = self.levels, self._with_text(wanted).dropDuplicates(["member"])
+        ordered = text_udf(lambda texts: {"words": _word_sets(texts, levels).to_lists()}, "words array<long>")
+        listed = lines.select("member", ordered("line")["words"].alias("words"))
+        return self.store(listed.select("member", F.posexplode("words").alias("index", "word")))
+
+    def _with_text(self, wanted: DataFrame) -> DataFrame:
+        """Add the ``line`` itself to stored rows of ``doc`` and ``line_no``."""
+        texts = narrow_to(self.docs, wanted.select("doc.doc_id")).select(identity(), "text")
+        lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        return wanted.join(lines, ["doc", "line_no"])
 
     def _crowded_words(self, postings: DataFrame) -> DataFrame:
         """The words whose lines must be split. Most words are too rare in the whole corpus to need counting."""
@@ -232,9 +283,7 @@ class _SelfJoin:
         """The members whose words reach the threshold with those of an earlier line of their cluster."""
         threshold, likely = self.threshold, blocking.as_tiles(clusters).drop("anchor")
         likely = self.store(likely.join(self.lines.select("member", "doc", "line_no"), "member"))
-        texts = narrow_to(self.docs, likely.select("doc.doc_id")).select(identity(), "text")
-        lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        with_words = likely.join(lines, ["doc", "line_no"]).withColumn("line", F.col("line").cast("binary"))
+        with_words = self._with_text(likely).withColumn("line", F.col("line").cast("binary"))
 
         def verify(rows: pa.RecordBatch) -> Columns:
             return {"member": list(_verified_repeats(threshold, rows))}
@@ -265,7 +314,8 @@ def dedup_lines(
     ``counter_bits`` bound the memory of a task and do not change the result.
 
     Lines without words stay. A null text stays null and has no lines. Rows that are equal in id and text count as
-    one document, and each gets its result.
+    one document, and each gets its result. Texts and lines of any length are read whole, an empty table stays empty,
+    and the new columns replace any of their names.
     """
     require_positive(tile_words=tile_words)
     spark, ratio = docs.sparkSession, blocking.exact_threshold(threshold)
@@ -276,7 +326,7 @@ def dedup_lines(
         word_set = ("checksum", "size", "skipped", "prefix", "bitmap")
         firsts = summaries.groupBy(*word_set).agg(F.min(F.struct("doc", "line_no")).alias("first"))
         lines = store(firsts.select(*word_set[1:], "first.*", F.monotonically_increasing_id().alias("member")))
-        repeats = _SelfJoin(texts, lines, ratio, tile_words, in_few_files(store, lines)).repeats()
+        repeats = _SelfJoin(texts, lines, levels, ratio, tile_words, in_few_files(store, lines)).repeats()
         originals = lines.join(repeats, "member", "left_anti")
         kept = checkpoint(originals.groupBy("doc").agg(F.collect_list("line_no").alias("lines")))
     rewrite = text_udf(_keep_lines, "text string, n_lines long, removed_lines array<int>")

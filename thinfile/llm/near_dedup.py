@@ -14,7 +14,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thinfile.errors import InvalidInputError
@@ -25,6 +25,7 @@ from thinfile.llm.frames import (
     Columns,
     StoreTable,
     in_few_files,
+    map_texts,
     narrow_to,
     per_key,
     require_positive,
@@ -121,20 +122,36 @@ class MinHash:
         """Passes the pairs whose full sets reach the threshold.
 
         Each set is held as its difference from the first set of its tile, which leaves the difference between any two
-        as it is and is short for near copies.
+        as it is and is short for near copies. What only one difference holds is merely counted, and those counts alone
+        rule out most pairs that are not similar.
         """
-        sets, first_of_tile, differences = self.shingle_sets(rows["text"]), {}, []
-        for tile, shingles in zip(rows["tile"].to_pylist(), sets):
-            first = first_of_tile.setdefault(tile, shingles)
-            differences.append(frozenset(np.setxor1d(shingles, first, assume_unique=True).tolist()))
-        sizes, ratio = sets.sizes, self.ratio
+        sets, first_of_tile, distinct, row_set = self.shingle_sets(rows["text"]), {}, {}, []
+        for tile, shingles in zip(rows["tile"].to_numpy().view(np.uint64), sets):
+            difference = np.setxor1d(shingles, first_of_tile.setdefault(tile, shingles), assume_unique=True) ^ tile
+            row_set.append(distinct.setdefault(difference.tobytes(), len(distinct)))
+        differences, row_set = from_binary(pa.array(list(distinct), pa.large_binary()), np.uint64), np.array(row_set)
+        _, element, holders = np.unique(differences.values, return_inverse=True, return_counts=True)
+        shared = differences.where(holders[element] > 1)
+        rests, rest_sizes, sizes, ratio = [set(own.tolist()) for own in shared], shared.sizes, sets.sizes, self.ratio
+        lone = differences.sizes - rest_sizes
 
         def are_linked(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-            distances = [len(differences[a] ^ differences[b]) for a, b in zip(left.tolist(), right.tolist())]
-            return blocking.is_close(np.array(distances, np.int64), sizes[left] + sizes[right], ratio)
+            one, other, total = row_set[left], row_set[right], sizes[left] + sizes[right]
+            apart = (lone[one] + lone[other]) * (one != other)
+            passes = blocking.is_close(apart + np.abs(rest_sizes[one] - rest_sizes[other]), total, ratio)
+            more = [len(rests[a] ^ rests[b]) for a, b in zip(one[passes].tolist(), other[passes].tolist())]
+            passes[passes] = blocking.is_close(apart[passes] + np.array(more, np.int64), total[passes], ratio)
+            return passes
 
         return are_linked
 
+    def postings(self, rows: pa.RecordBatch) -> Columns:
+        """A row per ``member`` and shingle, which is its ``group``. ``checksum`` tells apart the sets of one id."""
+        sets = self.shingle_sets(rows["text"])
+        per_set = {"member": rows["member"], "checksum": sets.reduce(np.add).view(np.int64), "size": sets.sizes}
+        repeated = {name: np.repeat(own, sets.sizes) for name, own in per_set.items()}
+        return {**repeated, "group": sets.values.view(np.int64)}
+
 
 def _shared_buckets(sets: DataFrame, minhash: MinHash, tile_shingles: int, store: StoreTable) -> DataFrame:
     """The members of every bucket that holds more than one set."""
@@ -158,6 +175,14 @@ def _confirmed_links(
     return store(blocking.link_clusters(with_texts, minhash.ratio, minhash.full_set_test).select("member", "anchor"))
 
 
+def _first_buckets(members: DataFrame) -> DataFrame:
+    """The whole buckets, and of a member's split ones only that with the smallest leader. The rest can wait."""
+    whole, split = members.where(F.col("blocks") == 1), members.where(F.col("blocks") > 1)
+    chosen = split.groupBy("member").agg(F.min(F.struct("leader", "group", "blocks", "weight")).alias("bucket"))
+    chosen, is_leader = chosen.select("member", "bucket.*"), F.col("member") == F.col("leader")
+    return whole.unionByName(split.where(is_leader)).unionByName(chosen.where(~is_leader))
+
+
 def _mark_strays(members: DataFrame, links: DataFrame) -> DataFrame:
     """Mark as probes the members not known to hang together with most of their bucket: any missing link ends at one.
 
@@ -171,6 +196,35 @@ def _mark_strays(members: DataFrame, links: DataFrame) -> DataFrame:
     return crowds.distinct().withColumn("is_probe", F.col("component") != F.col("group"))
 
 
+def _rare_shingles(members: DataFrame, docs: DataFrame, minhash: MinHash, store: StoreTable) -> DataFrame:
+    """The stored ``members`` under each shingle that may be the rarest that they share with a similar member."""
+    texts = narrow_to(docs, members.select("member")).toDF("member", "text").join(members, "member", "left_semi")
+    shingles = store(map_texts(texts, minhash.postings, "member long, checksum long, size long, group long"))
+    counts = per_key(shingles, "group", F.count("*").alias("holders")).where(F.col("holders") > 1)
+    commonest_first = Window.partitionBy("member", "checksum").orderBy(F.desc("holders"), "group")
+    placed = shingles.join(counts, "group").withColumn("position", F.col("size") - F.dense_rank().over(commonest_first))
+    prefixes = placed.where(F.col("position") <= blocking.slack(minhash.ratio)).drop("checksum", "holders")
+    return store(blocking.within_reach(store(prefixes), minhash.ratio).join(members, "member"))
+
+
+def _stray_tiles(
+    crowds: DataFrame, docs: DataFrame, minhash: MinHash, tile_weight: int, store: StoreTable
+) -> DataFrame:
+    """Tiles in which every stray meets all of its crowd that could be similar to it.
+
+    Pages of one template fill the same buckets without being near duplicates, and comparing them all would be
+    quadratic. Where strays fill more than a block, only members that share one of their rarest shingles meet.
+    """
+    counted = crowds.join(per_key(crowds, "group", blocking.probe_block_count(tile_weight).alias("blocks")), "group")
+    few, many = counted.where(F.col("blocks") == 1), counted.where(F.col("blocks") > 1)
+    tiles = blocking.remaining_tiles(few.withColumn("is_target", F.lit(True)), tile_weight)
+    many = store(many.groupBy("member").agg(*(F.max(name).alias(name) for name in ("weight", "component", "is_probe"))))
+    if many.isEmpty():
+        return tiles
+    by_shingle = blocking.prefix_tiles(_rare_shingles(many, docs, minhash, store), minhash.ratio, tile_weight)
+    return tiles.unionByName(by_shingle.select(*tiles.columns))
+
+
 def near_duplicate_groups(
     docs: DataFrame, minhash: MinHash = MinHash(), tile_shingles: int = TILE_SHINGLES
 ) -> DataFrame:
@@ -181,7 +235,8 @@ def near_duplicate_groups(
     ``tile_shingles`` bounds the work of a task and does not change the result.
 
     A null or wordless text has no shingle and no link. Rows with the same id are one document, which has the links
-    of all of them. A row without an id is linked with nothing, has no component and is kept.
+    of all of them. A row without an id is linked with nothing, has no component and is kept. Texts of any length are
+    read whole, other columns are ignored, and an empty table gives no rows.
     """
     require_positive(tile_shingles=tile_shingles)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
@@ -194,11 +249,11 @@ def near_duplicate_groups(
         copies = linkable.join(sets.select("digest", "member"), "digest").select("doc_id", "member")
 
         members = _shared_buckets(sets, minhash, tile_shingles, store)
-        tiles = blocking.first_tiles(members).withColumn("component", F.col("member"))
+        tiles = blocking.first_tiles(_first_buckets(members)).withColumn("component", F.col("member"))
         links = _confirmed_links(tiles, sets, docs, minhash, store)
         in_split_buckets = members.where(F.col("blocks") > 1)
         if not in_split_buckets.isEmpty():
-            tiles = blocking.remaining_tiles(store(_mark_strays(in_split_buckets, links)), tile_shingles)
+            tiles = _stray_tiles(store(_mark_strays(in_split_buckets, links)), docs, minhash, tile_shingles, store)
             links = links.union(_confirmed_links(tiles, sets, docs, minhash, store))
 
         components = connected_components(copies.union(links), store)
