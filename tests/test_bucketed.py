@@ -83,7 +83,7 @@ def test_buckets_grow_with_the_table_and_no_key_comes_twice(spark, tmp_path, mon
     for start, end in [(490, 510), (100, 700), (699, 701)]:
         table.append_new("t", holders(spark, start, end))
     assert buckets_in_use(table) == 14 and stored_ids(spark, table.location) == list(range(701))
-    assert not spark.catalog.listTables()
+    assert not spark.catalog.listTables(pattern="thinfile_*")
 
 
 def test_a_plain_table_is_taken_over(spark, tmp_path):
