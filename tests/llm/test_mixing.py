@@ -7,7 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, executed_nodes
 from tests.llm.texts import ODD_TEXTS, documents, words
 from thinfile.errors import InvalidInputError
 from thinfile.llm import mixing, queries
@@ -87,6 +87,24 @@ def test_texts_are_shuffled_once_before_they_are_cut(spark, capsys):
     assert len(re.findall(by_document, capsys.readouterr().out)) == 2
 
 
+def test_slots_are_not_broadcast_although_spark_may_broadcast(spark):
+    spans = mixing.plan_mix(documents(spark, [(1, "a b c", "s"), (2, "d e", "s")], "source"), {"s": 1}).spans
+    assert spans.collect() and not any("Broadcast" in description for description, _ in executed_nodes(spans))
+
+
+def test_blocks_are_those_of_a_plain_mixer(spark):
+    random, recipe = Random(3), Recipe(block_words=8, shard_blocks=10, share=2)
+    rows = [(n, " ".join(f"{n}:{k}" for k in range(random.randint(1, 30))), random.choice("ab")) for n in range(40)]
+    docs = documents(spark, rows, "source")
+    mix = mixing.plan_mix(docs, {"a": 3, "b": 1}, recipe)
+    streams = defaultdict(list)
+    for document in mix.documents.orderBy("start").collect():
+        streams[document.source] += rows[document.doc.doc_id][1].split()
+    slots = mix.spans.select("shard", "slot", "source", "block").distinct().collect()
+    expected = {(shard, slot): streams[source][8 * block : 8 * block + 8] for shard, slot, source, block in slots}
+    assert {block[:2]: block.text.split() for block in mixing.block_texts(docs, mix).collect()} == expected
+
+
 def test_the_sample_sources_come_near_their_targets(spark, medium):
     report = queries.source_mix(spark, medium)
     by_source = report.groupBy("source", "source_size", "target").sum("size", "taken").collect()

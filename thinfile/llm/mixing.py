@@ -188,7 +188,8 @@ def plan_mix(docs: DataFrame, weights: Mapping[Source, float], recipe: Recipe =
     No text is shuffled, and the plan depends on the rows and the recipe but not on their order or the cluster.
 
     Null is a source of its own, and a source without a weight is left out. A null or wordless text has size 0 and is
-    in no block. Repeated rows and rows without an id are documents like any other.
+    in no block. Repeated rows and rows without an id are documents like any other, a long text just spans more
+    blocks, and an empty table gives an empty mix.
     """
     spark, size = docs.sparkSession, text_udf(_word_counts, "size long")("text")["size"].alias("size")
     with scratch_tables(spark) as store:
@@ -205,7 +206,8 @@ def plan_mix(docs: DataFrame, weights: Mapping[Source, float], recipe: Recipe =
         documents = checkpoint(_laid_end_to_end(described, recipe.seed))
     quotas = [_block_quota(size, target, recipe.block_words) for size, target in zip(sizes, targets)]
     slots = _slots(spark, np.array(sizes, np.int64), np.array(quotas, np.int64), recipe)
-    return Mix(documents, slots.join(_packed(documents, recipe.block_words), ["source_no", "block"]))
+    # Spark takes the size of the slots for that of their few shard numbers, and would broadcast them.
+    return Mix(documents, slots.hint("merge").join(_packed(documents, recipe.block_words), ["source_no", "block"]))
 
 
 def taken_words(mix: Mix) -> DataFrame:
