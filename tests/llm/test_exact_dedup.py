@@ -8,11 +8,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, executed_nodes
 from tests.llm.texts import CLASHING, ODD_TEXTS, documents
 from thinfile.llm import queries, queries_sql
-from thinfile.llm.exact_dedup import exact_duplicate_groups, repeated_fingerprints
+from thinfile.llm.exact_dedup import exact_duplicate_groups, repeated_fingerprints, suspect_rows
 from thinfile.llm.quotient_filter import QuotientFilter
+from thinfile.operators import joins
 
 FINGERPRINTS = st.lists(st.integers(0, 2**64 - 1) | st.sampled_from([0, 1, 2, 2**63, 2**64 - 2, 2**64 - 1]))
 
@@ -47,6 +48,16 @@ def test_one_row_of_each_text_stays(spark, fingerprint):
         assert all(row[name] == "extra" for row in group for name in CLASHING)
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize(("broadcast_rows", "most_shuffled"), [(100_000, 0), (1, 350)])
+def test_only_suspects_are_shuffled(spark, monkeypatch, broadcast_rows, most_shuffled):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    rows = spark.range(0, 20_000, 1, 3).select("id", F.xxhash64("id").alias("print"))
+    suspects = suspect_rows(rows, rows.where("id < 100").select("print"), "print")
+    assert sorted(row.id for row in suspects.collect()) == list(range(100))
+    assert sum(metrics.get("shuffleRecordsWritten", 0) for _, metrics in executed_nodes(suspects)) <= most_shuffled
+
+
 def test_the_sample_documents_match_sql(spark, medium):
     assert_matches_sql(queries.exact_duplicates(spark, medium), medium, queries_sql.EXACT_DUPLICATES_SQL)
 

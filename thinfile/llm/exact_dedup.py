@@ -12,11 +12,15 @@ from thinfile.llm import quotient_filter
 from thinfile.llm.arrays import Ragged
 from thinfile.llm.frames import batch_builder, require_positive, scratch_tables, unused_name, with_fields
 from thinfile.llm.quotient_filter import QuotientFilter
+from thinfile.operators.joins import fits_broadcast
 from thinfile.session import checkpoint
 
 # The merged filter is spread over tasks in shards of about this many fingerprints at most.
 SHARD_ROWS = 1 << 20
 
+# Repeated fingerprints that are too many to broadcast are folded into this many words of 64 bits.
+_FILTER_WORDS = 1 << 20
+
 
 def repeated_fingerprints(fingerprints: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """The values that occur more than once in a single bigint column without nulls.
@@ -49,19 +53,35 @@ def repeated_fingerprints(fingerprints: DataFrame, shard_rows: int = SHARD_ROWS)
     return parts.groupBy("shard").applyInArrow(merge_shard, result_schema).toDF(*fingerprints.columns)
 
 
+def _in_filter(rows: DataFrame, fingerprints: DataFrame, key: str) -> DataFrame:
+    """At least the rows whose ``key`` is among the fingerprints, by a bitmap of fixed size that works in the scan."""
+    word, bits = unused_name(rows, "word"), unused_name(rows, "bits")
+    own_word = F.pmod(F.shiftright(key, 6), F.lit(_FILTER_WORDS))
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key, F.lit(64)).cast("int"))
+    bitmap = fingerprints.groupBy(own_word.alias(word)).agg(F.bit_or(own_bit).alias(bits))
+    return rows.join(F.broadcast(bitmap), (own_word == F.col(word)) & (own_bit.bitwiseAND(F.col(bits)) != 0), "semi")
+
+
+def suspect_rows(rows: DataFrame, repeated: DataFrame, key: str) -> DataFrame:
+    """The rows whose fingerprint ``key`` is among the stored ``repeated`` ones. Hardly any other row is shuffled."""
+    if fits_broadcast(repeated):
+        return rows.join(F.broadcast(repeated), key, "left_semi")
+    return _in_filter(rows, repeated, key).join(repeated, key, "left_semi")
+
+
 def exact_duplicate_groups(docs: DataFrame, fingerprint: Callable[[Column], Column] = F.xxhash64) -> DataFrame:
     """Every row with ``keep_id``, ``group_size`` and ``kept``. Of equal texts, the row with the largest id stays.
 
     Texts are equal if their bytes are; null counts as empty. Different texts with the same ``fingerprint`` only cost
     a comparison. Exactly one row of each group is kept, also among repeated rows, and a null id is the smallest.
+    Texts of any length are compared whole, an empty table stays empty, and the new columns replace any of their names.
     """
     key, row_no, group = (unused_name(docs, purpose) for purpose in ("key", "row_no", "group"))
     content = F.coalesce("text", F.lit("")).cast("binary")
     keyed = docs.withColumn(key, fingerprint(content).cast("long"))
     with scratch_tables(docs.sparkSession) as store:
         repeated = checkpoint(repeated_fingerprints(keyed.select(key)))
-        suspects = keyed.join(repeated, key, "left_semi")
-        suspects = checkpoint(suspects.withColumn(row_no, F.monotonically_increasing_id()))
+        suspects = checkpoint(suspect_rows(keyed, repeated, key).withColumn(row_no, F.monotonically_increasing_id()))
         groups = suspects.groupBy(F.col(key).alias("key"), content.alias("content")).agg(
             F.max(F.struct("doc_id", F.col(row_no).alias("row_no"))).alias("last"), F.count("*").alias("size")
         )
@@ -78,4 +98,5 @@ def exact_duplicate_groups(docs: DataFrame, fingerprint: Callable[[Column], Colu
     alone = F.struct(
         F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept")
     )
-    return with_fields(keyed.join(repeated, key, "left_anti").drop(key), alone).union(verified)
+    unique = keyed.join(F.broadcast(repeated) if fits_broadcast(repeated) else repeated, key, "left_anti")
+    return with_fields(unique.drop(key), alone).union(verified)
