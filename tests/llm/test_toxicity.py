@@ -92,6 +92,11 @@ def test_disguised_insults_are_caught_and_lookalikes_are_not(spark, scorer):
     assert {row.score for row in found if not (row.text or "").strip()} == {0}
 
 
+def test_a_run_of_one_character_counts_no_more_than_two(scorer):
+    runs, pairs = (toxicity.text_margins(scorer, [letter * count for letter in "ax0é日"]) for count in (500, 2))
+    assert runs["margin"].tolist() == pairs["margin"].tolist()
+
+
 def test_long_clean_documents_stay_when_half_of_the_labelled_ones_are_toxic(spark):
     random = Random(4)
     vocabulary = ["".join(random.choices("bcfgjkmnqvxyzaeiou", k=7)) for _ in range(800)]

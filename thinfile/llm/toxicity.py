@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from thinfile.llm.arrays import SPACE, Ragged, fold, from_code_points, strings
+from thinfile.llm.arrays import SPACE, Ragged, differs_from_previous, fold, from_code_points, strings
 from thinfile.llm.frames import Columns, bounded_sample, require_positive, scratch_tables, text_udf, unused_name
 from thinfile.llm.rarity import summed_counters
 from thinfile.llm.string_kernel import CentralRun, SubsequenceKernel, WindowScorer, fit_svm
@@ -73,13 +73,19 @@ class Training:
 
 
 def readable(texts: Sequence[str], window: int) -> Ragged:
-    """Each text as letters and digits without case, with enough padding for a window. Letters spelled o u t join."""
+    """Each text as letters and digits without case, with enough padding for a window.
+
+    Letters spelled o u t join, and a run of one character is cut to two. More, or padding that repeats, would
+    put the same subsequence into a window many times, and multiply whatever weight its slot happens to have.
+    """
     folded, padding = fold(texts, "LMN"), window // 2
     points = np.insert(folded.values, np.repeat([folded.offsets[:-1], folded.offsets[1:]], padding), ord(_PADDING))
     is_space = points == SPACE
     is_alone = ~is_space & np.roll(is_space, 1) & np.roll(is_space, -1)
     padded = Ragged.of_sizes(points, folded.sizes + 2 * padding)
-    return padded.where(~(np.roll(is_alone, 1) & np.roll(is_alone, -1)))
+    joined = padded.where(~(np.roll(is_alone, 1) & np.roll(is_alone, -1)))
+    repeats = ~differs_from_previous(joined.values) & (joined.values > SPACE)
+    return joined.where(~(repeats & np.roll(repeats, 1)))
 
 
 def text_margins(scorer: WindowScorer, texts: Sequence[str]) -> Columns:
