@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import by_key
 from tests.llm.texts import CLASHING, ODD_TEXTS, documents
+from tests.llm.unseen_pages import UNSEEN_PAGES
 from thinfile.llm import html_extraction, lstm, queries
 from thinfile.llm.arrays import Ragged
 from thinfile.llm.html_blocks import block_vectors, joined_text, read_blocks
@@ -138,6 +140,15 @@ def test_pages_of_other_layouts(weights, layout):
     assert html_extraction.main_texts(weights, pa.array([PAGES[layout]]))["text"] == ["\n".join(ARTICLE)]
 
 
+def test_block_precision_and_recall_on_unseen_layouts(weights, record_property):
+    htmls, articles = zip(*UNSEEN_PAGES.values())
+    found = [text.splitlines() for text in html_extraction.main_texts(weights, pa.array(htmls))["text"]]
+    right = sum((Counter(own) & Counter(article)).total() for own, article in zip(found, articles))
+    kept, wanted = sum(map(len, found)), sum(map(len, articles))
+    record_property("blocks", {"right": right, "kept": kept, "wanted": wanted})
+    assert right >= 0.75 * kept and right >= 0.85 * wanted
+
+
 def test_every_sample_page_gives_its_article(spark, medium):
     found = by_key(queries.page_main_texts(spark, medium), "page_id")
     for page in pq.read_table(f"{medium}/pages.parquet").to_pylist():
