@@ -8,7 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, executed_nodes
 from tests.llm.texts import CLASHING, ODD_TEXTS, documents
 from thinfile.errors import InvalidInputError
 from thinfile.llm import queries, queries_sql, secret_scan
@@ -93,6 +93,19 @@ def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, tmp_path):
     assert "0123456789" not in str(Store(spark, tmp_path).read(LEDGER_TABLE).collect())
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_small_run_shuffles_none_of_the_other_history(spark, tmp_path):
+    history = spark.range(0, 5_000, 1, 2).select(F.format_string("token=made-up-%d", "id").alias("text"))
+    scan_secrets(history, tmp_path)
+    commit = documents(spark, enumerate(["token=made-up-7", "token=made-up-anew"]))
+    unseen = secret_scan._unseen_pairs(commit.select(secret_scan.blob_address()), Store(spark, tmp_path), RULES)
+    found = scan_secrets(commit, tmp_path)
+    assert len(unseen.collect()) == 1
+    assert sorted(row.findings for row in found.collect()) == [[("assign", 6, 15)], [("assign", 6, 18)]]
+    nodes = executed_nodes(unseen) + executed_nodes(found)
+    assert max(metrics.get("shuffleRecordsWritten", 0) for _, metrics in nodes) == 2
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_the_scan_needs_no_python_and_one_shuffle(spark, small, capsys):
     texts = Store(spark, small).read("documents").select(secret_scan.blob_address(), "text").dropDuplicates(["blob"])

@@ -95,28 +95,32 @@ def scan_blobs(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return placed.groupBy("blob", "rules").agg(F.collect_list(finding).alias("findings"))
 
 
+def _narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """At least the rows whose ``blob`` is in the stored table ``wanted``. While it is short, no others are shuffled."""
+    return rows.join(F.broadcast(wanted.select("blob")), "blob", "left_semi") if fits_broadcast(wanted) else rows
+
+
 def _unseen_pairs(blobs: DataFrame, ledger: Store, rules: Sequence[Rule]) -> DataFrame:
     """Each distinct ``blob`` with the versions of the ``rules`` that have not scanned it yet, if there are any."""
     wanted = F.lit([rule.version for rule in rules])
     if not ledger.holds(LEDGER_TABLE):
         return blobs.distinct().withColumn("rules", wanted)
-    seen = ledger.read(LEDGER_TABLE).groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("seen"))
+    entries = _narrowed(ledger.read(LEDGER_TABLE), blobs)
+    seen = entries.groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("seen"))
     unseen = F.coalesce(F.array_except(wanted, "seen"), wanted).alias("rules")
     return blobs.distinct().join(seen, "blob", "left").select("blob", unseen).where(F.size("rules") > 0)
 
 
 def _pending_texts(versions: DataFrame, pending: DataFrame) -> DataFrame:
-    """The stored ``pending`` blobs with their text. While they are few, no other text is shuffled."""
-    texts = versions.select(blob_address(), "text")
-    if fits_broadcast(pending):
-        texts = texts.join(F.broadcast(pending.select("blob")), "blob", "left_semi")
+    """The stored ``pending`` blobs with their text."""
+    texts = _narrowed(versions.select(blob_address(), "text"), pending)
     return texts.dropDuplicates(["blob"]).join(pending.hint("merge"), "blob")
 
 
-def _current_findings(ledger: Store, rules: Sequence[Rule]) -> DataFrame:
+def _current_findings(entries: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Each ``blob`` in which these versions of the rules found something, with its ``findings`` in order."""
     rule_no = F.array_position(F.lit([rule.version for rule in rules]), F.col("rule")).cast("int")
-    found = ledger.read(LEDGER_TABLE).select("blob", F.inline("findings")).withColumn("rule_no", rule_no)
+    found = entries.select("blob", F.inline("findings")).withColumn("rule_no", rule_no)
     ordered, kinds = F.sort_array(F.collect_set(F.struct("start", "rule_no", "end"))), [rule.kind for rule in rules]
 
     def named(own: Column) -> Column:
@@ -146,7 +150,8 @@ def scan_secrets(versions: DataFrame, ledger: str | None = None, rules: Sequence
         pending = store(_unseen_pairs(places.select("blob"), scanned, rules))
         if not (pending.isEmpty() and scanned.holds(LEDGER_TABLE)):
             scanned.append(LEDGER_TABLE, scan_blobs(_pending_texts(versions, pending), rules))
-    joined = lookup_join(places, _current_findings(scanned, rules), "blob", "left")
+    findings = _current_findings(_narrowed(scanned.read(LEDGER_TABLE), places), rules)
+    joined = lookup_join(places, findings, "blob", "left")
     return joined.select("place.*", "blob", F.coalesce("findings", F.array()).alias("findings"))
 
 
