@@ -34,12 +34,14 @@ def plain_triples(rows, anchors):
                 yield anchor, positive, rank, negative, scores[positive], scores[negative]
 
 
+# Scores far below 32 bits, on both sides of them, and far above.
+@pytest.mark.parametrize("scale", [1, 2**14, 2**28])
 @given(st.integers(0, 2**32), st.integers(1, 200), st.integers(1, 4), st.integers(1, 5))
 @settings(deadline=None, database=None, max_examples=300)
-def test_the_search_finds_what_scoring_every_row_finds(seed, size, width, count):
+def test_the_search_finds_what_scoring_every_row_finds(scale, seed, size, width, count):
     random = np.random.default_rng(seed)
-    vectors, anchor = random.integers(-4, 5, (size, width)), random.integers(-2, 3, width)
-    barred, windows = random.random(size) < 0.3, random.integers(-15, 16, (4, 2)).tolist()
+    vectors, anchor = scale * random.integers(-4, 5, (size, width)), scale * random.integers(-2, 3, width)
+    barred, windows = random.random(size) < 0.3, (scale**2 * random.integers(-15, 16, (4, 2))).tolist()
     scores, found = vectors @ anchor, SortedLists(vectors).search(anchor, windows, count, barred)
     for (low, high), (rows, own_scores) in zip(windows, found.best):
         expected = sorted((-scores[row], row) for row in range(size) if low <= scores[row] <= high and not barred[row])

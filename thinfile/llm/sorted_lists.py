@@ -6,6 +6,7 @@ from typing import NamedTuple
 import numpy as np
 
 _FIRST_DEPTH = 4
+_NO_SCORE = -(2**63) + 1
 
 
 class Found(NamedTuple):
@@ -15,11 +16,36 @@ class Found(NamedTuple):
     scored: int
 
 
+class _Ranking:
+    """The rows that have come near any window, best first. A window's ``bar`` is the least score that can enter it."""
+
+    def __init__(self, windows: Sequence[tuple[int, int]], count: int):
+        self.lows, self.highs = np.array(windows, np.int64).reshape(-1, 2).T
+        self.count, self.bars = count, self.lows
+        # A last row below all others leaves the bar of a window that is not yet full at its lowest score.
+        self.rows, self.scores = np.array([-1]), np.array([_NO_SCORE])
+
+    def _starts(self) -> np.ndarray:
+        return np.searchsorted(-self.scores, -self.highs)
+
+    def add(self, rows: np.ndarray, scores: np.ndarray) -> None:
+        rows, scores = np.concatenate([self.rows, rows]), np.concatenate([self.scores, scores])
+        order = np.lexsort((rows, -scores))
+        self.rows, self.scores = rows[order], scores[order]
+        self.bars = np.maximum(self.lows, self.scores.take(self._starts() + self.count - 1, mode="clip"))
+
+    def best(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        starts = self._starts()
+        ends = np.minimum(starts + self.count, np.searchsorted(-self.scores[:-1], -self.lows, "right"))
+        return [(self.rows[start:end], self.scores[start:end]) for start, end in zip(starts, ends)]
+
+
 class SortedLists:
-    """Integer vectors, and for each dimension a list of the rows from its lowest value to its highest."""
+    """Vectors of 32-bit integers, and for each dimension a list of the rows from its lowest value to its highest."""
 
     def __init__(self, vectors: np.ndarray):
-        self.vectors, self.lists = vectors, np.argsort(vectors.T, axis=1, kind="stable").astype(np.int32)
+        self.vectors, self.lists = vectors.astype(np.int32), np.argsort(vectors.T, axis=1, kind="stable")
+        self._largest = np.abs(vectors).max(axis=0, initial=0).astype(float)
 
     def search(self, anchor: np.ndarray, windows: Sequence[tuple[int, int]], count: int, barred: np.ndarray) -> Found:
         """For each window of a lowest and a highest score, its ``count`` best rows; of equal ones the earlier first.
@@ -28,27 +54,23 @@ class SortedLists:
         is first met unless it is ``barred``. No row still unmet can beat the threshold: the score of the values last
         read. A window is settled once that falls strictly below its last score, since a tie could still win.
         """
-        size, unmet = len(self.vectors), ~barred
+        size, unmet, ranking = len(self.vectors), ~barred, _Ranking(windows, count)
+        anchor = anchor.astype(np.int32 if np.abs(anchor) @ self._largest < 2**31 else np.int64)
         # An anchor of zeros scores every row 0, and any one list leads to them all.
         dimensions = np.flatnonzero(anchor) if anchor.any() else np.zeros(1, int)
         rising, falling = dimensions[anchor[dimensions] < 0], dimensions[anchor[dimensions] >= 0]
         dimensions = np.concatenate([rising, falling])
-        best = [(np.empty(0, np.int64), np.empty(0, np.int64))] * len(windows)
-        unsettled = [number for number, (low, high) in enumerate(windows) if low <= high]
-        depth = scored = 0
-        while unsettled and unmet.any():
+        unsettled, depth, scored = ranking.lows <= ranking.highs, 0, 0
+        while unsettled.any() and unmet.any():
             step = slice(depth, min(max(2 * depth, _FIRST_DEPTH), size))
-            read = np.concatenate([self.lists[rising, step], self.lists[:, ::-1][falling, step]])
-            rows = np.unique(read[unmet[read]])
-            scores = self.vectors[rows] @ anchor
-            threshold = self.vectors[read[:, -1], dimensions] @ anchor[dimensions]
-            unmet[rows], depth, scored = False, step.stop, scored + len(rows)
-            for number in list(unsettled):
-                (low, high), (old_rows, old_scores) = windows[number], best[number]
-                enters = (scores >= (old_scores[-1] if len(old_scores) == count else low)) & (scores <= high)
-                all_rows, all_scores = np.append(old_rows, rows[enters]), np.append(old_scores, scores[enters])
-                order = np.lexsort((all_rows, -all_scores))[:count]
-                best[number] = all_rows[order], all_scores[order]
-                if threshold < (all_scores[order[-1]] if len(order) == count else low):
-                    unsettled.remove(number)
-        return Found(best, scored)
+            read = self.lists[rising, step], self.lists[:, ::-1][falling, step]
+            was_unmet = unmet.copy()
+            unmet[read[0]] = unmet[read[1]] = False
+            rows = np.flatnonzero(was_unmet != unmet)
+            scores = np.einsum("ij,j->i", self.vectors.take(rows, axis=0), anchor)
+            if (enters := scores >= ranking.bars[unsettled].min()).any():
+                ranking.add(rows[enters], scores[enters])
+            last_read = np.concatenate([read[0][:, -1], read[1][:, -1]])
+            unsettled &= self.vectors[last_read, dimensions] @ anchor[dimensions] >= ranking.bars
+            depth, scored = step.stop, scored + len(rows)
+        return Found(ranking.best(), scored)
