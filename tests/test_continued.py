@@ -10,7 +10,7 @@ from thinfile.errors import InvalidInputError
 from thinfile.models.continued import MAX_STEP, continue_boosting, foundation_and_addition
 from thinfile.models.model import FOREST, deployed_model
 from thinfile.models.training import Boosting
-from thinfile.plans import fine_tuning, outcome_models, scoring
+from thinfile.plans import features, fine_tuning, outcome_models, scoring
 from thinfile.schemas import TREES
 from thinfile.sources.store import Store
 
@@ -85,3 +85,15 @@ def test_the_semi_supervised_model_begins_with_its_foundation(spark, small, tmp_
     outcome_models.train_semi_supervised(spark, small, tmp_path, k=2, boosting=few, further=few)
     final = trees_in(spark, tmp_path / "final_model")
     assert len(final) == 4 and final[:2] == trees_in(spark, tmp_path / "foundation_model")
+
+
+def test_the_semi_supervised_model_learns_the_segments_on_a_sound_foundation(spark, large, tmp_path, record_property):
+    scores = outcome_models.train_semi_supervised(spark, large, tmp_path)
+    rows = scores.join(features.behavior_features_paid(spark, large), "user_id").toPandas()
+    test, segmented = rows[rows.split == "test"], rows.dropna(subset="cluster_label")
+    models = ["foundation_prob", "final_prob"]
+    on_outcomes = {name: ranked_auc(test.observed_default, test[name]) for name in [*models, "debt_burden_ratio"]}
+    on_segments = {name: ranked_auc(segmented.cluster_label, segmented[name]) for name in models}
+    record_property("auc", {"outcomes": on_outcomes, "segments": on_segments})
+    assert len(test) >= 500 and on_outcomes["foundation_prob"] >= on_outcomes["debt_burden_ratio"] - 0.05
+    assert on_segments["final_prob"] > on_segments["foundation_prob"]
