@@ -1,10 +1,12 @@
 """MinHash groups against the components of all similar pairs."""
 
 import itertools
+from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import assert_matches_sql, assert_same_rows
@@ -15,9 +17,13 @@ from thinfile.llm.near_dedup import MinHash, drop_near_duplicates, near_duplicat
 from thinfile.operators import joins
 
 
+def shingles(text, k):
+    own = words(text)
+    return {tuple(own[n : n + k]) for n in range(max(len(own) - k + 1, bool(own)))}
+
+
 def brute_force(texts, minhash):
-    k = minhash.shingle_words
-    sets = [{tuple(own[n : n + k]) for n in range(max(len(own) - k + 1, bool(own)))} for own in map(words, texts)]
+    sets = [shingles(text, minhash.shingle_words) for text in texts]
     component = list(range(len(texts)))
     for a, b in itertools.combinations(range(len(texts)), 2):
         if sets[a] & sets[b] and is_similar(sets[a], sets[b], minhash.threshold):
@@ -73,6 +79,23 @@ def test_the_sample_documents_match_sql(spark, small):
     assert_matches_sql(queries.near_duplicates(spark, small), small, queries_sql.NEAR_DUPLICATES_SQL)
 
 
+def test_no_link_of_every_twentieth_sample_document_is_lost(spark, large, record_property):
+    texts = {doc["doc_id"]: doc["text"] for doc in pq.read_table(f"{large}/documents.parquet").to_pylist()}
+    asked = {doc_id: shingles(text, 3) for doc_id, text in texts.items() if doc_id % 20 == 0}
+    holders, links = defaultdict(list), []
+    for doc_id, own in asked.items():
+        for shingle in own:
+            holders[shingle].append(doc_id)
+    for doc_id, text in texts.items():
+        own = shingles(text, 3)
+        shared = Counter(itertools.chain.from_iterable(holders[shingle] for shingle in own if shingle in holders))
+        likely = (other for other, count in shared.items() if other != doc_id and 2 * count >= len(own))
+        links += [(other, doc_id) for other in likely if is_similar(own, asked[other], 0.85)]
+    component = dict(queries.near_duplicates(spark, large).select("doc_id", "component_id").collect())
+    record_property("links", {"all": len(links), "of unequal texts": sum(texts[a] != texts[b] for a, b in links)})
+    assert links and all(component[a] == component[b] for a, b in links)
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_a_pair_on_the_threshold_is_linked_and_odd_ids_stay(spark, capsys):
     rows = [(1, "a b c d"), (1, "a b c d"), (2, "A b c d e"), (3, "a b c"), (None, "a b c d"), (4, ""), (5, "")]
