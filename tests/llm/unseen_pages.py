@@ -38,7 +38,8 @@ UNSEEN_PAGES = {
         [TITLE, TEXT[0], QUOTE, *TEXT[1:3]],
     ),
     "newspaper": (
-        f"""<div class="consent-modal"><p>We and our partners store data on your device.</p><button>Accept</button></div>
+        f"""<div class="consent-modal"><p>We and our partners store data on your device.</p>
+        <button>Accept</button></div>
         <nav>{_LIST}</nav><div class="story"><h1 class="story__headline">{TITLE}</h1><div class="share-tools">{_BARE}
         </div><div class="story__body">{_A}{_B}<div class="newsletter-promo"><p>Get the farming briefing every morning.
         </p></div>{_C}<div class="advertisement">Tractors at half price</div>{_D}</div></div>
