@@ -25,7 +25,7 @@ PLAIN_RULES = {
 
 def plain_findings(text):
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, (pattern, least) in PLAIN_RULES.items()
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -58,6 +58,16 @@ def test_spans_are_those_of_a_plain_search(spark, monkeypatch, broadcast_rows):
         assert row.findings == plain_findings(row["_salt"]) and {row[name] for name in CLASHING} == {"extra"}
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long(spark, tmp_path):
+    texts = ["🙂 Token = '" + "ab" * 12 + "'", "password=short", None]
+    documents(spark, enumerate(texts)).select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.document_secrets(spark, str(tmp_path)).orderBy("doc_id").collect()
+    spans = ["assign:2:35,hex:11:35", "", ""]
+    assert [row.spans for row in found] == spans and [row.n_assign for row in found] == [1, 0, 0]
+    assert [row.base_sha256 for row in found] == [hashlib.sha256(own.encode()).hexdigest() for own in spans]
+    assert dataclasses.replace(RULES[0], whole_match=False).version != RULES[0].version
+
+
 def test_further_rules_add_spans(spark):
     secrets = {
         "private_key": ("-----BEGIN RSA PRIVATE KEY-----\n", "TWFkZSB1cA\n" * 4 + "Zm9y==", "\n-----END RSA"),
@@ -101,7 +111,7 @@ def test_a_small_run_shuffles_none_of_the_other_history(spark, tmp_path):
     unseen = secret_scan._unseen_pairs(commit.select(secret_scan.blob_address()), Store(spark, tmp_path), RULES)
     found = scan_secrets(commit, tmp_path)
     assert len(unseen.collect()) == 1
-    assert sorted(row.findings for row in found.collect()) == [[("assign", 6, 15)], [("assign", 6, 18)]]
+    assert sorted(row.findings for row in found.collect()) == [[("assign", 0, 15)], [("assign", 0, 18)]]
     nodes = executed_nodes(unseen) + executed_nodes(found)
     assert max(metrics.get("shuffleRecordsWritten", 0) for _, metrics in nodes) == 2
 

@@ -48,12 +48,12 @@ WITH rules(rule_no, kind, pattern, min_chars) AS (VALUES
     FROM documents, rules
 ), matches AS (
     SELECT doc_id, rule_no, kind, min_chars, generate_subscripts(secrets, 1) AS match_no,
-        length(unnest(secrets)) AS size, length(unnest(steps)) AS step
-    FROM (SELECT *, regexp_extract_all(text, pattern, 1) AS secrets,
+        length(unnest(secrets)) AS secret_size, length(unnest(wholes)) AS size, length(unnest(steps)) AS step
+    FROM (SELECT *, regexp_extract_all(text, pattern, 1) AS secrets, regexp_extract_all(text, pattern) AS wholes,
                  regexp_extract_all(text, '(?s).*?' || pattern) AS steps FROM texts)
 ), spans AS (
     SELECT *, sum(step) OVER (PARTITION BY doc_id, kind ORDER BY match_no) - size AS start FROM matches
-    QUALIFY size >= min_chars
+    QUALIFY secret_size >= min_chars
 )
 SELECT doc_id, count(*) FILTER (kind = 'assign') AS n_assign, count(*) FILTER (kind = 'access') AS n_access,
     count(*) FILTER (kind = 'hex') AS n_hex,
