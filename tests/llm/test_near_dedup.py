@@ -12,7 +12,7 @@ import pytest
 from tests.helpers import assert_matches_sql, assert_same_rows
 from tests.llm.texts import ODD_TEXTS, documents, edited, is_similar, prose, words
 from thinfile.errors import InvalidInputError
-from thinfile.llm import blocking, queries, queries_sql
+from thinfile.llm import blocking, near_dedup, queries, queries_sql
 from thinfile.llm.near_dedup import MinHash, drop_near_duplicates, near_duplicate_groups
 from thinfile.operators import joins
 
@@ -75,6 +75,21 @@ def test_pages_of_one_template_are_not_all_compared(spark, monkeypatch):
     assert sum(tiled) < 5 * 1_000
 
 
+def test_only_the_rarest_shingles_of_a_crowd_leave_their_task(spark, monkeypatch):
+    posted, map_texts = [], near_dedup.map_texts
+
+    def counting(*arguments):
+        posted.append(map_texts(*arguments).count())
+        return map_texts(*arguments)
+
+    monkeypatch.setattr(near_dedup, "map_texts", counting)
+    texts, minhash = list(map(" ".join, templated(Random(6), 100, [25]))), MinHash(3, 0.85)
+    found = near_duplicate_groups(documents(spark, enumerate(texts)), minhash, tile_shingles=4_000)
+    assert_same_rows(found.collect(), brute_force(texts, minhash))
+    # A page has 223 shingles, of which a similar one may lack 33.
+    assert 0 < sum(posted) <= 34 * len(texts)
+
+
 def test_the_sample_documents_match_sql(spark, small):
     assert_matches_sql(queries.near_duplicates(spark, small), small, queries_sql.NEAR_DUPLICATES_SQL)
 

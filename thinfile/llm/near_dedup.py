@@ -14,11 +14,11 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thinfile.errors import InvalidInputError
-from thinfile.llm import blocking
+from thinfile.llm import blocking, rarity
 from thinfile.llm.arrays import GOLDEN, Ragged, expand, from_binary, scramble, word_hashes
 from thinfile.llm.components import connected_components
 from thinfile.llm.frames import (
@@ -145,12 +145,14 @@ class MinHash:
 
         return are_linked
 
-    def postings(self, rows: pa.RecordBatch) -> Columns:
-        """A row per ``member`` and shingle, which is its ``group``. ``checksum`` tells apart the sets of one id."""
-        sets = self.shingle_sets(rows["text"])
-        per_set = {"member": rows["member"], "checksum": sets.reduce(np.add).view(np.int64), "size": sets.sizes}
-        repeated = {name: np.repeat(own, sets.sizes) for name, own in per_set.items()}
-        return {**repeated, "group": sets.values.view(np.int64)}
+    def postings(self, rows: pa.RecordBatch, levels: np.ndarray) -> Columns:
+        """A row per ``member`` and each of its rarest shingles, as ``group``: one more than a similar set may lack."""
+        sets, ratio = self.shingle_sets(rows["text"]), self.ratio
+        rarest_first = Ragged(rarity.by_rarity(sets.values, levels), sets.offsets).distinct()
+        slack = sets.sizes * (ratio.denominator - ratio.numerator) // ratio.denominator
+        row, position = expand(np.minimum(slack + 1, rarest_first.sizes))
+        group = rarest_first.values[rarest_first.offsets[row] + position]
+        return {"member": rows["member"].take(row), "size": sets.sizes[row], "position": position, "group": group}
 
 
 def _shared_buckets(sets: DataFrame, minhash: MinHash, tile_shingles: int, store: StoreTable) -> DataFrame:
@@ -197,14 +199,19 @@ def _mark_strays(members: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _rare_shingles(members: DataFrame, docs: DataFrame, minhash: MinHash, store: StoreTable) -> DataFrame:
-    """The stored ``members`` under each shingle that may be the rarest that they share with a similar member."""
-    texts = narrow_to(docs, members.select("member")).toDF("member", "text").join(members, "member", "left_semi")
-    shingles = store(map_texts(texts, minhash.postings, "member long, checksum long, size long, group long"))
-    counts = per_key(shingles, "group", F.count("*").alias("holders")).where(F.col("holders") > 1)
-    commonest_first = Window.partitionBy("member", "checksum").orderBy(F.desc("holders"), "group")
-    placed = shingles.join(counts, "group").withColumn("position", F.col("size") - F.dense_rank().over(commonest_first))
-    prefixes = placed.where(F.col("position") <= blocking.slack(minhash.ratio)).drop("checksum", "holders")
-    return store(blocking.within_reach(store(prefixes), minhash.ratio).join(members, "member"))
+    """The stored ``members`` under each shingle that may be the rarest that they share with a similar member.
+
+    Any order of the shingles finds every pair if all tasks use the same. Hashed counters give one, so the common
+    shingles of a crowd never leave the task that reads the text.
+    """
+    wanted = narrow_to(docs, members.select("member")).toDF("member", "text")
+    texts = store(wanted.join(members, "member", "left_semi"))
+    levels = docs.sparkSession.sparkContext.broadcast(rarity.frequency_levels(texts, hashes=minhash.shingle_sets))
+    schema = "member long, size long, position long, group long"
+    prefixes = store(map_texts(texts, lambda rows: minhash.postings(rows, levels.value), schema))
+    groups = per_key(prefixes, "group", (F.min("member") < F.max("member")).alias("is_shared"))
+    shared = store(prefixes.join(groups.where("is_shared").drop("is_shared"), "group"))
+    return store(blocking.within_reach(shared, minhash.ratio).join(members, "member"))
 
 
 def _stray_tiles(

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from thinfile.errors import InvalidInputError
-from thinfile.llm.arrays import from_binary, word_hashes
+from thinfile.llm.arrays import Ragged, from_binary, word_hashes
 from thinfile.llm.frames import batch_builder, text_runs
 
 COUNTER_BITS = 22
@@ -58,13 +58,15 @@ def summed_counters(
     return sums.ravel()
 
 
-def frequency_levels(docs: DataFrame, counter_bits: int = COUNTER_BITS) -> np.ndarray:
-    """The level of each of ``2 ** counter_bits`` counters, over all words of all texts."""
+def frequency_levels(
+    docs: DataFrame, counter_bits: int = COUNTER_BITS, hashes: Callable[[pa.Array], Ragged] = word_hashes
+) -> np.ndarray:
+    """The level of each of ``2 ** counter_bits`` counters, over all words, or other ``hashes``, of all texts."""
     if not _PART_BITS <= counter_bits <= 28:
         raise InvalidInputError(f"counter_bits must lie between {_PART_BITS} and 28, not {counter_bits}")
 
     def count(rows: pa.RecordBatch, counters: np.ndarray) -> None:
-        np.add.at(counters, (word_hashes(rows["text"]).values >> (64 - counter_bits)).view(np.int64), np.uint32(1))
+        np.add.at(counters, (hashes(rows["text"]).values >> (64 - counter_bits)).view(np.int64), np.uint32(1))
 
     return summed_counters(docs.select("text"), count, counter_bits, _level)
 
