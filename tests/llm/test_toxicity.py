@@ -1,6 +1,7 @@
 """The string kernel against its definition, and the classifier on held-out and disguised texts."""
 
 import itertools
+import tracemalloc
 from collections import Counter
 from random import Random
 
@@ -125,3 +126,25 @@ def test_nothing_is_toxic_without_toxic_examples(spark, rows):
     labelled = documents(spark, rows, "toxic")
     found = toxicity.score_toxicity(labelled, toxicity.learn_toxicity(labelled, toxicity.Training(passes=1)))
     assert [row.predicted for row in found.collect()] == [0] * len(rows)
+
+
+def peak_bytes(function, *arguments):
+    tracemalloc.start()
+    try:
+        function(*arguments)
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_the_fit_holds_its_points_at_most_once():
+    random, count, landmarks = Random(2), 12_000, 256
+    windows = ["".join(random.choices("abcdefghijklmnop", k=12)) for _ in range(count)]
+    signs, costs = np.resize([1, -1], count), np.ones(count)
+    peak = peak_bytes(fit_svm, SubsequenceKernel(), windows, signs, costs, windows[:landmarks])
+    assert peak < 1.5 * 4 * count * landmarks
+
+
+def test_the_counts_of_runs_are_not_copied_on_the_driver(spark):
+    sample = spark.range(2).select(F.lit(" ".join(HARMLESS * 2)).alias("text"), F.col("id").cast("int").alias("toxic"))
+    assert peak_bytes(toxicity._typical_runs, sample, 12) < 1.75 * 4 * 2 ** (toxicity._RUN_SLOT_BITS + 1)

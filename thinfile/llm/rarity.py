@@ -4,6 +4,7 @@ All words are counted into a fixed number of hashed counters, and each counter i
 that share a counter look more common than they are and never rarer, and every task sees the same order.
 """
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -35,6 +36,7 @@ def summed_counters(
     """What ``count`` adds to ``2 ** counter_bits`` counters over all slices of rows with a ``text``.
 
     The counters of all tasks are added up in parts, and ``finish`` shrinks each part before it goes to the driver.
+    Parts travel compressed, so that the driver holds the counters at their full size only once.
     """
     schema = "part int, cells binary"
     build = batch_builder(schema)
@@ -50,11 +52,11 @@ def summed_counters(
     def total(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partials = (from_binary(batch["cells"], np.uint32).values.reshape(len(batch), -1) for batch in batches)
         counts = sum(partial.sum(axis=0, dtype=np.int64) for partial in partials)
-        yield build({"part": [key[0].as_py()], "cells": [finish(counts).tobytes()]})
+        yield build({"part": [key[0].as_py()], "cells": [zlib.compress(finish(counts).tobytes(), 1)]})
 
     sums = np.tile(finish(np.zeros(1 << (counter_bits - _PART_BITS), np.int64)), (1 << _PART_BITS, 1))
     for row in docs.mapInArrow(count_partition, schema).groupBy("part").applyInArrow(total, schema).collect():
-        sums[row.part] = np.frombuffer(row.cells, sums.dtype)
+        sums[row.part] = np.frombuffer(zlib.decompress(row.cells), sums.dtype)
     return sums.ravel()
 
 

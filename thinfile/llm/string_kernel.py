@@ -7,7 +7,9 @@ other, so subsequences run across words and over gaps inside them.
 
 import itertools
 import math
-from collections.abc import Iterator, Sequence
+import tempfile
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,9 +20,13 @@ from thinfile.llm.arrays import GOLDEN, code_points, expand, scramble
 _WEIGHT_UNIT = 2.0**-20
 
 _MULTIPLIER = np.uint32(GOLDEN >> 32)
-_WINDOWS_AT_ONCE = 128
+_WINDOWS_AT_ONCE = 48
+_POINTS_AT_ONCE = 960
 _NEWTON_STEPS = 30
 
+# Each call goes once through all points of a fit, a lot of rows at a time.
+Points = Callable[[], Iterator[np.ndarray]]
+
 
 @dataclass(frozen=True)
 class SubsequenceKernel:
@@ -106,25 +112,66 @@ class CentralRun(WindowScorer):
         return np.maximum.reduce([self.table.take(slots) for slots in centred])
 
 
-def _solve(points: np.ndarray, signs: np.ndarray, costs: np.ndarray, bias: float) -> np.ndarray:
+@contextmanager
+def _spooled(lots: Iterable[np.ndarray]) -> Iterator[Points]:
+    """Keep the lots in a temporary file, so that only one of them is in memory."""
+    with tempfile.TemporaryFile() as file:
+        for lot in lots:
+            np.save(file, lot)
+        end = file.tell()
+
+        def read() -> Iterator[np.ndarray]:
+            file.seek(0)
+            while file.tell() < end:
+                yield np.load(file)
+
+        yield read
+
+
+def _chosen(points: Points, width: int, is_chosen: np.ndarray) -> np.ndarray:
+    chosen, seen, filled = np.empty((is_chosen.sum(), width), np.float32), 0, 0
+    for lot in points():
+        rows = lot[is_chosen[seen : seen + len(lot)]]
+        chosen[filled : filled + len(rows)] = rows
+        seen, filled = seen + len(lot), filled + len(rows)
+    return chosen
+
+
+def _normal_equations(rows: np.ndarray, targets: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both sides of weighted least squares. ``rows`` is overwritten."""
+    roots = np.sqrt(costs)
+    rows *= roots[:, None]
+    return rows.T @ rows, rows.T @ (roots * targets)
+
+
+def _solve(points: Points, width: int, signs: np.ndarray, costs: np.ndarray, bias: float) -> np.ndarray:
     """Minimise ``|w|² + Σ cost · hinge²`` by Newton steps with a line search (Keerthi and DeCoste, 2005)."""
 
-    def objective(w: np.ndarray) -> float:
-        return w @ w + costs @ np.maximum(1 - signs * (points @ w + bias), 0) ** 2
+    def lowest(candidates: Sequence[np.ndarray]) -> tuple[float, np.ndarray, np.ndarray]:
+        """The lowest objective, the candidate that has it and its margins, from one pass over the points."""
+        outputs = (np.array([lot @ w for w in candidates]) for lot in points())
+        margins = signs * (np.hstack([np.empty((len(candidates), 0), np.float32), *outputs]) + bias)
+        objectives = [w @ w + costs @ np.maximum(1 - own, 0) ** 2 for w, own in zip(candidates, margins)]
+        return min(zip(objectives, candidates, margins), key=lambda tried: tried[0])
 
-    w = np.zeros(points.shape[1], np.float32)
+    objective, w, margins = lowest([np.zeros(width, np.float32)])
     for _ in range(_NEWTON_STEPS):
-        violates = signs * (points @ w + bias) < 1
-        scaled, roots = points[violates], np.sqrt(costs[violates])
-        scaled *= roots[:, None]
-        best = np.linalg.solve(np.eye(len(w)) + scaled.T @ scaled, scaled.T @ (roots * (signs[violates] - bias)))
-        better = min((w + 0.5**halvings * (best.astype(np.float32) - w) for halvings in range(6)), key=objective)
-        if objective(better) > (1 - 1e-4) * objective(w):
+        violates = margins < 1
+        gram, moments = _normal_equations(_chosen(points, width, violates), signs[violates] - bias, costs[violates])
+        best = np.linalg.solve(np.eye(width) + gram, moments)
+        better = lowest([w + 0.5**halvings * (best.astype(np.float32) - w) for halvings in range(6)])
+        if better[0] > (1 - 1e-4) * objective:
             break
-        w = better
+        objective, w, margins = better
     return w
 
 
+def _whitening(kernel: SubsequenceKernel, landmarks: Sequence[str]) -> np.ndarray:
+    """What turns a window's kernel with each landmark into its point in the space that they span."""
+    values, vectors = np.linalg.eigh(kernel.matrix(landmarks, landmarks).astype(np.float64))
+    return (vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])).astype(np.float32)
+
+
 def fit_svm(
     kernel: SubsequenceKernel, windows: Sequence[str], signs: np.ndarray, costs: np.ndarray, landmarks: Sequence[str]
 ) -> WindowScorer:
@@ -132,10 +179,11 @@ def fit_svm(
 
     The bias is fixed at -1, so a window that resembles no landmark lies on the margin of the negative side.
     """
-    values, vectors = np.linalg.eigh(kernel.matrix(landmarks, landmarks).astype(np.float64))
-    whitening = (vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])).astype(np.float32)
-    points = kernel.matrix(windows, landmarks) @ whitening
-    coefficients = whitening @ _solve(points, signs.astype(np.float32), costs.astype(np.float32), bias=-1.0)
+    whitening = _whitening(kernel, landmarks)
+    lots = (windows[start : start + _POINTS_AT_ONCE] for start in range(0, len(windows), _POINTS_AT_ONCE))
+    with _spooled(kernel.matrix(lot, landmarks) @ whitening for lot in lots) as points:
+        w = _solve(points, whitening.shape[1], signs.astype(np.float32), costs.astype(np.float32), bias=-1.0)
+    coefficients = whitening @ w
     slots, weights = kernel.features(landmarks)
     table = np.bincount(slots.ravel(), np.outer(coefficients, weights).ravel(), 1 << kernel.slot_bits)
     return WindowScorer(kernel, table.astype(np.float32), bias=-1.0)

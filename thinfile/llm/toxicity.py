@@ -131,8 +131,10 @@ def _typical_runs(sample: DataFrame, window: int) -> WindowScorer:
     lengths = tuple(min(length, window) for length in _RUN_LENGTHS)
     runs = SubsequenceKernel(lengths, max_gaps=0, window=window, slot_bits=_RUN_SLOT_BITS)
     clean, toxic = summed_counters(sample, partial(_count_runs, runs), runs.slot_bits + 1, np.float32).reshape(2, -1)
-    total = clean + toxic
-    return CentralRun(runs, (toxic - toxic.sum() / max(total.sum(), 1) * total) / (total + _PRIOR_COUNT))
+    total = np.add(clean, toxic, out=clean)
+    toxic -= toxic.sum() / max(total.sum(), 1) * total
+    total += _PRIOR_COUNT
+    return CentralRun(runs, toxic / total)
 
 
 def _unpadded(window: str, random: Random) -> str:
