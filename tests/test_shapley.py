@@ -11,6 +11,7 @@ from tests.helpers import by_key, frame
 from tests.odd_tables import random_tree
 from thinfile.errors import InvalidInputError, MissingInputError
 from thinfile.models import tree_table
+from thinfile.models.trees import Ensemble
 from thinfile.operators.splits import exact_sample
 from thinfile.plans import scoring
 from thinfile.schemas import TREES
@@ -63,6 +64,32 @@ def test_contributions_are_the_exact_shapley_values(spark, depth):
         assert (ensemble.contributions(rows[[index]])[0] == contributions[index]).all()
 
 
+def full_tree(depth, features):
+    """A random tree whose leaves all lie at ``depth``, with thresholds that are eighths."""
+    draw, own = np.random.default_rng(depth), np.arange(2 ** (depth + 1) - 1)
+    left, right = (np.where(own < len(own) // 2, 2 * own + side, own) for side in (1, 2))
+    feature, threshold = draw.integers(features, size=len(own)), draw.integers(1, 8, len(own)) / 8
+    return Ensemble(own[:1], feature, threshold, left, right, draw.normal(size=len(own)), draw.random(len(own)) + 0.1)
+
+
+@pytest.mark.parametrize("depth", [0, 1, 8])
+def test_scoring_compares_each_row_once_per_level(depth):
+    compared = []
+
+    class Counting(np.ndarray):
+        def __lt__(self, threshold):
+            compared.append(len(self))
+            return np.asarray(self) < threshold
+
+    tree, rows = full_tree(depth, 5), np.random.default_rng(0).integers(9, size=(50, 5)) / 8
+    for row, output in zip(rows, tree.output(rows.view(Counting)), strict=True):
+        node = 0
+        for _ in range(depth):
+            node = (tree.left if row[tree.feature[node]] < tree.threshold[node] else tree.right)[node]
+        assert output == tree.value[node]
+    assert compared == [len(rows)] * depth
+
+
 @pytest.mark.parametrize(
     "root",
     [
