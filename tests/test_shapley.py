@@ -6,12 +6,15 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import by_key, frame
 from tests.odd_tables import random_tree
 from thinfile.errors import InvalidInputError, MissingInputError
 from thinfile.models import tree_table
+from thinfile.models.model import BOOSTING, EXPLAINED_AT_ONCE, RiskModel
 from thinfile.models.trees import Ensemble
+from thinfile.operators.encoding import Encoding
 from thinfile.operators.splits import exact_sample
 from thinfile.plans import scoring
 from thinfile.schemas import TREES
@@ -90,6 +93,19 @@ def test_scoring_compares_each_row_once_per_level(depth):
     assert compared == [len(rows)] * depth
 
 
+def test_arrow_batches_are_explained_together_up_to_a_bound(spark):
+    class Sizes(Ensemble):
+        def contributions(self, rows):
+            return np.column_stack([rows[:, :-1], np.full(len(rows), len(rows))])
+
+    model = RiskModel(BOOSTING, Encoding(["id", *(f"absent_{n}" for n in range(99))]), Sizes(*full_tree(1, 1)))
+    explained = model.explain(spark.range(0, 65_000, 1, 1))
+    lots = explained.where(F.col("contributions")[0] == F.col("id")).groupBy(F.col("contributions")[99]).count()
+    assert 20_000 * 100 < EXPLAINED_AT_ONCE <= 30_000 * 100
+    assert dict(lots.collect()) == {30_000: 60_000, 5_000: 5_000}
+    assert model.explain(spark.range(5).where("id < 0")).collect() == []
+
+
 @pytest.mark.parametrize(
     "root",
     [
