@@ -93,6 +93,22 @@ def test_scoring_compares_each_row_once_per_level(depth):
     assert compared == [len(rows)] * depth
 
 
+def test_neighbouring_leaves_share_their_passes_over_the_rows():
+    compared = []
+
+    class Counting(float):
+        def __array_ufunc__(self, comparison, method, values, threshold):
+            compared.append(len(values))
+            return comparison(values, float(threshold))
+
+    tree, rows = full_tree(6, 20), np.random.default_rng(0).integers(9, size=(5_000, 20)) / 8
+    found = tree._replace(threshold=list(map(Counting, tree.threshold))).contributions(rows)
+    assert tree.base_value() + found.sum(axis=1) == pytest.approx(tree.output(rows), abs=1e-12)
+    assert (tree.contributions(rows[:20]) == found[:20]).all()
+    # Leaf by leaf, the rows would be compared about six times for each of the 64.
+    assert 0 < compared.count(len(rows)) < 2 * 64
+
+
 def test_arrow_batches_are_explained_together_up_to_a_bound(spark):
     class Sizes(Ensemble):
         def contributions(self, rows):
