@@ -75,7 +75,12 @@ def probe_block_count(tile_weight: int) -> Column:
 
 
 def remaining_tiles(members: DataFrame, tile_weight: int) -> DataFrame:
-    """Like ``first_tiles``, but each of the stored ``members`` marked ``is_probe`` meets all marked ``is_target``."""
+    """Like ``first_tiles``, but each of the stored ``members`` marked ``is_probe`` meets all marked ``is_target``.
+
+    Without that column, every member is a target.
+    """
+    if "is_target" not in members.columns:
+        members = members.withColumn("is_target", F.lit(True))
     members, blocks = members.drop("blocks"), block_count(tile_weight, F.when(F.col("is_target"), F.col("weight")))
     probed = per_key(members, "group", blocks.alias("blocks"), probe_block_count(tile_weight).alias("probe_blocks"))
     as_target = _places("probe_blocks", lambda block: F.xxhash64("group", block, _own_block("blocks")), F.lit(TARGET))
