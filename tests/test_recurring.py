@@ -1,8 +1,15 @@
 """Recurring series, worked by hand."""
 
+from unittest.mock import Mock
+
+import pytest
+
 from tests import odd_tables
-from tests.helpers import assert_same_rows, write_tables
+from tests.helpers import assert_matches_sql, assert_same_rows, executed_nodes, frame, write_tables
+from thinfile.operators import recurring
 from thinfile.plans.series import recurring_payments
+from thinfile.plans.series_sql import RECURRING_PAYMENTS_SQL
+from thinfile.schemas import LEDGER
 
 COLUMNS = ("month_no", "txn_date", "description", "amount", "txn_type")
 ROWS = [
@@ -25,3 +32,40 @@ def test_cycles_count_only_the_months_in_which_the_user_was_seen(spark, tmp_path
     salary = (1, "CREDIT", "Salary Credit", "income", 2, 3, 5, 5, 3, 2 / 5, 900.0, 0.0, None)
     assert_same_rows(recurring_payments(spark, source, tmp_path / "out", min_months=2).collect(), [rent, salary])
     assert_same_rows(recurring_payments(spark, source, tmp_path / "out").collect(), [rent])
+
+
+def test_null_keys_and_blank_texts_form_no_series_and_repeats_count(spark, tmp_path):
+    rent = [(1, "2025-01-1", "Landlord", 100.0, "DEBIT")] * 2 + [(None, "2025-01-11", "Landlord", 400.0, "DEBIT")]
+    others = [(2, "", "", 5.0, "DEBIT"), (3, None, None, 5.0, "DEBIT"), (4, "2025-04-1", "Landlord", 5.0, None)]
+    ledger = [{"user_id": user, **dict(zip(COLUMNS, row))} for user in (1, None) for row in rent + others] + [{}]
+    source = write_tables(tmp_path, upi_transactions=ledger, merchant_categories=odd_tables.TAXONOMY)
+    expected = (1, "DEBIT", "Landlord", "misc", 1, 1, 1, 4, 3, 1 / 4, 200.0, 30_000**0.5, 10.0)
+    assert_same_rows(recurring_payments(spark, source, min_months=1).collect(), [expected])
+
+
+def test_an_empty_ledger_has_no_series(spark, tmp_path):
+    source = write_tables(tmp_path, upi_transactions=[], merchant_categories=odd_tables.TAXONOMY)
+    assert recurring_payments(spark, source).collect() == []
+
+
+@pytest.fixture
+def small_partitions(spark):
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    yield
+    spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+
+
+def test_rows_are_rebalanced_before_grouping_and_a_hot_series_is_split(spark, tmp_path, monkeypatch, small_partitions):
+    def payment(n):
+        row = (n % 7 + 1, f"2025-{n % 7 + 1:02d}-{n % 23 + 1}", "Payout", n / 4, "CREDIT")
+        return {"user_id": n % 200 if n % 2 else 0, **dict(zip(COLUMNS, row))}
+
+    source = write_tables(tmp_path, merchant_categories=odd_tables.TAXONOMY)
+    ledger = frame(spark, LEDGER, map(payment, range(10_000)))
+    ledger.repartition(40).write.parquet(f"{source}/upi_transactions.parquet")
+    monkeypatch.setattr(recurring, "checkpoint", stored := Mock(wraps=recurring.checkpoint))
+    assert_matches_sql(recurring_payments(spark, source), source, RECURRING_PAYMENTS_SQL)
+
+    nodes = executed_nodes(stored.call_args.args[0])
+    first_grouping = max(number for number, (node, _) in enumerate(nodes) if "Aggregate" in node)
+    assert sum(metrics.get("numSkewedSplits", 0) for _, metrics in nodes[first_grouping:]) > 1

@@ -15,6 +15,17 @@ MIN_MONTHS = 3
 
 SERIES = ("user_id", "txn_type", "description")
 
+# Spark merges small partitions for free, while cutting a large one tears its series apart. Up to this many, it also
+# writes a shuffle without buffering the rows.
+MIN_PARTITIONS = 200
+
+
+def _rebalanced_by_series(ledger: DataFrame) -> DataFrame:
+    """The columns that a series needs, in partitions of the session's advisory size. A larger series is split."""
+    partitions = max(MIN_PARTITIONS, int(ledger.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    rows = ledger.select(*SERIES, "month_no", ledger_date("txn_date").alias("txn_day"), "amount")
+    return rows.hint("rebalance", partitions, *SERIES)
+
 
 def _sorted_gaps(days: Column) -> Column:
     """The days between each two neighbours of a rising array of dates."""
@@ -33,17 +44,20 @@ def recurring_series(ledger: DataFrame, taxonomy: DataFrame, min_months: int = M
     A billing cycle is a month from the first payment on in which the user has any ledger row, so a month that the
     feed missed is not held against them. A payment without a readable date counts in all but ``median_gap_days``.
 
-    The ledger is read once and summed up inside the scan. However many payments a series has, it keeps only its
-    distinct months and days.
+    The ledger is read once. To collect sets for many groups, Spark sorts all rows of a task, and those of a whole file
+    split would spill, so the rows are rebalanced first. However many payments a series has, it keeps only its distinct
+    months and days.
     """
     if min_months < 1:
         raise InvalidInputError(f"A series needs at least one month, not {min_months}")
     is_payment = (F.col("amount") > 0) & (F.col("description") != "") & (is_credit() | is_debit())
     # A user's other rows form one more group without a name, which only tells in which months they were seen.
-    rows = with_paise(ledger).withColumns({name: F.when(is_payment, F.col(name)) for name in SERIES[1:]})
+    # Names are blanked after rebalancing, because Spark splits no partition that is already keyed as it is grouped.
+    names = {name: F.when(is_payment, F.col(name)) for name in SERIES[1:]}
+    rows = with_paise(_rebalanced_by_series(ledger)).withColumns(names)
     totals = {
         "months": F.collect_set("month_no"),
-        "days": F.sort_array(F.collect_set(ledger_date("txn_date"))),
+        "days": F.sort_array(F.collect_set("txn_day")),
         "avg_amount": rupees(F.avg("paise")),
         "std_amount": F.stddev_samp("amount"),
     }
