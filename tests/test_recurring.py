@@ -6,10 +6,12 @@ import pytest
 
 from tests import odd_tables
 from tests.helpers import assert_matches_sql, assert_same_rows, executed_nodes, frame, write_tables
+from thinfile import session
 from thinfile.operators import recurring
 from thinfile.plans.series import recurring_payments
 from thinfile.plans.series_sql import RECURRING_PAYMENTS_SQL
 from thinfile.schemas import LEDGER
+from thinfile.sources.store import Store
 
 COLUMNS = ("month_no", "txn_date", "description", "amount", "txn_type")
 ROWS = [
@@ -69,3 +71,31 @@ def test_rows_are_rebalanced_before_grouping_and_a_hot_series_is_split(spark, tm
     nodes = executed_nodes(stored.call_args.args[0])
     first_grouping = max(number for number, (node, _) in enumerate(nodes) if "Aggregate" in node)
     assert sum(metrics.get("numSkewedSplits", 0) for _, metrics in nodes[first_grouping:]) > 1
+
+
+def test_a_ledger_twice_as_large_is_grouped_in_twice_as_many_partitions(spark, tmp_path, monkeypatch):
+    rows = odd_tables.build()["upi_transactions"]
+    once = write_tables(tmp_path / "once", upi_transactions=rows, merchant_categories=odd_tables.TAXONOMY)
+    twice = write_tables(tmp_path / "twice", merchant_categories=odd_tables.TAXONOMY)
+    stored_ledger = (tmp_path / "once/upi_transactions.parquet").read_bytes()
+    (tmp_path / "twice/upi_transactions.parquet").mkdir()
+    for copy in ("a", "b"):
+        (tmp_path / f"twice/upi_transactions.parquet/{copy}.parquet").write_bytes(stored_ledger)
+    monkeypatch.setattr(session, "STORED_BYTES_PER_PARTITION", len(stored_ledger) // 10)
+    monkeypatch.setattr(recurring, "checkpoint", stored := Mock(wraps=recurring.checkpoint))
+    settings = spark.conf.getAll
+
+    for source, partitions in ((once, 10), (twice, 20)):
+        assert_matches_sql(recurring_payments(spark, source), source, RECURRING_PAYMENTS_SQL)
+        grouping = next(metrics for node, metrics in executed_nodes(stored.call_args.args[0]) if "Exchange" in node)
+        assert grouping["numPartitions"] == partitions
+    assert spark.conf.getAll == settings
+
+
+def test_series_are_joined_unsorted_and_without_their_months_and_days(spark, odd, monkeypatch, as_on_a_cluster):
+    monkeypatch.setattr(recurring, "lookup_join", join := Mock(wraps=recurring.lookup_join))
+    tables = Store(spark, odd)
+    found = recurring.recurring_series(tables.read("upi_transactions"), tables.read("merchant_categories"))
+    assert_matches_sql(found, odd, RECURRING_PAYMENTS_SQL)
+    assert "array" not in join.call_args.args[0].schema.simpleString()
+    assert not any(node.startswith("Sort") for node, _ in executed_nodes(found))

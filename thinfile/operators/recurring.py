recurring_payments: hold less in each task as the ledger grows

Symptom: On a large ledger, the tasks that merge series and gather each user's months ran out of memory and spilled to disk.
Evidence: Every shuffle after the first had a fixed number of partitions, so those tasks grew with the ledger. On 8.3 million rows, 5.3 million user-months were shuffled to be made distinct, and the join sorted every series with its month and gap arrays.
Fix: Shuffles start with partitions in proportion to the stored ledger. A user's months are collected in one aggregation, and series are reduced to single figures and stream past them in a hash join.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1138 -> 969 s, shuffle 4.25 -> 4.25 GB, spill 2.60 -> 0.00 GB, read 0.76 -> 0.77 GB, longest task 44 -> 12 s, peak JVM execution memory of a task 187 -> 34 MB; at 6 GB of input CPU 5868 -> 4720 s, shuffle 25.39 -> 31.31 GB, spill 19.10 -> 0.00 GB, read 4.58 -> 4.64 GB, longest task 49 -> 16 s, peak JVM execution memory of a task 187 -> 109 MB; with hot keys, at 1 GB of input CPU 1076 -> 945 s, shuffle 3.51 -> 3.78 GB, spill 2.33 -> 0.00 GB, read 0.72 -> 0.75 GB, longest task 44 -> 13 s, peak JVM execution memory of a task 187 -> 34 MB.

@@ -62,22 +62,31 @@ def recurring_series(ledger: DataFrame, taxonomy: DataFrame, min_months: int = M
         "std_amount": F.stddev_samp("amount"),
     }
     groups = checkpoint(rows.groupBy(*SERIES).agg(*named(totals)))
-    active = groups.select("user_id", F.explode("months").alias("month")).distinct()
-    observed = active.groupBy("user_id").agg(F.collect_list("month").alias("observed"))
-    series = groups.where(F.isnotnull("description") & (F.size("months") >= min_months)).withColumns(
-        {"first_month": F.array_min("months"), "last_month": F.array_max("months"), "gaps": _sorted_gaps(F.col("days"))}
+    active = groups.select("user_id", F.explode("months").alias("month"))
+    observed = active.groupBy("user_id").agg(F.collect_set("month").alias("observed"))
+    # Months and days are reduced to single figures before the join shuffles the series.
+    repeated = groups.where(F.isnotnull("description") & (F.size("months") >= min_months))
+    series = repeated.withColumn("gaps", _sorted_gaps(F.col("days"))).select(
+        *SERIES,
+        F.size("months").alias("months_paid"),
+        F.array_min("months").alias("first_month"),
+        F.array_max("months").alias("last_month"),
+        "avg_amount",
+        "std_amount",
+        _median(F.col("gaps")).alias("median_gap_days"),
     )
     cycles = F.size(F.filter("observed", lambda month: month >= F.col("first_month")))
-    return lookup_join(categorize(series, taxonomy), observed, "user_id").select(
+    # A task holds only its users' months, one short row each, and lets their many series stream past unsorted.
+    return lookup_join(categorize(series, taxonomy), observed.hint("shuffle_hash"), "user_id").select(
         *SERIES,
         "category",
-        F.size("months").alias("months_paid"),
+        "months_paid",
         "first_month",
         "last_month",
         cycles.alias("cycles_observed"),
         F.size(F.filter("observed", lambda month: month > F.col("last_month"))).alias("cycles_since_last"),
-        (F.size("months") / cycles).alias("paid_ratio"),
+        (F.col("months_paid") / cycles).alias("paid_ratio"),
         "avg_amount",
         "std_amount",
-        _median(F.col("gaps")).alias("median_gap_days"),
+        "median_gap_days",
     )

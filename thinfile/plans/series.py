@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thinfile.operators import peers, recurring, summaries, timeseries, wide
 from thinfile.plans.inputs import categorized_ledger, ledger_panel
-from thinfile.session import checkpoint
+from thinfile.session import checkpoint, partitions_sized_for
+from thinfile.sources import filesystem as fs
 from thinfile.sources.store import Store
 
 
@@ -81,5 +82,8 @@ def recurring_payments(
     Replaces ``recurring_series`` in ``output``.
     """
     tables = Store(spark, source)
-    found = recurring.recurring_series(tables.read("upi_transactions"), tables.read("merchant_categories"), min_months)
-    return Store(spark, output).replace("recurring_series", found)
+    with partitions_sized_for(spark, fs.size(spark, tables.locate("upi_transactions"))):
+        found = recurring.recurring_series(
+            tables.read("upi_transactions"), tables.read("merchant_categories"), min_months
+        )
+        return Store(spark, output).replace("recurring_series", found)

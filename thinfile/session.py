@@ -6,7 +6,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -28,6 +28,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A shuffle takes a few times the room of the Parquet files it came from, and sorting it takes over ten times more.
+STORED_BYTES_PER_PARTITION = 1 << 22
+SHUFFLED_BYTES_PER_TASK = 1 << 24
+
 _working_folder_lock, _settings_lock = threading.Lock(), threading.Lock()
 
 
@@ -51,6 +55,19 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
 
 
+def partitions_sized_for(spark: SparkSession, stored_bytes: int) -> AbstractContextManager[None]:
+    """Within the block, shuffles start with partitions in proportion to the input, and Spark merges only small ones.
+
+    This is for jobs whose tasks sort all they read: with a fixed number of partitions, they spill as the input grows.
+    """
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), stored_bytes // STORED_BYTES_PER_PARTITION)
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(SHUFFLED_BYTES_PER_TASK),
+    }
+    return default_settings(spark, settings)
+
+
 def working_folder(spark: SparkSession) -> str:
     """The folder that all executors share for checkpoints and intermediate tables.
 
