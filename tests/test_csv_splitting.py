@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, executed_nodes
 from thinfile.sources import formats
 from thinfile.sources.store import Store, read_path
 
@@ -74,3 +74,51 @@ def test_a_stored_table_is_split(spark, tmp_path):
 def test_a_record_of_only_white_space_is_kept(spark, tmp_path):
     (tmp_path / "t.csv").write_text("note\n" + "text\n" * 2_000 + " \t\n")
     assert read_path(spark, tmp_path / "t.csv").where("note != 'text'").collect() == [(" \t",)]
+
+
+@pytest.fixture
+def full_searches(spark, monkeypatch):
+    """Cuts each task's head to 20 lines, and gives the number of lines that each search beyond the heads has read."""
+    monkeypatch.setattr(formats, "HEAD_LINES", 20, raising=False)
+    searches = []
+
+    def take(df, limit):
+        rows = df.collect()
+        searches.extend(metrics["numOutputRows"] for node, metrics in executed_nodes(df) if "FileScan text" in node)
+        return rows[:limit]
+
+    monkeypatch.setattr(type(spark.range(0)), "take", take)
+    return searches
+
+
+def test_files_with_early_line_breaks_are_not_searched_in_full(spark, tmp_path, full_searches):
+    # Made-up texts full of quotes and line feeds, among them nulls and empty ones. Every row is in both files.
+    rows = notes(range(2_000), '"\n,a') + [(None, None)]
+    for name in ("a.csv", "b.csv"):
+        write_csv(tmp_path / name, rows)
+    found = formats.read_csv(spark, tmp_path, SCHEMA)
+    assert_same_rows(found.collect(), rows * 2)
+    assert full_searches == []
+    assert sum("FileScan csv" in node for node, _ in executed_nodes(found)) == 1
+
+
+def test_the_other_files_are_searched_to_their_last_line(spark, tmp_path, full_searches):
+    files = {
+        "early.csv": notes(range(2_000), '"\n,a'),
+        "small.csv": notes(range(2_000, 2_050), '"\n,a'),
+        "late.csv": [*((n, "a") for n in range(3_000, 3_800)), (3_800, "a\nb")],
+    }
+    for name, rows in files.items():
+        write_csv(tmp_path / name, rows)
+    # Only the reader of lines copes with a file whose header and records end differently.
+    (tmp_path / "mixed endings.csv").write_bytes(b"id,note\n" + b"4000,text\r\n" * 2_000)
+    found = formats.read_csv(spark, tmp_path, SCHEMA)
+    assert_same_rows(found.collect(), sum(files.values(), [(4_000, "text")] * 2_000))
+    assert tasks_reading(found, "id = 4000") > 4
+    assert full_searches == [803 + 2_001]
+
+
+def test_a_folder_without_lines_has_no_rows(spark, tmp_path):
+    (tmp_path / "_hidden").write_bytes(b" " * 5_000)
+    (tmp_path / "empty.csv").touch()
+    assert formats.read_csv(spark, tmp_path, SCHEMA).collect() == []
