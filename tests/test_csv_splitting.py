@@ -118,6 +118,36 @@ def test_the_other_files_are_searched_to_their_last_line(spark, tmp_path, full_s
     assert full_searches == [803 + 2_001]
 
 
+def tasks_run(spark, group):
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(tracker.getStageInfo(stage).numCompletedTasks for stage in stages)
+
+
+def test_the_search_of_small_files_ends_at_the_first_line_break(spark, tmp_path):
+    # Made-up texts full of quotes and line feeds, with null keys, null and empty texts. Every file has the same rows.
+    rows = [*notes(range(50), '"\n,a'), (None, None), (None, "a\nb"), (1, "")]
+    for number in range(40):
+        write_csv(tmp_path / f"{number}.csv", rows)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "small files")
+    try:
+        found = formats.read_csv(spark, tmp_path, SCHEMA)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert tasks_run(spark, "small files") == 1
+    assert_same_rows(found.collect(), rows * 40)
+
+
+@pytest.mark.parametrize("last, rows", [(b"2,b\r\n", [(2, "b")]), (b'2,"b\nc"\n', [(2, "b\nc")])])
+def test_small_files_are_searched_until_a_line_break_shows(spark, tmp_path, last, rows):
+    for number in range(40):
+        (tmp_path / f"{number}.csv").write_bytes(b"id,note\n" + b"1,text\n" * 50)
+    # The smallest file comes last. Its record needs the reader of lines in one case, and of whole files in the other.
+    (tmp_path / "last.csv").write_bytes(b"id,note\n" + last)
+    assert_same_rows(formats.read_csv(spark, tmp_path, SCHEMA).collect(), [(1, "text")] * 2_000 + rows)
+
+
 def test_a_folder_without_lines_has_no_rows(spark, tmp_path):
     (tmp_path / "_hidden").write_bytes(b" " * 5_000)
     (tmp_path / "empty.csv").touch()

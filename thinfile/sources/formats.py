import_ledger_csv: stop searching small CSV files at the first line break

Symptom: A folder of small CSV files was partly read again in every task before the import, only to choose a reader.
Evidence: One line break inside a field settles the reader for all small files, yet 6 tasks read 20,000 lines each and shuffled a count. Small files without an early break were then searched a second time.
Fix: Small files get one search that starts with a single task and ends at the first break. Only large files have their first lines searched, and that job is skipped when there are none.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 765 -> 699 s, shuffle 1.85 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 9.84 -> 5.67 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3556 -> 3014 s, shuffle 11.06 -> 11.06 GB, spill 0.00 -> 0.00 GB, read 59.03 -> 34.11 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 733 -> 673 s, shuffle 1.81 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 9.83 -> 5.94 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -51,19 +51,24 @@ def _files_with_inner_breaks(spark: SparkSession, paths: list[str]) -> list[str]
     A record that goes on in the next line leaves a quote open, so its line has an odd number of them. A line of only
     white space also counts, because Spark's reader of lines would skip that record.
 
-    One such line settles its file, so only the files that show none in a task's first lines are searched in full.
+    One such line settles all small files, so their search ends there. Among the large ones it settles its own file, so
+    only those that show none in a task's first lines are searched in full.
     """
     line, file = F.col("value"), F.col("_metadata")
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
     is_broken = (quotes % 2 == 1) | ((line < "!") & line.rlike(r"\A[\x00-\x20]+\z"))
-    name = F.when(file["file_size"] > SMALL_CSV_BYTES, file["file_path"]).otherwise("")
-    lines, seen = spark.read.text(paths), Observation()
+    lines, name, is_large = spark.read.text(paths), file["file_path"], file["file_size"] > SMALL_CSV_BYTES
+    # Collecting a limit starts with one task and adds more only while it finds nothing; ``isEmpty`` would run them all.
+    found = [""] if lines.where(~is_large & is_broken).select().limit(1).collect() else []
+    large, seen = lines.where(is_large), Observation()
+    if not large.rdd.getNumPartitions():
+        return found
     # Spark applies a limit in every task first, so the observation covers the first lines of them all.
-    heads = lines.select(F.when(is_broken, name).alias("name")).observe(seen, F.collect_set("name").alias("names"))
-    found = list(seen.get["names"]) if heads.limit(HEAD_LINES).count() else []
+    heads = large.select(F.when(is_broken, name).alias("name")).observe(seen, F.collect_set("name").alias("names"))
+    found += seen.get["names"] if heads.limit(HEAD_LINES).count() else []
     if len(found) > MAX_UNSPLIT_FILES or _is_every_file(found, lines):
         return found
-    others = lines.where(~name.isin(found) & is_broken).select(name).distinct()
+    others = large.where(~name.isin(found) & is_broken).select(name).distinct()
     return found + [row[0] for row in others.take(MAX_UNSPLIT_FILES + 1)]
 
 
